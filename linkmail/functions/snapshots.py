@@ -47,10 +47,10 @@ def parse_snapshot(content: Column | str) -> Column:
 def parse_envelope(text: Column) -> Column:
     """Like :func:`parse_snapshot`, but null for every other format."""
 
-    def unpack(envelope: Column) -> Column:
-        saved_at = parse_browser_time(envelope["timestamp"])
-        snapshot = _snapshot("envelope", envelope["tabs"], envelope["groups"], saved_at)
-        return F.when(envelope["tabs"].isNotNull(), snapshot)
+    def unpack(document: Column) -> Column:
+        saved_at = parse_browser_time(document["timestamp"])
+        snapshot = _snapshot("envelope", document["tabs"], document["groups"], saved_at)
+        return F.when(document["tabs"].isNotNull(), snapshot)
 
     return let(parse_json(text, SNAPSHOT_ENVELOPE), unpack)
 
@@ -71,7 +71,8 @@ def _listed(format_name: str, urls: Column) -> Column:
     def as_tab(url: Column, index: Column) -> Column:
         return snapshot_tab((index + 1).cast("bigint"), url, url, _null("string"), _null("string"))
 
-    return let(urls, lambda u: F.when(u.isNotNull(), _snapshot(format_name, F.transform(u, as_tab))))
+    tabs = F.transform(urls, as_tab)
+    return let(tabs, lambda listed: F.when(listed.isNotNull(), _snapshot(format_name, listed)))
 
 
 def _snapshot(
@@ -96,7 +97,9 @@ def hashed_groups(groups: Column, tabs: Column) -> Column:
     group's members side by side, so no file is shuffled and no group scans all the tabs.
     """
     grouped = F.filter(tabs, lambda tab: tab["group"].isNotNull() & tab["url"].isNotNull())
-    members = F.sort_array(F.transform(grouped, lambda tab: F.struct(tab["group"].alias("name"), tab["url"].alias("url"))))
+    members = F.transform(
+        grouped, lambda tab: F.struct(tab["group"].alias("name"), tab["url"].alias("url"))
+    )
 
     def describe(group: Column, urls_by_name: Column) -> Column:
         urls = F.coalesce(F.try_element_at(urls_by_name, group["name"]), F.array())
@@ -108,7 +111,7 @@ def hashed_groups(groups: Column, tabs: Column) -> Column:
         )
 
     return let(
-        let(members, _urls_by_name),
+        let(F.sort_array(members), _urls_by_name),
         lambda urls_by_name: F.transform(groups, lambda group: describe(group, urls_by_name)),
     )
 
@@ -149,17 +152,16 @@ def export_file_name(name: Column) -> Column:
     return F.concat(F.concat_ws("_", F.lit("tabs"), name), F.lit(".json"))
 
 
-def envelope_text(name: Column, saved_at: Column, tabs: Column) -> Column:
-    """The JSON envelope for ordered ``tabs`` (id, title, url, favicon_url) saved under ``name``.
+def envelope(name: Column, saved_at: Column, tabs: Column) -> Column:
+    """The envelope for ordered ``tabs`` (id, title, url, favicon_url) saved under ``name``.
 
     A null name declares no group and leaves the tabs ungrouped.
     """
     group = F.struct(name.alias("name"), F.array().cast("array<string>").alias("tags"))
-    envelope = F.struct(
+    return F.struct(
         format_browser_time(saved_at).alias("timestamp"),
         F.array_compact(F.array(F.when(name.isNotNull(), group))).alias("groups"),
         F.transform(
             tabs, lambda t: snapshot_tab(t["id"], t["title"], t["url"], t["favicon_url"], name)
         ).alias("tabs"),
     )
-    return F.to_json(envelope, {"ignoreNullFields": "false"})

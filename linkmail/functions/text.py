@@ -24,22 +24,30 @@ def joined(values: Column | str) -> Column:
     return F.array_join(values, "|")
 
 
-def contains_term(lowered_text: Column, term: Column) -> Column:
-    """Whether lower-cased text contains a search term, whatever the term's case.
+def search_pattern(term: Column) -> Column:
+    """A search term, lower-cased and prepared for :func:`holds_pattern`.
 
     In the term, ``%`` stands for any run of characters and ``_`` for any one, line breaks
     included. A backslash makes the next character literal and is dropped if it comes last.
-
-    Most rows are settled by a substring search for the term's first literal piece. ``LIKE``
-    would compile a pattern per row when the term is a column, and backtrack on long texts.
     """
     pattern = F.regexp_replace(F.lower(term), r"(\\[%_\\])|\\", "$1")
     first_piece = F.regexp_extract(pattern, r"(?:\\.|[^\\%_])++", 0)
-    return lowered_text.contains(F.regexp_replace(first_piece, r"\\(.)", "$1")) & (
-        (first_piece == pattern) | F.rlike(lowered_text, _as_regex(pattern))
+    return F.struct(
+        F.regexp_replace(first_piece, r"\\(.)", "$1").alias("piece"),
+        F.when(first_piece != pattern, _as_regex(pattern)).alias("regex"),
     )
 
 
+def holds_pattern(lowered_text: Column, pattern: Column) -> Column:
+    """Whether lower-cased text contains a :func:`search_pattern`.
+
+    Most rows are settled by a substring search for the term's first literal piece. ``LIKE``
+    would compile a pattern per row when the term is a column, and backtrack on long texts.
+    """
+    regex = pattern["regex"]
+    return lowered_text.contains(pattern["piece"]) & (regex.isNull() | F.rlike(lowered_text, regex))
+
+
 def _as_regex(pattern: Column) -> Column:
     """Each piece between two ``%`` takes its leftmost match and never gives it back."""
     quoted = F.regexp_replace(pattern, r"([.^$*+?()\[\]{}|])", r"\\$1")

@@ -37,7 +37,8 @@ def utc_wall_time(instant: Column | str) -> Column:
 
 def parse_epoch_millis(text: Column) -> Column:
     """The instant, kept within the years 1 to 9999; null unless ``text`` is a whole number."""
-    millis = F.greatest(F.least(text.cast("double"), F.lit(LAST_MILLISECOND)), F.lit(FIRST_MILLISECOND))
+    millis = F.least(text.cast("double"), F.lit(LAST_MILLISECOND))
+    millis = F.greatest(millis, F.lit(FIRST_MILLISECOND))
     return F.when(text.rlike(r"\A[+-]?\d+\z"), F.timestamp_millis(millis.cast("bigint")))
 
 
@@ -50,5 +51,5 @@ def format_browser_time(wall_time: Column) -> Column:
     """A time without zone as browsers write it: ``2025-02-01T09:30:00.120Z``."""
     # date_format goes through the session zone, which moves times in a daylight-saving gap.
     text = wall_time.cast("string")
-    day, clock, millis = F.substring(text, 1, 10), F.substring(text, 12, 8), F.substring(text, 21, 3)
+    day, clock, millis = text.substr(1, 10), text.substr(12, 8), text.substr(21, 3)
     return F.concat(day, F.lit("T"), clock, F.lit("."), F.rpad(millis, 3, "0"), F.lit("Z"))

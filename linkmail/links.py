@@ -32,8 +32,9 @@ class Links:
 
     def memberships(self, *columns: str | Column) -> DataFrame:
         """Like :meth:`bridge`, without the rows whose tab or group is missing."""
+        bridge = self.bridge(*columns)
         return (
-            self.bridge(*columns)
-            .join(self.tabs(), "tab_id", "left_semi")
+            bridge.join(self.tabs(), "tab_id", "left_semi")
             .join(self.groups(), "group_id", "left_semi")
+            .select(*bridge.columns)
         )

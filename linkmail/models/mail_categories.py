@@ -10,7 +10,6 @@ from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringI
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmail.functions.mail import clean_domain
 from linkmail.functions.text import words
 from linkmail.models.features import marked
 
@@ -23,17 +22,14 @@ def category() -> Column:
     return F.array_min(F.filter("labels", lambda label: label.startswith(CATEGORY_PREFIX)))
 
 
-def fit(email: DataFrame) -> PipelineModel:
-    """Learn from the messages that have a category. Without any, the model predicts null."""
-    labelled = _with_terms(email).withColumn("category", category()).where("category IS NOT NULL")
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
-    if not indexer.labels:
-        nothing = "SELECT *, CAST(NULL AS STRING) AS predicted_category FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=nothing)])
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    bayes = NaiveBayes(smoothing=0.02).fit(hashing.transform(indexer.transform(labelled)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return PipelineModel([hashing, bayes, naming])
+def fit(email: DataFrame, folder: str) -> PipelineModel:
+    """Learn from the messages that have a category, and save the model to a new folder.
+
+    Without any such message, the model predicts null.
+    """
+    model = _trained(email.withColumn("category", category()).where("category IS NOT NULL"))
+    model.save(folder)
+    return model
 
 
 def predict(model: PipelineModel, email: DataFrame) -> DataFrame:
@@ -46,7 +42,24 @@ def accuracy() -> Column:
     return F.avg((F.col("predicted_category") == F.col("category")).cast("int"))
 
 
+def _trained(labelled: DataFrame) -> PipelineModel:
+    indexer = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
+    names = indexer.labels
+    if not names:
+        nothing = "SELECT *, CAST(NULL AS STRING) AS predicted_category FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=nothing)])
+
+    # Unless all categories weigh the same, smoothing over the many empty hash buckets hands
+    # nearly every message to the largest. The table of weights has one row per category.
+    fair_share = labelled.agg(F.count("*") / len(names)).scalar()
+    weights = labelled.groupBy("category").count().withColumn("weight", fair_share / F.col("count"))
+    examples = indexer.transform(_with_terms(labelled.join(F.broadcast(weights), "category")))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    bayes = NaiveBayes(weightCol="weight").fit(hashing.transform(examples))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names)
+    return PipelineModel([hashing, bayes, naming])
+
+
 def _with_terms(email: DataFrame) -> DataFrame:
-    sender = F.array_compact(F.array(F.lower("sender"), clean_domain(F.col("sender"))))
-    terms = F.concat(marked("from:", sender), marked("subject:", words("subject")), words("body"))
-    return email.withColumn("terms", terms)
+    text = F.concat_ws(" ", "subject", "body")
+    return email.withColumn("terms", F.concat(marked("from:", words("sender")), words(text)))

@@ -25,21 +25,26 @@ def recommend_tabs(memberships: DataFrame, count: int = 5) -> DataFrame:
     which each member implies it, plus the share of all groups that hold it.
     """
     members, totals = materialize_observed(
-        in_sequence(memberships, "group_id", ["position", "tab_id"]).select("group_id", "tab_id", "number"),
+        in_sequence(memberships, "group_id", ["position", "tab_id"]).drop("position", "total"),
         groups=F.count_if(F.col("number") == 1),
     )
     usage = members.groupBy("tab_id").agg(F.count("*").alias("uses"))
     popularity = with_rank(usage, [F.desc("uses"), "tab_id"], "rank")
 
     rules = measured(_implications(members, popularity), partner=members)
-    implied = members.join(rules, "tab_id").select("group_id", F.col("implied").alias("tab_id"), "confidence")
+    implied = members.join(rules, "tab_id").select(
+        "group_id", F.col("implied").alias("tab_id"), "confidence"
+    )
     popular = _popular_enough(members, popularity, count).withColumn("confidence", F.lit(0.0))
     # The members are thrown in too, without a confidence, to strike themselves off.
     scored = (
         implied.union(popular)
         .union(members.select("group_id", "tab_id", F.lit(None)))
         .groupBy("group_id", "tab_id")
-        .agg(stable_sum("confidence").alias("implied"), F.bool_or(F.isnull("confidence")).alias("is_held"))
+        .agg(
+            stable_sum("confidence").alias("implied"),
+            F.bool_or(F.isnull("confidence")).alias("is_held"),
+        )
         .where("NOT is_held")
         .join(popularity, "tab_id")
         .withColumn("score", F.col("implied") + F.col("uses") / max(totals["groups"], 1))
@@ -48,7 +53,10 @@ def recommend_tabs(memberships: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _implications(members: DataFrame, popularity: DataFrame) -> DataFrame:
-    """``(tab_id, implied, confidence)`` for tabs that are often neighbours."""
+    """``(tab_id, implied, confidence)`` for tabs that are often neighbours.
+
+    A tab in one group only could imply nothing that this group doesn't hold already.
+    """
     ahead = F.explode(F.sequence(F.col("number") + 1, F.col("number") + NEIGHBOUR_DISTANCE))
     earlier = members.select("group_id", F.col("tab_id").alias("earlier"), ahead.alias("number"))
     both_ways = F.array(
@@ -60,7 +68,7 @@ def _implications(members: DataFrame, popularity: DataFrame) -> DataFrame:
         .select(F.inline(both_ways))
         .groupBy("tab_id", "implied")
         .count()
-        .join(popularity, "tab_id")
+        .join(popularity.where("uses > 1"), "tab_id")
         .select("tab_id", "implied", (F.col("count") / F.col("uses")).alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )

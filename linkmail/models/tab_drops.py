@@ -22,7 +22,8 @@ SIGNALS = ("was_kept", "kept_share", "is_first", "is_undated", "has_query", "age
 
 
 def describe_memberships(links: Links) -> DataFrame:
-    """Each membership's ``terms`` and ``SIGNALS``, and whether it was ``dropped`` (null if newest)."""
+    """Each membership's ``terms``, ``SIGNALS`` and whether it was ``dropped`` (null if newest)."""
+    tabs = links.tabs(link_terms().alias("terms"), F.col("url").contains("?").alias("has_query"))
     history = numbered_versions(links.tab_group, previous=["group_id"], following=["group_id"])
     previous = links.bridge(F.lit(True)).toDF("tab_id", "previous_group_id", "in_previous")
     following = links.bridge(F.lit(True)).toDF("tab_id", "next_group_id", "in_next")
@@ -31,7 +32,7 @@ def describe_memberships(links: Links) -> DataFrame:
         .join(history, "group_id")
         .join(previous, ["tab_id", "previous_group_id"], "left")
         .join(following, ["tab_id", "next_group_id"], "left")
-        .join(links.tabs(link_terms().alias("terms"), F.col("url").contains("?").alias("has_query")), "tab_id")
+        .join(tabs, "tab_id")
         .select(
             "group_id",
             "tab_id",
@@ -46,23 +47,29 @@ def describe_memberships(links: Links) -> DataFrame:
         )
     )
     versions = members.groupBy("group_id").agg(
-        F.avg(F.col("was_kept").cast("int")).alias("kept_share"), F.log10(F.count("*")).alias("size")
+        F.avg(F.col("was_kept").cast("int")).alias("kept_share"),
+        F.log10(F.count("*")).alias("size"),
     )
-    return members.join(measured(versions, partner=members), "group_id")
+    return materialize(members.join(measured(versions, partner=members), "group_id"))
 
 
-def fit(described: DataFrame) -> PipelineModel:
-    """Learn from the memberships whose fate is known. Without any, every probability is a half."""
-    known = described.where("dropped IS NOT NULL").withColumn("label", F.col("dropped").cast("double"))
-    if known.isEmpty():
-        return PipelineModel([])
-    encoders = [
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=TERM_FEATURES, binary=True),
-        VectorAssembler(inputCols=[*SIGNALS, "hashed"], outputCol="features"),
-    ]
-    # Unstandardised, the penalty holds back rare terms and leaves the common signals free.
-    regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=20)
-    return PipelineModel([*encoders, regression.fit(PipelineModel(encoders).transform(known))])
+def fit(described: DataFrame, folder: str) -> PipelineModel:
+    """Learn from the memberships whose fate is known, and save the model to a new folder.
+
+    Without any such membership, every probability is a half.
+    """
+    known, stages = _labelled(described), []
+    if not known.isEmpty():
+        stages = [
+            HashingTF(inputCol="terms", outputCol="hashed", numFeatures=TERM_FEATURES, binary=True),
+            VectorAssembler(inputCols=[*SIGNALS, "hashed"], outputCol="features"),
+        ]
+        # Unstandardised, the penalty holds back rare terms and leaves the common signals free.
+        regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=20)
+        stages.append(regression.fit(PipelineModel(stages).transform(known)))
+    PipelineModel(stages).save(folder)
+    # A freshly fitted model holds on to the session, which can't always be sent to tasks.
+    return PipelineModel.load(folder)
 
 
 def predict(model: PipelineModel, described: DataFrame) -> DataFrame:
@@ -75,5 +82,9 @@ def predict(model: PipelineModel, described: DataFrame) -> DataFrame:
 
 def ranking_quality(predictions: DataFrame) -> float:
     """How often a dropped link gets a higher probability than a kept one (the area under ROC)."""
-    known = predictions.where("dropped IS NOT NULL").withColumn("label", F.col("dropped").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="drop_probability").evaluate(known)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="drop_probability")
+    return evaluator.evaluate(_labelled(predictions))
+
+
+def _labelled(rows: DataFrame) -> DataFrame:
+    return rows.where("dropped IS NOT NULL").withColumn("label", F.col("dropped").cast("double"))

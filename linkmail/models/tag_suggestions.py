@@ -48,17 +48,18 @@ class TagModel:
             .select(link_terms().alias("terms"), "tags")
         )
         tag, term = F.explode("tags").alias("tag"), F.explode("terms").alias("term")
-        priors = examples.select(tag).groupBy("tag").agg((F.count("*") / example_count).alias("prior"))
+        prior = (F.count("*") / example_count).alias("prior")
+        priors = examples.select(tag).groupBy("tag").agg(prior)
         priors = write_table(priors, folder, "priors")
 
-        seen = examples.select(term).groupBy("term").agg(F.count("*").alias("seen")).where("seen > 1")
+        seen = examples.select(term).groupBy("term").agg(F.count("*").alias("seen"))
         surplus = F.col("count") - F.col("prior") * F.col("seen")
         evidence = (
             examples.select(term, "tags")
             .select("term", tag)
             .groupBy("term", "tag")
             .count()
-            .join(measured(seen, partner=examples), "term")
+            .join(measured(seen.where("seen > 1"), partner=examples), "term")
             .join(priors, "tag")
             .select("term", "tag", "prior", (surplus / (F.col("seen") + PRIOR_LINKS)).alias("gain"))
             .where(F.col("gain") >= MIN_GAIN)
@@ -71,14 +72,16 @@ class TagModel:
         return cls(*(spark.read.parquet(literal_pattern(path)) for path in paths))
 
     def suggest(self, tabs: DataFrame, count: int = 3) -> DataFrame:
-        """``(tab_id, place, tag)``: each tab's likeliest tags, its terms taken as separate causes."""
+        """``(tab_id, place, tag)``: each tab's likeliest tags, taking terms as separate causes."""
         # A tag without evidence scores its prior, so only the commonest such tags can place.
         commonest = self.priors.orderBy(F.desc("prior"), "tag").limit(count)
         defaults = commonest.agg(F.collect_list(F.struct("tag", "prior"))).scalar()
+        # Scaled so that a single term gives exactly prior + gain.
+        log_miss = F.log1p(-F.col("gain") / (1 - F.col("prior"))).alias("log_miss")
         hints = (
             tabs.select("tab_id", F.explode(link_terms()).alias("term"))
             .join(self.evidence, "term")
-            .select("tab_id", "tag", "prior", F.log1p(-F.col("gain")).alias("log_miss"))
+            .select("tab_id", "tag", "prior", log_miss)
         )
         fallbacks = tabs.select("tab_id", defaults.alias("defaults")).select(
             "tab_id", F.inline("defaults"), F.lit(0.0)

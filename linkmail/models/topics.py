@@ -1,9 +1,9 @@
 """Proposing collections for the links that are in no group.
 
-One link has too few words to show which of them go together, but a saved group has plenty. So
-topics are found by spherical k-means over the TF-IDF vectors of the groups and the loose links
-alike, and each loose link then joins the nearest topic. More centres are sought than needed and
-close ones are merged, so the number of topics follows the data.
+One link has too few words to show which of them go together, but a saved collection has plenty. So
+topics are found by spherical k-means over the TF-IDF vectors of the wordy documents, mostly
+collections, and each loose link then joins the nearest topic. More centres are sought than needed
+and close ones are merged, so the number of topics follows the data.
 """
 
 from itertools import combinations
@@ -14,15 +14,22 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkmail.functions.groups import name_key
 from linkmail.links import Links
 from linkmail.models.features import best_per_key, link_terms
-from linkmail.workspace import materialize, materialize_counted
+from linkmail.workspace import materialize, materialize_counted, materialize_observed
 
 VOCABULARY = 20_000
 FEATURES = 2**15
 MIN_LINKS_PER_TERM = 3
+# A term on more than this share of the links, and on this many, is a big site's boilerplate.
+BOILERPLATE_SHARE = 0.1
+BOILERPLATE_LINKS = 30
+# Documents with fewer terms make centres out of filler words, so they only count if others lack.
+WORDY_TERMS = 12
+DOCUMENTS_PER_CENTRE = 4
 # Centres with at least this cosine are one topic.
-SAME_TOPIC = 0.45
+SAME_TOPIC = 0.3
 WORDS_PER_NAME = 3
 
 UNSORTED_ID = 0
@@ -32,25 +39,24 @@ UNSORTED_NAME = "unsorted"
 def propose_collections(links: Links, max_topics: int = 32, seed: int = 0) -> DataFrame:
     """``(tab_id, url, title, cluster_id, cluster_name, cluster_size)`` for each tab in no group.
 
-    Links that share no term with others are left in a cluster called ``unsorted``.
+    Links that share no telling term with others are left in a cluster called ``unsorted``.
     """
-    members = links.bridge().join(links.groups(), "group_id", "left_semi")
-    loose = links.tabs("url", "title").join(members.select("tab_id").distinct(), "tab_id", "left_anti")
-    terms = _common_terms(links)
-    # A document is a set of vocabulary terms, which bounds it however large its group is.
-    grouped_terms = members.join(terms, "tab_id").select(F.lit(False).alias("is_loose"), F.col("group_id").alias("id"), "term")
-    loose_terms = terms.join(loose, "tab_id", "left_semi").select(F.lit(True), "tab_id", "term")
-    documents, document_count = materialize_counted(
-        grouped_terms.union(loose_terms)
-        .groupBy("is_loose", "id")
+    collected = links.bridge().join(links.groups(name_key()), "group_id").drop("group_id")
+    grouped_ids = collected.select("tab_id").distinct()
+    loose = links.tabs("url", "title").join(grouped_ids, "tab_id", "left_anti")
+
+    # A document is a set of vocabulary terms, which bounds it however large its collection is.
+    documents = (
+        collected.distinct()
+        .unionByName(loose.select("tab_id"), allowMissingColumns=True)
+        .join(_vocabulary_terms(links), "tab_id")
+        .groupBy("name_key", F.when(F.isnull("name_key"), F.col("tab_id")).alias("tab_id"))
         .agg(F.collect_set("term").alias("terms"))
     )
-    placed = materialize(
-        _with_topics(documents, min(max_topics, document_count // 4), seed)
-        .where("is_loose")
-        .select(F.col("id").alias("tab_id"), "terms", "cluster_id")
-    )
-    assigned = loose.join(placed.drop("terms"), "tab_id", "left").fillna({"cluster_id": UNSORTED_ID})
+    clustered = _with_topics(documents, max_topics, seed).where("name_key IS NULL")
+    placed = materialize(clustered.select("tab_id", "terms", "cluster_id"))
+
+    assigned = loose.join(placed, "tab_id", "left").fillna({"cluster_id": UNSORTED_ID})
     clusters = (
         assigned.groupBy("cluster_id")
         .agg(F.count("*").alias("cluster_size"))
@@ -63,31 +69,41 @@ def propose_collections(links: Links, max_topics: int = 32, seed: int = 0) -> Da
     )
 
 
-def _common_terms(links: Links) -> DataFrame:
-    """``(tab_id, term)`` for the terms of the vocabulary."""
-    terms = materialize(links.tabs(F.explode(link_terms()).alias("term")))
+def _vocabulary_terms(links: Links) -> DataFrame:
+    """``(tab_id, term)`` for the commonest terms that aren't boilerplate."""
+    tabs, count = materialize_counted(links.tabs(link_terms().alias("terms")))
+    terms = tabs.select("tab_id", F.explode("terms").alias("term"))
+    most_links = max(BOILERPLATE_SHARE * count, BOILERPLATE_LINKS)
     vocabulary = (
         terms.groupBy("term")
         .count()
-        .where(F.col("count") >= MIN_LINKS_PER_TERM)
+        .where(F.col("count").between(MIN_LINKS_PER_TERM, most_links))
         .orderBy(F.desc("count"), "term")
         .limit(VOCABULARY)
     )
     return terms.join(F.broadcast(vocabulary), "term", "left_semi")
 
 
-def _with_topics(documents: DataFrame, centres: int, seed: int) -> DataFrame:
+def _with_topics(documents: DataFrame, max_topics: int, seed: int) -> DataFrame:
     """Add a ``cluster_id`` from 1. A document with nothing to tell it apart is left out."""
+    is_wordy = F.size("terms") >= WORDY_TERMS
+    documents, seen = materialize_observed(documents, all=F.count("*"), wordy=F.count_if(is_wordy))
+    has_enough_wordy = seen["wordy"] >= DOCUMENTS_PER_CENTRE * max_topics
+    centres = min(max_topics, seen["all"] // DOCUMENTS_PER_CENTRE)
+    single_topic = documents.withColumn("cluster_id", F.lit(1))
     if centres < 2:
-        return documents.withColumn("cluster_id", F.lit(1))
-    counted = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES, binary=True).transform(documents)
-    weighted = IDF(inputCol="tf", outputCol="features").fit(counted).transform(counted)
+        return single_topic
+
+    hashing = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=FEATURES, binary=True)
+    hashed = hashing.transform(documents)
+    weighted = IDF(inputCol="hashed", outputCol="features").fit(hashed).transform(hashed)
     distinctive = weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
-    if distinctive.isEmpty():
-        return documents.withColumn("cluster_id", F.lit(1))
-    model = KMeans(k=centres, distanceMeasure="cosine", maxIter=10, seed=seed).fit(distinctive)
-    topics = _merge_centres(np.array(model.clusterCenters()))
-    return model.transform(distinctive).withColumn("cluster_id", F.get(F.lit(topics), "prediction"))
+    examples = distinctive.where(is_wordy) if has_enough_wordy else distinctive
+    if examples.isEmpty():
+        return single_topic
+    model = KMeans(k=centres, distanceMeasure="cosine", maxIter=10, seed=seed).fit(examples)
+    topics = F.lit(_merge_centres(np.array(model.clusterCenters())))
+    return model.transform(distinctive).withColumn("cluster_id", F.get(topics, "prediction"))
 
 
 def _merge_centres(centres: np.ndarray) -> list[int]:
@@ -95,7 +111,9 @@ def _merge_centres(centres: np.ndarray) -> list[int]:
     cosines = centres @ centres.T
     topics = [[index] for index in range(len(centres))]
     while len(topics) > 1:
-        closeness, one, other = max((cosines[np.ix_(a, b)].mean(), a, b) for a, b in combinations(topics, 2))
+        closeness, one, other = max(
+            (cosines[np.ix_(a, b)].mean(), a, b) for a, b in combinations(topics, 2)
+        )
         if closeness < SAME_TOPIC:
             break
         topics.remove(other)
@@ -106,10 +124,11 @@ def _merge_centres(centres: np.ndarray) -> list[int]:
 
 def _names(placed: DataFrame) -> DataFrame:
     """Name each cluster after the words that are frequent in it and rare in the others."""
-    plain_words = F.array_distinct(F.transform("terms", lambda term: F.ltrim(term, F.lit("/@"))))
-    counts = placed.select("cluster_id", F.explode(plain_words).alias("word")).groupBy("cluster_id", "word").count()
-    everywhere = F.sum("count").over(Window.partitionBy("word"))
-    scored = counts.withColumn("score", F.col("count") * F.col("count") / everywhere)
+    words = F.array_distinct(F.transform("terms", lambda term: F.ltrim(term, F.lit("/@"))))
+    uses = placed.select("cluster_id", F.explode(words).alias("word"))
+    here, everywhere = F.col("count"), F.sum("count").over(Window.partitionBy("word"))
+    counts = uses.groupBy("cluster_id", "word").count()
+    scored = counts.withColumn("score", here / everywhere * here)
     chosen = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
         best_per_key(scored, "cluster_id", "word", WORDS_PER_NAME)

@@ -3,6 +3,8 @@
 Rows that agree in ``ROW_KEY`` are copies of each other, sent more than once.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from linkmail.functions.urls import VIDEO_MARKER, resume_url
 from linkmail.operators.fingerprints import fingerprints
 from linkmail.operators.ids import with_ordered_ids
 from linkmail.operators.keyed import first_per_key, matching
-from linkmail.operators.ordering import SLICE, cut_slices, number_slices
+from linkmail.operators.ordering import Slices
 from linkmail.operators.tab_writes import latest_tab_values
 from linkmail.workspace import materialize, measured
 
@@ -104,11 +106,14 @@ def title_history(captures: DataFrame) -> DataFrame:
     """
     order = ["captured_at", *ROW_KEY]
     titled = captured_tabs(captures.where("title IS NOT NULL"), "url", "captured_at", "title")
-    sightings = number_slices(cut_slices(titled, "url", order), "url", order, previous=["title"])
-    starts = sightings.where(~F.col("title").eqNullSafe(F.col("previous_title"))).select(
-        "url", "title", *order, SLICE, F.col("number").alias("start"), (F.col("total") + 1).alias("end")
+    slices = Slices.cut(titled, "url", order)
+    starts = (
+        slices.numbered(previous=["title"])
+        .where(~F.col("title").eqNullSafe(F.col("previous_title")))
+        .withColumns({"start": F.col("number"), "end": F.col("total") + 1})
+        .drop("number", "total", "previous_title")
     )
-    periods = number_slices(materialize(starts), "url", order, following=["start", "captured_at"])
+    periods = replace(slices, rows=materialize(starts)).numbered(following=["start", "captured_at"])
     return periods.select(
         "url",
         F.col("number").alias("period"),

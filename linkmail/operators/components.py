@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def summarize_components(items: DataFrame, labels: DataFrame, name: str) -> DataFrame:
-    """Add to ``items`` the ``lowest`` value of column ``name`` in their component, and its ``size``.
+    """Add to ``items`` their component's ``size`` and its ``lowest`` value of column ``name``.
 
     An item without a label is a component of its own.
     """
@@ -81,7 +81,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
     salt = F.lit(seed)
-    lower_end = F.when(F.xxhash64("a", salt) < F.xxhash64("b", salt), F.col("a")).otherwise(F.col("b"))
+    a_is_lower = F.xxhash64("a", salt) < F.xxhash64("b", salt)
+    lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("target"))
         .groupBy("node")

@@ -33,7 +33,8 @@ def new_memberships(judged: DataFrame, tab_group_tab: DataFrame, after_id: int)
     """``tab_group_tab`` rows from the first accepted edit of each pair that isn't stored."""
     unstored = not_in(judged.where("refusal IS NULL"), tab_group_tab, PAIR)
     first = first_per_key(unstored, PAIR, EDIT_ORDER)
-    return fill_ids(first.select(*PAIR, "position", F.col("edited_at").alias("added_at")), PAIR, after_id)
+    added = first.select(*PAIR, "position", F.col("edited_at").alias("added_at"))
+    return fill_ids(added, PAIR, after_id)
 
 
 def judge_updates(edits: DataFrame, tab_group: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def judge_updates(edits: DataFrame, tab_group: DataFrame) -> DataFrame:
         .agg(F.max_by("edit_id", F.struct(*EDIT_ORDER)).alias("last_edit"))
         .join(matching(groups, updates, ["group_id"]), "group_id", "left_semi")
     )
-    holders = matching(tab_group.select("url_hash", F.col("id").alias("holder")), updates, ["url_hash"])
+    hashes = tab_group.select("url_hash", F.col("id").alias("holder"))
+    holders = matching(hashes, updates, ["url_hash"])
     refusal = (
         F.when(F.col("last_edit").isNull(), "unknown_group")
         .when(F.col("last_edit") != F.col("edit_id"), "superseded")
@@ -67,7 +69,8 @@ def judge_updates(edits: DataFrame, tab_group: DataFrame) -> DataFrame:
         .join(measured(holders, partner=updates), "url_hash", "left")
         .select(*updates.columns, refusal.alias("refusal"))
     )
-    winners = screened.where("refusal IS NULL").groupBy("url_hash").agg(F.min("group_id").alias("winner"))
+    contenders = screened.where("refusal IS NULL")
+    winners = contenders.groupBy("url_hash").agg(F.min("group_id").alias("winner"))
     outcome = F.when(F.col("winner") == F.col("group_id"), "updated").otherwise("hash_clash")
     return screened.join(measured(winners, partner=updates), "url_hash", "left").select(
         *updates.columns, F.coalesce("refusal", outcome).alias("status")
@@ -77,9 +80,14 @@ def judge_updates(edits: DataFrame, tab_group: DataFrame) -> DataFrame:
 def updated_groups(judged: DataFrame, tab_group: DataFrame) -> DataFrame:
     """The ``tab_group`` rows that the accepted updates replace."""
     accepted = judged.where("status = 'updated'").select(
-        F.col("group_id").alias("id"), "name", "tags", "url_hash", F.col("edited_at").alias("updated_at")
+        F.col("group_id").alias("id"),
+        "name",
+        "tags",
+        "url_hash",
+        F.col("edited_at").alias("updated_at"),
     )
-    return tab_group.select("id", "saved_at", "created_at").join(accepted, "id").select(*tab_group.columns)
+    kept = tab_group.select("id", "saved_at", "created_at")
+    return kept.join(accepted, "id").select(*tab_group.columns)
 
 
 def after_deletions(links: Links, edits: DataFrame) -> Links:

@@ -7,11 +7,10 @@ its file must when it is loaded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmail.functions.snapshots import envelope_text, export_file_name, export_name
+from linkmail.functions.snapshots import envelope, export_file_name, export_name
 from linkmail.functions.urls import VIDEO_MARKER, resume_url
 from linkmail.links import Links
 from linkmail.operators.snapshots import file_tabs
-from linkmail.schemas import SNAPSHOT_ENVELOPE
 
 
 def group_documents(links: Links) -> DataFrame:
@@ -51,18 +50,18 @@ def capture_documents(captures: DataFrame, marker: str = VIDEO_MARKER) -> DataFr
     return _documents(windows, "capture_id", "first.group_name", "first.captured_at", F.col("tabs"))
 
 
-def _documents(windows: DataFrame, source_id: str, name: str, saved_at: str, tabs: Column) -> DataFrame:
-    saved_as = export_name(name)
-    return windows.select(
+def _documents(
+    windows: DataFrame, source_id: str, name: str, saved_at: str, tabs: Column
+) -> DataFrame:
+    saved_as = F.col("saved_as")
+    return windows.withColumn("saved_as", export_name(name)).select(
         F.col(source_id).alias("source_id"),
         export_file_name(saved_as).alias("file_name"),
         F.size(tabs).cast("bigint").alias("tab_count"),
-        envelope_text(saved_as, F.col(saved_at), tabs).alias("document"),
+        envelope(saved_as, F.col(saved_at), tabs).alias("document"),
     )
 
 
 def document_tabs(documents: DataFrame) -> DataFrame:
-    """One row per tab of exported documents, with the ``timestamp`` text as written."""
-    envelope = F.from_json("document", SNAPSHOT_ENVELOPE)
-    parsed = documents.select("source_id", "file_name", F.inline(F.array(envelope)))
-    return file_tabs(parsed, "source_id", "file_name", "timestamp")
+    """One row per tab of parsed documents, with the ``timestamp`` text as written."""
+    return file_tabs(documents.select("*", "document.*"), "source_id", "file_name", "timestamp")

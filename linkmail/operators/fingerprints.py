@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions.groups import url_hash
+from linkmail.operators.ordering import with_rank
 from linkmail.workspace import materialize
 
-MAX_COLLECTED_URLS = 20_000
+MAX_COLLECTED_URLS = 10_000
 
 
-def fingerprints(members: DataFrame, key: str, max_collected: int = MAX_COLLECTED_URLS) -> DataFrame:
+def fingerprints(
+    members: DataFrame, key: str, max_collected: int = MAX_COLLECTED_URLS
+) -> DataFrame:
     """``(key, member_count, url_hash)`` from rows of a bigint ``key`` and a ``url``.
 
     An ordinary group is gathered into one list and hashed by a built-in. An oversized one is never
-    held in memory: Spark sorts its rows, spilling as needed, and they flow through the digest.
-    SHA-256 can't be computed in pieces, so that is as far as one group can be divided.
+    gathered: the whole cluster sorts its URLs and joins them into chunks, which then flow through
+    the digest one by one. SHA-256 can't be computed in pieces, so only that last step is serial.
     """
     members = members.select(key, "url")
     oversized = members.groupBy(key).count().where(F.col("count") > max_collected).select(key)
@@ -22,7 +25,7 @@ def fingerprints(members: DataFrame, key: str, max_collected: int = MAX_COLLECTE
         return _collected(members, key)
     oversized = materialize(oversized)
     return _collected(members.join(oversized, key, "left_anti"), key).union(
-        _streamed(members.join(oversized, key, "left_semi"), key)
+        _streamed(members.join(oversized, key, "left_semi"), key, max_collected)
     )
 
 
@@ -32,23 +35,29 @@ def _collected(members: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _streamed(members: DataFrame, key: str) -> DataFrame:
-    def digest_runs(batches):
+def _streamed(members: DataFrame, key: str, chunk_size: int) -> DataFrame:
+    def digest_chunks(batches):
         import hashlib
         from itertools import groupby
 
         import pyarrow as pa
 
-        rows = (row for b in batches for row in zip(b[key].to_pylist(), b["url"].to_pylist()))
-        for value, run in groupby(rows, key=lambda row: row[0]):
+        chunks = (chunk for batch in batches for chunk in batch.to_pylist())
+        for value, run in groupby(chunks, key=lambda chunk: chunk[key]):
             digest, count = hashlib.sha256(), 0
-            for count, (_, url) in enumerate(run, start=1):
-                digest.update(url)
+            for chunk in run:
+                digest.update(chunk["text"])
+                count += chunk["urls"]
             yield pa.record_batch(
                 {key: [value], "member_count": [count], "url_hash": [digest.hexdigest()]}
             )
 
-    ordered = members.repartition(key).sortWithinPartitions(key, "url")
-    return ordered.withColumn("url", F.col("url").cast("binary")).mapInArrow(
-        digest_runs, f"{key} bigint, member_count bigint, url_hash string"
+    text = F.array_join(F.sort_array(F.collect_list("url")), "").cast("binary")
+    return (
+        with_rank(members, [key, "url"], "rank")
+        .groupBy(key, F.floor(F.col("rank") / chunk_size).alias("chunk"))
+        .agg(F.count("*").alias("urls"), text.alias("text"))
+        .repartition(key)
+        .sortWithinPartitions(key, "chunk")
+        .mapInArrow(digest_chunks, f"{key} bigint, member_count bigint, url_hash string")
     )

@@ -7,7 +7,7 @@ from linkmail.links import Links
 from linkmail.operators.components import link_by_shared_keys, summarize_components
 from linkmail.workspace import materialize, materialize_observed, measured
 
-EDGES_PER_PART = 20_000
+EDGES_PER_PART = 5_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -17,8 +17,9 @@ def group_families(links: Links, max_groups_per_tab: int = 50) -> DataFrame:
     A tab in more than ``max_groups_per_tab`` groups is a pinned or common page. It says nothing
     about kinship and connects nothing.
     """
-    holdings = links.memberships().select(F.col("group_id").alias("item"), F.col("tab_id").alias("key"))
-    labels = link_by_shared_keys(measured(holdings, partner=links.tab), max_holders=max_groups_per_tab)
+    members = measured(links.memberships(), partner=links.tab)
+    holdings = members.withColumnsRenamed({"group_id": "item", "tab_id": "key"})
+    labels = link_by_shared_keys(holdings, max_holders=max_groups_per_tab)
     groups = links.groups(F.col("id").alias("item"))
     return summarize_components(groups, labels, "group_id").select(
         "group_id", F.col("lowest").alias("family_id"), F.col("size").alias("family_size")
@@ -38,54 +39,57 @@ def related_urls(
     score among its groups, and every group what it got among its members; a tab then keeps
     ``restart`` of its base and the rest of what it receives. The scores add up to 1.
 
-    The edges of a much-used tab or a huge group are split into parts, and the node's one score is
-    sent to each part, so that no step joins all of them in one task.
+    Each node's neighbours are kept as lists, so a step joins nodes and not edges. A much-used tab
+    or a huge group has several lists, and its score is sent to each of them.
     """
     is_named = (F.lower("name") == F.lower(F.lit(name))).alias("is_named")
-    members = links.bridge().join(links.tabs(), "tab_id", "left_semi").join(links.groups(is_named), "group_id")
-    members = measured(members, partner=links.tab)
-    tabs, totals = materialize_observed(
-        members.groupBy("tab_id").agg(F.count("*").alias("degree"), F.bool_or("is_named").alias("is_seed")),
-        seeds=F.count_if("is_seed"),
+    members = materialize(
+        links.bridge()
+        .join(links.tabs(), "tab_id", "left_semi")
+        .join(links.groups(is_named), "group_id")
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("size"))
-
-    def parts(edge_count: str) -> Column:
-        return F.ceil(F.col(edge_count) / edges_per_part)
-
-    edges = materialize(
-        members.join(tabs, "tab_id")
-        .join(measured(sizes, partner=links.tab_group_tab), "group_id")
-        .select(
-            "tab_id",
-            "group_id",
-            "is_seed",
-            F.pmod(F.xxhash64("group_id"), parts("degree")).alias("tab_id_part"),
-            F.pmod(F.xxhash64("tab_id"), parts("size")).alias("group_id_part"),
-        )
-    )
-
-    def spread(nodes: DataFrame, source: str, target: str) -> DataFrame:
-        shares = nodes.select(
-            source,
-            F.explode(F.sequence(F.lit(0), parts("degree") - 1)).alias(f"{source}_part"),
-            (F.col("score") / F.col("degree")).alias("share"),
-        )
-        return (
-            edges.join(shares, [source, f"{source}_part"])
-            .groupBy(target)
-            .agg(
-                F.sum("share").alias("score"),
-                F.count("*").alias("degree"),
-                F.bool_or("is_seed").alias("is_seed"),
-            )
-        )
+    tabs, totals = materialize_observed(_nodes(members, "tab_id"), seeds=F.count_if("is_seed"))
+    groups = measured(_nodes(members, "group_id"), partner=members)
+    parts = F.ceil(F.col("degree") / edges_per_part)
+    tab_lists = _neighbour_lists(members.select("tab_id", "group_id"), tabs, parts)
+    group_lists = _neighbour_lists(members.select("group_id", "tab_id"), groups, parts)
 
     base = F.when(F.col("is_seed"), 1 / max(totals["seeds"], 1)).otherwise(0.0)
-    scores = tabs.withColumn("score", base)
+    score = restart * base + (1 - restart) * F.col("received")
+    inflow = tabs.withColumn("received", base)
     for step in range(steps):
         if step and step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        received = spread(spread(scores, "tab_id", "group_id"), "group_id", "tab_id")
-        scores = received.withColumn("score", restart * base + (1 - restart) * F.col("score"))
-    return links.tabs("url").join(scores.select("tab_id", "score"), "tab_id")
+            inflow = materialize(inflow)
+        inflow = _pass_on(inflow, tab_lists, parts, amount=score)
+        inflow = _pass_on(inflow, group_lists, parts, amount=F.col("received"))
+    return (
+        tabs.join(inflow.select("node", "received"), "node")
+        .join(links.tabs("url"), F.col("node") == F.col("tab_id"))
+        .select("tab_id", "url", score.alias("score"))
+    )
+
+
+def _nodes(members: DataFrame, side: str) -> DataFrame:
+    return members.groupBy(F.col(side).alias("node")).agg(
+        F.count("*").alias("degree"), F.bool_or("is_named").alias("is_seed")
+    )
+
+
+def _neighbour_lists(edges: DataFrame, nodes: DataFrame, parts: Column) -> DataFrame:
+    return materialize(
+        edges.toDF("node", "neighbour")
+        .join(nodes, "node")
+        .groupBy(*nodes.columns, F.pmod(F.xxhash64("neighbour"), parts).alias("part"))
+        .agg(F.collect_list("neighbour").alias("neighbours"))
+    )
+
+
+def _pass_on(inflow: DataFrame, lists: DataFrame, parts: Column, amount: Column) -> DataFrame:
+    """What the neighbours receive when every node divides ``amount`` among them."""
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    return (
+        lists.join(inflow.select("node", every_part, "received"), ["node", "part"])
+        .select(F.explode("neighbours").alias("node"), (amount / F.col("degree")).alias("share"))
+        .groupBy("node")
+        .agg(F.sum("share").alias("received"), F.count("*").alias("degree"))
+    )

@@ -46,7 +46,9 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def _by_natural_key(table: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _by_natural_key(
+    table: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """All rules of a table are read off one aggregate with a row per key."""
     keys = table.groupBy(*rules.key).agg(
         F.count("*").alias("rows"),
@@ -62,11 +64,12 @@ def _by_natural_key(table: DataFrame, rules: TableRules, tables: Mapping[str, Da
     for column, parent in rules.parents.items():
         found = f"{column}_found"
         ids = tables[parent].select(F.col("id").alias(column)).dropna().distinct()
-        keys = keys.join(measured(ids, partner=table).withColumn(found, F.lit(True)), column, "left")
+        ids = measured(ids, partner=table).withColumn(found, F.lit(True))
+        keys = keys.join(ids, column, "left")
         rule = f"{column.removesuffix('_id')}_missing"
         offenders[rule] = F.when(~incomplete & F.col(found).isNull(), rows)
 
-    key_text = F.concat_ws(":", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in rules.key))
+    key_text = F.array_join(F.array(*(F.col(name).cast("string") for name in rules.key)), ":", "")
     counts = F.create_map(*(part for rule, n in offenders.items() for part in (F.lit(rule), n)))
     return keys.select(
         key_text.alias("key_value"), F.explode(counts).alias("rule", "row_count")

@@ -79,32 +79,27 @@ def rejected(flat: DataFrame) -> DataFrame:
     )
 
 
-def latest_fetches(messages: DataFrame) -> DataFrame:
-    """The last of each message's accepted fetches."""
-    return last_per_key(messages, ["message_id"], ["seq"])
+def plan_writes(
+    messages: DataFrame, email: DataFrame, after_id: int, applied: DataFrame | None = None
+) -> DataFrame:
+    """``(message_id, seq, id, is_new)`` for each accepted message; a stored one keeps its id.
 
-
-def newer_than(messages: DataFrame, applied: DataFrame) -> DataFrame:
-    """The fetches that come after the one already ``applied`` for their message, if any."""
-    seen = matching(applied, messages, ["message_id"]).select(
-        "message_id", F.col("seq").alias("applied_seq")
-    )
-    return (
-        messages.join(seen, "message_id", "left")
-        .where("applied_seq IS NULL OR seq > applied_seq")
-        .drop("applied_seq")
-    )
-
-
-def message_ids(email: DataFrame, messages: DataFrame, after_id: int) -> DataFrame:
-    """``(message_id, id, is_new)`` for the given messages; a stored one keeps its id.
-
-    Ids are settled on the keys alone, so that bodies don't pass through these shuffles.
+    A message is left out unless its last fetch comes after the ``seq`` already ``applied`` for
+    it. All this is settled on the keys alone, so that bodies don't pass through these shuffles.
     """
-    keys = messages.select("message_id").distinct()
-    stored = matching(email.select("message_id", "id"), keys, ["message_id"])
-    known = keys.join(stored, "message_id", "left").withColumn("is_new", F.col("id").isNull())
-    return fill_ids(known, ["message_id"], after_id)
+    key = ["message_id"]
+    writes = messages.groupBy(*key).agg(F.max("seq").alias("seq"))
+    if applied is not None:
+        seen = matching(applied.withColumnRenamed("seq", "applied_seq"), messages, key)
+        writes = writes.join(seen, key, "left").where("applied_seq IS NULL OR seq > applied_seq")
+    known = writes.join(matching(email.select(*key, "id"), messages, key), key, "left")
+    return fill_ids(known.select(*key, "seq", "id", F.isnull("id").alias("is_new")), key, after_id)
+
+
+def changed_messages(messages: DataFrame, writes: DataFrame) -> DataFrame:
+    """The ``email`` rows for the planned writes: all values come from the last accepted fetch."""
+    latest = last_per_key(messages, ["message_id"], ["seq"])
+    return latest.join(writes, "message_id").select("id", "message_id", *MESSAGE_VALUES)
 
 
 def daily_outcomes(fetches: DataFrame, email: DataFrame) -> DataFrame:

@@ -26,9 +26,10 @@ def domain_volume(email: DataFrame) -> DataFrame:
 
 def correspondents(email: DataFrame) -> DataFrame:
     """Per sender address and recipient address: how many messages, from when to when."""
+    recipients = F.array_distinct(mail.addresses(F.array_join("recipient", " ")))
     pairs = email.select(
         F.try_element_at(mail.addresses("sender"), F.lit(-1)).alias("from_address"),
-        F.explode(F.array_distinct(mail.addresses(F.array_join("recipient", " ")))).alias("to_address"),
+        F.explode(recipients).alias("to_address"),
         "date",
     )
     return (

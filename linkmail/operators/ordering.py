@@ -8,13 +8,16 @@ slice carry what is needed across the cuts.
 The slices are written out, because the sampled cuts would differ if they were computed again.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkmail.workspace import materialize, materialize_observed
+from linkmail.workspace import materialize_observed
 
 SLICE = "_slice"
 
@@ -22,16 +25,14 @@ SLICE = "_slice"
 _ROW_BITS = 33
 
 
-def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
-    """Add a column that numbers all rows consecutively by ``order``, which must have no ties."""
+def with_rank(
+    rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1
+) -> DataFrame:
+    """Add a column that numbers all rows consecutively by ``order``. Only equal rows may tie."""
     in_slice = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    numbered, seen = materialize_observed(
-        rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), name: in_slice}),
-        last=F.coalesce(F.max(SLICE), F.lit(0)),
-    )
-    earlier_slices = range(seen["last"])
-    sizes = dict(numbered.groupBy(SLICE).count().collect()) if earlier_slices else {}
-    starts = accumulate((sizes.get(index, 0) for index in earlier_slices), initial=start)
+    numbered, slices = _write_slices(rows.orderBy(*order).withColumn(name, in_slice))
+    sizes = dict(numbered.groupBy(SLICE).count().collect()) if slices > 1 else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=start)
     slice_start = F.get(F.expr(f"array({', '.join(f'{first}L' for first in starts)})"), SLICE)
     return numbered.withColumn(name, F.col(name) + slice_start).drop(SLICE)
 
@@ -49,58 +50,73 @@ def in_sequence(
     column in ``previous`` and ``next_<column>`` for each in ``following``. The key must not be
     null and the order must have no ties within a key.
     """
-    return number_slices(cut_slices(rows, key, order), key, order, previous, following).drop(SLICE)
-
-
-def cut_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The first half of :func:`in_sequence`: add the column that names each row's slice."""
-    return materialize(rows.repartitionByRange(key, *order).withColumn(SLICE, F.spark_partition_id()))
+    return Slices.cut(rows, key, order).numbered(previous, following).drop(SLICE)
+
+
+@dataclass(frozen=True)
+class Slices:
+    """The two halves of :func:`in_sequence`. The same cuts also serve any subset of the rows."""
+
+    rows: DataFrame
+    key: str
+    order: Sequence[str]
+    count: int
+
+    @classmethod
+    def cut(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Slices:
+        sliced, count = _write_slices(rows.repartitionByRange(key, *order))
+        return cls(sliced, key, order, count)
+
+    def numbered(self, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
+        piece = Window.partitionBy(self.key, SLICE).orderBy(*self.order)
+        whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        place, size = F.row_number().over(piece).cast("bigint"), F.count("*").over(whole_piece)
+        added = {
+            "number": place + F.coalesce("_seam.rows_before", F.lit(0)),
+            "total": F.coalesce("_seam.rows_in_all", size),
+        }
+        for name in previous:
+            across = F.when(place == 1, F.col(f"_seam.row_before.{name}"))
+            added[f"previous_{name}"] = across.otherwise(F.lag(name).over(piece))
+        for name in following:
+            across = F.when(place == size, F.col(f"_seam.row_after.{name}"))
+            added[f"next_{name}"] = across.otherwise(F.lead(name).over(piece))
+
+        seams = self._seams(sorted({*self.order, *previous, *following}))
+        seams = F.broadcast(seams) if self.count > 1 else seams.limit(0)
+        return self.rows.join(seams, [self.key, SLICE], "left").withColumns(added).drop("_seam")
+
+    def _seams(self, carried: Sequence[str]) -> DataFrame:
+        """What lies before and after each piece of a key that may span several slices.
+
+        Only the first and the last key of a slice can, so there are two rows per slice at most.
+        """
+        key, row, order = self.key, F.struct(*carried), F.struct(*self.order)
+        ends = (
+            self.rows.groupBy(SLICE)
+            .agg(F.array(F.min(key), F.max(key)).alias("ends"))
+            .select(SLICE, F.explode("ends").alias(key))
+        )
+        pieces = (
+            self.rows.join(F.broadcast(ends), [key, SLICE], "left_semi")
+            .groupBy(key, SLICE)
+            .agg(
+                F.count("*").alias("rows"),
+                F.min_by(row, order).alias("first_row"),
+                F.max_by(row, order).alias("last_row"),
+            )
+        )
+        along = Window.partitionBy(key).orderBy(SLICE)
+        seam = F.struct(
+            (F.sum("rows").over(along) - F.col("rows")).alias("rows_before"),
+            F.sum("rows").over(Window.partitionBy(key)).alias("rows_in_all"),
+            F.lag("last_row").over(along).alias("row_before"),
+            F.lead("first_row").over(along).alias("row_after"),
+        )
+        return pieces.select(key, SLICE, seam.alias("_seam"))
 
 
-def number_slices(
-    sliced: DataFrame,
-    key: str,
-    order: Sequence[str],
-    previous: Sequence[str] = (),
-    following: Sequence[str] = (),
-) -> DataFrame:
-    """The second half of :func:`in_sequence`. It also works on any subset of the sliced rows."""
-    piece = Window.partitionBy(key, SLICE).orderBy(*order)
-    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place, size = F.row_number().over(piece).cast("bigint"), F.count("*").over(whole_piece)
-    added = {
-        "number": place + F.coalesce("_seam.rows_before", F.lit(0)),
-        "total": F.coalesce("_seam.rows_in_all", size),
-    }
-    for name in previous:
-        across = F.when(place == 1, F.col(f"_seam.row_before.{name}"))
-        added[f"previous_{name}"] = across.otherwise(F.lag(name).over(piece))
-    for name in following:
-        across = F.when(place == size, F.col(f"_seam.row_after.{name}"))
-        added[f"next_{name}"] = across.otherwise(F.lead(name).over(piece))
-
-    # Only the first and the last key of a slice can continue in another: two rows per slice.
-    seams = F.broadcast(_seams(sliced, key, order, sorted({*order, *previous, *following})))
-    return sliced.join(seams, [key, SLICE], "left").withColumns(added).drop("_seam")
-
-
-def _seams(sliced: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    """For each piece of a key that spans several slices, what lies before and after it."""
-    ends = sliced.groupBy(SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
-    pieces = (
-        sliced.join(F.broadcast(ends.select(SLICE, F.explode("ends").alias(key))), [key, SLICE], "left_semi")
-        .groupBy(key, SLICE)
-        .agg(
-            F.count("*").alias("rows"),
-            F.min_by(F.struct(*carried), F.struct(*order)).alias("first_row"),
-            F.max_by(F.struct(*carried), F.struct(*order)).alias("last_row"),
-        )
-    )
-    along = Window.partitionBy(key).orderBy(SLICE)
-    seam = F.struct(
-        (F.sum("rows").over(along) - F.col("rows")).alias("rows_before"),
-        F.sum("rows").over(Window.partitionBy(key)).alias("rows_in_all"),
-        F.lag("last_row").over(along).alias("row_before"),
-        F.lead("first_row").over(along).alias("row_after"),
-    )
-    return pieces.select(key, SLICE, seam.alias("_seam"))
+def _write_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
+    sliced = ranged.withColumn(SLICE, F.spark_partition_id())
+    written, seen = materialize_observed(sliced, slices=F.coalesce(F.max(SLICE), F.lit(0)) + 1)
+    return written, seen["slices"]

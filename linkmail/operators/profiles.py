@@ -15,7 +15,16 @@ def column_sizes(table: DataFrame) -> DataFrame:
     sizes = {column.name: F.coalesce(F.sum(_bytes(column)), F.lit(0)) for column in table.schema}
     lines = [(name, F.count(name), size) for name, size in sizes.items()]
     lines.append(("total", F.count("*"), sum(sizes.values())))
-    report = F.array(*(F.struct(F.lit(name).alias("column_name"), count.alias("value_count"), size.alias("logical_bytes")) for name, count, size in lines))
+    report = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                count.alias("value_count"),
+                size.alias("logical_bytes"),
+            )
+            for name, count, size in lines
+        )
+    )
     return (
         table.agg(report.alias("report"))
         .select(F.inline("report"))

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmail.functions.groups import name_key
 from linkmail.links import Links
-from linkmail.operators.keyed import last_per_key, matching
+from linkmail.operators.keyed import last_per_key
 from linkmail.operators.tags import tagged_groups, urls_with_all_tags
 from linkmail.operators.versions import VERSION_ORDER, versions
-from linkmail.workspace import measured
+from linkmail.workspace import broadcast_if_small, measured
 
 
 def open_links(
@@ -74,7 +74,7 @@ def answer_requests(links: Links, requests: DataFrame) -> DataFrame:
 def _found_by_name(links: Links, requests: DataFrame) -> DataFrame:
     mode = F.when(F.col("merge_versions"), "merged").otherwise("latest").alias("mode")
     asked = requests.select("request_id", name_key("group_name"), mode)
-    matched = versions(links.tab_group).join(asked, "name_key")
+    matched = versions(links.tab_group).join(broadcast_if_small(asked), "name_key")
     chosen = matched.where("mode = 'merged'").union(
         last_per_key(matched.where("mode = 'latest'"), ["request_id"], VERSION_ORDER)
     )
@@ -88,7 +88,8 @@ def _found_by_tags(links: Links, requests: DataFrame) -> DataFrame:
     wanted = requests.select(
         "request_id", F.size(distinct_tags).alias("needed"), F.explode(distinct_tags).alias("tag")
     )
-    hits = matching(tagged_groups(links.tab_group), wanted, ["tag"])
+    wanted = broadcast_if_small(wanted)
+    hits = tagged_groups(links.tab_group).join(wanted, "tag", "left_semi")
     return (
         links.bridge()
         .join(measured(hits, partner=links.tab_group_tab), "group_id")
@@ -126,17 +127,7 @@ def recent_tabs(tab: DataFrame, count: int = 10) -> DataFrame:
     """The most recently updated tabs, with their ``place``. Undated ones come first."""
     order = [F.desc_nulls_first("updated_at"), F.asc("url")]
     top = tab.select("url", "updated_at").orderBy(*order).limit(count)
-    rank = F.struct(
-        F.col("updated_at").isNotNull(),
-        F.lit("1970-01-01").cast("timestamp_ntz") - F.col("updated_at"),
-        "url",
-        "updated_at",
-    )
-    return (
-        top.agg(F.sort_array(F.collect_list(rank)).alias("top"))
-        .select(F.posexplode("top").alias("index", "tab"))
-        .select((F.col("index") + 1).alias("place"), "tab.url", "tab.updated_at")
-    )
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
 def random_tabs(tab: DataFrame, count: int, seed: int) -> DataFrame:

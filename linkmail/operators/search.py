@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions import mail
-from linkmail.functions.binding import let
-from linkmail.functions.text import contains_term
+from linkmail.functions.binding import with_computed
+from linkmail.functions.text import holds_pattern, search_pattern
 from linkmail.functions.times import as_utc_instant
 from linkmail.links import Links
 from linkmail.operators.keyed import last_per_key
+from linkmail.workspace import broadcast_if_small
 
 # The search that runs when no other is given: the last sale announcement of every shop.
 PRESET_TERM = "black friday"
 PRESET_YEAR = 2024
 
+_HIT = ("message_id", "sender", "subject", "date")
+
 
 def mentioning(email: DataFrame, term: str) -> DataFrame:
     """The messages whose subject and body hold ``term``, in which ``%`` and ``_`` are wildcards."""
-    return email.where(let(mail.searchable_text(), lambda text: contains_term(text, F.lit(term))))
+    return email.where(holds_pattern(mail.searchable_text(), search_pattern(F.lit(term))))
 
 
 def in_year(email: DataFrame, year: int) -> DataFrame:
@@ -45,13 +48,10 @@ def search_mail(email: DataFrame, term: str = PRESET_TERM, year: int = PRESET_YE
 
 def search_mail_by_year(email: DataFrame, term: str = PRESET_TERM) -> DataFrame:
     """Per year and sender domain the latest match and the ``match_count``. Works on a stream."""
-    matches = mentioning(email, term).select(
-        "message_id", mail.search_year(F.col("date")).alias("target_year"), "sender", "subject", "date"
-    )
-    latest = _latest_per_domain(
-        matches.where("target_year IS NOT NULL"), ["target_year"], match_count=F.count("*")
+    matches = _with_year(mentioning(email, term)).select(*_HIT, "target_year")
+    return _latest_per_domain(matches, ["target_year"], match_count=F.count("*")).select(
+        "message_id", "target_year", "sender_domain", "subject", "date", "match_count"
     )
-    return latest.select("message_id", "target_year", "sender_domain", "subject", "date", "match_count")
 
 
 def answer_searches(email: DataFrame, requests: DataFrame) -> DataFrame:
@@ -59,21 +59,25 @@ def answer_searches(email: DataFrame, requests: DataFrame) -> DataFrame:
 
     A message meets only the requests of its own year, and is lower-cased once for all of them.
     """
-    messages = email.select(
-        mail.search_year(F.col("date")).alias("target_year"), "message_id", "sender", "subject", "body", "date"
-    )
+    pattern = search_pattern(F.col("term")).alias("pattern")
+    searches = broadcast_if_small(requests.select("request_id", "target_year", pattern))
+    searched = _with_year(email).join(searches, "target_year", "left_semi")
     matches = (
-        messages.join(requests.select("target_year").distinct(), "target_year", "left_semi")
-        .withColumn("text", mail.searchable_text())
-        .join(requests, "target_year")
-        .where(contains_term(F.col("text"), F.col("term")))
-        .drop("text", "body", "term")
+        with_computed(searched, text=mail.searchable_text())
+        .join(searches, "target_year")
+        .where(holds_pattern(F.col("text"), F.col("pattern")))
+        .select(*_HIT, "request_id", "target_year")
     )
     return _latest_per_domain(matches, ["request_id"]).select(
         "request_id", "message_id", "target_year", "sender_domain", "sender", "subject", "date"
     )
 
 
+def _with_year(email: DataFrame) -> DataFrame:
+    dated = email.withColumn("target_year", mail.search_year(F.col("date")))
+    return dated.where("target_year IS NOT NULL")
+
+
 def _latest_per_domain(matches: DataFrame, within: Sequence[str], **totals: Column) -> DataFrame:
     keys = [*within, "sender_domain"]
     return last_per_key(with_link_and_domain(matches), keys, ["date", "message_id"], **totals)
@@ -88,11 +92,16 @@ def search_archive(links: Links, email: DataFrame, term: str) -> DataFrame:
 
     def hits(source: str, table: DataFrame, found: Column, heading: str, when: Column) -> DataFrame:
         return table.where(found).select(
-            F.lit(source).alias("source"), "id", F.col(heading).alias("heading"), when.alias("happened_at")
+            F.lit(source).alias("source"),
+            "id",
+            F.col(heading).alias("heading"),
+            when.alias("happened_at"),
         )
 
-    tabs = hits("tab", links.tab, holds("title") | holds("url"), "title", as_utc_instant("updated_at"))
+    titled = holds("title") | holds("url")
+    tabs = hits("tab", links.tab, titled, "title", as_utc_instant("updated_at"))
     named = holds("name") | F.exists("tags", holds)
     groups = hits("tab_group", links.tab_group, named, "name", as_utc_instant("saved_at"))
-    messages = hits("email", email, mail.searchable_text().contains(wanted), "subject", F.col("date"))
+    mentioned = mail.searchable_text().contains(wanted)
+    messages = hits("email", email, mentioned, "subject", F.col("date"))
     return tabs.union(groups).union(messages)

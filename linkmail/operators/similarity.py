@@ -18,7 +18,7 @@ from linkmail.workspace import materialize, measured
 
 
 def similar_groups(links: Links, threshold: float = 0.8) -> DataFrame:
-    """The pairs of groups that share at least ``threshold`` of the tabs in either, lower id first."""
+    """The pairs of groups, lower id first, that share at least ``threshold`` of their tabs."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     members = measured(links.memberships(), partner=links.tab)
@@ -54,12 +54,15 @@ def _with_member_sets(members: DataFrame) -> DataFrame:
     signed = materialize(
         members.groupBy("group_id").agg(
             F.count("*").alias("size"),
-            *(F.bit_xor(F.xxhash64(F.lit(seed), "tab_id")).alias(f"hash_{seed}") for seed in (0, 1)),
+            F.bit_xor(F.xxhash64(F.lit(0), "tab_id")).alias("hash_0"),
+            F.bit_xor(F.xxhash64(F.lit(1), "tab_id")).alias("hash_1"),
         )
     )
-    sets = signed.groupBy(*signature).agg(F.min("group_id").alias("set_id"), F.count("*").alias("copies"))
+    sets = signed.groupBy(*signature).agg(
+        F.min("group_id").alias("set_id"), F.count("*").alias("copies")
+    )
     return materialize(
-        signed.join(measured(sets, partner=signed), signature).select("group_id", "set_id", "size", "copies")
+        signed.join(measured(sets, partner=signed), signature).drop("hash_0", "hash_1")
     )
 
 
@@ -70,7 +73,9 @@ def _rarest_first(elements: DataFrame) -> DataFrame:
     ordered = in_sequence(elements.join(frequency, "tab_id"), "set_id", ["count", "tab_id"])
     remaining = F.col("total") - F.col("number") + 1
     return materialize(
-        ordered.select("set_id", "tab_id", F.col("total").alias("size"), remaining.alias("remaining"))
+        ordered.select(
+            "set_id", "tab_id", F.col("total").alias("size"), remaining.alias("remaining")
+        )
     )
 
 
@@ -90,7 +95,7 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     at_most = F.least("remaining", "other_remaining")
     candidates = (
         larger.join(smaller, "tab_id")
-        .where((size > other_size) | ((size == other_size) & (F.col("set_id") > F.col("other_set_id"))))
+        .where("size > other_size OR size = other_size AND set_id > other_set_id")
         .where(enough(at_most, size + other_size - at_most))
         .select("set_id", "other_set_id", (size + other_size).alias("sizes"))
         .distinct()
@@ -101,6 +106,6 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
         .join(held, ["set_id", "tab_id"], "left_semi")
         .groupBy("set_id", "other_set_id", "sizes")
         .agg(F.count("*").alias("shared"))
-        .select("set_id", "other_set_id", "shared", (F.col("sizes") - F.col("shared")).alias("either"))
+        .selectExpr("set_id", "other_set_id", "shared", "sizes - shared AS either")
         .where(enough(F.col("shared"), F.col("either")))
     )

@@ -1,13 +1,13 @@
 """Links by the site they point to: host rules, host statistics and variants of one video."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions.groups import name_key
 from linkmail.functions.urls import VIDEO_MARKER, host, host_suffixes, without_offset
 from linkmail.links import Links
 from linkmail.operators.keyed import last_per_key
-from linkmail.workspace import measured
+from linkmail.workspace import broadcast_if_small, measured
 
 
 def auto_tags(tab: DataFrame, rules: DataFrame) -> DataFrame:
@@ -19,8 +19,9 @@ def auto_tags(tab: DataFrame, rules: DataFrame) -> DataFrame:
         F.lower("applies_to").alias("suffix"), "tag", "rule_id"
     )
     return (
-        tab.select(F.col("id").alias("tab_id"), "url", F.explode(host_suffixes("url")).alias("suffix"))
-        .join(tagging, "suffix")
+        tab.select(F.col("id").alias("tab_id"), "url")
+        .withColumn("suffix", F.explode(host_suffixes("url")))
+        .join(broadcast_if_small(tagging), "suffix")
         .groupBy("tab_id", "tag", "url")
         .agg(F.min("rule_id").alias("rule_id"))
     )
@@ -32,16 +33,15 @@ def screen_urls(rows: DataFrame, rules: DataFrame) -> DataFrame:
     A ``block_host`` rule covers its host and all subdomains, a ``block_url`` rule one exact URL.
     """
 
-    def lowest(kind: str, target: str) -> DataFrame:
-        applies_to = F.lower("applies_to") if kind == "block_host" else F.col("applies_to")
+    def lowest(kind: str, target: Column) -> DataFrame:
         of_kind = rules.where(F.col("kind") == kind)
-        return of_kind.groupBy(applies_to.alias(target)).agg(F.min("rule_id").alias(f"_{kind}"))
+        return broadcast_if_small(of_kind.groupBy(target).agg(F.min("rule_id").alias(f"_{kind}")))
 
     # The aggregate that folds a row's suffixes back together also removes its copies.
     return (
-        rows.join(lowest("block_url", "url"), "url", "left")
+        rows.join(lowest("block_url", F.col("applies_to").alias("url")), "url", "left")
         .withColumn("_suffix", F.explode_outer(host_suffixes("url")))
-        .join(lowest("block_host", "_suffix"), "_suffix", "left")
+        .join(lowest("block_host", F.lower("applies_to").alias("_suffix")), "_suffix", "left")
         .groupBy(*rows.columns)
         .agg(F.min(F.least("_block_url", "_block_host")).alias("blocked_by"))
     )
@@ -50,7 +50,7 @@ def screen_urls(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def host_summary(links: Links) -> DataFrame:
     """Per host its tabs, those in no group, the collections that use it, and its active period."""
     tabs = links.tabs(host("url").alias("host"), "created_at", "updated_at")
-    uses = links.bridge().join(links.groups(name_key()), "group_id").select("tab_id", "name_key").distinct()
+    uses = links.bridge().join(links.groups(name_key()), "group_id").drop("group_id").distinct()
     uses = measured(uses, partner=links.tab)
     grouped = uses.select("tab_id", F.lit(True).alias("is_grouped")).distinct()
     totals = (

@@ -84,7 +84,8 @@ def monthly_sender_summaries(email: DataFrame) -> DataFrame:
 
 def sender_counts(summaries: DataFrame) -> DataFrame:
     """Messages and distinct senders per month, per year and for ``all``, from the summaries."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
+    periods = F.array(month, year, F.lit("all"))
     return (
         summaries.select(F.explode(periods).alias("period"), "messages", "senders")
         .groupBy("period")

@@ -66,20 +66,29 @@ def urls_with_all_tags(links: Links, tags: Sequence[str]) -> DataFrame:
         .where(F.array_min("has"))
         .select("tab_id")
     )
-    return links.tabs("url").join(measured(found, partner=links.tab), "tab_id", "left_semi").select("url")
+    tabs = links.tabs("url").join(measured(found, partner=links.tab), "tab_id", "left_semi")
+    return tabs.select("url")
 
 
 def tag_index(links: Links) -> DataFrame:
-    """Per tag and URL, the number of groups that give it the tag, and since when.
-
-    The bridge may be a stream.
-    """
-    return (
+    """Per tag and URL, the number of groups that give it the tag, and since when."""
+    entries = (
         tagged_members(links, "added_at")
-        .join(links.tabs("url"), "tab_id")
-        .groupBy("tag", "url")
+        .groupBy("tag", "tab_id")
         .agg(F.count("*").alias("group_count"), F.min("added_at").alias("first_added_at"))
     )
+    return (
+        links.tabs("url")
+        .join(measured(entries, partner=links.tab), "tab_id")
+        .select("tag", "url", "group_count", "first_added_at")
+    )
+
+
+def merge_tag_entries(entries: DataFrame) -> DataFrame:
+    """Add up :func:`tag_index` rows that stem from different memberships."""
+    return entries.groupBy("tag", "url").agg(
+        F.sum("group_count").alias("group_count"), F.min("first_added_at").alias("first_added_at")
+    )
 
 
 def tag_usage(links: Links) -> DataFrame:

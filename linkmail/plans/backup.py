@@ -24,16 +24,14 @@ def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
     store.commit({name: Replace(rows) for name, rows in tables.items()})
 
 
-def export_groups(links: Links, folder: str) -> DataFrame:
-    """Write every group as a snapshot document to a new folder, and return what was written."""
+def export_groups(links: Links, folder: str) -> None:
+    """Write every group as a snapshot document to a new folder."""
     write_documents(group_documents(links), folder)
-    return read_documents(links.tab.sparkSession, folder)
 
 
-def export_captures(captures: DataFrame, folder: str, marker: str = VIDEO_MARKER) -> DataFrame:
-    """Write every capture as a snapshot document to a new folder, and return what was written."""
+def export_captures(captures: DataFrame, folder: str, marker: str = VIDEO_MARKER) -> None:
+    """Write every capture as a snapshot document to a new folder."""
     write_documents(capture_documents(captures, marker), folder)
-    return read_documents(captures.sparkSession, folder)
 
 
 def restore(store: Store, folder: str) -> DataFrame:

@@ -59,17 +59,18 @@ def load_fetches(
         mail_load.flatten(fetches), fetches=F.count("*"), rejected=F.count("reject_reason")
     )
     messages = mail_load.accepted(flat)
-    ids, found = materialize_observed(
-        mail_load.message_ids(store.table("email"), messages, store.last_id("email")),
+    applied = store.table(sequence_table) if sequence_table and store.has(sequence_table) else None
+    writes, found = materialize_observed(
+        mail_load.plan_writes(messages, store.table("email"), store.last_id("email"), applied),
         inserted=F.count_if("is_new"),
     )
-    latest = mail_load.latest_fetches(messages)
-    changes = {QUARANTINE: Upsert(mail_load.rejected(flat), key=["fingerprint"])}
+    changes = {
+        "email": Upsert(mail_load.changed_messages(messages, writes)),
+        QUARANTINE: Upsert(mail_load.rejected(flat), key=["fingerprint"]),
+    }
     if sequence_table:
-        if store.has(sequence_table):
-            latest = mail_load.newer_than(latest, store.table(sequence_table))
-        changes[sequence_table] = Upsert(latest.select("message_id", "seq"), key=["message_id"])
-    store.commit({"email": Upsert(latest.join(ids, "message_id")), **changes}, progress)
+        changes[sequence_table] = Upsert(writes.select("message_id", "seq"), key=["message_id"])
+    store.commit(changes, progress)
 
     updated = seen["fetches"] - seen["rejected"] - found["inserted"]
     counts = LoadCounts(found["inserted"], updated, seen["rejected"])
@@ -77,13 +78,15 @@ def load_fetches(
     return counts
 
 
-def scan_exports(spark: SparkSession, source: str | DataFrame, since: date, output: str) -> DataFrame:
+def scan_exports(
+    spark: SparkSession, source: str | DataFrame, since: date, output: str
+) -> DataFrame:
     """Sort exported lines into two folders under ``output``, and return what was written.
 
     ``status=kept`` gets the messages received since that day, still nested, and
     ``status=corrupt`` the lines that are no message, with their text.
     """
     fetches = mail_load.received_since(fetches_from(spark, source), since)
-    sorted_out = fetches.withColumn("status", F.when(F.col("id").isNull(), "corrupt").otherwise("kept"))
+    sorted_out = fetches.withColumn("status", F.when(F.isnull("id"), "corrupt").otherwise("kept"))
     sorted_out.write.partitionBy("status").parquet(output)
     return spark.read.schema(sorted_out.schema).parquet(literal_pattern(output))

@@ -8,6 +8,7 @@ from linkmail.operators.ids import highest_id
 from linkmail.operators.tab_writes import changed_tabs
 from linkmail.plans import backup, link_changes, reports
 from linkmail.queries.common import VIDEO_SITE, working_store
+from linkmail.sources.documents import read_documents
 from linkmail.sources.tables import read_table
 from linkmail.workspace import new_folder
 
@@ -24,8 +25,8 @@ def video_resume_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each captured window as a snapshot document, and list the tabs of what was written."""
     folder = new_folder(spark, "export")
-    documents = backup.export_captures(_captures(spark, data_dir), folder, VIDEO_SITE)
-    return exports.document_tabs(documents).select(
+    backup.export_captures(_captures(spark, data_dir), folder, VIDEO_SITE)
+    return exports.document_tabs(read_documents(spark, folder, parsed=True)).select(
         F.col("source_id").alias("capture_id"),
         F.col("position").alias("tab_index"),
         "file_name",
@@ -42,7 +43,9 @@ def tab_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tab table after merging in all captured tabs by URL, the last write winning."""
     store = working_store(spark, data_dir, "tab")
     link_changes.upsert_tabs(store, _captures(spark, data_dir))
-    return store.table("tab").select("url", "id", "title", "favicon_url", "created_at", "updated_at")
+    return store.table("tab").select(
+        "url", "id", "title", "favicon_url", "created_at", "updated_at"
+    )
 
 
 def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,8 @@ def group_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the captured tabs that no rule blocks, and tell for every tab which rule does."""
     rules = read_table(spark, data_dir, "url_rule")
-    screened = reports.apply_blocklist(_captures(spark, data_dir), rules, new_folder(spark, "allowed"))
+    output = new_folder(spark, "allowed")
+    screened = reports.apply_blocklist(_captures(spark, data_dir), rules, output)
     return screened.select("capture_id", "position", "url", "blocked_by")
 
 

@@ -21,7 +21,7 @@ _RESUMED = """split_urls AS (
 )"""
 
 _TOUCHED_TABS = """written AS (
-    SELECT url, title, favicon_url, min(received_at) OVER (PARTITION BY url) AS first_at, received_at
+    SELECT *, min(received_at) OVER (PARTITION BY url) AS first_at
     FROM tab_capture WHERE title IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY url ORDER BY received_at DESC, capture_id DESC, position DESC) = 1
@@ -75,7 +75,8 @@ BLOCKLIST_FILTER = f"""WITH {CAPTURED}, hosted AS (SELECT *, {HOST} AS host FROM
 SELECT capture_id, position, url,
        (SELECT min(rule_id) FROM url_rule
         WHERE kind = 'block_url' AND applies_to = url
-           OR kind = 'block_host' AND ends_with('.' || host, '.' || lower(applies_to))) AS blocked_by
+           OR kind = 'block_host' AND ends_with('.' || host, '.' || lower(applies_to)))
+           AS blocked_by
 FROM hosted"""
 
 TAB_TITLE_HISTORY = f"""WITH {CAPTURED}, marked AS (

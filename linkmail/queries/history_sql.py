@@ -35,7 +35,8 @@ FROM counted"""
 TAB_RETENTION_WEIGHTS = f"""WITH {MEMBERS}, {_VERSIONS}
 SELECT name_key, url, count(*) AS versions_present,
        version_count - max(version) AS versions_missed, 1 / (1 + versions_missed) AS weight
-FROM members JOIN versions USING (group_id, name_key) GROUP BY name_key, tab_id, url, version_count"""
+FROM members JOIN versions USING (group_id, name_key)
+GROUP BY name_key, tab_id, url, version_count"""
 
 STALE_TABS = f"""WITH {MEMBERS}, newest AS (SELECT id FROM tab_group QUALIFY {_IS_NEWEST})
 SELECT t.id AS tab_id, t.url, if(count(m.id) = 0, 'ungrouped', 'dropped') AS reason,

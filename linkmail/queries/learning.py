@@ -22,10 +22,11 @@ def mail_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted category for the messages that have none, and for a held-out fifth of all."""
     email = read_table(spark, data_dir, "email").withColumn("category", mail_categories.category())
     unseen = F.isnull("category") | _held_out("id", 5)
-    model, folder = mail_categories.fit(email.where(~unseen)), new_folder(spark, "model")
-    model.save(folder)
+    folder = new_folder(spark, "model")
+    model = mail_categories.fit(email.where(~unseen), folder)
+    scored = mail_categories.predict(model, email.where(unseen))
     predicted, quality = materialize_observed(
-        mail_categories.predict(model, email.where(unseen)).select("id", "category", "predicted_category"),
+        scored.select("id", "category", "predicted_category"),
         accuracy=mail_categories.accuracy(),
     )
     log.info("Saved %s; held-out accuracy is %s.", folder, quality["accuracy"])
@@ -41,7 +42,8 @@ def tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     unseen = tabs.join(known.select("tab_id").distinct(), "tab_id", "left_anti")
     suggested = materialize(model.suggest(unseen))
     hidden = tags.where(_held_out("tab_id", 5)).join(tabs, "tab_id", "left_semi")
-    log.info("Saved %s; the share of held-out tags suggested is %s.", folder, share_found(hidden, suggested))
+    share = share_found(hidden, suggested)
+    log.info("Saved %s; the share of held-out tags suggested is %s.", folder, share)
     return suggested
 
 
@@ -51,7 +53,8 @@ def group_url_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     known = memberships.where(~_held_out("id", 10)).drop("id")
     recommended = materialize(recommendations.recommend_tabs(known))
     hidden = memberships.where(_held_out("id", 10)).select("group_id", "tab_id")
-    log.info("The share of held-out memberships recommended is %s.", share_found(hidden, recommended))
+    share = share_found(hidden, recommended)
+    log.info("The share of held-out memberships recommended is %s.", share)
     return recommended
 
 
@@ -59,10 +62,11 @@ def tab_drop_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each link is to be dropped, in the newest versions and a held-out fifth of all."""
     described = tab_drops.describe_memberships(read_links(spark, data_dir))
     unseen = F.isnull("dropped") | _held_out("group_id", 5)
-    model, folder = tab_drops.fit(described.where(~unseen)), new_folder(spark, "model")
-    model.save(folder)
+    folder = new_folder(spark, "model")
+    model = tab_drops.fit(described.where(~unseen), folder)
     predicted = materialize(tab_drops.predict(model, described.where(unseen)))
-    log.info("Saved %s; held-out ranking quality is %s.", folder, tab_drops.ranking_quality(predicted))
+    quality = tab_drops.ranking_quality(predicted)
+    log.info("Saved %s; held-out ranking quality is %s.", folder, quality)
     return predicted
 
 

@@ -68,7 +68,9 @@ def groups_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def tabs_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tab with the name and explicit tags of each group it is in."""
     listing = retrieval.tabs_with_groups(read_links(spark, data_dir))
-    return flat(listing.select("tab_id", "group_id", "title", "url", "favicon_url", "group_name", "tags"))
+    return flat(
+        listing.select("tab_id", "group_id", "title", "url", "favicon_url", "group_name", "tags")
+    )
 
 
 def urls_like(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ OPEN_REQUESTS = f"""WITH {MEMBERS}, {TAGGED_GROUPS}, pooled AS (
     SELECT request_id, id AS group_id, if(merge_versions, 'merged', 'latest') AS mode
     FROM open_request r JOIN tab_group ON lower(name) = lower(group_name)
     WHERE coalesce(len(r.tags), 0) = 0
-    QUALIFY mode = 'merged' OR row_number() OVER (PARTITION BY request_id ORDER BY {NEWEST_FIRST}) = 1
+    QUALIFY mode = 'merged'
+         OR row_number() OVER (PARTITION BY request_id ORDER BY {NEWEST_FIRST}) = 1
 )
 SELECT request_id, group_id, url, mode, position FROM chosen JOIN members USING (group_id)
 UNION ALL
@@ -41,7 +42,8 @@ FROM tab t LEFT JOIN (tab_group_tab m JOIN tab_group g ON g.id = m.group_id) ON
 URLS_LIKE = "SELECT url, id, title FROM tab WHERE contains(url, 'tube.example/watch')"
 
 RECENT_TABS = """
-SELECT (row_number() OVER (ORDER BY updated_at DESC NULLS FIRST, url))::INT AS place, url, updated_at
+SELECT (row_number() OVER (ORDER BY updated_at DESC NULLS FIRST, url))::INT AS place,
+       url, updated_at
 FROM tab QUALIFY place <= 10"""
 
 SQL_QUERY = f"""WITH {MEMBERS}, {TAGGED_GROUPS}

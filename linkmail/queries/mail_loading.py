@@ -90,7 +90,8 @@ def mail_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of the labels that messages gained and lost between fetches."""
-    changes = mail_load.label_changes(_fetches(spark, data_dir), read_table(spark, data_dir, "email"))
+    email = read_table(spark, data_dir, "email")
+    changes = mail_load.label_changes(_fetches(spark, data_dir), email)
     return changes.withColumnRenamed("seq", "fetch_seq")
 
 

@@ -33,7 +33,8 @@ def _header(name: str) -> str:
 
 
 def _plain_data(parts: str) -> str:
-    return f"[p.body.data FOR p IN {parts} IF p.mimetype = 'text/plain' AND p.body.data IS NOT NULL]"
+    is_plain = "p.mimetype = 'text/plain' AND p.body.data IS NOT NULL"
+    return f"[p.body.data FOR p IN {parts} IF {is_plain}]"
 
 
 _READ = f"""picked AS (
@@ -49,14 +50,15 @@ _READ = f"""picked AS (
     FROM fetches
 ), decoded AS (
     SELECT *,
-           CASE WHEN len(f.y) = 4 THEN '' WHEN f.y > '68' THEN '19' ELSE '20' END || f.y AS full_year,
+           if(len(f.y) = 4, '', if(f.y > '68', '19', '20')) || f.y AS full_year,
            CASE WHEN left(f.zone, 1) IN ('+', '-')
                 THEN try_cast(f.zone[1:3] AS INT) * 60 + try_cast(f.zone[1] || f.zone[4:5] AS INT)
                 ELSE 60 * coalesce(MAP {{'AST': -4, 'ADT': -3, 'EST': -5, 'EDT': -4, 'CST': -6,
                                          'CDT': -5, 'MST': -7, 'MDT': -6, 'PST': -8, 'PDT': -7
                                        }}[upper(f.zone)], 0) END AS zone_minutes,
            (try_strptime(concat_ws(' ', f.d, f.m, full_year, f.hm || if(f.s = '', ':00', f.s)),
-                         '%d %b %Y %H:%M:%S') - to_minutes(zone_minutes)) AT TIME ZONE 'UTC' AS date,
+                         '%d %b %Y %H:%M:%S')
+                         - to_minutes(zone_minutes)) AT TIME ZONE 'UTC' AS date,
            [CASE WHEN regexp_full_match(c, '([\\w-]{{4}})*([\\w-]{{2}}(==)?|[\\w-]{{3}}=?)?')
                  THEN try(decode(from_base64(
                      rpad(translate(c, '-_', '+/'), ((len(c) + 3) // 4 * 4)::INT, '=')))) END

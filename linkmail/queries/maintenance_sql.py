@@ -63,7 +63,8 @@ TABLE_SIZE = f"""WITH sizes(column_name, value_count, bytes) AS (
     SELECT 'id', count(id), 8 * count(id) FROM email
     UNION ALL SELECT 'message_id', count(message_id), sum(strlen(message_id)) FROM email
     UNION ALL SELECT 'sender', count(sender), sum(strlen(sender)) FROM email
-    UNION ALL SELECT 'recipient', count(recipient), sum(strlen({joined("recipient", "")})) FROM email
+    UNION ALL SELECT 'recipient', count(recipient), sum(strlen({joined("recipient", "")}))
+              FROM email
     UNION ALL SELECT 'subject', count(subject), sum(strlen(subject)) FROM email
     UNION ALL SELECT 'body', count(body), sum(strlen(body)) FROM email
     UNION ALL SELECT 'date', count(date), 8 * count(date) FROM email

@@ -61,7 +61,8 @@ _VERDICTS = f"""{_FILES}, screened AS MATERIALIZED (
                   OR file_id IN (SELECT file_id FROM file_groups WHERE name IS NULL)
                 THEN 'missing_field'
                 WHEN file_id IN (SELECT file_id FROM file_groups GROUP BY file_id, url_hash
-                                 HAVING count(*) > 1 OR url_hash IN (SELECT url_hash FROM tab_group))
+                                 HAVING count(*) > 1
+                                     OR url_hash IN (SELECT url_hash FROM tab_group))
                 THEN 'duplicate_group' END AS defect
     FROM files WHERE is_snapshot
 ), queue AS MATERIALIZED (
@@ -84,7 +85,7 @@ _VERDICTS = f"""{_FILES}, screened AS MATERIALIZED (
 _LOADED = f"""{_VERDICTS}, {MEMBERS}, writes AS (
     SELECT * FROM verdicts JOIN file_tabs USING (file_id) WHERE status = 'ingested'
 ), written AS (
-    SELECT url, title, favicon_url, min(modified_at) OVER (PARTITION BY url) AS first_at, modified_at
+    SELECT *, min(modified_at) OVER (PARTITION BY url) AS first_at
     FROM writes QUALIFY row_number() OVER (PARTITION BY url ORDER BY turn DESC, position DESC) = 1
 ), final_tabs AS (
     SELECT url, title, favicon_url, created_at, updated_at FROM tab ANTI JOIN written USING (url)

@@ -1,4 +1,4 @@
-"""DuckDB statements for :mod:`linkmail.queries.streams`: each result as if all input came at once."""
+"""DuckDB statements for :mod:`linkmail.queries.streams`, as if all input came at once."""
 
 from linkmail.queries import mail_loading_sql, snapshots_sql
 from linkmail.queries.common_sql import (

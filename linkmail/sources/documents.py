@@ -1,22 +1,25 @@
 """Folders of exported snapshot documents.
 
-Each document is one JSON Lines record along with its id and file name. Documents with the same file
-name thus can't overwrite each other, and a billion of them don't become a billion files.
+Each document is nested in one JSON Lines record, beside its id and file name. Documents with the
+same file name thus can't overwrite each other, and a billion of them aren't a billion files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkmail.schemas import SNAPSHOT_ENVELOPE
 from linkmail.sources.files import Location
 
-DOCUMENT_RECORD = "source_id bigint, file_name string, tab_count bigint, document string"
-
 
 def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write to a folder that must not exist yet."""
-    documents.select("source_id", "file_name", "tab_count", "document").write.json(str(folder))
+    """Write ``(source_id, file_name, tab_count, document)`` to a folder that doesn't exist yet."""
+    documents.write.option("ignoreNullFields", False).json(str(folder))
+
 
+def read_documents(spark: SparkSession, folder: str, parsed: bool = False) -> DataFrame:
+    """The records, with each ``document`` as JSON text or ``parsed`` into a struct.
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """A damaged record fails the read, so that a restore can't lose a document silently."""
-    reader = spark.read.schema(DOCUMENT_RECORD).option("mode", "FAILFAST")
-    return reader.json(Location(spark, folder).pattern)
+    A damaged record fails the read, so that a restore can't lose a document silently.
+    """
+    document = SNAPSHOT_ENVELOPE if parsed else "string"
+    record = f"source_id bigint, file_name string, tab_count bigint, document {document}"
+    return spark.read.json(Location(spark, folder).pattern, schema=record, mode="FAILFAST")

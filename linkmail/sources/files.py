@@ -55,10 +55,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def discard_on_exit(self) -> None:
-        """For scratch folders that this application has just made, and nothing else."""
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

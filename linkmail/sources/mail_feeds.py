@@ -56,7 +56,8 @@ def _from_lines(lines: DataFrame) -> DataFrame:
     parsed = with_computed(
         lines.where(text.rlike(r"(?U)\S")), message=parse_json(text, EXPORTED_MESSAGE)
     )
-    message_id = F.when(F.schema_of_variant(message["id"]) == "STRING", message["id"].cast("string"))
+    has_id = F.schema_of_variant(message["id"]) == "STRING"
+    message_id = F.when(has_id, message["id"].cast("string"))
     return parsed.select(
         seq.alias("seq"),
         message_id.alias("id"),

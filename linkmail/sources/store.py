@@ -213,7 +213,8 @@ class Store:
     def _write(self, name: str, table: _Table, rows: DataFrame) -> tuple[str, int]:
         """Write rows to a new folder; return it and the table's highest id afterwards."""
         folder = f"{self.root.uri}/data/{name}-{uuid.uuid4().hex}"
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(table.schema)))
+        columns = StructType.fromDDL(table.schema)
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
         if name not in STORE_TABLES:
             typed.write.parquet(folder)
             return folder, table.last_id

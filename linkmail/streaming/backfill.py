@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkmail.streaming.sink import drain
-from linkmail.workspace import scratch_folder
+from linkmail.workspace import ScratchFolder
 
 
 def backfill(
@@ -22,9 +22,9 @@ def backfill(
     and resumes from its checkpoint, like one that a scheduler starts now and then.
     """
     spark = table.sparkSession
-    scratch = scratch_folder(spark)
+    scratch = ScratchFolder(spark)
     waiting, landed = scratch / "waiting", scratch / "landed"
-    slices = max(batches, table.rdd.getNumPartitions())
+    slices = batches * max(table.rdd.getNumPartitions(), 1)
     (
         table.repartitionByRange(slices, *arrival_order)
         .withColumn("batch", F.floor(F.spark_partition_id() * batches / slices))

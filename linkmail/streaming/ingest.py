@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,7 +28,7 @@ def watch_snapshots(
         files = only_snapshots(source)
     else:
         files = stream_snapshots(store.spark, source, files_per_batch)
-    return into_store(files, store, name, lambda batch, progress: load_files(store, batch, progress))
+    return into_store(files, store, name, partial(load_files, store))
 
 
 def follow_mail(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkmail.sources.store import Store, Upsert
+from linkmail.workspace import scratch_scope
 
 Progress = Mapping[str, int]
 
@@ -25,7 +26,8 @@ def into_store(
         job = f"{name}/{query_id}"
         committed = store.progress(job)
         if committed is None or batch_id > committed:
-            apply(batch, {job: batch_id})
+            with scratch_scope():
+                apply(batch, {job: batch_id})
         else:
             # Stateful operators save their state only when the batch is run.
             batch.write.format("noop").mode("append").save()

@@ -1,9 +1,11 @@
 """Result tables that follow a stream. Each job writes to the store's table called ``name``.
 
-Aggregates live in Spark's state store and are combined in every task before the shuffle, so a hot
-host, tag or sender is no burden. A batch writes only the rows that it changes.
+Aggregates are combined in every task before the shuffle, so a hot host, tag or sender is no
+burden. A batch writes only the rows that it changes.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,13 +16,15 @@ from linkmail.links import Links
 from linkmail.operators.captures import ROW_KEY, first_sightings
 from linkmail.operators.keyed import first_per_key, last_per_key, matching, not_in
 from linkmail.operators.search import PRESET_TERM, search_mail_by_year
-from linkmail.operators.tags import tag_index
+from linkmail.operators.tags import merge_tag_entries, tag_index
 from linkmail.sources.store import Append, Change, Replace, Store, Upsert
 from linkmail.streaming.sink import Progress, into_store, into_table
 from linkmail.workspace import materialize
 
 
-def host_activity(store: Store, captures: DataFrame, name: str = "host_activity") -> DataStreamWriter:
+def host_activity(
+    store: Store, captures: DataFrame, name: str = "host_activity"
+) -> DataStreamWriter:
     """Count captured tabs, and those playing a video, per day and host. Resent rows count once."""
     counts = (
         captures.select(
@@ -37,8 +41,21 @@ def host_activity(store: Store, captures: DataFrame, name: str = "host_activity"
 
 
 def url_tag_index(store: Store, links: Links, name: str = "url_tag_index") -> DataStreamWriter:
-    """Index links by tag. ``links.tab_group_tab`` is the stream; the other tables stand still."""
-    return into_table(tag_index(links), store, name, key=["tag", "url"])
+    """Index links by tag. ``links.tab_group_tab`` is the stream; the other tables stand still.
+
+    Each batch is indexed as a table and added to the entries that it touches. A join inside a
+    stateful stream would run without adaptive execution, and so could not split a pinned tab.
+    """
+    key = ["tag", "url"]
+
+    def extend(batch: DataFrame, progress: Progress) -> None:
+        entries = tag_index(replace(links, tab_group_tab=batch))
+        if store.has(name):
+            entries = materialize(entries)
+            entries = merge_tag_entries(entries.union(matching(store.table(name), entries, key)))
+        store.commit({name: Upsert(entries, key)}, progress)
+
+    return into_store(links.tab_group_tab, store, name, extend)
 
 
 def standing_search(
@@ -49,7 +66,9 @@ def standing_search(
     return into_table(matches, store, name, key=["target_year", "sender_domain"])
 
 
-def new_urls(store: Store, captures: DataFrame, tab: DataFrame, name: str = "new_url") -> DataStreamWriter:
+def new_urls(
+    store: Store, captures: DataFrame, tab: DataFrame, name: str = "new_url"
+) -> DataStreamWriter:
     """Announce each URL that ``tab`` lacks once, at its first sighting.
 
     The announcements are themselves the memory of what was announced, so there is no other state.
@@ -66,7 +85,9 @@ def new_urls(store: Store, captures: DataFrame, tab: DataFrame, name: str = "new
     return into_store(captures, store, name, announce)
 
 
-def latest_captures(store: Store, captures: DataFrame, name: str = "latest_capture") -> DataStreamWriter:
+def latest_captures(
+    store: Store, captures: DataFrame, name: str = "latest_capture"
+) -> DataStreamWriter:
     """Keep the newest capture of each collection name, with its number of tabs.
 
     A capture's rows may come in any order and batch. Its name and time are those of its lowest
@@ -77,14 +98,15 @@ def latest_captures(store: Store, captures: DataFrame, name: str = "latest_captu
     rows = captures.select(
         F.lower(export_name("group_name")).alias("name_key"), *ROW_KEY, "captured_at"
     ).dropDuplicates(list(ROW_KEY))
-    windows = first_per_key(rows, ["capture_id"], ["position"], tab_count=F.count("*")).drop("position")
+    windows = first_per_key(rows, ["capture_id"], ["position"], tab_count=F.count("*"))
 
     def leaders_after(changed: DataFrame) -> Change:
         if not store.has(name):
             return Upsert(_newest_per_name(changed), key=["name_key"])
         leaders = store.table(name)
         recounted = matching(leaders, changed, ["capture_id"])
-        if recounted.join(changed, ["capture_id", "name_key", "captured_at"], "left_anti").isEmpty():
+        displaced = recounted.join(changed, ["capture_id", "name_key", "captured_at"], "left_anti")
+        if displaced.isEmpty():
             rivals = matching(leaders, changed, ["name_key"]).unionByName(changed)
             return Upsert(_newest_per_name(rivals), key=["name_key"])
         unchanged = store.table(candidates).join(changed, "capture_id", "left_anti")
@@ -93,10 +115,11 @@ def latest_captures(store: Store, captures: DataFrame, name: str = "latest_captu
     def update(batch: DataFrame, progress: Progress) -> None:
         changed = materialize(batch)
         store.commit(
-            {name: leaders_after(changed), candidates: Upsert(changed, key=["capture_id"])}, progress
+            {name: leaders_after(changed), candidates: Upsert(changed, key=["capture_id"])},
+            progress,
         )
 
-    return into_store(windows, store, name, update)
+    return into_store(windows.drop("position"), store, name, update)
 
 
 def _newest_per_name(windows: DataFrame) -> DataFrame:

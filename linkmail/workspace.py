@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,9 @@ from pyspark.sql import functions as F
 from linkmail.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 4 * 2**20
+
+_scoped_folders: ContextVar[list["ScratchFolder"] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,9 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    own = Location(spark, "file:" + tempfile.mkdtemp(prefix="linkmail-"))
-    own.discard_on_exit()
-    context.setCheckpointDir(own.uri)
+    context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="linkmail-"))
     return context.getCheckpointDir()
 
 
@@ -30,12 +34,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder that is removed again when the application ends."""
-    folder = Location(spark, new_folder(spark, "scratch"))
-    folder.make_folder()
-    folder.discard_on_exit()
-    return folder
+class ScratchFolder(Location):
+    """A new, empty folder, and the only kind of thing that this library ever removes.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+        if (scope := _scoped_folders.get()) is not None:
+            scope.append(self)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in this block at its end, as a long-running job must."""
+    folders: list[ScratchFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,9 +72,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     later reads skip unused columns and the planner knows the true size when it picks a join.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    table = ScratchFolder(spark) / "rows"
+    rows.write.parquet(table.uri)
+    return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
 def materialize_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -73,5 +100,14 @@ def measured(rows: DataFrame, partner: DataFrame) -> DataFrame:
     written when the partner is itself small enough to broadcast.
     """
     limit = partner.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = partner._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows if int(str(estimate)) <= limit else materialize(rows)
+    return rows if _estimated_bytes(partner) <= limit else materialize(rows)
+
+
+def broadcast_if_small(parameters: DataFrame) -> DataFrame:
+    """Rules or requests, marked for broadcast if their source is small and else left to shuffle."""
+    is_small = _estimated_bytes(parameters) <= MAX_BROADCAST_BYTES
+    return F.broadcast(parameters) if is_small else parameters
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
