@@ -32,7 +32,7 @@ _DATE_HEADER = r"""(?isx) \A \s*+
     (?: [a-z]++ \s*+ , \s*+ )?                             # weekday
     (\d{1,2}) \s++ ([a-z]{3}) \s++ (\d{4}|\d{2}) \s++      # day, month, year
     (\d\d) : (\d\d) (?: : ([0-5]\d) )?                     # hour, minute, second
-    (?: \s++ (?: ([+-]\d{4}) | ([a-z]++) ) )? \s*+         # offset or zone name
+    (?: \s++ (?: ([+-]) (\d{4}) | ([a-z]++) ) )? \s*+      # offset or zone name
     (?: \( .* \) \s*+ )? \z                                # comment
 """
 _BASE64_URL = r"\A[A-Za-z0-9_-]*+={0,2}\z"
@@ -42,11 +42,10 @@ _ADDRESS = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]++"
 
 def header(payload: Column, name: str, any_case: bool = False) -> Column:
     """The value of the first header with that name; null if there is none."""
-
-    def is_named(entry: Column) -> Column:
-        return F.lower(entry["name"]) == name.lower() if any_case else entry["name"] == name
-
-    return F.get(F.filter(payload["headers"], is_named), 0)["value"]
+    names = payload["headers"]["name"]
+    if any_case:
+        names, name = F.transform(names, F.lower), name.lower()
+    return F.get(payload["headers"], F.array_position(names, name).cast("int") - 1)["value"]
 
 
 def recipients(to_header: Column) -> Column:
@@ -58,25 +57,22 @@ def parse_date(text: Column) -> Column:
     """An RFC 2822 date as an instant; null for other forms and for impossible days or times."""
 
     def instant(fields: Column) -> Column:
-        day, year, hour, minute, second, hhmm = (
-            F.get(fields, index).try_cast("int") for index in (0, 2, 3, 4, 5, 6)
-        )
-        month = F.find_in_set(F.upper(F.get(fields, 1)), F.lit(",".join(MONTHS)))
-        century = F.when(F.length(F.get(fields, 2)) == 4, 0).when(year > 68, 1900).otherwise(2000)
+        month_name, zone_name, *digits = (F.get(fields, index) for index in range(8))
+        day, year, hour, minute, second, hhmm = (field.cast("int") for field in digits)
+        month = F.find_in_set(F.upper(month_name), F.lit(",".join(MONTHS)))
+        year += F.when(F.length(digits[1]) > 3, 0).when(year > 68, 1900).otherwise(2000)
         zones = F.create_map(*(F.lit(item) for pair in ZONE_HOURS.items() for item in pair))
         offset_minutes = F.coalesce(
+            F.try_element_at(zones, F.upper(zone_name)) * 60,
             (hhmm / 100).cast("int") * 60 + hhmm % 100,
-            F.try_element_at(zones, F.upper(F.get(fields, 7))) * 60,
-            F.lit(0),
-        )
-        clock = F.try_make_timestamp_ltz(
-            century + year, month, day, hour, minute, F.coalesce(second, F.lit(0)), F.lit("UTC")
         )
-        possible = (century + year > 0) & (F.abs(offset_minutes) < 24 * 60)
+        clock = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit("UTC"))
+        possible = (year > 0) & (F.abs(offset_minutes) < 24 * 60)
         return F.when(possible, F.timestamp_seconds(F.unix_seconds(clock) - offset_minutes * 60))
 
-    # Text of another form matches the second branch as a whole, which leaves every field empty.
-    fields = F.regexp_replace(text, _DATE_HEADER + r"| \A .*", "$1 $2 $3 $4 $5 $6 $7 $8")
+    # Numbers get a leading zero, so that an absent one reads as 0. Text of another form matches
+    # the second branch as a whole and so lands on day 0 of month 0.
+    fields = F.regexp_replace(text, _DATE_HEADER + r"| \A .*", "$2 $9 0$1 0$3 0$4 0$5 0$6 $7\\0$8")
     return let(F.split(fields, " "), instant)
 
 
@@ -98,7 +94,8 @@ def received_at(internal_date: Column, payload: Column) -> Column:
 
 def decode_data(data: Column) -> Column:
     """Base64url data, padded or not, as text; null if it is not that or not UTF-8."""
-    raw = F.try_to_binary(F.translate(data, "-_", "+/"), F.lit("base64"))
+    standard = F.replace(F.replace(data, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    raw = F.try_to_binary(standard, F.lit("base64"))
     return F.when(data.rlike(_BASE64_URL), F.try_validate_utf8(raw.cast("string")))
 
 

@@ -20,10 +20,10 @@ def host(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"://([^/?#:]*)", 1)), F.lit(""))
 
 
-def host_suffixes(url: Column | str) -> Column:
+def host_suffixes(host_name: Column | str) -> Column:
     """The host and every domain above it, so that subdomain rules can be found by equality."""
     return let(
-        F.split(host(url), r"\."),
+        F.split(host_name, r"\."),
         lambda labels: F.transform(
             labels, lambda _, index: F.array_join(F.slice(labels, index + 1, F.size(labels)), ".")
         ),

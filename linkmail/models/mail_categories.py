@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkmail.functions.text import words
 from linkmail.models.features import marked
+from linkmail.workspace import in_few_tasks
 
 CATEGORY_PREFIX = "CATEGORY_"
 FEATURES = 2**17
@@ -55,7 +56,7 @@ def _trained(labelled: DataFrame) -> PipelineModel:
     weights = labelled.groupBy("category").count().withColumn("weight", fair_share / F.col("count"))
     examples = indexer.transform(_with_terms(labelled.join(F.broadcast(weights), "category")))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    bayes = NaiveBayes(weightCol="weight").fit(hashing.transform(examples))
+    bayes = NaiveBayes(weightCol="weight").fit(hashing.transform(in_few_tasks(examples)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names)
     return PipelineModel([hashing, bayes, naming])
 

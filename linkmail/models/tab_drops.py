@@ -66,7 +66,8 @@ def fit(described: DataFrame, folder: str) -> PipelineModel:
         ]
         # Unstandardised, the penalty holds back rare terms and leaves the common signals free.
         regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=20)
-        stages.append(regression.fit(PipelineModel(stages).transform(known)))
+        examples = materialize(PipelineModel(stages).transform(known).select("label", "features"))
+        stages.append(regression.fit(examples))
     PipelineModel(stages).save(folder)
     # A freshly fitted model holds on to the session, which can't always be sent to tasks.
     return PipelineModel.load(folder)

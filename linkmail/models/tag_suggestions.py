@@ -43,20 +43,17 @@ class TagModel:
     @classmethod
     def fit(cls, tabs: DataFrame, tags: DataFrame, folder: str) -> TagModel:
         """Learn from the ``tabs`` (tab_id, title, url) that have ``tags``; save to a new folder."""
-        examples, example_count = materialize_counted(
-            tabs.join(tags.groupBy("tab_id").agg(F.collect_set("tag").alias("tags")), "tab_id")
-            .select(link_terms().alias("terms"), "tags")
-        )
-        tag, term = F.explode("tags").alias("tag"), F.explode("terms").alias("term")
-        prior = (F.count("*") / example_count).alias("prior")
-        priors = examples.select(tag).groupBy("tag").agg(prior)
+        tagged = tabs.join(tags.select("tab_id").distinct(), "tab_id", "left_semi")
+        examples, count = materialize_counted(tagged.select("tab_id", link_terms().alias("terms")))
+        labelled = tags.join(examples, "tab_id")
+        priors = labelled.groupBy("tag").agg((F.count("*") / count).alias("prior"))
         priors = write_table(priors, folder, "priors")
 
+        term = F.explode("terms").alias("term")
         seen = examples.select(term).groupBy("term").agg(F.count("*").alias("seen"))
         surplus = F.col("count") - F.col("prior") * F.col("seen")
         evidence = (
-            examples.select(term, "tags")
-            .select("term", tag)
+            labelled.select(term, "tag")
             .groupBy("term", "tag")
             .count()
             .join(measured(seen.where("seen > 1"), partner=examples), "term")

@@ -7,7 +7,7 @@ from linkmail.functions.groups import name_key
 from linkmail.functions.urls import VIDEO_MARKER, host, host_suffixes, without_offset
 from linkmail.links import Links
 from linkmail.operators.keyed import last_per_key
-from linkmail.workspace import broadcast_if_small, measured
+from linkmail.workspace import broadcast_if_small, materialize, measured
 
 
 def auto_tags(tab: DataFrame, rules: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def auto_tags(tab: DataFrame, rules: DataFrame) -> DataFrame:
     )
     return (
         tab.select(F.col("id").alias("tab_id"), "url")
-        .withColumn("suffix", F.explode(host_suffixes("url")))
+        .withColumn("suffix", F.explode(host_suffixes(host("url"))))
         .join(broadcast_if_small(tagging), "suffix")
         .groupBy("tab_id", "tag", "url")
         .agg(F.min("rule_id").alias("rule_id"))
@@ -28,22 +28,29 @@ def auto_tags(tab: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def screen_urls(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``rows``, each with the lowest rule that blocks its ``url`` as ``blocked_by``.
+    """Add ``blocked_by``: the lowest rule that blocks a row's ``url``, or null if none does.
 
     A ``block_host`` rule covers its host and all subdomains, a ``block_url`` rule one exact URL.
+    Host rules are resolved once per distinct host, so the rows themselves are never multiplied.
     """
 
     def lowest(kind: str, target: Column) -> DataFrame:
         of_kind = rules.where(F.col("kind") == kind)
         return broadcast_if_small(of_kind.groupBy(target).agg(F.min("rule_id").alias(f"_{kind}")))
 
-    # The aggregate that folds a row's suffixes back together also removes its copies.
+    hosted = rows.withColumn("_host", host("url"))
+    blocked_hosts = materialize(
+        hosted.select("_host")
+        .distinct()
+        .withColumn("suffix", F.explode(host_suffixes("_host")))
+        .join(lowest("block_host", F.lower("applies_to").alias("suffix")), "suffix")
+        .groupBy("_host")
+        .agg(F.min("_block_host").alias("_block_host"))
+    )
     return (
-        rows.join(lowest("block_url", F.col("applies_to").alias("url")), "url", "left")
-        .withColumn("_suffix", F.explode_outer(host_suffixes("url")))
-        .join(lowest("block_host", F.lower("applies_to").alias("_suffix")), "_suffix", "left")
-        .groupBy(*rows.columns)
-        .agg(F.min(F.least("_block_url", "_block_host")).alias("blocked_by"))
+        hosted.join(broadcast_if_small(blocked_hosts), "_host", "left")
+        .join(lowest("block_url", F.col("applies_to").alias("url")), "url", "left")
+        .select(*rows.columns, F.least("_block_url", "_block_host").alias("blocked_by"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkmail.functions.times import utc_date
 from linkmail.links import Links
 from linkmail.operators.tags import tagged_groups
+from linkmail.workspace import in_few_tasks
 
 # HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -40,7 +41,7 @@ def hot_urls(rows: DataFrame, min_share: float) -> DataFrame:
     """
     if not 2e-4 <= min_share <= 1:
         raise ValueError("min_share must be from 0.0002 to 1.")
-    summary = rows.stat.freqItems(["url"], support=min_share / 2)
+    summary = in_few_tasks(rows).stat.freqItems(["url"], support=min_share / 2)
     # The summary holds at most 2 / min_share URLs.
     candidates = F.broadcast(summary.select(F.explode("url_freqItems").alias("url")))
     # Compared in whole parts per million, so that a URL exactly on the line is in.
@@ -57,7 +58,8 @@ def body_size_quantiles(email: DataFrame) -> DataFrame:
     """Per label the messages with a body, and the median, 90th and 99th percentile of its bytes."""
     quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        email.where("body IS NOT NULL")
+        in_few_tasks(email)
+        .where("body IS NOT NULL")
         .select(F.octet_length("body").cast("bigint").alias("size"), "labels")
         .select("size", F.explode(F.array_distinct("labels")).alias("label"))
         .where("label IS NOT NULL")
@@ -76,7 +78,8 @@ def monthly_sender_summaries(email: DataFrame) -> DataFrame:
     # Hashed first, because the sketch would skip an empty sender.
     senders = F.hll_sketch_agg(F.xxhash64(F.lower("sender")), SKETCH_BITS)
     return (
-        email.where("sender IS NOT NULL AND date IS NOT NULL")
+        in_few_tasks(email)
+        .where("sender IS NOT NULL AND date IS NOT NULL")
         .groupBy(F.trunc(utc_date("date"), "month").alias("month"))
         .agg(F.count("*").alias("messages"), senders.alias("senders"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from linkmail.links import Links
 from linkmail.operators import retrieval, sites, sketches
 from linkmail.sources.tables import write_table
-from linkmail.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +20,15 @@ def serve_open_requests(links: Links, requests: DataFrame, output: str) -> DataF
 
 
 def apply_blocklist(captures: DataFrame, rules: DataFrame, output: str) -> DataFrame:
-    """Write the allowed tabs as ``tab_capture``; return every tab with the rule that blocks it."""
-    screened = materialize(sites.screen_urls(captures, rules))
-    write_table(screened.where("blocked_by IS NULL").drop("blocked_by"), output, "tab_capture")
-    return screened
+    """Write the allowed tabs as ``tab_capture``, and return every tab with its ``blocked_by``.
+
+    Resent rows count once.
+    """
+    screened = sites.screen_urls(captures, rules)
+    allowed = screened.where("blocked_by IS NULL").drop("blocked_by").distinct()
+    blocked = screened.where("blocked_by IS NOT NULL").distinct()
+    written = write_table(allowed, output, "tab_capture")
+    return written.unionByName(blocked, allowMissingColumns=True)
 
 
 def count_senders(email: DataFrame, output: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkmail.links import Links
-from linkmail.operators.keyed import last_per_key
 from linkmail.schemas import LINK_TABLES, STORE_TABLES
 from linkmail.sources.files import Location, literal_pattern
 from linkmail.sources.tables import empty_table, read_table, table_path
@@ -74,6 +73,10 @@ class _Table:
     key: list[str] = field(default_factory=list)
     last_id: int = 0
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *self.changes] if self.base else self.changes
+
 
 class Store:
     """The latest published state of the store at ``root``."""
@@ -123,16 +126,7 @@ class Store:
     def table(self, name: str) -> DataFrame:
         """The rows of a table as of now; later commits don't affect the returned DataFrame."""
         table = self._describe(name)
-        if not table.changes:
-            return self._read(table, [table.base] if table.base else [])
-        changed = self._changed_rows(table)
-        if not table.base:
-            return changed
-        kept = self._read(table, [table.base])
-        if table.key:
-            keys = self._read(table, table.changes).select(*table.key)
-            kept = kept.join(keys, [kept[c].eqNullSafe(keys[c]) for c in table.key], "left_anti")
-        return kept.unionByName(changed)
+        return self._merged(table, table.folders)
 
     def links(self) -> Links:
         return Links(*(self.table(name) for name in LINK_TABLES))
@@ -168,7 +162,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current state doesn't need, for a retention job to clear."""
-        used = {path for t in self._tables.values() for path in (t.base, *t.changes)}
+        used = {folder for table in self._tables.values() for folder in table.folders}
         data = self.root / "data"
         return [path for name in data.child_names() if (path := f"{data.uri}/{name}") not in used]
 
@@ -182,14 +176,22 @@ class Store:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*map(literal_pattern, folders))
 
-    def _changed_rows(self, table: _Table) -> DataFrame:
-        if not table.key or len(table.changes) == 1:
-            return self._read(table, table.changes)
+    def _merged(self, table: _Table, folders: list[str]) -> DataFrame:
+        """The rows of the folders, oldest first, without those that a later folder replaces.
+
+        An anti join does it, so that filters and the choice of columns still reach the files.
+        """
+        if not table.key or len(folders) < 2:
+            return self._read(table, folders)
         layers = [
             self._read(table, [folder]).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(table.changes)
+            for layer, folder in enumerate(folders)
         ]
-        return last_per_key(reduce(DataFrame.union, layers), table.key, ["_layer"]).drop("_layer")
+        old = reduce(DataFrame.union, layers[:-1]).alias("old")
+        new = reduce(DataFrame.union, layers[1:]).alias("new")
+        replaced = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in table.key]
+        kept = old.join(new, [*replaced, F.col("old._layer") < F.col("new._layer")], "left_anti")
+        return kept.union(layers[-1]).drop("_layer")
 
     def _apply(self, name: str, change: Change) -> _Table:
         table = self._tables.get(name) or _Table(change.rows.schema.toNullable().toDDL())
@@ -205,7 +207,7 @@ class Store:
         """Merge the change folders into one, or into the base once they are a quarter of it."""
         changed_bytes = sum(Location(self.spark, folder).size_bytes() for folder in table.changes)
         if table.base and Location(self.spark, table.base).size_bytes() > 4 * changed_bytes:
-            folder, _ = self._write(name, table, _sorted(name, self._changed_rows(table)))
+            folder, _ = self._write(name, table, _sorted(name, self._merged(table, table.changes)))
             return replace(table, changes=[folder])
         folder, _ = self._write(name, table, _sorted(name, self.table(name)))
         return replace(table, base=folder, changes=[], key=[])

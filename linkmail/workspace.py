@@ -109,5 +109,16 @@ def broadcast_if_small(parameters: DataFrame) -> DataFrame:
     return F.broadcast(parameters) if is_small else parameters
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more partitions than keep the cluster busy, without a shuffle.
+
+    For aggregates with few keys and a large state, such as sketches: each task sends a whole state
+    to the one task that merges a key, so their number must not grow with the input.
+    """
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(shuffle_width, spark.sparkContext.defaultParallelism))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

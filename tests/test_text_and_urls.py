@@ -68,7 +68,7 @@ def test_host(spark):
 
 def test_host_suffixes(spark):
     cases = {"https://d.A.example/": ["d.a.example", "a.example", "example"], "about:blank": None}
-    check(spark, "v string", urls.host_suffixes("v"), cases)
+    check(spark, "v string", urls.host_suffixes(urls.host("v")), cases)
 
 
 def test_resume_url_touches_only_the_offset(spark):
