@@ -1,6 +1,7 @@
 """From fetched messages (see :mod:`linkmail.sources.mail_feeds`) to rows of the mail table."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from linkmail.operators.ordering import in_sequence
 
 MESSAGE_VALUES = ("sender", "recipient", "subject", "body", "date", "labels")
 
+_RAW_FIELDS = ("id", "internaldate", "labelids", "payload")
+
 
 def received_since(fetches: DataFrame, since: date) -> DataFrame:
     """The fetches received from 00:00 UTC of that day on, with their ``received_at``.
@@ -42,8 +45,16 @@ def flatten(fetches: DataFrame) -> DataFrame:
     An unreadable one fails alone: it gets null values, a ``reject_reason`` (``corrupt_line``,
     ``bad_date`` or ``bad_body``) and its original text as ``record``.
     """
+    carried = [name for name in fetches.columns if name not in (*_RAW_FIELDS, "corrupt_line")]
+    readings, columns = _flat_expressions()
+    return with_computed(fetches, **readings).select(*carried, *columns)
+
+
+@cache
+def _flat_expressions() -> tuple[dict[str, Column], list[Column]]:
+    """Kept, because they are large and a stream would otherwise build them for every batch."""
     payload = F.col("payload")
-    read = with_computed(fetches, sent=mail.sent_date(payload), content=mail.text_body(payload))
+    readings = {"sent": mail.sent_date(payload), "content": mail.text_body(payload)}
     reason = (
         F.when(F.col("id").isNull(), "corrupt_line")
         .when(F.col("sent.status") == "unreadable", "bad_date")
@@ -54,15 +65,13 @@ def flatten(fetches: DataFrame) -> DataFrame:
         "date": F.col("sent.date"),
         "labels": F.coalesce("labelids", F.array()),
     }
-    raw = ("id", "internaldate", "labelids", "payload")
-    record = F.coalesce("corrupt_line", F.to_json(F.struct(*raw)))
-    return read.select(
-        *(name for name in fetches.columns if name not in (*raw, "corrupt_line")),
+    record = F.coalesce("corrupt_line", F.to_json(F.struct(*_RAW_FIELDS)))
+    return readings, [
         F.col("id").alias("message_id"),
         *(F.when(reason.isNull(), values[name]).alias(name) for name in MESSAGE_VALUES),
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), record).alias("record"),
-    )
+    ]
 
 
 def accepted(flat: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkmail.functions.groups import combined_tags
 from linkmail.links import Links
+from linkmail.operators.keyed import matching
 from linkmail.workspace import measured
 
 
@@ -70,25 +71,29 @@ def urls_with_all_tags(links: Links, tags: Sequence[str]) -> DataFrame:
     return tabs.select("url")
 
 
-def tag_index(links: Links) -> DataFrame:
-    """Per tag and URL, the number of groups that give it the tag, and since when."""
-    entries = (
-        tagged_members(links, "added_at")
-        .groupBy("tag", "tab_id")
-        .agg(F.count("*").alias("group_count"), F.min("added_at").alias("first_added_at"))
-    )
-    return (
-        links.tabs("url")
-        .join(measured(entries, partner=links.tab), "tab_id")
-        .select("tag", "url", "group_count", "first_added_at")
-    )
+def tag_index(links: Links, earlier: DataFrame | None = None) -> DataFrame:
+    """Per tag and tab its URL, the number of groups that give it the tag, and since when.
 
-
-def merge_tag_entries(entries: DataFrame) -> DataFrame:
-    """Add up :func:`tag_index` rows that stem from different memberships."""
-    return entries.groupBy("tag", "url").agg(
-        F.sum("group_count").alias("group_count"), F.min("first_added_at").alias("first_added_at")
+    Given the index of ``earlier`` memberships, the entries include what it already holds for them.
+    """
+    key = ["tag", "tab_id"]
+    entries = tagged_members(links, "added_at").selectExpr(
+        *key, "1 AS group_count", "added_at AS first_added_at", "true AS is_touched"
+    )
+    if earlier is not None:
+        held = matching(earlier.drop("url"), links.tab_group_tab, ["tab_id"])
+        entries = entries.unionByName(held, allowMissingColumns=True)
+    totals = (
+        entries.groupBy(*key)
+        .agg(
+            F.sum("group_count").alias("group_count"),
+            F.min("first_added_at").alias("first_added_at"),
+            F.bool_or("is_touched").alias("is_touched"),
+        )
+        .where("is_touched")
     )
+    urls = matching(links.tabs("url"), links.tab_group_tab, ["tab_id"])
+    return totals.join(urls, "tab_id").select(*key, "url", "group_count", "first_added_at")
 
 
 def tag_usage(links: Links) -> DataFrame:

@@ -12,7 +12,7 @@ from linkmail.operators import mail_load
 from linkmail.sources.files import literal_pattern
 from linkmail.sources.mail_feeds import fetches_from
 from linkmail.sources.store import Store, Upsert
-from linkmail.workspace import materialize_observed
+from linkmail.workspace import materialize_observed, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def ingest_mail(
     return load_fetches(store, mail_load.received_since(fetches, cutoff(since, days)))
 
 
+@scratch_scope()
 def load_fetches(
     store: Store,
     fetches: DataFrame,

@@ -68,7 +68,7 @@ def stream_url_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         ["id"],
         lambda arriving: views.url_tag_index(store, Links(links.tab, links.tab_group, arriving)),
     )
-    return store.table("url_tag_index")
+    return store.table("url_tag_index").drop("tab_id")
 
 
 def stream_mail_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -99,7 +99,7 @@ class Store:
 
     @classmethod
     def from_tables(
-        cls, spark: SparkSession, root: str, folder: str, names: Iterable[str] = STORE_TABLES
+        cls, spark: SparkSession, root: str, folder: str, names: Collection[str] = STORE_TABLES
     ) -> Store:
         """A store that starts as the named tables of ``folder``, which it reads in place."""
         ids = [read_table(spark, folder, n).select(F.lit(n).alias("name"), "id") for n in names]

@@ -16,7 +16,7 @@ from linkmail.links import Links
 from linkmail.operators.captures import ROW_KEY, first_sightings
 from linkmail.operators.keyed import first_per_key, last_per_key, matching, not_in
 from linkmail.operators.search import PRESET_TERM, search_mail_by_year
-from linkmail.operators.tags import merge_tag_entries, tag_index
+from linkmail.operators.tags import tag_index
 from linkmail.sources.store import Append, Change, Replace, Store, Upsert
 from linkmail.streaming.sink import Progress, into_store, into_table
 from linkmail.workspace import materialize
@@ -46,14 +46,11 @@ def url_tag_index(store: Store, links: Links, name: str = "url_tag_index") -> Da
     Each batch is indexed as a table and added to the entries that it touches. A join inside a
     stateful stream would run without adaptive execution, and so could not split a pinned tab.
     """
-    key = ["tag", "url"]
 
     def extend(batch: DataFrame, progress: Progress) -> None:
-        entries = tag_index(replace(links, tab_group_tab=batch))
-        if store.has(name):
-            entries = materialize(entries)
-            entries = merge_tag_entries(entries.union(matching(store.table(name), entries, key)))
-        store.commit({name: Upsert(entries, key)}, progress)
+        earlier = store.table(name) if store.has(name) else None
+        entries = tag_index(replace(links, tab_group_tab=batch), earlier)
+        store.commit({name: Upsert(entries, key=["tag", "tab_id"])}, progress)
 
     return into_store(links.tab_group_tab, store, name, extend)
 

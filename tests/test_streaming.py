@@ -132,7 +132,7 @@ def test_a_repeated_batch_is_not_added_to_the_tag_index_twice(spark, store, tmp_
     feed.land((2, 1, 2, 0, day(3)))
     store = reopened(store)
     drain(views.url_tag_index(store, links))
-    assert rows(store.table("url_tag_index")) == [("work", "u", 2, day(3))]
+    assert rows(store.table("url_tag_index")) == [("work", 1, "u", 2, day(3))]
 
 
 def test_a_late_first_position_can_take_a_capture_away_from_its_name(spark, store, tmp_path):
