@@ -99,9 +99,9 @@ def plan_writes(
     key = ["message_id"]
     writes = messages.groupBy(*key).agg(F.max("seq").alias("seq"))
     if applied is not None:
-        seen = matching(applied.withColumnRenamed("seq", "applied_seq"), messages, key)
+        seen = applied.withColumnRenamed("seq", "applied_seq")
         writes = writes.join(seen, key, "left").where("applied_seq IS NULL OR seq > applied_seq")
-    known = writes.join(matching(email.select(*key, "id"), messages, key), key, "left")
+    known = writes.join(email.select(*key, "id"), key, "left")
     return fill_ids(known.select(*key, "seq", "id", F.isnull("id").alias("is_new")), key, after_id)
 
 

@@ -74,15 +74,14 @@ def urls_with_all_tags(links: Links, tags: Sequence[str]) -> DataFrame:
 def tag_index(links: Links, earlier: DataFrame | None = None) -> DataFrame:
     """Per tag and tab its URL, the number of groups that give it the tag, and since when.
 
-    Given the index of ``earlier`` memberships, the entries include what it already holds for them.
+    Given entries for ``earlier`` memberships, those that the new ones touch are counted on.
     """
     key = ["tag", "tab_id"]
     entries = tagged_members(links, "added_at").selectExpr(
         *key, "1 AS group_count", "added_at AS first_added_at", "true AS is_touched"
     )
     if earlier is not None:
-        held = matching(earlier.drop("url"), links.tab_group_tab, ["tab_id"])
-        entries = entries.unionByName(held, allowMissingColumns=True)
+        entries = entries.unionByName(earlier, allowMissingColumns=True)
     totals = (
         entries.groupBy(*key)
         .agg(

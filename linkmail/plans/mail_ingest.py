@@ -60,9 +60,11 @@ def load_fetches(
         mail_load.flatten(fetches), fetches=F.count("*"), rejected=F.count("reject_reason")
     )
     messages = mail_load.accepted(flat)
-    applied = store.table(sequence_table) if sequence_table and store.has(sequence_table) else None
+    stored, applied = store.lookup("email", messages, "message_id", "id"), None
+    if sequence_table and store.has(sequence_table):
+        applied = store.lookup(sequence_table, messages, "message_id", "seq")
     writes, found = materialize_observed(
-        mail_load.plan_writes(messages, store.table("email"), store.last_id("email"), applied),
+        mail_load.plan_writes(messages, stored, store.last_id("email"), applied),
         inserted=F.count_if("is_new"),
     )
     changes = {

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_renaming = Lock()
+
 
 def literal_pattern(path: str) -> str:
     """``path`` for Spark's readers, which would take brackets and stars in it as wildcards."""
@@ -71,6 +74,13 @@ class Location:
             stream.close()
 
     def rename(self, target: Location) -> None:
-        """Give this file or folder a name that is still free."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise FileExistsError(f"Cannot rename {self.uri} to {target.uri}.")
+        """Give this file or folder a name that is still free.
+
+        HDFS refuses a taken name by itself. Elsewhere it is checked first, which can't rule out
+        another process taking it in the same instant.
+        """
+        with _renaming:
+            if not target.exists() and self._fs.rename(self._path, target._path):
+                return
+        failure = FileExistsError if target.exists() else OSError
+        raise failure(f"Cannot rename {self.uri} to {target.uri}.")

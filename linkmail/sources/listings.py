@@ -1,0 +1,57 @@
+"""The numbered JSON files that say which Parquet folders make up each table of a store."""
+
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
+
+from linkmail.sources.files import Location
+
+
+@dataclass(frozen=True)
+class ListedTable:
+    schema: str
+    base: str | None = None
+    # Folders of new and changed rows, oldest first.
+    changes: list[str] = field(default_factory=list)
+    # Empty as long as the changes only add rows.
+    key: list[str] = field(default_factory=list)
+    last_id: int = 0
+
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *self.changes] if self.base else self.changes
+
+
+@dataclass(frozen=True)
+class Listing:
+    version: int = 0
+    # The version at which the store last started over.
+    reset_at: int = 0
+    tables: dict[str, ListedTable] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
+
+
+def latest_listing(root: Location, known: Listing) -> Listing:
+    """Versions are numbered without gaps, so a few probes find the last of very many."""
+    version, step = known.version, 1
+    while step:
+        if _file(root, version + step).exists():
+            version, step = version + step, step * 2
+        else:
+            step //= 2
+    if version == known.version:
+        return known
+    fields = json.loads(_file(root, version).read_text())
+    tables = {name: ListedTable(**table) for name, table in fields.pop("tables").items()}
+    return Listing(tables=tables, **fields)
+
+
+def publish(root: Location, listing: Listing) -> None:
+    """Make a version visible in one step. Raises ``FileExistsError`` if its number is taken."""
+    draft = root / f"versions/_draft-{uuid.uuid4().hex}"
+    draft.write_text(json.dumps(asdict(listing), indent=1))
+    draft.rename(_file(root, listing.version))
+
+
+def _file(root: Location, version: int) -> Location:
+    return root / f"versions/{version:010d}.json"

@@ -1,21 +1,19 @@
 """A folder of Parquet tables that change together.
 
 Plain Parquet can neither update a row nor change two tables at once. So a job writes only its new
-and changed rows, each table's to a fresh folder, and then publishes one small numbered file that
-lists the folders of every table. Until then readers see the previous state, and a job that dies
-leaves nothing visible. No data file is ever overwritten or removed.
+and changed rows, each table's to a fresh folder, and then publishes one small file that lists the
+folders of every table. Until then readers see the previous state, and a job that dies leaves
+nothing visible. No data file is ever overwritten or removed.
 
-One job at a time may write to a store. Operators never see this class, so a table format with
-``MERGE`` can take its place.
+Operators never see this class, so a table format with ``MERGE`` can take its place.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -24,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkmail.links import Links
+from linkmail.operators.keyed import last_per_key, matching
 from linkmail.schemas import LINK_TABLES, STORE_TABLES
 from linkmail.sources.files import Location, literal_pattern
+from linkmail.sources.listings import ListedTable, Listing, latest_listing, publish
 from linkmail.sources.tables import empty_table, read_table, table_path
 
 MAX_CHANGE_FOLDERS = 16
@@ -64,31 +64,17 @@ class Replace:
 Change = Append | Upsert | Replace
 
 
-@dataclass(frozen=True)
-class _Table:
-    schema: str
-    base: str | None = None
-    changes: list[str] = field(default_factory=list)
-    # Empty as long as the change folders only add rows.
-    key: list[str] = field(default_factory=list)
-    last_id: int = 0
-
-    @property
-    def folders(self) -> list[str]:
-        return [self.base, *self.changes] if self.base else self.changes
+class ConflictError(RuntimeError):
+    """Another job changed the same tables first. Refresh the store and run the job again."""
 
 
 class Store:
-    """The latest published state of the store at ``root``."""
+    """The store at ``root``, as it was when this object last opened, refreshed or changed it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._version = self._latest_version()
-        state = json.loads(self._listing(self._version).read_text()) if self._version else {}
-        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
-        self._progress: dict[str, int] = state.get("progress", {})
-        self._reset_at: int = state.get("reset_at", 0)
+        self._listing = latest_listing(self.root, Listing())
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Store:
@@ -105,7 +91,7 @@ class Store:
         ids = [read_table(spark, folder, n).select(F.lit(n).alias("name"), "id") for n in names]
         last_ids = dict(reduce(DataFrame.union, ids).groupBy("name").max("id").collect())
         adopted = {
-            name: _Table(
+            name: ListedTable(
                 STORE_TABLES[name],
                 base=Location(spark, table_path(folder, name)).uri,
                 last_id=last_ids.get(name, 0),
@@ -120,90 +106,117 @@ class Store:
         """Empty the four tables, and forget all other tables and how far streams have come."""
         self._start_over({})
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed."""
+        self._listing = latest_listing(self.root, self._listing)
+
     def has(self, name: str) -> bool:
-        return name in self._tables
+        return name in self._listing.tables
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table as of now; later commits don't affect the returned DataFrame."""
-        table = self._describe(name)
+        table = self._listed(name)
         return self._merged(table, table.folders)
 
     def links(self) -> Links:
         return Links(*(self.table(name) for name in LINK_TABLES))
 
+    def lookup(self, name: str, batch: DataFrame, by: str, *columns: str) -> DataFrame:
+        """Column ``by`` and the given ones, for the rows whose ``by`` occurs in ``batch``.
+
+        Rows are picked before pending changes are applied, so a small batch shuffles little
+        however many are pending. That needs a ``by`` that upserts never alter.
+        """
+        table = self._listed(name)
+        if not table.key or len(table.folders) < 2:
+            return matching(self.table(name).select(by, *columns), batch, [by])
+        needed = dict.fromkeys([by, *columns, *table.key, "_layer"])
+        versions = reduce(DataFrame.union, self._layers(table, table.folders)).select(*needed)
+        latest = last_per_key(matching(versions, batch, [by]), table.key, ["_layer"])
+        return latest.select(by, *columns)
+
     def last_id(self, name: str) -> int:
         """The highest id that a table has ever held, so that a deleted row's id isn't reused."""
-        return self._describe(name).last_id
+        return self._listed(name).last_id
 
     def progress(self, job: str) -> int | None:
         """The number that ``job`` last committed along with its changes."""
-        return self._progress.get(job)
+        return self._listing.progress.get(job)
 
     def stream_folder(self, name: str) -> str:
         """Where a stream into this store keeps its checkpoint. A reset starts a new one."""
-        return f"{self.root.uri}/streams/{self._reset_at}/{name}"
+        return f"{self.root.uri}/streams/{self._listing.reset_at}/{name}"
 
     def commit(
         self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None
     ) -> None:
-        """Write the changes side by side, then publish all of them and ``progress`` at once."""
+        """Write the changes side by side, then publish all of them and ``progress`` at once.
+
+        Jobs may run at the same time if they change different tables, where the three link tables
+        count as one. Otherwise the later commit raises :class:`ConflictError`.
+        """
         with ThreadPoolExecutor() as pool:
             writes = {
                 name: pool.submit(inheritable_thread_target(self.spark)(self._apply), name, change)
                 for name, change in changes.items()
             }
         written = {name: write.result() for name, write in writes.items()}
-        self._publish(self._tables | written, self._progress | dict(progress or {}), self._reset_at)
+        while not self._try_publish(written, dict(progress or {})):
+            continue
 
     def compact(self) -> None:
         """Rewrite every changed table as one sorted folder, which makes reading it cheaper."""
-        changed = [name for name, table in self._tables.items() if table.changes]
+        changed = [name for name, table in self._listing.tables.items() if table.changes]
         self.commit({name: Replace(_sorted(name, self.table(name))) for name in changed})
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current state doesn't need, for a retention job to clear."""
-        used = {folder for table in self._tables.values() for folder in table.folders}
+        """Data folders that the current state doesn't need. Clear them while no job is running."""
+        used = {folder for table in self._listing.tables.values() for folder in table.folders}
         data = self.root / "data"
         return [path for name in data.child_names() if (path := f"{data.uri}/{name}") not in used]
 
-    def _describe(self, name: str) -> _Table:
+    def _listed(self, name: str) -> ListedTable:
         if not self.has(name):
             raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
-        return self._tables[name]
+        return self._listing.tables[name]
 
-    def _read(self, table: _Table, folders: list[str]) -> DataFrame:
+    def _read(self, table: ListedTable, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*map(literal_pattern, folders))
 
-    def _merged(self, table: _Table, folders: list[str]) -> DataFrame:
+    def _layers(self, table: ListedTable, folders: list[str]) -> list[DataFrame]:
+        return [
+            self._read(table, [folder]).withColumn("_layer", F.lit(layer))
+            for layer, folder in enumerate(folders)
+        ]
+
+    def _merged(self, table: ListedTable, folders: list[str]) -> DataFrame:
         """The rows of the folders, oldest first, without those that a later folder replaces.
 
         An anti join does it, so that filters and the choice of columns still reach the files.
         """
         if not table.key or len(folders) < 2:
             return self._read(table, folders)
-        layers = [
-            self._read(table, [folder]).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(folders)
-        ]
+        layers = self._layers(table, folders)
         old = reduce(DataFrame.union, layers[:-1]).alias("old")
         new = reduce(DataFrame.union, layers[1:]).alias("new")
         replaced = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in table.key]
         kept = old.join(new, [*replaced, F.col("old._layer") < F.col("new._layer")], "left_anti")
         return kept.union(layers[-1]).drop("_layer")
 
-    def _apply(self, name: str, change: Change) -> _Table:
-        table = self._tables.get(name) or _Table(change.rows.schema.toNullable().toDDL())
+    def _apply(self, name: str, change: Change) -> ListedTable:
+        schema = change.rows.schema.toNullable()
+        table = self._listed(name) if self.has(name) else ListedTable(schema.toDDL())
         folder, last_id = self._write(name, table, change.rows)
         if isinstance(change, Replace):
-            return _Table(table.schema, base=folder, last_id=last_id)
+            return ListedTable(table.schema, base=folder, last_id=last_id)
         if len(table.changes) >= MAX_CHANGE_FOLDERS:
             table = self._folded(name, table)
         key = list(change.key) if isinstance(change, Upsert) else table.key
         return replace(table, changes=[*table.changes, folder], key=key, last_id=last_id)
 
-    def _folded(self, name: str, table: _Table) -> _Table:
+    def _folded(self, name: str, table: ListedTable) -> ListedTable:
         """Merge the change folders into one, or into the base once they are a quarter of it."""
         changed_bytes = sum(Location(self.spark, folder).size_bytes() for folder in table.changes)
         if table.base and Location(self.spark, table.base).size_bytes() > 4 * changed_bytes:
@@ -212,7 +225,7 @@ class Store:
         folder, _ = self._write(name, table, _sorted(name, self.table(name)))
         return replace(table, base=folder, changes=[], key=[])
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, name: str, table: ListedTable, rows: DataFrame) -> tuple[str, int]:
         """Write rows to a new folder; return it and the table's highest id afterwards."""
         folder = f"{self.root.uri}/data/{name}-{uuid.uuid4().hex}"
         columns = StructType.fromDDL(table.schema)
@@ -225,31 +238,28 @@ class Store:
         typed.observe(ids, last_id.alias("last")).write.parquet(folder)
         return folder, ids.get["last"]
 
-    def _start_over(self, tables: dict[str, _Table]) -> None:
-        empty = {name: _Table(schema) for name, schema in STORE_TABLES.items()}
-        self._publish(empty | tables, progress={}, reset_at=self._version + 1)
-
-    def _publish(self, tables: dict[str, _Table], progress: dict[str, int], reset_at: int) -> None:
-        """Fails with ``FileExistsError`` if another job has published in the meantime."""
-        listed = {name: asdict(table) for name, table in tables.items()}
-        draft = self.root / f"versions/_draft-{uuid.uuid4().hex}"
-        draft.write_text(json.dumps({"tables": listed, "progress": progress, "reset_at": reset_at}))
-        draft.rename(self._listing(self._version + 1))
-        self._version += 1
-        self._tables, self._progress, self._reset_at = tables, progress, reset_at
-
-    def _listing(self, version: int) -> Location:
-        return self.root / f"versions/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last of very many."""
-        latest, step = 0, 1
-        while step:
-            if self._listing(latest + step).exists():
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        return latest
+    def _try_publish(self, written: dict[str, ListedTable], progress: dict[str, int]) -> bool:
+        seen, latest = self._listing, latest_listing(self.root, self._listing)
+        related = {*written, *(LINK_TABLES if written.keys() & LINK_TABLES else ())}
+        overtaken = any(latest.tables.get(name) != seen.tables.get(name) for name in related)
+        if overtaken or latest.reset_at != seen.reset_at:
+            raise ConflictError(f"Another job has changed {sorted(related)} in {self.root.uri}.")
+        listing = Listing(
+            latest.version + 1, latest.reset_at, latest.tables | written, latest.progress | progress
+        )
+        try:
+            publish(self.root, listing)
+        except FileExistsError:
+            return False
+        self._listing = listing
+        return True
+
+    def _start_over(self, tables: dict[str, ListedTable]) -> None:
+        empty = {name: ListedTable(schema) for name, schema in STORE_TABLES.items()}
+        version = latest_listing(self.root, self._listing).version + 1
+        listing = Listing(version, reset_at=version, tables=empty | tables)
+        publish(self.root, listing)
+        self._listing = listing
 
 
 def _sorted(name: str, rows: DataFrame) -> DataFrame:

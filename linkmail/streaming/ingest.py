@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,7 +27,7 @@ def watch_snapshots(
         files = only_snapshots(source)
     else:
         files = stream_snapshots(store.spark, source, files_per_batch)
-    return into_store(files, store, name, partial(load_files, store))
+    return into_store(files, store, name, load_files)
 
 
 def follow_mail(
@@ -47,11 +46,11 @@ def follow_mail(
     if not isinstance(source, DataFrame):
         source = stream_export_lines(store.spark, source, files_per_batch)
 
-    def load(batch: DataFrame, progress: Progress) -> None:
+    def load(current: Store, batch: DataFrame, progress: Progress) -> None:
         fetches = fetches_from(store.spark, batch)
         if since:
             fetches = received_since(fetches, since)
-        counts = load_fetches(store, fetches, f"{name}_sequence", progress)
+        counts = load_fetches(current, fetches, f"{name}_sequence", progress)
         if report:
             report(counts)
 

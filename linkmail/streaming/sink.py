@@ -1,6 +1,7 @@
 """Committing the batches of a stream to a store exactly once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,41 +10,44 @@ from linkmail.sources.store import Store, Upsert
 from linkmail.workspace import scratch_scope
 
 Progress = Mapping[str, int]
+BatchJob = Callable[[Store, DataFrame, Progress], object]
 
 
-def into_store(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Progress], object]
-) -> DataStreamWriter:
-    """A writer that calls ``apply(batch, progress)``; the caller picks a trigger and starts it.
+def into_store(stream: DataFrame, store: Store, name: str, job: BatchJob) -> DataStreamWriter:
+    """A writer that calls ``job(store, batch, progress)``. The caller sets a trigger and starts it.
 
-    Spark repeats the batch that was under way when a stream stopped. ``apply`` must commit
+    Spark repeats the batch that was under way when a stream stopped. The job must commit
     ``progress`` together with its changes, so that a repeat of a committed batch can be skipped.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def run_once(batch: DataFrame, batch_id: int) -> None:
+        # A view of its own, as other streams may be using the same object.
+        current = copy(store)
+        current.refresh()
         # A new checkpoint has a new query id and counts its batches from 0 again.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        job = f"{name}/{query_id}"
-        committed = store.progress(job)
+        stream_id = f"{name}/{query_id}"
+        committed = current.progress(stream_id)
         if committed is None or batch_id > committed:
             with scratch_scope():
-                apply(batch, {job: batch_id})
+                job(current, batch, {stream_id: batch_id})
         else:
             # Stateful operators save their state only when the batch is run.
             batch.write.format("noop").mode("append").save()
+        store.refresh()
 
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.stream_folder(name))
-        .foreachBatch(apply_once)
+        .foreachBatch(run_once)
     )
 
 
 def into_table(updates: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataStreamWriter:
     """A writer that keeps a table equal to a streaming aggregate, writing only changed rows."""
 
-    def upsert(batch: DataFrame, progress: Progress) -> None:
-        store.commit({name: Upsert(batch, key)}, progress)
+    def upsert(current: Store, batch: DataFrame, progress: Progress) -> None:
+        current.commit({name: Upsert(batch, key)}, progress)
 
     return into_store(updates, store, name, upsert)
 

@@ -47,10 +47,12 @@ def url_tag_index(store: Store, links: Links, name: str = "url_tag_index") -> Da
     stateful stream would run without adaptive execution, and so could not split a pinned tab.
     """
 
-    def extend(batch: DataFrame, progress: Progress) -> None:
-        earlier = store.table(name) if store.has(name) else None
+    def extend(current: Store, batch: DataFrame, progress: Progress) -> None:
+        earlier = None
+        if current.has(name):
+            earlier = current.lookup(name, batch, "tab_id", "tag", "group_count", "first_added_at")
         entries = tag_index(replace(links, tab_group_tab=batch), earlier)
-        store.commit({name: Upsert(entries, key=["tag", "tab_id"])}, progress)
+        current.commit({name: Upsert(entries, key=["tag", "tab_id"])}, progress)
 
     return into_store(links.tab_group_tab, store, name, extend)
 
@@ -71,13 +73,13 @@ def new_urls(
     The announcements are themselves the memory of what was announced, so there is no other state.
     """
 
-    def announce(batch: DataFrame, progress: Progress) -> None:
+    def announce(current: Store, batch: DataFrame, progress: Progress) -> None:
         known = tab.select("url")
-        if store.has(name):
-            known = known.union(store.table(name).select("url"))
+        if current.has(name):
+            known = known.union(current.table(name).select("url"))
         sightings = materialize(first_sightings(batch, "title"))
         news = not_in(sightings, known, ["url"]).select("url", "capture_id", "received_at", "title")
-        store.commit({name: Append(news)}, progress)
+        current.commit({name: Append(news)}, progress)
 
     return into_store(captures, store, name, announce)
 
@@ -97,28 +99,27 @@ def latest_captures(
     ).dropDuplicates(list(ROW_KEY))
     windows = first_per_key(rows, ["capture_id"], ["position"], tab_count=F.count("*"))
 
-    def leaders_after(changed: DataFrame) -> Change:
-        if not store.has(name):
-            return Upsert(_newest_per_name(changed), key=["name_key"])
-        leaders = store.table(name)
-        recounted = matching(leaders, changed, ["capture_id"])
-        displaced = recounted.join(changed, ["capture_id", "name_key", "captured_at"], "left_anti")
-        if displaced.isEmpty():
-            rivals = matching(leaders, changed, ["name_key"]).unionByName(changed)
-            return Upsert(_newest_per_name(rivals), key=["name_key"])
-        unchanged = store.table(candidates).join(changed, "capture_id", "left_anti")
-        return Replace(_newest_per_name(unchanged.unionByName(changed)))
-
-    def update(batch: DataFrame, progress: Progress) -> None:
+    def update(current: Store, batch: DataFrame, progress: Progress) -> None:
         changed = materialize(batch)
-        store.commit(
-            {name: leaders_after(changed), candidates: Upsert(changed, key=["capture_id"])},
-            progress,
-        )
+        if current.has(name):
+            leaders = _leaders_after(changed, current.table(name), current.table(candidates))
+        else:
+            leaders = Replace(_newest_per_name(changed))
+        current.commit({name: leaders, candidates: Upsert(changed, key=["capture_id"])}, progress)
 
     return into_store(windows.drop("position"), store, name, update)
 
 
+def _leaders_after(changed: DataFrame, leaders: DataFrame, candidates: DataFrame) -> Change:
+    """Changed captures challenge the leaders. Only if a leader itself moved are all compared."""
+    recounted = matching(leaders, changed, ["capture_id"])
+    if recounted.join(changed, ["capture_id", "name_key", "captured_at"], "left_anti").isEmpty():
+        rivals = matching(leaders, changed, ["name_key"]).unionByName(changed)
+        return Upsert(_newest_per_name(rivals), key=["name_key"])
+    unchanged = candidates.join(changed, "capture_id", "left_anti")
+    return Replace(_newest_per_name(unchanged.unionByName(changed)))
+
+
 def _newest_per_name(windows: DataFrame) -> DataFrame:
     """Of two states of one capture, the one with more tabs is the later."""
     named = windows.where("name_key IS NOT NULL")

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from linkmail import Store, workspace
 from linkmail.schemas import STORE_TABLES
 from linkmail.sources import store as store_module
-from linkmail.sources.store import Append, Replace, Upsert
+from linkmail.sources.store import Append, ConflictError, Replace, Upsert
 from tests.support import rows, table
 
 
@@ -59,12 +60,31 @@ def test_a_failed_commit_publishes_nothing(spark, store):
     assert store.progress("job") is None
 
 
-def test_a_second_writer_is_refused(spark, store):
+def test_a_job_that_was_overtaken_on_related_tables_is_refused(spark, store):
     rival = Store(spark, store.root.uri)
     store.commit({"tab": Append(tabs(spark, t1="first"))})
-    with pytest.raises(FileExistsError):
-        rival.commit({"tab": Append(tabs(spark, t1="second"))})
-    assert titles(store) == [(1, "first")]
+    memberships = {"tab_group_tab": Append(table(spark, "tab_group_tab", [(1, 1, 1)]))}
+    with pytest.raises(ConflictError):
+        rival.commit(memberships)
+    rival.refresh()
+    assert rival.table("tab_group_tab").isEmpty()
+    rival.commit(memberships)
+
+
+def test_jobs_on_unrelated_tables_may_overlap(spark, store):
+    jobs = {f"t{number}": Store(spark, store.root.uri) for number in range(6)}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda n: jobs[n].commit({n: Append(spark.range(1))}, {n: 1}), jobs))
+    store.refresh()
+    assert all(store.table(name).count() == store.progress(name) == 1 for name in jobs)
+
+
+def test_a_lookup_gives_the_current_rows_of_the_wanted_keys(spark, store):
+    wanted = table(spark, "url string", [("t1",), ("t2",), ("t2",), ("t9",)])
+    assert store.lookup("tab", wanted, "url", "title").isEmpty()
+    store.commit({"tab": Replace(tabs(spark, t1="a", t2="a", t3="a"))})
+    store.commit({"tab": Upsert(tabs(spark, t2="b", t3="b"))})
+    assert sorted(rows(store.lookup("tab", wanted, "url", "title"))) == [("t1", "a"), ("t2", "b")]
 
 
 def test_the_id_of_a_deleted_row_is_not_handed_out_again(spark, store):

@@ -108,6 +108,16 @@ def test_following_a_folder_of_exports_since_a_day(store, tmp_path):
     assert rows(store.table("email").select("message_id", "body")) == [("m", "second")]
 
 
+def test_links_and_mail_can_stream_into_one_store_at_once(spark, store, tmp_path):
+    files, mail = Feed(spark, tmp_path, "snapshot_file"), Feed(spark, tmp_path, "mail_message")
+    files.land((1, "tabs.json", day(0), snapshot({"g": "ab"})))
+    mail.land({"id": "m", "fetch_seq": 1})
+    writers = [ingest.watch_snapshots(store, files.stream), ingest.follow_mail(store, mail.stream)]
+    for query in [writer.trigger(availableNow=True).start() for writer in writers]:
+        query.awaitTermination()
+    assert (store.table("tab_group_tab").count(), store.table("email").count()) == (2, 1)
+
+
 @pytest.mark.parametrize("commits", [False, True])
 def test_a_stateful_batch_cut_short_counts_once(spark, store, tmp_path, commits):
     feed = Feed(spark, tmp_path, "tab_capture")
