@@ -1,6 +1,7 @@
 """The command line: ``python -m linkmail COMMAND ...``, or the same through ``spark-submit``."""
 
 import argparse
+import importlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -112,6 +113,19 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
+def _job(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made job, such as history.stale_tabs, over a folder of Parquet tables."""
+    return args.job(spark, args.tables)
+
+
+def _ready_made_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"linkmail.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"linkmail.queries has no job {name}") from None
+
+
 def _run_stream(writer: DataStreamWriter, once: bool) -> None:
     if once:
         drain(writer)
@@ -159,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "store", "folder")
     add("restore", _restore, "store", "folder")
     add("compact", _compact, "store")
+    job = add("job", _job)
+    job.add_argument("job", type=_ready_made_job, metavar="MODULE.JOB")
+    job.add_argument("tables")
     return parser
 
 

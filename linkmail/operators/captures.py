@@ -13,7 +13,7 @@ from linkmail.functions.urls import VIDEO_MARKER, resume_url
 from linkmail.operators.fingerprints import fingerprints
 from linkmail.operators.ids import with_ordered_ids
 from linkmail.operators.keyed import first_per_key, matching
-from linkmail.operators.ordering import Slices
+from linkmail.operators.ordering import Slices, with_rank
 from linkmail.operators.tab_writes import latest_tab_values
 from linkmail.workspace import materialize, measured
 
@@ -45,15 +45,13 @@ def first_sightings(captures: DataFrame, *columns: str) -> DataFrame:
 
 def with_tab_ids(captures: DataFrame, tab: DataFrame, after_id: int) -> DataFrame:
     """Each captured tab's ``tab_id``; URLs not stored yet are numbered in first-seen order."""
-    stored = matching(tab.select("url", "id"), captures, ["url"])
-    unseen = first_sightings(captures).join(stored, "url", "left_anti")
-    fresh = with_ordered_ids(unseen, ARRIVAL_ORDER, after_id).select("url", "id")
-    ids = stored.withColumn("is_new", F.lit(False)).union(fresh.withColumn("is_new", F.lit(True)))
-    return (
-        captured_tabs(captures, "url")
-        .join(ids, "url")
-        .select(*ROW_KEY, F.col("id").alias("tab_id"), "is_new")
+    sightings = first_sightings(captures).join(tab.select("url", "id"), "url", "left")
+    # URLs without an id sort first, so their ranks are the new ids.
+    ranked = with_rank(sightings, ["id", *ARRIVAL_ORDER], "new_id", start=after_id + 1)
+    ids = ranked.select(
+        "url", F.coalesce("id", "new_id").alias("tab_id"), F.isnull("id").alias("is_new")
     )
+    return captured_tabs(captures, "url").join(ids, "url").drop("url")
 
 
 def judge_windows(captures: DataFrame, tab_group: DataFrame) -> DataFrame:
@@ -73,7 +71,7 @@ def judge_windows(captures: DataFrame, tab_group: DataFrame) -> DataFrame:
         )
         .where("name IS NOT NULL")
     )
-    hashes = fingerprints(captured_tabs(captures, "url"), "capture_id").drop("member_count")
+    hashes = fingerprints(captured_tabs(captures, "url"), "capture_id", source=captures)
     windows = materialize(named.join(hashes, "capture_id"))
 
     free = (

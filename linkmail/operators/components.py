@@ -91,6 +91,8 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
+    """Label what the contraction left over. The caller has counted it: it fits in one task."""
+
     def label(batches):
         import pyarrow as pa
 

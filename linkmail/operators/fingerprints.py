@@ -11,16 +11,19 @@ MAX_COLLECTED_URLS = 10_000
 
 
 def fingerprints(
-    members: DataFrame, key: str, max_collected: int = MAX_COLLECTED_URLS
+    members: DataFrame, key: str, source: DataFrame, max_collected: int = MAX_COLLECTED_URLS
 ) -> DataFrame:
     """``(key, member_count, url_hash)`` from rows of a bigint ``key`` and a ``url``.
 
     An ordinary group is gathered into one list and hashed by a built-in. An oversized one is never
     gathered: the whole cluster sorts its URLs and joins them into chunks, which then flow through
     the digest one by one. SHA-256 can't be computed in pieces, so only that last step is serial.
+
+    Oversized groups are spotted in ``source``: the table that the members come from, which is
+    cheaper to count and has at least as many rows for each key.
     """
     members = members.select(key, "url")
-    oversized = members.groupBy(key).count().where(F.col("count") > max_collected).select(key)
+    oversized = source.groupBy(key).count().where(F.col("count") > max_collected).select(key)
     if oversized.isEmpty():
         return _collected(members, key)
     oversized = materialize(oversized)

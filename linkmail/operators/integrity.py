@@ -88,7 +88,8 @@ def _repeated_ids(table: DataFrame) -> DataFrame:
 
 def audit_group_hashes(links: Links) -> DataFrame:
     """The groups whose stored hash no longer fits their members, or that repeat an older group."""
-    hashes = fingerprints(links.bridge().join(links.tabs("url"), "tab_id"), "group_id")
+    members = links.bridge().join(links.tabs("url"), "tab_id")
+    hashes = fingerprints(members, "group_id", source=links.tab_group_tab)
     current_hash = F.coalesce("url_hash", url_hash(F.array().cast("array<string>")))
     current = materialize(
         links.groups(F.col("url_hash").alias("stored_hash"))

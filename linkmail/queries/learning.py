@@ -1,5 +1,9 @@
-"""Train a model, save it, apply it to the rows held out from training and log how well it did."""
+"""Train a model, apply it to the rows held out from training, and report how well it did.
 
+The report is logged and written as ``quality.json`` to a new folder, beside any saved ``model``.
+"""
+
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from linkmail.models import mail_categories, recommendations, tab_drops, topics
 from linkmail.models.features import share_found
 from linkmail.models.tag_suggestions import TagModel, explicit_tags
+from linkmail.sources.files import Location
 from linkmail.sources.tables import read_links, read_table
 from linkmail.workspace import materialize, materialize_observed, new_folder
 
@@ -18,55 +23,58 @@ def _held_out(id_column: str, one_in: int) -> Column:
     return F.col(id_column) % one_in == 0
 
 
+def _report(spark: SparkSession, folder: str, **quality: float | None) -> None:
+    Location(spark, f"{folder}/quality.json").write_text(json.dumps(quality))
+    log.info("Held-out quality in %s: %s.", folder, quality)
+
+
 def mail_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted category for the messages that have none, and for a held-out fifth of all."""
+    folder = new_folder(spark, "mail-categories")
     email = read_table(spark, data_dir, "email").withColumn("category", mail_categories.category())
     unseen = F.isnull("category") | _held_out("id", 5)
-    folder = new_folder(spark, "model")
-    model = mail_categories.fit(email.where(~unseen), folder)
+    model = mail_categories.fit(email.where(~unseen), f"{folder}/model")
     scored = mail_categories.predict(model, email.where(unseen))
     predicted, quality = materialize_observed(
-        scored.select("id", "category", "predicted_category"),
-        accuracy=mail_categories.accuracy(),
+        scored.select("id", "category", "predicted_category"), accuracy=mail_categories.accuracy()
     )
-    log.info("Saved %s; held-out accuracy is %s.", folder, quality["accuracy"])
+    _report(spark, folder, **quality)
     return predicted
 
 
 def tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three suggested tags for the links that have none, and for a held-out fifth of all."""
-    links, folder = read_links(spark, data_dir), new_folder(spark, "model")
+    folder = new_folder(spark, "tag-suggestions")
+    links = read_links(spark, data_dir)
     tabs, tags = links.tabs("title", "url"), materialize(explicit_tags(links))
     known = tags.where(~_held_out("tab_id", 5))
-    model = TagModel.fit(tabs, known, folder)
+    model = TagModel.fit(tabs, known, f"{folder}/model")
     unseen = tabs.join(known.select("tab_id").distinct(), "tab_id", "left_anti")
     suggested = materialize(model.suggest(unseen))
     hidden = tags.where(_held_out("tab_id", 5)).join(tabs, "tab_id", "left_semi")
-    share = share_found(hidden, suggested)
-    log.info("Saved %s; the share of held-out tags suggested is %s.", folder, share)
+    _report(spark, folder, share_suggested=share_found(hidden, suggested))
     return suggested
 
 
 def group_url_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five further links for each group, learned with a tenth of the memberships held out."""
-    memberships = read_links(spark, data_dir).memberships("id", "position")
+    folder = new_folder(spark, "recommendations")
+    memberships = materialize(read_links(spark, data_dir).memberships("id", "position"))
     known = memberships.where(~_held_out("id", 10)).drop("id")
     recommended = materialize(recommendations.recommend_tabs(known))
     hidden = memberships.where(_held_out("id", 10)).select("group_id", "tab_id")
-    share = share_found(hidden, recommended)
-    log.info("The share of held-out memberships recommended is %s.", share)
+    _report(spark, folder, share_recommended=share_found(hidden, recommended))
     return recommended
 
 
 def tab_drop_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each link is to be dropped, in the newest versions and a held-out fifth of all."""
+    folder = new_folder(spark, "tab-drops")
     described = tab_drops.describe_memberships(read_links(spark, data_dir))
     unseen = F.isnull("dropped") | _held_out("group_id", 5)
-    folder = new_folder(spark, "model")
-    model = tab_drops.fit(described.where(~unseen), folder)
+    model = tab_drops.fit(described.where(~unseen), f"{folder}/model")
     predicted = materialize(tab_drops.predict(model, described.where(unseen)))
-    quality = tab_drops.ranking_quality(predicted)
-    log.info("Saved %s; held-out ranking quality is %s.", folder, quality)
+    _report(spark, folder, area_under_roc=tab_drops.ranking_quality(predicted))
     return predicted
 
 

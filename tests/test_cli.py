@@ -1,7 +1,9 @@
-"""One session at the command line. The message in it is made up for the test."""
+"""The command line. The message here is made up for the test."""
 
 import json
 
+import pytest
+
 from linkmail.cli import main
 from tests.support import payload, snapshot
 
@@ -37,3 +39,11 @@ def test_from_landed_files_to_answers(spark, tmp_path, capsys):
     assert run("restore", copy, tmp_path / "backup") == []
     run("--output", tmp_path / "names", "names", copy)
     assert spark.read.parquet(str(tmp_path / "names")).first().name == "Work todo"
+
+
+def test_running_a_ready_made_job(spark, awkward_dir, capsys):
+    main(["job", "lookups.recent_tabs", awkward_dir])
+    assert capsys.readouterr().out.startswith("1\t")
+    with pytest.raises(SystemExit):
+        main(["job", "lookups.unheard_of", awkward_dir])
+    assert "has no job" in capsys.readouterr().err

@@ -68,8 +68,9 @@ def test_oversized_groups_hash_like_ordinary_ones(spark, cluster_like):
         key: [random.choice(["", "a", "～", "🌱"]) + "b" * random.randrange(9) for _ in range(size)]
         for key, size in enumerate([1, 10, 11, 300, 45, 12, 13, 14])
     }
-    members = [(key, url) for key, urls in groups.items() for url in urls]
-    hashed = fingerprints(table(spark, "key bigint, url string", members), "key", max_collected=10)
+    listed = [(key, url) for key, urls in groups.items() for url in urls]
+    members = table(spark, "key bigint, url string", listed)
+    hashed = fingerprints(members, "key", source=members, max_collected=10)
     assert sorted(rows(hashed)) == [(k, len(urls), fingerprint(urls)) for k, urls in groups.items()]
 
 
