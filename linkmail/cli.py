@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -13,7 +14,7 @@ from linkmail.operators import integrity, profiles, retrieval, search, tags
 from linkmail.plans import adhoc_sql, backup, mail_ingest, snapshot_ingest
 from linkmail.schemas import STORE_TABLES
 from linkmail.session import session_builder
-from linkmail.sources.store import Store
+from linkmail.sources.store import ConflictError, Store
 from linkmail.streaming import ingest
 from linkmail.streaming.sink import drain
 
@@ -22,13 +23,18 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 
 def _init(spark: SparkSession, args: Arguments) -> None:
-    """Create a store or reset it, empty or starting from existing tables."""
+    """Create a store, empty or starting from existing tables."""
     if args.tables:
         Store.from_tables(spark, args.store, args.tables)
     else:
         Store.create(spark, args.store)
 
 
+def _reset(spark: SparkSession, args: Arguments) -> None:
+    """Empty all tables of a store. No file is removed."""
+    Store(spark, args.store).reset()
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a snapshot file, or those in a folder, and report on each."""
     report = snapshot_ingest.ingest_snapshots(Store(spark, args.store), args.source)
@@ -127,6 +133,8 @@ def _ready_made_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _run_stream(writer: DataStreamWriter, once: bool) -> None:
+    # A stream may be cut off at any point, so Ctrl-C needs no clean-up and no traceback.
+    signal.signal(signal.SIGINT, signal.SIG_DFL)
     if once:
         drain(writer)
     else:
@@ -147,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     init = add("init", _init, "store")
     init.add_argument("--tables", help="a folder with the four tables as <name>.parquet")
+    add("reset", _reset, "store")
     add("ingest", _ingest, "store", "source")
     watch = add("watch", _watch, "store", "source")
     ingest_mail = add("ingest-mail", _ingest_mail, "store", "source")
@@ -184,7 +193,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("linkmail").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (FileNotFoundError, FileExistsError, ConflictError) as error:
+        raise SystemExit(f"linkmail: {error}") from None
     if result is None:
         return
     if args.output:

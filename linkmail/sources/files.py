@@ -7,6 +7,9 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# A file stream would otherwise ignore a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 _renaming = Lock()
 
 
@@ -44,8 +47,8 @@ class Location:
 
     def holds(self, glob: str) -> bool:
         """Whether a direct child of this folder matches ``glob``."""
-        pattern = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.pattern}/{glob}")
-        return bool(self._fs.globStatus(pattern))
+        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
+        return self.is_folder() and len(self._fs.listStatus(self._path, matches)) > 0
 
     def child_names(self) -> list[str]:
         if not self.exists():

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from linkmail.functions.binding import with_computed
 from linkmail.functions.json_text import parse_json
 from linkmail.schemas import EXPORTED_MESSAGE, mail_payload
-from linkmail.sources.files import Location
-from linkmail.sources.snapshot_files import ANY_FILE_AGE
+from linkmail.sources.files import ANY_FILE_AGE, Location
 
 
 def fetches_from(spark: SparkSession, source: str | DataFrame) -> DataFrame:

@@ -78,16 +78,14 @@ class Store:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Store:
-        """A store with four empty tables. One that exists at ``root`` is reset."""
-        store = cls(spark, root)
-        store.reset()
-        return store
+        """A new store with four empty tables. To empty an existing one, :meth:`reset` it."""
+        return cls._new(spark, root, {})
 
     @classmethod
     def from_tables(
         cls, spark: SparkSession, root: str, folder: str, names: Collection[str] = STORE_TABLES
     ) -> Store:
-        """A store that starts as the named tables of ``folder``, which it reads in place."""
+        """A new store that starts as the named tables of ``folder``, which it reads in place."""
         ids = [read_table(spark, folder, n).select(F.lit(n).alias("name"), "id") for n in names]
         last_ids = dict(reduce(DataFrame.union, ids).groupBy("name").max("id").collect())
         adopted = {
@@ -98,10 +96,19 @@ class Store:
             )
             for name in names
         }
+        return cls._new(spark, root, adopted)
+
+    @classmethod
+    def _new(cls, spark: SparkSession, root: str, tables: dict[str, ListedTable]) -> Store:
         store = cls(spark, root)
-        store._start_over(adopted)
+        if store.exists():
+            raise FileExistsError(f"There is a store at {store.root.uri} already.")
+        store._start_over(tables)
         return store
 
+    def exists(self) -> bool:
+        return self._listing.version > 0
+
     def reset(self) -> None:
         """Empty the four tables, and forget all other tables and how far streams have come."""
         self._start_over({})
@@ -176,6 +183,8 @@ class Store:
         return [path for name in data.child_names() if (path := f"{data.uri}/{name}") not in used]
 
     def _listed(self, name: str) -> ListedTable:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no store at {self.root.uri}.")
         if not self.has(name):
             raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
         return self._listing.tables[name]

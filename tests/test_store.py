@@ -30,10 +30,22 @@ def test_a_new_store_has_four_typed_empty_tables(store):
 
 
 def test_a_folder_that_is_no_store_says_so(spark, tmp_path):
-    with pytest.raises(KeyError, match="no table 'tab'"):
+    with pytest.raises(FileNotFoundError, match="no store"):
         Store(spark, str(tmp_path)).table("tab")
 
 
+def test_an_unknown_table_is_named(store):
+    with pytest.raises(KeyError, match="no table 'tabs'"):
+        store.table("tabs")
+
+
+def test_creating_a_store_never_empties_an_existing_one(spark, store):
+    store.commit({"tab": Append(tabs(spark, t1="a"))})
+    with pytest.raises(FileExistsError):
+        Store.create(spark, store.root.uri)
+    assert titles(store) == [(1, "a")]
+
+
 def test_changes_apply_in_order_and_earlier_reads_stand_still(spark, tmp_path):
     store = Store.create(spark, str(tmp_path / "odd [name] 100%"))
     store.commit({"tab": Replace(tabs(spark, t1="a", t2="a"))})
