@@ -32,10 +32,14 @@ _DATE_HEADER = r"""(?isx) \A \s*+
     (?: [a-z]++ \s*+ , \s*+ )?                             # weekday
     (\d{1,2}) \s++ ([a-z]{3}) \s++ (\d{4}|\d{2}) \s++      # day, month, year
     (\d\d) : (\d\d) (?: : ([0-5]\d) )?                     # hour, minute, second
-    (?: \s++ (?: ([+-]) (\d{4}) | ([a-z]++) ) )? \s*+      # offset or zone name
+    (?: \s++ (?: ([+-]\d{4}) | ([a-z]++) ) )? \s*+         # offset or zone name
     (?: \( .* \) \s*+ )? \z                                # comment
 """
+_DATE_FIELDS = (
+    "day int, month string, year string, hour int, minute int, second int, hhmm int, zone string"
+)
 _BASE64_URL = r"\A[A-Za-z0-9_-]*+={0,2}\z"
+_LINK = r'https?://(?:[^\s<>"]*[^\s<>".,;:!?)])?'
 # Tried at the start of a run of address characters only, which keeps the search linear.
 _ADDRESS = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]++"
 
@@ -55,25 +59,28 @@ def recipients(to_header: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """An RFC 2822 date as an instant; null for other forms and for impossible days or times."""
-
-    def instant(fields: Column) -> Column:
-        month_name, zone_name, *digits = (F.get(fields, index) for index in range(8))
-        day, year, hour, minute, second, hhmm = (field.cast("int") for field in digits)
-        month = F.find_in_set(F.upper(month_name), F.lit(",".join(MONTHS)))
-        year += F.when(F.length(digits[1]) > 3, 0).when(year > 68, 1900).otherwise(2000)
-        zones = F.create_map(*(F.lit(item) for pair in ZONE_HOURS.items() for item in pair))
-        offset_minutes = F.coalesce(
-            F.try_element_at(zones, F.upper(zone_name)) * 60,
-            (hhmm / 100).cast("int") * 60 + hhmm % 100,
-        )
-        clock = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit("UTC"))
-        possible = (year > 0) & (F.abs(offset_minutes) < 24 * 60)
-        return F.when(possible, F.timestamp_seconds(F.unix_seconds(clock) - offset_minutes * 60))
-
-    # Numbers get a leading zero, so that an absent one reads as 0. Text of another form matches
-    # the second branch as a whole and so lands on day 0 of month 0.
-    fields = F.regexp_replace(text, _DATE_HEADER + r"| \A .*", "$2 $9 0$1 0$3 0$4 0$5 0$6 $7\\0$8")
-    return let(F.split(fields, " "), instant)
+    # One pass of the pattern yields all fields. Text of another form matches the second branch as
+    # a whole, which leaves them all empty.
+    fields = F.regexp_replace(text, _DATE_HEADER + r"| \A .*", "$1,$2,$3,$4,$5,$6,$7,$8")
+    return let(F.from_csv(F.upper(fields), _DATE_FIELDS), _instant)
+
+
+def _instant(date: Column) -> Column:
+    written_year = date["year"].cast("int")
+    century = F.when(F.length(date["year"]) == 4, 0).when(written_year > 68, 1900).otherwise(2000)
+    year = century + written_year
+    month = F.find_in_set(date["month"], F.lit(",".join(MONTHS)))
+    time = (date["hour"], date["minute"], F.coalesce(date["second"], F.lit(0)))
+    clock = F.try_make_timestamp_ltz(year, month, date["day"], *time, F.lit("UTC"))
+
+    zone_hours = F.create_map(*(F.lit(item) for pair in ZONE_HOURS.items() for item in pair))
+    offset_minutes = F.coalesce(
+        (date["hhmm"] / 100).cast("int") * 60 + date["hhmm"] % 100,
+        F.try_element_at(zone_hours, date["zone"]) * 60,
+        F.lit(0),
+    )
+    possible = (year > 0) & (F.abs(offset_minutes) < 24 * 60)
+    return F.when(possible, F.timestamp_seconds(F.unix_seconds(clock) - offset_minutes * 60))
 
 
 def sent_date(payload: Column) -> Column:
@@ -170,9 +177,4 @@ def addresses(text: Column | str) -> Column:
 
 def body_links(body: Column | str) -> Column:
     """The distinct web links in a text, without the punctuation that follows them."""
-    return F.array_distinct(
-        F.transform(
-            F.regexp_extract_all(body, F.lit(r'https?://[^\s<>"]*'), 0),
-            lambda link: F.rtrim(link, F.lit(".,;:!?)")),
-        )
-    )
+    return F.array_distinct(F.regexp_extract_all(body, F.lit(_LINK), 0))

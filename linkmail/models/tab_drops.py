@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkmail.links import Links
 from linkmail.models.features import link_terms
 from linkmail.operators.versions import numbered_versions
-from linkmail.workspace import materialize, measured
+from linkmail.workspace import in_few_tasks, materialize, materialize_counted, measured
 
 TERM_FEATURES = 2**12
 SIGNALS = ("was_kept", "kept_share", "is_first", "is_undated", "has_query", "age", "size", "place")
@@ -23,22 +23,19 @@ SIGNALS = ("was_kept", "kept_share", "is_first", "is_undated", "has_query", "age
 
 def describe_memberships(links: Links) -> DataFrame:
     """Each membership's ``terms``, ``SIGNALS`` and whether it was ``dropped`` (null if newest)."""
-    tabs = links.tabs(link_terms().alias("terms"), F.col("url").contains("?").alias("has_query"))
     history = numbered_versions(links.tab_group, previous=["group_id"], following=["group_id"])
     previous = links.bridge(F.lit(True)).toDF("tab_id", "previous_group_id", "in_previous")
     following = links.bridge(F.lit(True)).toDF("tab_id", "next_group_id", "in_next")
     members = materialize(
         links.bridge("position")
+        .join(links.tabs(), "tab_id", "left_semi")
         .join(history, "group_id")
         .join(previous, ["tab_id", "previous_group_id"], "left")
         .join(following, ["tab_id", "next_group_id"], "left")
-        .join(tabs, "tab_id")
         .select(
             "group_id",
             "tab_id",
             F.when(F.isnotnull("next_group_id"), F.isnull("in_next")).alias("dropped"),
-            "terms",
-            "has_query",
             F.isnotnull("in_previous").alias("was_kept"),
             (F.col("number") == 1).alias("is_first"),
             F.isnull("saved_at").alias("is_undated"),
@@ -50,7 +47,11 @@ def describe_memberships(links: Links) -> DataFrame:
         F.avg(F.col("was_kept").cast("int")).alias("kept_share"),
         F.log10(F.count("*")).alias("size"),
     )
-    return materialize(members.join(measured(versions, partner=members), "group_id"))
+    tabs = links.tabs(link_terms().alias("terms"), F.col("url").contains("?").alias("has_query"))
+    described = members.join(measured(versions, partner=members), "group_id")
+    return described.join(materialize(tabs), "tab_id").select(
+        "group_id", "tab_id", "dropped", "terms", *SIGNALS
+    )
 
 
 def fit(described: DataFrame, folder: str) -> PipelineModel:
@@ -58,16 +59,16 @@ def fit(described: DataFrame, folder: str) -> PipelineModel:
 
     Without any such membership, every probability is a half.
     """
-    known, stages = _labelled(described), []
-    if not known.isEmpty():
-        stages = [
-            HashingTF(inputCol="terms", outputCol="hashed", numFeatures=TERM_FEATURES, binary=True),
-            VectorAssembler(inputCols=[*SIGNALS, "hashed"], outputCol="features"),
-        ]
+    stages = [
+        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=TERM_FEATURES, binary=True),
+        VectorAssembler(inputCols=[*SIGNALS, "hashed"], outputCol="features"),
+    ]
+    encoded = PipelineModel(stages).transform(_labelled(described))
+    examples, count = materialize_counted(encoded.select("label", "features"))
+    if count:
         # Unstandardised, the penalty holds back rare terms and leaves the common signals free.
         regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=20)
-        examples = materialize(PipelineModel(stages).transform(known).select("label", "features"))
-        stages.append(regression.fit(examples))
+        stages.append(regression.fit(in_few_tasks(examples)))
     PipelineModel(stages).save(folder)
     # A freshly fitted model holds on to the session, which can't always be sent to tasks.
     return PipelineModel.load(folder)
@@ -75,10 +76,10 @@ def fit(described: DataFrame, folder: str) -> PipelineModel:
 
 def predict(model: PipelineModel, described: DataFrame) -> DataFrame:
     """``(group_id, tab_id, dropped, drop_probability)``."""
-    probability = vector_to_array(F.col("probability"))[1] if model.stages else F.lit(0.5)
-    return model.transform(described).select(
-        "group_id", "tab_id", "dropped", probability.alias("drop_probability")
-    )
+    scored = model.transform(described)
+    is_trained = "probability" in scored.columns
+    probability = vector_to_array(F.col("probability"))[1] if is_trained else F.lit(0.5)
+    return scored.select("group_id", "tab_id", "dropped", probability.alias("drop_probability"))
 
 
 def ranking_quality(predictions: DataFrame) -> float:

@@ -124,7 +124,7 @@ def _merge_centres(centres: np.ndarray) -> list[int]:
 
 def _names(placed: DataFrame) -> DataFrame:
     """Name each cluster after the words that are frequent in it and rare in the others."""
-    words = F.array_distinct(F.transform("terms", lambda term: F.ltrim(term, F.lit("/@"))))
+    words = F.array_distinct(F.transform("terms", lambda term: F.btrim(term, F.lit("/@"))))
     uses = placed.select("cluster_id", F.explode(words).alias("word"))
     here, everywhere = F.col("count"), F.sum("count").over(Window.partitionBy("word"))
     counts = uses.groupBy("cluster_id", "word").count()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions.groups import name_key
@@ -125,9 +125,13 @@ def urls_like(tab: DataFrame, pattern: str) -> DataFrame:
 
 def recent_tabs(tab: DataFrame, count: int = 10) -> DataFrame:
     """The most recently updated tabs, with their ``place``. Undated ones come first."""
-    order = [F.desc_nulls_first("updated_at"), F.asc("url")]
-    top = tab.select("url", "updated_at").orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    age = F.lit("9999-12-31").cast("timestamp_ntz") - F.col("updated_at")
+    top = tab.select(age.alias("age"), "url", "updated_at").orderBy("age", "url").limit(count)
+    return (
+        top.agg(F.sort_array(F.collect_list(F.struct(*top.columns))).alias("top"))
+        .select(F.posexplode("top").alias("index", "tab"))
+        .select((F.col("index") + 1).alias("place"), "tab.url", "tab.updated_at")
+    )
 
 
 def random_tabs(tab: DataFrame, count: int, seed: int) -> DataFrame:

@@ -179,8 +179,8 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Data folders that the current state doesn't need. Clear them while no job is running."""
         used = {folder for table in self._listing.tables.values() for folder in table.folders}
-        data = self.root / "data"
-        return [path for name in data.child_names() if (path := f"{data.uri}/{name}") not in used]
+        present = (f"data/{name}" for name in (self.root / "data").child_names())
+        return [self._uri(folder) for folder in present if folder not in used]
 
     def _listed(self, name: str) -> ListedTable:
         if not self.exists():
@@ -189,10 +189,18 @@ class Store:
             raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
         return self._listing.tables[name]
 
+    def _uri(self, folder: str) -> str:
+        """The store's own folders are listed relative to its root, so that it can be moved."""
+        return f"{self.root.uri}/{folder}" if folder.startswith("data/") else folder
+
+    def _bytes(self, folder: str) -> int:
+        return Location(self.spark, self._uri(folder)).size_bytes()
+
     def _read(self, table: ListedTable, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*map(literal_pattern, folders))
+        paths = (literal_pattern(self._uri(folder)) for folder in folders)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _layers(self, table: ListedTable, folders: list[str]) -> list[DataFrame]:
         return [
@@ -227,8 +235,7 @@ class Store:
 
     def _folded(self, name: str, table: ListedTable) -> ListedTable:
         """Merge the change folders into one, or into the base once they are a quarter of it."""
-        changed_bytes = sum(Location(self.spark, folder).size_bytes() for folder in table.changes)
-        if table.base and Location(self.spark, table.base).size_bytes() > 4 * changed_bytes:
+        if table.base and self._bytes(table.base) > 4 * sum(map(self._bytes, table.changes)):
             folder, _ = self._write(name, table, _sorted(name, self._merged(table, table.changes)))
             return replace(table, changes=[folder])
         folder, _ = self._write(name, table, _sorted(name, self.table(name)))
@@ -236,15 +243,15 @@ class Store:
 
     def _write(self, name: str, table: ListedTable, rows: DataFrame) -> tuple[str, int]:
         """Write rows to a new folder; return it and the table's highest id afterwards."""
-        folder = f"{self.root.uri}/data/{name}-{uuid.uuid4().hex}"
+        folder = f"data/{name}-{uuid.uuid4().hex}"
         columns = StructType.fromDDL(table.schema)
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
         if name not in STORE_TABLES:
-            typed.write.parquet(folder)
+            typed.write.parquet(self._uri(folder))
             return folder, table.last_id
         ids = Observation()
         last_id = F.greatest(F.max("id"), F.lit(table.last_id))
-        typed.observe(ids, last_id.alias("last")).write.parquet(folder)
+        typed.observe(ids, last_id.alias("last")).write.parquet(self._uri(folder))
         return folder, ids.get["last"]
 
     def _try_publish(self, written: dict[str, ListedTable], progress: dict[str, int]) -> bool:

@@ -1,3 +1,4 @@
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -57,6 +58,13 @@ def test_changes_apply_in_order_and_earlier_reads_stand_still(spark, tmp_path):
     assert before.count() == 2
 
 
+def test_a_copy_of_a_store_stands_on_its_own(spark, store, tmp_path):
+    store.commit({"tab": Append(tabs(spark, t1="a"))})
+    copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
+    assert titles(copy) == [(1, "a")]
+    assert all("/copy/" in path for path in copy.table("tab").inputFiles())
+
+
 def test_null_is_a_key_like_any_other(spark, store):
     store.commit({"counts": Replace(table(spark, "k string, n int", [(None, 1), ("a", 1)]))})
     store.commit({"counts": Upsert(table(spark, "k string, n int", [(None, 2)]), key=["k"])})

@@ -12,7 +12,8 @@ from linkmail import Links, Store
 from linkmail.plans.mail_ingest import LoadCounts
 from linkmail.schemas import TABLES
 from linkmail.streaming import ingest, views
-from linkmail.streaming.sink import drain
+from linkmail.streaming.backfill import backfill
+from linkmail.streaming.sink import drain, into_store
 from tests.support import arrow_table, day, payload, rows, snapshot, table
 
 
@@ -156,3 +157,15 @@ def test_a_late_first_position_can_take_a_capture_away_from_its_name(spark, stor
     assert deliver(tab(1, 0, "Work", at=1), tab(2, 5, "work ", at=2)) == [("work", 2, 1)]
     assert deliver(tab(2, 6, "x"), tab(2, 5, "work ", at=2), tab(3, 0, "work")) == [("work", 2, 2)]
     assert deliver(tab(2, 0, "other")) == [("other", 2, 3), ("work", 1, 1)]
+
+
+def test_a_backfill_delivers_every_row_once_in_ordered_batches(spark, store):
+    batches = []
+
+    def record(current, batch, progress):
+        batches.append(sorted(rows(batch)))
+
+    history = spark.range(90, numPartitions=2).selectExpr("id * 7 % 90 AS arrival")
+    backfill(history, ["arrival"], lambda stream: into_store(stream, store, "log", record))
+    assert len(batches) == 3
+    assert sum(batches, []) == [(arrival,) for arrival in range(90)]
