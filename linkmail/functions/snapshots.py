@@ -30,23 +30,32 @@ def is_snapshot_path(path: Column) -> Column:
     return path.rlike(_SNAPSHOT_PATH)
 
 
-def parse_snapshot(content: Column | str) -> Column:
+def parse_snapshot(content: Column) -> Column:
     """``struct<format, saved_at, groups, tabs>`` for content of any format; null if malformed."""
 
     def by_format(text: Column) -> Column:
         return (
-            F.when(text.startswith("{"), parse_envelope(text))
+            F.when(text.startswith("{"), _envelope(text))
             .when(~text.startswith("["), _listed("text", _lines(text)))
             .when(text.rlike(_ONLY_STRINGS), _listed("url_list", parse_json(text, "array<string>")))
             .otherwise(_tab_array(text))
         )
 
-    return let(strip_space(content), by_format)
+    return let(_stripped(content), by_format)
 
 
-def parse_envelope(text: Column) -> Column:
+def parse_envelope(content: Column) -> Column:
     """Like :func:`parse_snapshot`, but null for every other format."""
+    return let(_stripped(content), _envelope)
 
+
+def _stripped(content: Column) -> Column:
+    """Trimming walks the whole text, which most files can be spared."""
+    is_bare = content.startswith("{") & content.endswith("}")
+    return F.when(is_bare, content).otherwise(strip_space(content))
+
+
+def _envelope(text: Column) -> Column:
     def unpack(document: Column) -> Column:
         saved_at = parse_browser_time(document["timestamp"])
         snapshot = _snapshot("envelope", document["tabs"], document["groups"], saved_at)
@@ -152,7 +161,7 @@ def export_file_name(name: Column) -> Column:
     return F.concat(F.concat_ws("_", F.lit("tabs"), name), F.lit(".json"))
 
 
-def envelope(name: Column, saved_at: Column, tabs: Column) -> Column:
+def export_envelope(name: Column, saved_at: Column, tabs: Column) -> Column:
     """The envelope for ordered ``tabs`` (id, title, url, favicon_url) saved under ``name``.
 
     A null name declares no group and leaves the tabs ungrouped.

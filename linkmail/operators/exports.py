@@ -7,7 +7,7 @@ its file must when it is loaded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmail.functions.snapshots import envelope, export_file_name, export_name
+from linkmail.functions.snapshots import export_envelope, export_file_name, export_name
 from linkmail.functions.urls import VIDEO_MARKER, resume_url
 from linkmail.links import Links
 from linkmail.operators.snapshots import file_tabs
@@ -58,7 +58,7 @@ def _documents(
         F.col(source_id).alias("source_id"),
         export_file_name(saved_as).alias("file_name"),
         F.size(tabs).cast("bigint").alias("tab_count"),
-        envelope(saved_as, F.col(saved_at), tabs).alias("document"),
+        export_envelope(saved_as, F.col(saved_at), tabs).alias("document"),
     )
 
 

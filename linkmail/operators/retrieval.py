@@ -38,23 +38,24 @@ def latest_group_urls(links: Links, name: str | None) -> DataFrame:
         groups_by_name(links.tab_group, name)
         .orderBy(F.desc_nulls_last("saved_at"), F.desc("id"))
         .limit(1)
-        .select(F.col("id").alias("group_id"))
+        .select("id")
     )
-    urls = _member_urls(links, F.broadcast(newest)).select("url", "group_id", "position")
+    # Unlike a join, a scalar subquery is pushed into the scan, which can then skip files.
+    members = links.bridge("position").where(F.col("group_id") == newest.scalar())
+    urls = _with_urls(links, members).select("url", "group_id", "position")
     return urls.orderBy(F.asc_nulls_last("position"), "url")
 
 
 def merged_group_urls(links: Links, name: str | None) -> DataFrame:
     """The links of all versions of a collection, interleaved by position, repeats kept."""
     matched = groups_by_name(links.tab_group, name).select(F.col("id").alias("group_id"))
-    urls = _member_urls(links, measured(matched, partner=links.tab_group_tab))
-    return urls.select("group_id", "url", "position").orderBy(
-        F.asc_nulls_last("position"), "group_id", "url"
-    )
+    bridge = links.bridge("position")
+    members = bridge.join(measured(matched, partner=bridge), "group_id")
+    urls = _with_urls(links, members).select("group_id", "url", "position")
+    return urls.orderBy(F.asc_nulls_last("position"), "group_id", "url")
 
 
-def _member_urls(links: Links, groups: DataFrame) -> DataFrame:
-    members = links.bridge("position").join(groups, "group_id")
+def _with_urls(links: Links, members: DataFrame) -> DataFrame:
     return links.tabs("url").join(measured(members, partner=links.tab), "tab_id")
 
 

@@ -18,12 +18,15 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_resume_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured video links, rewritten so that they reopen where playback stood."""
+    """Each captured tab with a ``resume_url``: for a playing video, a link to that second."""
     return captures.resume_urls(_captures(spark, data_dir), VIDEO_SITE)
 
 
 def capture_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each captured window as a snapshot document, and list the tabs of what was written."""
+    """Save each capture the way a browser would, then read the documents back, a row per tab.
+
+    Playing videos are saved at their current second. A capture without a name declares no group.
+    """
     folder = new_folder(spark, "export")
     backup.export_captures(_captures(spark, data_dir), folder, VIDEO_SITE)
     return exports.document_tabs(read_documents(spark, folder, parsed=True)).select(
@@ -40,7 +43,11 @@ def capture_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tab_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tab table after merging in all captured tabs by URL, the last write winning."""
+    """Write all titled captures into ``tab``, and return that table.
+
+    For each URL the capture that arrived last decides title, icon and ``updated_at``. A tab that
+    was stored keeps its id and ``created_at``.
+    """
     store = working_store(spark, data_dir, "tab")
     link_changes.upsert_tabs(store, _captures(spark, data_dir))
     return store.table("tab").select(
@@ -58,19 +65,30 @@ def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tab id of every captured row, new URLs being numbered in first-seen order."""
+    """Resolve each captured tab to a tab id, as the foreign key of a membership needs.
+
+    Unknown URLs continue the stored ids without gaps, in the order in which they first arrived.
+    """
     tab = read_table(spark, data_dir, "tab")
     return captures.with_tab_ids(_captures(spark, data_dir), tab, highest_id(tab))
 
 
 def group_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append named captures as groups, refusing those whose URLs were saved before."""
+    """Store named captures as new versions, and return what became of each.
+
+    A set of URLs is stored only once, so a capture may be ``already_stored`` or a
+    ``repeat_in_batch``.
+    """
     store = working_store(spark, data_dir, "tab_group")
     return link_changes.insert_groups(store, _captures(spark, data_dir)).drop("received_at")
 
 
 def blocklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the captured tabs that no rule blocks, and tell for every tab which rule does."""
+    """Pass on only the captured tabs that no rule forbids.
+
+    The allowed ones are written as a table. The result has a row for every tab, with the lowest
+    rule against it in ``blocked_by``.
+    """
     rules = read_table(spark, data_dir, "url_rule")
     output = new_folder(spark, "allowed")
     screened = reports.apply_blocklist(_captures(spark, data_dir), rules, output)
@@ -78,5 +96,8 @@ def blocklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tab_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that each link has shown and when, which last-write-wins storage loses."""
+    """A timeline of each URL's titles, where ``tab`` remembers only the last.
+
+    A row is a period during which the title stayed the same.
+    """
     return captures.title_history(_captures(spark, data_dir))

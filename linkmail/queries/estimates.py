@@ -11,20 +11,20 @@ HOT_SHARE = 0.002
 
 
 def approx_urls_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many links a search for each tag would open."""
+    """The rough number of distinct tabs under each tag, to warn before opening too many."""
     return sketches.urls_per_tag(read_links(spark, data_dir))
 
 
 def approx_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URLs that fill at least ``HOT_SHARE`` of all captures, to be pinned or blocked."""
+    """Pages that are always open: the URLs in at least ``HOT_SHARE`` of the captured rows."""
     return sketches.hot_urls(read_table(spark, data_dir, "tab_capture"), HOT_SHARE)
 
 
 def approx_sender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct senders there were per month, per year and overall."""
+    """Rough numbers of distinct senders for months, years and all time, from stored sketches."""
     return reports.count_senders(read_table(spark, data_dir, "email"), new_folder(spark, "senders"))
 
 
 def approx_mail_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme body sizes for each mail label."""
+    """Percentiles of the body size in bytes, for each label."""
     return sketches.body_size_quantiles(read_table(spark, data_dir, "email"))

@@ -12,40 +12,43 @@ SEED_COLLECTION = "work"
 
 
 def latest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every collection."""
+    """A row per collection: the group that opening it would use, and its number of versions."""
     return versions.latest_versions(read_table(spark, data_dir, "tab_group"))
 
 
 def groups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collection as it stood at ``PAST_MOMENT``."""
+    """Time travel: what opening each collection would have given at ``PAST_MOMENT``."""
     return versions.links_as_of(read_links(spark, data_dir), PAST_MOMENT).drop("title")
 
 
 def group_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links added, removed and kept from each version to the next."""
+    """A change log: each group's version number, and how its members differ from the one before."""
     return versions.version_diffs(read_links(spark, data_dir))
 
 
 def tab_retention_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links of each merged collection, discounted if later versions dropped them."""
+    """Rank a merged collection's links: the longer ago one was dropped, the less it weighs."""
     return versions.retention_weights(read_links(spark, data_dir))
 
 
 def stale_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that no current collection holds, as candidates for cleanup."""
+    """Tabs that opening a collection can no longer reach, so they may be worth deleting."""
     return versions.stale_tabs(read_links(spark, data_dir))
 
 
 def group_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of groups that are connected through shared links, whatever their names."""
+    """Cluster groups by the links they have in common, to spot a collection that was renamed.
+
+    Every group gets the lowest id and the size of its cluster.
+    """
     return graph.group_families(read_links(spark, data_dir))
 
 
 def related_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every grouped link, scored by how closely shared groups tie it to ``SEED_COLLECTION``."""
+    """How near each grouped tab is to ``SEED_COLLECTION``, by a random walk over memberships."""
     return graph.related_urls(read_links(spark, data_dir), SEED_COLLECTION)
 
 
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of groups with nearly the same links, which the exact group hash cannot catch."""
+    """Near-duplicate groups: the pairs whose members overlap by 80% or more."""
     return similarity.similar_groups(read_links(spark, data_dir))

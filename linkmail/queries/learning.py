@@ -79,5 +79,5 @@ def tab_drop_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tab_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that are in no group, sorted into proposed and named collections by topic."""
+    """A way to tidy up: every loose tab with the named topic cluster that it seems to belong to."""
     return topics.propose_collections(read_links(spark, data_dir))

@@ -33,29 +33,33 @@ TAG_REPORT_PARAMETERS = {"tag": "it's done", "since": "2023-07-01 00:00:00"}
 
 
 def latest_group_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links of the newest version of ``COLLECTION``, in saved order."""
+    """What opening ``COLLECTION`` gives: the members of its last save, by position."""
     return retrieval.open_links(read_links(spark, data_dir), COLLECTION)
 
 
 def merged_group_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links of all versions of ``COLLECTION``, interleaved by position."""
+    """Everything ever saved under ``COLLECTION``, by position; a URL repeats once per version."""
     return retrieval.open_links(read_links(spark, data_dir), COLLECTION, merge=True)
 
 
 def urls_with_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that carry every one of ``TAGS``."""
+    """A tag search: the URLs whose groups, taken together, have all of ``TAGS``."""
     return tags.urls_with_all_tags(read_links(spark, data_dir), TAGS)
 
 
 def open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to a table of requests, each by tags, by all versions or by the newest."""
+    """Serve the whole ``open_request`` table in one job, with a row per request and link.
+
+    ``mode`` tells how a request was read: by ``tags``, as ``merged`` versions, or as the ``latest``
+    one. Requests that come up empty are written to a side table.
+    """
     requests = read_table(spark, data_dir, "open_request")
     output = new_folder(spark, "requests")
     return reports.serve_open_requests(read_links(spark, data_dir), requests, output)
 
 
 def group_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names under which collections were saved."""
+    """What a picker offers to open: each distinct spelling of a group name."""
     return retrieval.group_names(read_table(spark, data_dir, "tab_group"))
 
 
@@ -66,7 +70,7 @@ def groups_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tabs_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tab with the name and explicit tags of each group it is in."""
+    """The link tables joined for browsing: a row per membership, and one per tab without any."""
     listing = retrieval.tabs_with_groups(read_links(spark, data_dir))
     return flat(
         listing.select("tab_id", "group_id", "title", "url", "favicon_url", "group_name", "tags")
@@ -74,18 +78,18 @@ def tabs_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def urls_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved links that match ``VIDEO_PATTERN``."""
+    """The video pages among the tabs, found by the ``LIKE`` pattern ``VIDEO_PATTERN``."""
     videos = retrieval.urls_like(read_table(spark, data_dir, "tab"), VIDEO_PATTERN)
     return videos.select("url", "id", "title")
 
 
 def recent_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most recently updated links."""
+    """A top ten of tabs by ``updated_at``; the URL breaks ties."""
     return retrieval.recent_tabs(read_table(spark, data_dir, "tab"), count=10)
 
 
 def random_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three saved video links, drawn at random."""
+    """Something to watch: three of the video pages, picked by a fixed seed."""
     videos = retrieval.urls_like(read_table(spark, data_dir, "tab"), VIDEO_PATTERN)
     return retrieval.random_tabs(videos.select("url", "title"), count=3, seed=7)
 
@@ -97,6 +101,9 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links, groups and messages that mention ``ARCHIVE_TERM``, on one timeline."""
+    """One search box for everything: tabs, groups and mail that contain ``ARCHIVE_TERM``.
+
+    Each hit has its table, id, a heading and a time in UTC, so that all can be shown in one list.
+    """
     links, email = read_links(spark, data_dir), read_table(spark, data_dir, "email")
     return search.search_archive(links, email, ARCHIVE_TERM)

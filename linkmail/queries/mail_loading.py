@@ -26,7 +26,7 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_scan_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported messages received from ``SINCE`` on, and the corrupt lines set aside."""
+    """Sift the exported lines: a row for each message from ``SINCE`` on and each corrupt line."""
     lines = read_table(spark, data_dir, "mail_export_line")
     scanned = mail_ingest.scan_exports(spark, lines, SINCE, new_folder(spark, "scan"))
     return scanned.select("file_name", "status", F.col("id").alias("message_id"), "received_at")
@@ -51,25 +51,28 @@ def mail_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetch's Date header as an instant, or whether it is absent or unreadable."""
+    """When each fetch says it was sent, with a status of ``ok``, ``absent`` or ``unreadable``."""
     dated = with_computed(_messages(spark, data_dir), sent=mail.sent_date(F.col("payload")))
     return dated.select("fetch_seq", "sent.status", "sent.date")
 
 
 def mail_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetch's text body and where it came from, or why there is none."""
+    """The decoded text of each fetch, and which part of its MIME tree supplied it, if any."""
     read = with_computed(_messages(spark, data_dir), content=mail.text_body(F.col("payload")))
     return read.select("fetch_seq", "content.*").toDF("fetch_seq", "body_source", "body")
 
 
 def mail_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetch as a flat mail row, or the reason why it is rejected."""
+    """Each fetch as it would be stored. A bad date or body gives a ``reject_reason`` instead."""
     rows = mail_load.flatten(_fetches(spark, data_dir)).withColumnRenamed("seq", "fetch_seq")
     return flat(rows.select("fetch_seq", "message_id", *mail_load.MESSAGE_VALUES, "reject_reason"))
 
 
 def ingest_mail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mail table after upserting the messages received from ``SINCE`` on."""
+    """Load the fetches that arrived from ``SINCE`` on, and return the whole mail table.
+
+    A message takes all its values from its last readable fetch, and keeps its id if it had one.
+    """
     store = working_store(spark, data_dir, "email")
     mail_ingest.ingest_mail(store, _messages(spark, data_dir), SINCE)
     return mail_listing(store)
@@ -84,12 +87,12 @@ def mail_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches that a load inserts, updates and rejects, for each fetch day."""
+    """A dry run of the mail load, tallied by the UTC day of fetching."""
     return mail_load.daily_outcomes(_fetches(spark, data_dir), read_table(spark, data_dir, "email"))
 
 
 def mail_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed of the labels that messages gained and lost between fetches."""
+    """When mail was read, archived or relabelled: a row per fetch and label that came or went."""
     email = read_table(spark, data_dir, "email")
     changes = mail_load.label_changes(_fetches(spark, data_dir), email)
     return changes.withColumnRenamed("seq", "fetch_seq")

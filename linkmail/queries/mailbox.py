@@ -15,19 +15,19 @@ def _email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest message from each sender domain that mentions Black Friday in 2024."""
+    """Each shop's last word on Black Friday 2024: one message per sender domain, by domain."""
     hits = search.search_mail(_email(spark, data_dir))
     return flat(hits.select("message_id", "gmail_link", "id", *MESSAGE_VALUES, "sender_domain"))
 
 
 def mail_search_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest match per sender domain for each term and year in a table of searches."""
+    """Serve the whole ``search_request`` table in one scan, with a row per request and domain."""
     requests = read_table(spark, data_dir, "search_request")
     return search.answer_searches(_email(spark, data_dir), requests)
 
 
 def mail_match_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message that mentions ``WILDCARD_TERM``, in any year."""
+    """A plain text search for ``WILDCARD_TERM``: all hits, not just the latest of a year."""
     hits = search.with_link_and_domain(search.mentioning(_email(spark, data_dir), WILDCARD_TERM))
     return hits.select("message_id", "gmail_link", "sender_domain", "subject", "date")
 
@@ -44,20 +44,20 @@ def mail_link_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_domain_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much mail each sender domain sends per month, and how much of it stays unread."""
+    """Who fills the inbox: messages, unread ones and share of the month, per domain and month."""
     return mail_reports.domain_volume(_email(spark, data_dir))
 
 
 def mail_correspondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who writes to whom, how often and over what period."""
+    """The address graph: a row per sender and recipient, with their count and date range."""
     return mail_reports.correspondents(_email(spark, data_dir))
 
 
 def mail_saved_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links in mail bodies, and which of them are saved as tabs."""
+    """Each URL that occurs in a mail body, with the id of its tab if it has been saved."""
     return mail_reports.mentioned_links(_email(spark, data_dir), read_table(spark, data_dir, "tab"))
 
 
 def mail_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversations, rebuilt from the reply headers of fetched messages."""
+    """Each fetched message with the id and size of the conversation it belongs to."""
     return mail_reports.threads(read_table(spark, data_dir, "mail_message"))

@@ -20,7 +20,10 @@ def _stacked(parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def membership_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge table after adding tabs to groups in bulk, the first write winning."""
+    """Apply the ``add_member`` edits, and return the bridge table with the added rows marked.
+
+    A pair that is stored, or was asked for earlier in the batch, keeps its position.
+    """
     store = working_store(spark, data_dir, *LINK_TABLES)
     is_new = (F.col("id") > store.last_id("tab_group_tab")).alias("is_new")
     link_changes.add_members(store, read_table(spark, data_dir, "store_edit"))
@@ -28,26 +31,38 @@ def membership_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply group edits, refusing those that would give two groups the same URLs."""
+    """Apply the ``update_group`` edits, and return each one's new hash and status.
+
+    Only a group's last edit counts, and only if its hash stays unique.
+    """
     store = working_store(spark, data_dir, "tab_group")
     judged = link_changes.update_groups(store, read_table(spark, data_dir, "store_edit"))
     return judged.select("edit_id", "group_id", "url_hash", "status")
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids left in the link tables after deleting tabs and groups with their memberships."""
+    """Apply the delete edits, and return the table and id of every row that is left.
+
+    A membership goes with its tab or its group. Nothing else does.
+    """
     store = working_store(spark, data_dir, *LINK_TABLES)
     link_changes.delete_links(store, read_table(spark, data_dir, "store_edit"))
     return _stacked({name: store.table(name).select("id") for name in LINK_TABLES})
 
 
 def group_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups whose hash is stale, or that have become duplicates of an older group."""
+    """Check stored hashes against today's members, as an imported store calls for.
+
+    A row is a group whose hash is out of date, or whose members equal those of a lower id.
+    """
     return integrity.audit_group_hashes(read_links(spark, data_dir))
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a store, fill it, reset it and fill it again; then count what each column holds."""
+    """Prove that the store keeps rows intact: fill it, reset it, fill it again and reopen it.
+
+    A row gives the rows, nulls and distinct values of one column, as read back.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in STORE_TABLES}
     root = new_folder(spark, "store")
     store = Store.create(spark, root)
@@ -59,5 +74,5 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much data the mail table holds, per column and in total."""
+    """Where the bytes of the mail table are: a row for each column and one for the total."""
     return profiles.column_sizes(read_table(spark, data_dir, "email"))

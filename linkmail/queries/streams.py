@@ -21,7 +21,7 @@ def _result_store(spark: SparkSession) -> Store:
 
 
 def watch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link tables after the landed files have streamed into them."""
+    """Stream the landed files into the link tables, which end up as after one batch load."""
     store = working_store(spark, data_dir, *LINK_TABLES)
     files = read_table(spark, data_dir, "snapshot_file")
     backfill(files, FILE_ORDER, partial(ingest.watch_snapshots, store))
@@ -29,7 +29,7 @@ def watch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mail table after the fetched messages have streamed into it."""
+    """Stream the fetches into the mail table, a commit per batch, and return that table."""
     store = working_store(spark, data_dir, "email")
     messages = read_table(spark, data_dir, "mail_message")
     backfill(messages, ["fetched_at", "fetch_seq"], partial(ingest.follow_mail, store))
@@ -37,7 +37,7 @@ def mail_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured tabs per site and day, despite resent and late captures."""
+    """A running tally of open tabs, and of playing videos, for each day and host."""
     store = _result_store(spark)
     captures = read_table(spark, data_dir, "tab_capture")
     backfill(captures, ARRIVAL_ORDER, partial(views.host_activity, store))
@@ -45,7 +45,7 @@ def stream_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest capture of every collection name."""
+    """A running answer to which capture is the newest under each name, and how large it is."""
     store = _result_store(spark)
     captures = read_table(spark, data_dir, "tab_capture")
     backfill(captures, ARRIVAL_ORDER, partial(views.latest_captures, store))
@@ -53,7 +53,7 @@ def stream_latest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each never-saved link, announced once when it is first captured."""
+    """A feed of discoveries: the first sighting of each URL that ``tab`` doesn't hold."""
     store = _result_store(spark)
     captures, tab = read_table(spark, data_dir, "tab_capture"), read_table(spark, data_dir, "tab")
     backfill(captures, ARRIVAL_ORDER, partial(views.new_urls, store, tab=tab))
@@ -61,7 +61,7 @@ def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_url_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An index from tags to links, maintained as memberships stream in."""
+    """A row per tag and URL, extended by each batch of memberships instead of being rebuilt."""
     store, links = _result_store(spark), read_links(spark, data_dir)
     backfill(
         links.tab_group_tab,
@@ -72,7 +72,7 @@ def stream_url_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_mail_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The preset mail search for every year, kept current as messages stream in."""
+    """The preset search as a subscription: latest hit and hit count per year and sender domain."""
     store = _result_store(spark)
     backfill(read_table(spark, data_dir, "email"), ["id"], partial(views.standing_search, store))
     return store.table("standing_search")

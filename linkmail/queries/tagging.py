@@ -13,41 +13,45 @@ def _with_tag_count(tagged: DataFrame) -> DataFrame:
 
 
 def group_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's combined tags: the explicit ones and the words of its name."""
+    """What each group can be found by: the tags it was given, plus its name split into words."""
     return _with_tag_count(tags.group_tags(read_table(spark, data_dir, "tab_group")))
 
 
 def url_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each link, the tags of every group it was ever saved in."""
+    """What each grouped tab can be found by: the union of its groups' tags, old versions too."""
     return _with_tag_count(tags.url_tags(read_links(spark, data_dir)))
 
 
 def all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tag that can be searched for."""
+    """What a picker offers for a tag search: each distinct tag or word of a group name."""
     return tags.all_tags(read_table(spark, data_dir, "tab_group"))
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many groups and links carry each tag, and its most saved link."""
+    """A row per tag with its reach in groups and URLs, its last save and its top URL."""
     return tags.tag_usage(read_links(spark, data_dir))
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags that narrow a search, from how often two are on the same group."""
+    """Hints for refining a tag search: pairs of tags seen together on two groups or more.
+
+    ``confidence`` is the chance of ``other_tag`` given ``tag``, and ``lift`` compares that with its
+    chance on any group.
+    """
     return tags.tag_cooccurrence(read_table(spark, data_dir, "tab_group"))
 
 
 def domain_auto_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that rules on host names give the saved links."""
+    """Apply the ``tag_host`` rules: a row per tab and tag earned by its host or a parent domain."""
     tab, rules = read_table(spark, data_dir, "tab"), read_table(spark, data_dir, "url_rule")
     return sites.auto_tags(tab, rules)
 
 
 def host_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sites the saved links come from, and how widely each is used."""
+    """A row per host: its tabs, the loose ones among them, its collections and its time span."""
     return sites.host_summary(read_links(spark, data_dir))
 
 
 def video_url_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per saved video, whatever playback offsets it was saved at."""
+    """Fold the tabs of one video, saved at different seconds, into a row showing the latest."""
     return sites.merge_video_urls(read_links(spark, data_dir), VIDEO_SITE)

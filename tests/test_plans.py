@@ -37,8 +37,9 @@ def test_the_year_of_a_search_reaches_the_parquet_scan(spark, sample_dir):
     assert "partial_max_by" in plan
 
 
-def test_a_lookup_reads_only_the_columns_it_needs(spark, sample_dir):
+def test_a_lookup_reads_only_the_group_and_the_columns_it_needs(spark, sample_dir):
     plan = plan_of(lookups.latest_group_urls(spark, sample_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(group_id,", plan)
     assert "ReadSchema: struct<id:bigint,url:string>" in plan
 
 

@@ -47,7 +47,7 @@ def parsed(spark, *contents):
 
 
 def test_formats(spark):
-    found = evaluate(spark, "v string", FORMATS, parse_snapshot("v")["format"])
+    found = evaluate(spark, "v string", FORMATS, parse_snapshot(F.col("v"))["format"])
     assert dict(zip(FORMATS, found)) == FORMATS
 
 
