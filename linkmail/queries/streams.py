@@ -5,8 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linkmail.links import Links
-from linkmail.operators.captures import ARRIVAL_ORDER
-from linkmail.operators.snapshot_load import FILE_ORDER
 from linkmail.queries.common import link_listing, mail_listing, working_store
 from linkmail.schemas import LINK_TABLES
 from linkmail.sources.store import Store
@@ -24,7 +22,7 @@ def watch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into the link tables, which end up as after one batch load."""
     store = working_store(spark, data_dir, *LINK_TABLES)
     files = read_table(spark, data_dir, "snapshot_file")
-    backfill(files, FILE_ORDER, partial(ingest.watch_snapshots, store))
+    backfill(files, "modified_at", partial(ingest.watch_snapshots, store))
     return link_listing(store)
 
 
@@ -32,7 +30,7 @@ def mail_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetches into the mail table, a commit per batch, and return that table."""
     store = working_store(spark, data_dir, "email")
     messages = read_table(spark, data_dir, "mail_message")
-    backfill(messages, ["fetched_at", "fetch_seq"], partial(ingest.follow_mail, store))
+    backfill(messages, "fetched_at", partial(ingest.follow_mail, store))
     return mail_listing(store)
 
 
@@ -40,7 +38,7 @@ def stream_host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running tally of open tabs, and of playing videos, for each day and host."""
     store = _result_store(spark)
     captures = read_table(spark, data_dir, "tab_capture")
-    backfill(captures, ARRIVAL_ORDER, partial(views.host_activity, store))
+    backfill(captures, "received_at", partial(views.host_activity, store))
     return store.table("host_activity")
 
 
@@ -48,7 +46,7 @@ def stream_latest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running answer to which capture is the newest under each name, and how large it is."""
     store = _result_store(spark)
     captures = read_table(spark, data_dir, "tab_capture")
-    backfill(captures, ARRIVAL_ORDER, partial(views.latest_captures, store))
+    backfill(captures, "received_at", partial(views.latest_captures, store))
     return store.table("latest_capture")
 
 
@@ -56,7 +54,7 @@ def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed of discoveries: the first sighting of each URL that ``tab`` doesn't hold."""
     store = _result_store(spark)
     captures, tab = read_table(spark, data_dir, "tab_capture"), read_table(spark, data_dir, "tab")
-    backfill(captures, ARRIVAL_ORDER, partial(views.new_urls, store, tab=tab))
+    backfill(captures, "received_at", partial(views.new_urls, store, tab=tab))
     return store.table("new_url")
 
 
@@ -65,7 +63,7 @@ def stream_url_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     store, links = _result_store(spark), read_links(spark, data_dir)
     backfill(
         links.tab_group_tab,
-        ["id"],
+        "id",
         lambda arriving: views.url_tag_index(store, Links(links.tab, links.tab_group, arriving)),
     )
     return store.table("url_tag_index").drop("tab_id")
@@ -74,5 +72,5 @@ def stream_url_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mail_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preset search as a subscription: latest hit and hit count per year and sender domain."""
     store = _result_store(spark)
-    backfill(read_table(spark, data_dir, "email"), ["id"], partial(views.standing_search, store))
+    backfill(read_table(spark, data_dir, "email"), "id", partial(views.standing_search, store))
     return store.table("standing_search")

@@ -1,6 +1,6 @@
 """Running a streaming job over an archived table, to build its state and result from history."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +15,31 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def backfill(
     table: DataFrame,
-    arrival_order: Sequence[str],
+    arrived_by: str,
     job: Callable[[DataFrame], DataStreamWriter],
     batches: int = 3,
 ) -> None:
-    """Feed the table's rows, unchanged, to ``job`` in consecutive batches of similar size.
+    """Feed the table's rows, unchanged, to ``job`` in batches of ascending ``arrived_by``.
 
-    Each batch lands as a folder of as many files as its size calls for. The job stops after each
-    and resumes from its checkpoint, like one that a scheduler starts now and then.
+    The batches are cut at quantiles of that time or number, which takes no shuffle. The job stops
+    after each and resumes from its checkpoint, like one that a scheduler starts now and then.
     """
     spark = table.sparkSession
     scratch = ScratchFolder(spark)
     waiting, landed = scratch / "waiting", scratch / "landed"
-    files_per_batch = max(table.rdd.getNumPartitions(), 1)
+    shares = [(index + 1) / batches for index in range(batches)]
+    ends = table.agg(F.percentile_approx(arrived_by, shares, accuracy=100)).scalar()
+    ended_earlier = F.array_size(F.filter("_ends", lambda end: end < F.col(arrived_by)))
     (
-        table.repartitionByRange(batches * files_per_batch, *arrival_order)
-        .withColumn("batch", F.floor(F.spark_partition_id() / files_per_batch))
+        table.withColumn("_ends", ends)
+        .select(*table.columns, F.coalesce(ended_earlier, F.lit(0)).alias("batch"))
         .write.partitionBy("batch")
         .parquet(waiting.uri)
     )
     landed.make_folder()
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     writer = job(reader.parquet(landed.pattern))
-    with _partitions_unless_set(spark, max(files_per_batch, spark.sparkContext.defaultParallelism)):
+    with _partitions_unless_set(spark, spark.sparkContext.defaultParallelism):
         for index in range(batches):
             batch, target = waiting / f"batch={index}", landed / str(index)
             if batch.exists():

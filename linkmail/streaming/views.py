@@ -6,10 +6,11 @@ burden. A batch writes only the rows that it changes.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from linkmail.functions.groups import name_key
 from linkmail.functions.snapshots import export_name
 from linkmail.functions.urls import host
 from linkmail.links import Links
@@ -26,16 +27,14 @@ def host_activity(
     store: Store, captures: DataFrame, name: str = "host_activity"
 ) -> DataStreamWriter:
     """Count captured tabs, and those playing a video, per day and host. Resent rows count once."""
-    counts = (
-        captures.select(
-            *ROW_KEY,
-            F.col("captured_at").cast("date").alias("day"),
-            host("url").alias("host"),
-            "playback_seconds",
-        )
-        .dropDuplicates(list(ROW_KEY))
-        .groupBy("day", "host")
-        .agg(F.count("*").alias("tab_count"), F.count("playback_seconds").alias("playing_count"))
+    tabs = _once_each(
+        captures,
+        F.col("captured_at").cast("date").alias("day"),
+        host("url").alias("host"),
+        F.isnotnull("playback_seconds").alias("is_playing"),
+    )
+    counts = tabs.groupBy("day", "host").agg(
+        F.count("*").alias("tab_count"), F.count_if("is_playing").alias("playing_count")
     )
     return into_table(counts, store, name, key=["day", "host"])
 
@@ -94,9 +93,7 @@ def latest_captures(
     capture in order to find a successor then.
     """
     candidates = f"{name}_candidates"
-    rows = captures.select(
-        F.lower(export_name("group_name")).alias("name_key"), *ROW_KEY, "captured_at"
-    ).dropDuplicates(list(ROW_KEY))
+    rows = _once_each(captures, name_key(export_name("group_name")), "captured_at")
     windows = first_per_key(rows, ["capture_id"], ["position"], tab_count=F.count("*"))
 
     def update(current: Store, batch: DataFrame, progress: Progress) -> None:
@@ -107,7 +104,27 @@ def latest_captures(
             leaders = Replace(_newest_per_name(changed))
         current.commit({name: leaders, candidates: Upsert(changed, key=["capture_id"])}, progress)
 
-    return into_store(windows.drop("position"), store, name, update)
+    return into_store(
+        windows.select("name_key", "capture_id", "captured_at", "tab_count"), store, name, update
+    )
+
+
+def _once_each(captures: DataFrame, *columns: str | Column) -> DataFrame:
+    """``ROW_KEY`` and the given columns of each captured tab, the first time it is delivered.
+
+    ``dropDuplicates`` shuffles every row of a stream, so a tab that is resent without end would
+    swamp one task. Copies are therefore first thinned out in each Arrow batch where they lie.
+    """
+
+    def thin_out(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    rows = captures.select(*ROW_KEY, *columns)
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(ROW_KEY))
 
 
 def _leaders_after(changed: DataFrame, leaders: DataFrame, candidates: DataFrame) -> Change:

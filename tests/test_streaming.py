@@ -166,6 +166,6 @@ def test_a_backfill_delivers_every_row_once_in_ordered_batches(spark, store):
         batches.append(sorted(rows(batch)))
 
     history = spark.range(90, numPartitions=2).selectExpr("id * 7 % 90 AS arrival")
-    backfill(history, ["arrival"], lambda stream: into_store(stream, store, "log", record))
+    backfill(history, "arrival", lambda stream: into_store(stream, store, "log", record))
     assert len(batches) == 3
     assert sum(batches, []) == [(arrival,) for arrival in range(90)]
