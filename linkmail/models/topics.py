@@ -25,7 +25,8 @@ MIN_LINKS_PER_TERM = 3
 # A term on more than this share of the links, and on this many, is a big site's boilerplate.
 BOILERPLATE_SHARE = 0.1
 BOILERPLATE_LINKS = 30
-# Documents with fewer terms make centres out of filler words, so they only count if others lack.
+# Short documents make poor centres. One is wordy from this many terms on, or from the average
+# length if that is less.
 WORDY_TERMS = 12
 DOCUMENTS_PER_CENTRE = 4
 # Centres with at least this cosine are one topic.
@@ -86,10 +87,9 @@ def _vocabulary_terms(links: Links) -> DataFrame:
 
 def _with_topics(documents: DataFrame, max_topics: int, seed: int) -> DataFrame:
     """Add a ``cluster_id`` from 1. A document with nothing to tell it apart is left out."""
-    is_wordy = F.size("terms") >= WORDY_TERMS
-    documents, seen = materialize_observed(documents, all=F.count("*"), wordy=F.count_if(is_wordy))
-    has_enough_wordy = seen["wordy"] >= DOCUMENTS_PER_CENTRE * max_topics
-    centres = min(max_topics, seen["all"] // DOCUMENTS_PER_CENTRE)
+    length = F.size("terms")
+    documents, seen = materialize_observed(documents, count=F.count("*"), length=F.avg(length))
+    centres = min(max_topics, seen["count"] // DOCUMENTS_PER_CENTRE)
     single_topic = documents.withColumn("cluster_id", F.lit(1))
     if centres < 2:
         return single_topic
@@ -98,10 +98,12 @@ def _with_topics(documents: DataFrame, max_topics: int, seed: int) -> DataFrame:
     hashed = hashing.transform(documents)
     weighted = IDF(inputCol="hashed", outputCol="features").fit(hashed).transform(hashed)
     distinctive = weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
-    examples = distinctive.where(is_wordy) if has_enough_wordy else distinctive
+    examples = distinctive.where(length >= min(WORDY_TERMS, int(seen["length"])))
     if examples.isEmpty():
         return single_topic
-    model = KMeans(k=centres, distanceMeasure="cosine", maxIter=10, seed=seed).fit(examples)
+    # With the default seeding, several topics were seen to end up under one centre.
+    means = KMeans(k=centres, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed)
+    model = means.fit(examples)
     topics = F.lit(_merge_centres(np.array(model.clusterCenters())))
     return model.transform(distinctive).withColumn("cluster_id", F.get(topics, "prediction"))
 

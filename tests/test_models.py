@@ -1,6 +1,7 @@
 """Each model against a naive baseline on held-out rows, and on archives too odd to learn from."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.ml import PipelineModel
 
 from linkmail import Links
 from linkmail.models import mail_categories, tab_drops, topics
+from linkmail.models.recommendations import recommend_tabs
 from linkmail.models.tag_suggestions import TagModel
 from linkmail.queries import learning
 from linkmail.queries.common_sql import MEMBERS
@@ -86,6 +88,12 @@ def test_a_saved_tag_model_scores_new_links(spark, tmp_path):
     }
 
 
+def test_a_tag_that_every_link_has_is_still_suggested(spark, tmp_path):
+    tabs = links_of(spark, {1: range(4)}).tabs("title", "url")
+    model = TagModel.fit(tabs, tabs.selectExpr("tab_id", "'all' AS tag"), str(tmp_path))
+    assert rows(model.suggest(tabs.where("tab_id = 0"))) == [(0, 1, "all")]
+
+
 @archives
 def test_recommendations(spark, request, archive):
     data_dir = request.getfixturevalue(archive)
@@ -108,6 +116,13 @@ def test_recommendations(spark, request, archive):
         assert sum(tab in recommended[group] for group, tab in hidden) > 3 * naive
 
 
+def test_a_group_gets_fewer_recommendations_only_if_no_more_tabs_exist(spark):
+    links = links_of(spark, {1: range(9), 2: range(7), 3: [8]})
+    result = recommend_tabs(links.memberships("position"))
+    recommended = ranked_lists(result, "group_id", "tab_id")
+    assert {group: len(tabs) for group, tabs in recommended.items()} == {2: 2, 3: 5}
+
+
 @archives
 def test_tab_drops(spark, request, archive):
     data_dir = request.getfixturevalue(archive)
@@ -153,6 +168,15 @@ def test_every_loose_link_is_in_one_named_cluster(spark, request, archive):
         assert name and size == count
 
 
+@pytest.mark.parametrize(("titles", "clusters"), [(["same"], 1), (["bread", "ferry"], 2)])
+def test_clustering_links_with_hardly_any_variety(spark, titles, clusters):
+    tabs = [(tab, titles[tab % len(titles)], "") for tab in range(30)]
+    links = replace(links_of(spark, {}), tab=table(spark, "tab", tabs))
+    placed = rows(topics.propose_collections(links).select("title", "cluster_id"))
+    assert len(placed) == 30
+    assert len(set(placed)) == len({cluster for _, cluster in placed}) == clusters
+
+
 def test_planted_topics_are_recovered(spark):
     random, subjects = Random(5), ["bread", "ferry", "orbit", "tulip"]
 
