@@ -16,6 +16,8 @@ from linkmail.workspace import in_few_tasks
 
 CATEGORY_PREFIX = "CATEGORY_"
 FEATURES = 2**17
+# The model holds a weight per category and feature, and goes to every task.
+MAX_CATEGORIES = 256
 
 
 def category() -> Column:
@@ -46,6 +48,8 @@ def accuracy() -> Column:
 def _trained(labelled: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
     names = indexer.labels
+    if len(names) > MAX_CATEGORIES:
+        raise ValueError(f"{len(names)} categories are too many; the limit is {MAX_CATEGORIES}.")
     if not names:
         nothing = "SELECT *, CAST(NULL AS STRING) AS predicted_category FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=nothing)])

@@ -55,6 +55,13 @@ def test_a_saved_category_model_scores_new_mail(spark, tmp_path, second):
     assert rows(predicted) == [("CATEGORY_A",), (second,)]
 
 
+def test_a_model_too_large_to_send_to_tasks_is_refused(spark, tmp_path):
+    count = mail_categories.MAX_CATEGORIES + 1
+    known = [{"labels": [f"CATEGORY_{number}"]} for number in range(count)]
+    with pytest.raises(ValueError, match="too many"):
+        mail_categories.fit(table(spark, "email", known), str(tmp_path / "model"))
+
+
 @archives
 def test_tag_suggestions(spark, request, archive):
     data_dir = request.getfixturevalue(archive)
