@@ -19,3 +19,12 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that later filters and projections read instead of computing them again."""
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that clashes with none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name

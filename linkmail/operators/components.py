@@ -3,21 +3,17 @@
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020): every node merges into the neighbour with the lowest hash. A step
 is one aggregate and two joins and removes a constant share of the nodes, so the number of steps is
-logarithmic even for one long chain. The last few edges aren't worth further steps and are joined
-up in a single task of bounded size.
+logarithmic even for one long chain. Steps repeat until no edge is left.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmail.workspace import materialize, materialize_counted, measured
+from linkmail.operators.skew import lookup
+from linkmail.workspace import materialize, materialize_counted
 
-EDGES_PER_TASK = 100_000
 
-
-def link_by_shared_keys(
-    holdings: DataFrame, max_holders: int | None = None, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def link_by_shared_keys(holdings: DataFrame, max_holders: int | None = None) -> DataFrame:
     """``(item, component)`` for the items that are linked to another by a shared key.
 
     ``holdings`` has one row per bigint ``item`` and ``key`` that it holds. A key with more than
@@ -31,28 +27,32 @@ def link_by_shared_keys(
         .where("links")
     )
     # A star around one holder connects a key's items as well as all pairs would.
-    edges = holdings.join(measured(anchors, partner=holdings), "key").select("item", "anchor")
-    return connected_components(edges, edges_per_task).toDF("item", "component")
+    edges = lookup(holdings, anchors, ["key"], spread_by=["item"]).select("item", "anchor")
+    return connected_components(edges).toDF("item", "component")
+
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node with a neighbour, given two bigint columns of edges.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``(node, component)`` for every node with a neighbour, given two bigint columns of edges."""
+    Both sides of every join are written tables and nothing above it needs their partitioning,
+    which is the shape in which adaptive execution splits the edges of a hub in any session.
+    """
     edges, count = materialize_counted(_simple(edges))
     steps = []
-    while count > edges_per_task:
+    while count:
         merges = materialize(_merges(edges, seed=len(steps)))
         moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
         edges, count = materialize_counted(_simple(moved.select("new_a", "new_b")))
         steps.append(merges)
 
-    labels = materialize(_union_find(edges))
+    labels = steps.pop() if steps else edges
     for merges in reversed(steps):
         labels = materialize(
             merges.join(labels.toDF("target", "component"), "target", "left").select(
                 "node", F.coalesce("component", "target").alias("component")
             )
         )
-    return labels
+    return labels.toDF("node", "component")
 
 
 def summarize_components(items: DataFrame, labels: DataFrame, name: str) -> DataFrame:
@@ -65,7 +65,7 @@ def summarize_components(items: DataFrame, labels: DataFrame, name: str) -> Data
         .groupBy("component")
         .agg(F.min(name).alias("lowest"), F.count("*").alias("size"))
     )
-    described = labels.join(measured(summary, partner=labels), "component").drop("component")
+    described = lookup(labels, summary, ["component"], spread_by=["item"]).drop("component")
     return items.join(described, "item", "left").withColumns(
         {"lowest": F.coalesce("lowest", name), "size": F.coalesce("size", F.lit(1))}
     )
@@ -88,30 +88,3 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("target", F.xxhash64("target", salt)).alias("target"))
     )
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Label what the contraction left over. The caller has counted it: it fits in one task."""
-
-    def label(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        yield pa.record_batch(
-            [pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())],
-            names=["node", "component"],
-        )
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -29,6 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -37,14 +42,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 class ScratchFolder(Location):
     """A new, empty folder, and the only kind of thing that this library ever removes.
 
-    It lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    It lasts until the enclosing :func:`scratch_scope` ends. Outside of one, or if it is
+    ``lasting``, it stays until the application ends.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, lasting: bool = False):
         super().__init__(spark, new_folder(spark, "scratch"))
         self.make_folder()
         self._fs.deleteOnExit(self._path)
-        if (scope := _scoped_folders.get()) is not None:
+        if not lasting and (scope := _scoped_folders.get()) is not None:
             scope.append(self)
 
     def discard(self) -> None:
@@ -116,8 +122,7 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     to the one task that merges a key, so their number must not grow with the input.
     """
     spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(shuffle_width, spark.sparkContext.defaultParallelism))
+    return rows.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

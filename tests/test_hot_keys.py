@@ -74,8 +74,7 @@ def test_oversized_groups_hash_like_ordinary_ones(spark, cluster_like):
     assert sorted(rows(hashed)) == [(k, len(urls), fingerprint(urls)) for k, urls in groups.items()]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_a_cycle_and_pairs(spark, edges_per_task):
+def test_components_of_a_chain_a_star_a_cycle_and_pairs(spark):
     chain = Random(2).sample(range(200), 200)
     shapes = [
         list(zip(chain, chain[1:])),
@@ -85,7 +84,7 @@ def test_components_of_a_chain_a_star_a_cycle_and_pairs(spark, edges_per_task):
     ]
     edges = table(spark, "x bigint, y bigint", [edge for shape in shapes for edge in shape])
     found = defaultdict(list)
-    for node, component in sorted(rows(connected_components(edges, edges_per_task))):
+    for node, component in sorted(rows(connected_components(edges))):
         found[component].append(node)
     assert sorted(found.values()) == sorted(sorted(set(sum(shape, ()))) for shape in shapes)
 
