@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from linkmail.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners
+from linkmail.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    owners,
+    string_array,
+)
 from linkmail.llm.lattice import NO_PIECE, Lattice, PieceIndex
 from linkmail.llm.merge_order import MergeOrder
 from linkmail.llm.tables import ids_and_texts
@@ -75,7 +82,10 @@ class PieceModel:
         before = offsets_of(sizes[ids + size if self._trims_spaces else ids])
         opens = before[:-1] == before[offsets[:-1]][owners(offsets)]
         data, piece_offsets = flat_bytes(self._surfaces.take(np.where(opens, ids + size, ids)))
-        return _as_text(binary_array(data, piece_offsets[offsets]))
+        # A control id ends a run of byte pieces, so no character is put together across it.
+        runs = np.union1d(offsets, np.flatnonzero(sizes[ids] == 0))
+        data, run_offsets = flat_bytes(_as_text(binary_array(data, piece_offsets[runs])))
+        return string_array(data, run_offsets[np.searchsorted(runs, offsets)])
 
     @cached_property
     def _cache(self) -> WordCache:
