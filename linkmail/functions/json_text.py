@@ -1,32 +1,110 @@
 """JSON parsing that is strict about syntax and lenient about types."""
 
+import json
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from linkmail.functions.binding import let
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "failure",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# No input can know this, so none can pretend to have ended properly.
+_END_MARK = f"end{uuid.uuid4().hex}"
+_TEXT_MARK = "~"
 
 
 def parse_json(text: Column, schema: str) -> Column:
     """``text`` as a value of ``schema``, or null unless it is exactly one complete JSON value.
 
-    A nested value of another type than declared becomes null on its own.
+    A nested value of another type than declared becomes null on its own, except that a number or a
+    boolean is read as its text where text is declared. Of repeated keys the last counts.
 
     ``from_json`` alone returns the readable part of a cut-off document and ignores whatever
-    follows a complete one. So the text is parsed as the first of two list elements, and counts
-    only if the second is reached. The slower variant parser sees only the few texts that failed,
-    to tell a mistyped value from broken syntax.
+    follows a complete one. So the text is parsed as the first of two list elements, and counts only
+    if the second is the end mark. That one pass settles every well-typed document; the few others
+    are read again, level by level.
     """
-    framed = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    pair = let(
-        F.from_json(framed, f"pair array<{schema}>, failure string", _STRICT),
-        lambda parsed: F.when(parsed["failure"].isNull(), parsed["pair"]).otherwise(
-            F.try_variant_get(F.try_parse_json(framed), "$.pair", f"array<{schema}>")
-        ),
-    )
-    return let(pair, lambda p: F.when((F.size(p) == 2) & F.get(p, 1).isNull(), F.get(p, 0)))
+    declared = DataType.fromDDL(schema)
+    closing = f",{json.dumps(_holding_end_mark(declared))}]}}"
+    framed = F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(closing))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "failure"}
+
+    def settled(parsed: Column) -> Column:
+        pair = parsed[_END_MARK]
+        is_whole = (F.size(pair) == 2) & F.get(pair, 1).cast("string").contains(_END_MARK)
+        is_well_typed = parsed["failure"].isNull() & ~text.rlike(_container_for_text(declared))
+        return F.when(is_well_typed & is_whole, F.get(pair, 0)).otherwise(_by_level(text, declared))
+
+    frame = f"{_END_MARK} array<{schema}>, failure string"
+    return let(F.from_json(framed, frame, options), settled)
+
+
+def _by_level(text: Column, declared: DataType) -> Column:
+    """Read each level as raw texts, which can't fail on a type, and convert those that fit.
+
+    Every JSON string is marked first, so that ``"[]"`` can be told from ``[]``.
+    """
+    marked = F.regexp_replace(text, f'"({_STRING_CONTENT}"?)', f'"{_TEXT_MARK}$1')
+    framed = F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]'))
+
+    def only_value(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1) == _END_MARK)
+        return F.when(is_whole, _converted(F.get(pair, 0), declared))
+
+    return let(F.from_json(framed, "array<string>", _STRICT), only_value)
+
+
+def _converted(raw: Column, declared: DataType) -> Column:
+    if isinstance(declared, StructType):
+        members = F.from_json(raw, ", ".join(f"`{_TEXT_MARK}{n}` string" for n in declared.names))
+
+        def fields(read: Column) -> Column:
+            return F.struct(
+                *(_converted(read[_TEXT_MARK + f.name], f.dataType).alias(f.name) for f in declared)
+            )
+
+        return F.when(raw.startswith("{"), let(members, fields))
+    if isinstance(declared, ArrayType):
+        items = F.from_json(raw, "array<string>")
+        elements = F.transform(items, lambda item: _converted(item, declared.elementType))
+        return F.when(raw.startswith("["), elements)
+    text = F.when(raw.startswith(_TEXT_MARK), F.substr(raw, F.lit(2)))
+    if isinstance(declared, StringType):
+        return text.when(~raw.rlike(r"\A[{\[]"), raw)
+    return text.cast("variant") if isinstance(declared, VariantType) else raw.try_cast(declared)
+
+
+def _holding_end_mark(declared: DataType) -> object:
+    """A value of the declared type with the end mark as its only text."""
+    if isinstance(declared, ArrayType):
+        return [_holding_end_mark(declared.elementType)]
+    if isinstance(declared, StructType):
+        return {next(f.name for f in declared if isinstance(f.dataType, StringType)): _END_MARK}
+    return _END_MARK
+
+
+def _container_for_text(declared: DataType) -> str:
+    """A pattern for an object or array where text belongs, which ``from_json`` would take as text.
+
+    It also matches an escaped letter, which could hide the name of such a field.
+    """
+    fields = list(_all_fields(declared))
+    texts = "|".join(sorted({f.name for f in fields if f.dataType == StringType()}))
+    lists = "|".join(sorted({f.name for f in fields if f.dataType == ArrayType(StringType())}))
+    scalars = rf'(?:[^"\[\]{{]++|"{_STRING_CONTENT}")*+'
+    in_field = rf'(?:{texts})"\s*+:\s*+[{{\[]'
+    in_list = rf'(?:{lists})"\s*+:\s*+\[{scalars}[{{\[]'
+    return rf'"(?:{in_field}|{in_list}|\w*+\\u00[4-7])'
+
+
+def _all_fields(declared: DataType) -> Iterator[StructField]:
+    if isinstance(declared, ArrayType):
+        yield from _all_fields(declared.elementType)
+    elif isinstance(declared, StructType):
+        for field in declared:
+            yield field
+            yield from _all_fields(field.dataType)

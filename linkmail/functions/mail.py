@@ -31,7 +31,7 @@ ZONE_HOURS = {
 _DATE_HEADER = r"""(?isx) \A \s*+
     (?: [a-z]++ \s*+ , \s*+ )?                             # weekday
     (\d{1,2}) \s++ ([a-z]{3}) \s++ (\d{4}|\d{2}) \s++      # day, month, year
-    (\d\d) : (\d\d) (?: : ([0-5]\d) )?                     # hour, minute, second
+    (\d\d?) : (\d\d?) (?: : ([0-5]?\d) )?                  # hour, minute, second
     (?: \s++ (?: ([+-]\d{4}) | ([a-z]++) ) )? \s*+         # offset or zone name
     (?: \( .* \) \s*+ )? \z                                # comment
 """

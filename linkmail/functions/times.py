@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-# Epoch milliseconds at the start of the year 1 and at the end of the year 9999.
-FIRST_MILLISECOND = -62_135_596_800_000
-LAST_MILLISECOND = 253_402_300_799_999
+# An instant is a 64-bit number of microseconds.
+MAX_MILLISECONDS = (2**63 - 1) // 1000
 
-ISO_TIME = (
-    r"\A\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"\s*(?:[Zz]|[+-]\d\d(?::?\d\d)?)?\s*\z"
-)
+# A calendar date and an optional time, in ISO 8601's extended or basic format.
+ISO_TIME = r"""(?x) \A \s*+
+    (\d{4}) -? (\d\d) -? (\d\d)
+    (?: [Tt\ ] (\d\d) (?: :? (\d\d) (?: :? (\d\d) (?: [.,] (\d++) )? )? )? )?
+    \s*+ (?: [Zz] | [+-] \d\d (?: :? \d\d )? )? \s*+ \z
+"""
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -36,15 +37,16 @@ def utc_wall_time(instant: Column | str) -> Column:
 
 
 def parse_epoch_millis(text: Column) -> Column:
-    """The instant, kept within the years 1 to 9999; null unless ``text`` is a whole number."""
-    millis = F.least(text.cast("double"), F.lit(LAST_MILLISECOND))
-    millis = F.greatest(millis, F.lit(FIRST_MILLISECOND))
-    return F.when(text.rlike(r"\A[+-]?\d+\z"), F.timestamp_millis(millis.cast("bigint")))
+    """The instant; null unless ``text`` is a whole number that an instant can hold."""
+    millis = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint"))
+    return F.when(millis.between(-MAX_MILLISECONDS, MAX_MILLISECONDS), F.timestamp_millis(millis))
 
 
 def parse_browser_time(text: Column) -> Column:
     """ISO 8601 text as a time without zone; a zone suffix is ignored. Null if unreadable."""
-    return F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
+    spelled_out = F.regexp_replace(text, ISO_TIME, "$1-$2-$3 $4:$5:$6.$7")
+    given_fields = F.rtrim(spelled_out, F.lit(" :."))
+    return F.when(text.rlike(ISO_TIME), given_fields.try_cast("timestamp_ntz"))
 
 
 def format_browser_time(wall_time: Column) -> Column:

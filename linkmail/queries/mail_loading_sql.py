@@ -6,7 +6,7 @@ Which ids new rows get is left open, so the statements for whole tables leave th
 from linkmail.queries.common_sql import MAIL_TEXT, SENDER_DOMAIN, in_year, joined, stripped
 
 _DATE_FORM = (
-    r"(?i)^\s*(?:[a-z]+\s*,\s*)?(\d\d?)\s+([a-z]{3})\s+(\d{4}|\d\d)\s+(\d\d:\d\d)(:\d\d)?"
+    r"(?i)^\s*(?:[a-z]+\s*,\s*)?(\d\d?)\s+([a-z]{3})\s+(\d{4}|\d\d)\s+(\d\d?:\d\d?)(:\d\d?)?"
     r"(?:\s+([+-]\d{4}|[a-z]+))?\s*(?:\(.*\)\s*)?$"
 )
 _PART = '"mimeType": "VARCHAR", "body": {"data": "VARCHAR"}'

@@ -24,7 +24,7 @@ def test_dates_agree_with_the_standard_library(spark):
             ["", "Mon,", "sun, "],
             ["1 Jul", "09 MAR", "28  feb"],
             ["2025", "1970", "68", "69", "00"],
-            ["02:30", "23:59:59"],
+            ["02:30", "23:59:59", "8:5:3"],
             [*zones, *mail.ZONE_HOURS],
         )
     ]

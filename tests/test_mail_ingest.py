@@ -79,3 +79,16 @@ def test_a_scan_keeps_the_text_of_corrupt_lines(spark, tmp_path):
         ("corrupt", None, "rate limited"),
         ("kept", "m", None),
     ]
+
+
+def test_a_line_is_a_message_exactly_if_it_is_one_object_with_a_string_id(spark, tmp_path):
+    lines = {
+        '{"id":"a"},null]} junk': None,
+        '{"id":"b","labelIds":"x","k":1,"k":2}': "b",
+        '{"id":7,"labelIds":"x"}': None,
+        '{"id":"c","internalDate":"999999999999999"}': "c",
+    }
+    exported = table(spark, "mail_export_line", [(i, "f", text) for i, text in enumerate(lines)])
+    scanned = mail_ingest.scan_exports(spark, exported, LONG_AGO, str(tmp_path / "out"))
+    found = rows(scanned.orderBy("seq").selectExpr("id", "unix_millis(received_at)"))
+    assert found == list(zip(lines.values(), [None, None, None, 999_999_999_999_999]))

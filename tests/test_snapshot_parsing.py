@@ -31,6 +31,10 @@ FORMATS = {
     '{"tabs": []}{"tabs": []}': None,
     '{"tabs": []}, {"tabs": []}': None,
     '{"tabs": []}]}': None,
+    '{"tabs":[{"title":"t","url":"u"}]},null]} junk': None,
+    '{"tabs": []}], "pair": [{"tabs": []}': None,
+    '{"tabs": [], "groups": "x", "k": 1, "k": 2}': "envelope",
+    '[{"url": "b"}, "{}"]': None,
     '["a", {"url": "b"}]': None,
     '[{"url": "b"}, ""]': None,
     '["a", null]': None,
@@ -69,6 +73,18 @@ def test_a_mistyped_value_does_not_take_its_neighbours_along(spark):
     assert rows(tabs) == [(None, "a"), (None, None), (2, "b")]
 
 
+def test_only_numbers_and_booleans_pass_for_text(spark):
+    contents = [
+        '{"tabs": [{"id": 1.5, "title": 2024, "url": "[1]"}]}',
+        '{"tabs": [{"id": 2, "title": true, "url": {"a": 1}}]}',
+        '[{"id": "3", "title": "~\\"", "\\u0075rl": []}]',
+    ]
+    tabs = snapshots.file_tabs(parsed(spark, *contents)).select("browser_tab_id", "title", "url")
+    assert rows(tabs) == [(None, "2024", "[1]"), (2, "true", None), (None, '~"', None)]
+    tagged = parsed(spark, '{"tabs": [], "groups": [{"tags": ["a]", ["b"], 1]}]}')
+    assert rows(snapshots.file_groups(tagged).select("tags")) == [(["a]", None, "1"],)]
+
+
 def test_a_very_long_url_list(spark):
     content = "[" + ", ".join(['"https://a.example/\\u00e9"'] * 100_000) + "]"
     assert rows(parsed(spark, content).select("format", F.size("tabs"))) == [("url_list", 100_000)]

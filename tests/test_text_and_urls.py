@@ -121,6 +121,9 @@ def test_browser_times_ignore_the_zone_suffix(spark):
         "2025-03-09T02:30:00.120Z": datetime(2025, 3, 9, 2, 30, 0, 120_000),
         "2025-03-09T02:30-08:00": datetime(2025, 3, 9, 2, 30),
         "2025-03-09": datetime(2025, 3, 9),
+        "20250201T093000Z": datetime(2025, 2, 1, 9, 30),
+        "2025-02-01T09:30:00,5Z": datetime(2025, 2, 1, 9, 30, 0, 500_000),
+        "2025-02-01T09+0100": datetime(2025, 2, 1, 9),
         "2025-02-30T00:00:00Z": None,
         "2025": None,
         "last week": None,
@@ -147,7 +150,8 @@ def test_epoch_millis_must_be_a_whole_number(spark):
     cases = {
         "1730419200001": utc(2024, 11, 1, 0, 0, 0, 1000),
         "-1000": utc(1969, 12, 31, 23, 59, 59),
-        "9" * 30: utc(9999, 12, 31, 23, 59, 59, 999_000),
+        "9" * 17: None,
+        "9" * 30: None,
         "1e3": None,
         "12.0": None,
         "": None,
