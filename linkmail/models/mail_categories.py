@@ -1,23 +1,30 @@
 """Sorting mail into the service's categories, by naive Bayes over hashed words.
 
-Training is a single aggregate and scoring needs no shuffle, and the model's size doesn't depend on
-the amount of mail.
+The model is a table of weights per feature and category, and scoring is a join with it. So there
+may be any number of categories.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmail.functions.text import words
 from linkmail.models.features import marked
-from linkmail.workspace import in_few_tasks
+from linkmail.operators.skew import lookup
+from linkmail.sources.files import literal_pattern
+from linkmail.sources.tables import table_path, write_table
+from linkmail.workspace import materialize
 
 CATEGORY_PREFIX = "CATEGORY_"
-FEATURES = 2**17
-# The model holds a weight per category and feature, and goes to every task.
-MAX_CATEGORIES = 256
+FEATURES = 2**18
+# Weights are whole millionths, so that sums don't depend on their order and ties are stable.
+WEIGHT_SCALE = 10**6
+
+# Every training message has this feature, so that one aggregate also counts the messages.
+_ANY_MESSAGE = -1
 
 
 def category() -> Column:
@@ -25,46 +32,66 @@ def category() -> Column:
     return F.array_min(F.filter("labels", lambda label: label.startswith(CATEGORY_PREFIX)))
 
 
-def fit(email: DataFrame, folder: str) -> PipelineModel:
-    """Learn from the messages that have a category, and save the model to a new folder.
-
-    Without any such message, the model predicts null.
-    """
-    model = _trained(email.withColumn("category", category()).where("category IS NOT NULL"))
-    model.save(folder)
-    return model
-
-
-def predict(model: PipelineModel, email: DataFrame) -> DataFrame:
-    """Add a ``predicted_category``, from sender, subject and body alone."""
-    return model.transform(_with_terms(email)).select(*email.columns, "predicted_category")
-
-
 def accuracy() -> Column:
     """Aggregate: the share of right predictions among the rows with a ``category``."""
     return F.avg((F.col("predicted_category") == F.col("category")).cast("int"))
 
 
-def _trained(labelled: DataFrame) -> PipelineModel:
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
-    names = indexer.labels
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"{len(names)} categories are too many; the limit is {MAX_CATEGORIES}.")
-    if not names:
-        nothing = "SELECT *, CAST(NULL AS STRING) AS predicted_category FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=nothing)])
-
-    # Unless all categories weigh the same, smoothing over the many empty hash buckets hands
-    # nearly every message to the largest. The table of weights has one row per category.
-    fair_share = labelled.agg(F.count("*") / len(names)).scalar()
-    weights = labelled.groupBy("category").count().withColumn("weight", fair_share / F.col("count"))
-    examples = indexer.transform(_with_terms(labelled.join(F.broadcast(weights), "category")))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    bayes = NaiveBayes(weightCol="weight").fit(hashing.transform(in_few_tasks(examples)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names)
-    return PipelineModel([hashing, bayes, naming])
-
-
-def _with_terms(email: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class CategoryModel:
+    """``sizes`` has each category's messages and words, ``weights`` what a feature adds to one."""
+
+    sizes: DataFrame
+    weights: DataFrame
+
+    @classmethod
+    def fit(cls, email: DataFrame, folder: str) -> CategoryModel:
+        """Learn from the messages that have a category, and save the model to a new folder.
+
+        Every category's counts are scaled to the same total. A feature that a category has never
+        seen then costs each the same, and only those that it has seen need a row.
+        """
+        labelled = email.withColumn("category", category()).where("category IS NOT NULL")
+        with_marker = F.array_append(_features(), _ANY_MESSAGE)
+        uses = labelled.select("category", F.explode(with_marker).alias("feature"))
+        counts = materialize(uses.groupBy("feature", "category").count())
+        messages = F.max(F.when(F.col("feature") == _ANY_MESSAGE, F.col("count"))).alias("messages")
+        sizes = counts.groupBy("category").agg(messages, F.sum("count").alias("words"))
+        sizes = write_table(sizes, folder, "sizes")
+
+        scaled = F.col("count") / F.col("words") * sizes.agg(F.avg("words")).scalar()
+        weights = (
+            lookup(counts, sizes, ["category"], spread_by=["feature"])
+            .where(F.col("feature") != _ANY_MESSAGE)
+            .select("feature", "category", F.floor(F.log1p(scaled) * WEIGHT_SCALE).alias("weight"))
+        )
+        return cls(sizes, write_table(weights, folder, "weights"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
+        paths = (table_path(folder, name) for name in ("sizes", "weights"))
+        return cls(*(spark.read.parquet(literal_pattern(path)) for path in paths))
+
+    def predict(self, email: DataFrame) -> DataFrame:
+        """Add a ``predicted_category`` by ``id``, from sender, subject and body alone.
+
+        A message without a known word gets the commonest category, or null if there is none.
+        """
+        held = email.select("id", F.explode(_features()).alias("feature"))
+        best = (
+            lookup(held, self.weights, ["feature"], spread_by=["id"])
+            .groupBy("id", "category")
+            .agg(F.sum("weight").alias("score"))
+            .groupBy("id")
+            .agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
+        )
+        commonest = self.sizes.agg(F.max(F.struct("messages", "category"))["category"]).scalar()
+        return email.join(best, "id", "left").withColumn(
+            "predicted_category", F.coalesce("predicted_category", commonest)
+        )
+
+
+def _features() -> Column:
     text = F.concat_ws(" ", "subject", "body")
-    return email.withColumn("terms", F.concat(marked("from:", words("sender")), words(text)))
+    terms = F.concat(marked("from:", words("sender")), words(text))
+    return F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(FEATURES))))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkmail.models.features import best_per_key, stable_sum
 from linkmail.operators.ordering import in_sequence, with_rank
+from linkmail.operators.skew import lookup
 from linkmail.workspace import materialize_observed, measured
 
 # Tabs up to this many places apart are neighbours.
@@ -37,7 +38,7 @@ def recommend_tabs(memberships: DataFrame, count: int = 5) -> DataFrame:
     )
     popular = _popular_enough(members, popularity, count).withColumn("confidence", F.lit(0.0))
     # The members are thrown in too, without a confidence, to strike themselves off.
-    scored = (
+    candidates = (
         implied.union(popular)
         .union(members.select("group_id", "tab_id", F.lit(None)))
         .groupBy("group_id", "tab_id")
@@ -46,8 +47,9 @@ def recommend_tabs(memberships: DataFrame, count: int = 5) -> DataFrame:
             F.bool_or(F.isnull("confidence")).alias("is_held"),
         )
         .where("NOT is_held")
-        .join(popularity, "tab_id")
-        .withColumn("score", F.col("implied") + F.col("uses") / max(totals["groups"], 1))
+    )
+    scored = lookup(candidates, popularity, ["tab_id"], spread_by=["group_id"]).withColumn(
+        "score", F.col("implied") + F.col("uses") / max(totals["groups"], 1)
     )
     return best_per_key(scored, "group_id", "tab_id", count)
 
@@ -81,8 +83,5 @@ def _popular_enough(members: DataFrame, popularity: DataFrame, count: int) -> Da
     """
     number = F.col("number")
     ranks = F.sequence(F.when(number == 1, number).otherwise(number + count), number + count)
-    return (
-        members.select("group_id", F.explode(ranks).alias("rank"))
-        .join(popularity, "rank")
-        .select("group_id", "tab_id")
-    )
+    wanted = members.select("group_id", F.explode(ranks).alias("rank"))
+    return lookup(wanted, popularity, ["rank"], spread_by=["group_id"]).select("group_id", "tab_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkmail.links import Links
 from linkmail.models.features import best_per_key, link_terms, stable_sum
+from linkmail.operators.skew import lookup
 from linkmail.sources.files import literal_pattern
 from linkmail.sources.tables import table_path, write_table
 from linkmail.workspace import materialize_counted, measured
@@ -75,10 +76,9 @@ class TagModel:
         defaults = commonest.agg(F.collect_list(F.struct("tag", "prior"))).scalar()
         # Scaled so that a single term gives exactly prior + gain.
         log_miss = F.log1p(-F.col("gain") / (1 - F.col("prior"))).alias("log_miss")
-        hints = (
-            tabs.select("tab_id", F.explode(link_terms()).alias("term"))
-            .join(self.evidence, "term")
-            .select("tab_id", "tag", "prior", log_miss)
+        terms = tabs.select("tab_id", F.explode(link_terms()).alias("term"))
+        hints = lookup(terms, self.evidence, ["term"], spread_by=["tab_id"]).select(
+            "tab_id", "tag", "prior", log_miss
         )
         fallbacks = tabs.select("tab_id", defaults.alias("defaults")).select(
             "tab_id", F.inline("defaults"), F.lit(0.0)

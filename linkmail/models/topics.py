@@ -1,34 +1,35 @@
 """Proposing collections for the links that are in no group.
 
 One link has too few words to show which of them go together, but a saved collection has plenty. So
-topics are found by spherical k-means over the TF-IDF vectors of the wordy documents, mostly
-collections, and each loose link then joins the nearest topic. More centres are sought than needed
-and close ones are merged, so the number of topics follows the data.
+topics are found by spherical k-means over the TF-IDF vectors of all collections and loose links,
+each weighted by its length, and every loose link joins the nearest topic. Close centres are merged,
+so the number of topics follows the data up to the number that the caller asks for.
 """
 
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmail.functions.groups import name_key
 from linkmail.links import Links
 from linkmail.models.features import best_per_key, link_terms
-from linkmail.workspace import materialize, materialize_counted, materialize_observed
+from linkmail.operators.skew import lookup
+from linkmail.workspace import materialize, materialize_counted
 
-VOCABULARY = 20_000
+# Terms are hashed to this many codes, which bounds a document however large its collection is.
+TERM_CODES = 2**20
 FEATURES = 2**15
 MIN_LINKS_PER_TERM = 3
 # A term on more than this share of the links, and on this many, is a big site's boilerplate.
 BOILERPLATE_SHARE = 0.1
 BOILERPLATE_LINKS = 30
-# Short documents make poor centres. One is wordy from this many terms on, or from the average
-# length if that is less.
-WORDY_TERMS = 12
-DOCUMENTS_PER_CENTRE = 4
+# Added to every term's rarity, so that no document is a zero vector.
+BASE_RARITY = 0.01
 # Centres with at least this cosine are one topic.
 SAME_TOPIC = 0.3
 WORDS_PER_NAME = 3
@@ -37,31 +38,31 @@ UNSORTED_ID = 0
 UNSORTED_NAME = "unsorted"
 
 
-def propose_collections(links: Links, max_topics: int = 32, seed: int = 0) -> DataFrame:
+def propose_collections(links: Links, max_topics: int, seed: int = 0) -> DataFrame:
     """``(tab_id, url, title, cluster_id, cluster_name, cluster_size)`` for each tab in no group.
 
-    Links that share no telling term with others are left in a cluster called ``unsorted``.
+    ``max_topics``, at least 2, sets how fine the topics are and leaves out no link. Only links that
+    share no telling term with others go to a cluster called ``unsorted``.
     """
     collected = links.bridge().join(links.groups(name_key()), "group_id").drop("group_id")
     grouped_ids = collected.select("tab_id").distinct()
     loose = links.tabs("url", "title").join(grouped_ids, "tab_id", "left_anti")
 
-    # A document is a set of vocabulary terms, which bounds it however large its collection is.
+    terms = materialize(_telling_terms(links))
+    filed = collected.distinct().unionByName(loose.select("tab_id"), allowMissingColumns=True)
     documents = (
-        collected.distinct()
-        .unionByName(loose.select("tab_id"), allowMissingColumns=True)
-        .join(_vocabulary_terms(links), "tab_id")
+        lookup(filed, terms, ["tab_id"], spread_by=["name_key"])
         .groupBy("name_key", F.when(F.isnull("name_key"), F.col("tab_id")).alias("tab_id"))
-        .agg(F.collect_set("term").alias("terms"))
+        .agg(F.collect_set(F.pmod(F.hash("term"), F.lit(TERM_CODES))).alias("codes"))
     )
     clustered = _with_topics(documents, max_topics, seed).where("name_key IS NULL")
-    placed = materialize(clustered.select("tab_id", "terms", "cluster_id"))
+    placed = materialize(clustered.select("tab_id", "cluster_id"))
 
     assigned = loose.join(placed, "tab_id", "left").fillna({"cluster_id": UNSORTED_ID})
     clusters = (
         assigned.groupBy("cluster_id")
         .agg(F.count("*").alias("cluster_size"))
-        .join(_names(placed), "cluster_id", "left")
+        .join(_names(placed.join(terms, "tab_id")), "cluster_id", "left")
         .fillna({"cluster_name": UNSORTED_NAME})
     )
     # There are at most max_topics + 1 clusters.
@@ -70,42 +71,32 @@ def propose_collections(links: Links, max_topics: int = 32, seed: int = 0) -> Da
     )
 
 
-def _vocabulary_terms(links: Links) -> DataFrame:
-    """``(tab_id, term)`` for the commonest terms that aren't boilerplate."""
+def _telling_terms(links: Links) -> DataFrame:
+    """``(tab_id, term)`` for every term that several links share and that isn't boilerplate."""
     tabs, count = materialize_counted(links.tabs(link_terms().alias("terms")))
     terms = tabs.select("tab_id", F.explode("terms").alias("term"))
     most_links = max(BOILERPLATE_SHARE * count, BOILERPLATE_LINKS)
-    vocabulary = (
-        terms.groupBy("term")
-        .count()
-        .where(F.col("count").between(MIN_LINKS_PER_TERM, most_links))
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY)
-    )
-    return terms.join(F.broadcast(vocabulary), "term", "left_semi")
+    uses = terms.groupBy("term").count()
+    telling = uses.where(F.col("count").between(MIN_LINKS_PER_TERM, most_links)).select("term")
+    return lookup(terms, telling, ["term"], spread_by=["tab_id"])
 
 
-def _with_topics(documents: DataFrame, max_topics: int, seed: int) -> DataFrame:
-    """Add a ``cluster_id`` from 1. A document with nothing to tell it apart is left out."""
-    length = F.size("terms")
-    documents, seen = materialize_observed(documents, count=F.count("*"), length=F.avg(length))
-    centres = min(max_topics, seen["count"] // DOCUMENTS_PER_CENTRE)
-    single_topic = documents.withColumn("cluster_id", F.lit(1))
-    if centres < 2:
-        return single_topic
+def _with_topics(documents: DataFrame, centres: int, seed: int) -> DataFrame:
+    """Add a ``cluster_id`` from 1."""
+    documents, count = materialize_counted(documents.withColumn("weight", F.size("codes")))
+    if not count:
+        return documents.withColumn("cluster_id", F.lit(1))
 
-    hashing = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=FEATURES, binary=True)
+    hashing = HashingTF(inputCol="codes", outputCol="hashed", numFeatures=FEATURES, binary=True)
     hashed = hashing.transform(documents)
-    weighted = IDF(inputCol="hashed", outputCol="features").fit(hashed).transform(hashed)
-    distinctive = weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
-    examples = distinctive.where(length >= min(WORDY_TERMS, int(seen["length"])))
-    if examples.isEmpty():
-        return single_topic
+    rarity = Vectors.dense(IDF(inputCol="hashed").fit(hashed).idf.toArray() + BASE_RARITY)
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="hashed", outputCol="features")
+    weighted = weighting.transform(hashed)
     # With the default seeding, several topics were seen to end up under one centre.
     means = KMeans(k=centres, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed)
-    model = means.fit(examples)
+    model = means.setWeightCol("weight").fit(weighted)
     topics = F.lit(_merge_centres(np.array(model.clusterCenters())))
-    return model.transform(distinctive).withColumn("cluster_id", F.get(topics, "prediction"))
+    return model.transform(weighted).withColumn("cluster_id", F.get(topics, "prediction"))
 
 
 def _merge_centres(centres: np.ndarray) -> list[int]:
@@ -126,8 +117,8 @@ def _merge_centres(centres: np.ndarray) -> list[int]:
 
 def _names(placed: DataFrame) -> DataFrame:
     """Name each cluster after the words that are frequent in it and rare in the others."""
-    words = F.array_distinct(F.transform("terms", lambda term: F.btrim(term, F.lit("/@"))))
-    uses = placed.select("cluster_id", F.explode(words).alias("word"))
+    word = F.btrim("term", F.lit("/@")).alias("word")
+    uses = placed.select("tab_id", "cluster_id", word).distinct()
     here, everywhere = F.col("count"), F.sum("count").over(Window.partitionBy("word"))
     counts = uses.groupBy("cluster_id", "word").count()
     scored = counts.withColumn("score", here / everywhere * here)

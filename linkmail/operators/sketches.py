@@ -1,19 +1,23 @@
-"""Estimates from fixed-size summaries, for questions whose exact answer needs a large shuffle."""
+"""Estimates from fixed-size summaries, for questions whose exact answer needs a large shuffle.
+
+Every scan task makes a summary per key. These are merged in two steps, first within *lanes* of
+tasks, so that no task receives a summary from all the others.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions.times import utc_date
 from linkmail.links import Links
 from linkmail.operators.tags import tagged_groups
-from linkmail.workspace import in_few_tasks
+from linkmail.workspace import shuffle_width
 
 # HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
-# Quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 2_000
+# KLL sketches of this size place a quantile within about 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4_000
 
 
 def urls_per_tag(links: Links) -> DataFrame:
@@ -41,11 +45,19 @@ def hot_urls(rows: DataFrame, min_share: float) -> DataFrame:
     """
     if not 2e-4 <= min_share <= 1:
         raise ValueError("min_share must be from 0.0002 to 1.")
-    summary = in_few_tasks(rows).stat.freqItems(["url"], support=min_share / 2)
-    # The summary holds at most 2 / min_share URLs.
-    candidates = F.broadcast(summary.select(F.explode("url_freqItems").alias("url")))
     # Compared in whole parts per million, so that a URL exactly on the line is in.
     line = rows.agg(F.count("*")).scalar().cast("decimal(20)") * math.floor(min_share * 1e6)
+    # Summaries of this size overlook less than three quarters of the line, and at most
+    # ``tracked`` URLs can reach the remaining quarter.
+    tracked = math.ceil(8 / min_share)
+    candidates = F.broadcast(
+        rows.groupBy(_lane(rows))
+        .agg(F.expr(f"approx_top_k(url, {tracked}, {tracked})").alias("frequent"))
+        .select(F.inline("frequent").alias("url", "estimate"))
+        .groupBy("url")
+        .agg(F.sum("estimate").alias("estimate"))
+        .where(F.col("estimate").cast("decimal(20)") * 4_000_000 >= line)
+    )
     return (
         rows.join(candidates, "url", "left_semi")
         .groupBy("url")
@@ -56,16 +68,19 @@ def hot_urls(rows: DataFrame, min_share: float) -> DataFrame:
 
 def body_size_quantiles(email: DataFrame) -> DataFrame:
     """Per label the messages with a body, and the median, 90th and 99th percentile of its bytes."""
-    quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    quantiles = F.kll_sketch_get_quantile_bigint("sizes", F.lit([0.5, 0.9, 0.99]))
     return (
-        in_few_tasks(email)
-        .where("body IS NOT NULL")
+        email.where("body IS NOT NULL")
         .select(F.octet_length("body").cast("bigint").alias("size"), "labels")
         .select("size", F.explode(F.array_distinct("labels")).alias("label"))
         .where("label IS NOT NULL")
+        .groupBy("label", _lane(email))
+        .agg(F.kll_sketch_agg_bigint("size", QUANTILE_SKETCH_SIZE).alias("sizes"))
         .groupBy("label")
-        .agg(
-            F.count("*").alias("messages"),
+        .agg(F.kll_merge_agg_bigint("sizes", QUANTILE_SKETCH_SIZE).alias("sizes"))
+        .select(
+            "label",
+            F.kll_sketch_get_n_bigint("sizes").alias("messages"),
             quantiles[0].alias("p50_bytes"),
             quantiles[1].alias("p90_bytes"),
             quantiles[2].alias("p99_bytes"),
@@ -78,10 +93,11 @@ def monthly_sender_summaries(email: DataFrame) -> DataFrame:
     # Hashed first, because the sketch would skip an empty sender.
     senders = F.hll_sketch_agg(F.xxhash64(F.lower("sender")), SKETCH_BITS)
     return (
-        in_few_tasks(email)
-        .where("sender IS NOT NULL AND date IS NOT NULL")
-        .groupBy(F.trunc(utc_date("date"), "month").alias("month"))
+        email.where("sender IS NOT NULL AND date IS NOT NULL")
+        .groupBy(F.trunc(utc_date("date"), "month").alias("month"), _lane(email))
         .agg(F.count("*").alias("messages"), senders.alias("senders"))
+        .groupBy("month")
+        .agg(F.sum("messages").alias("messages"), F.hll_union_agg("senders").alias("senders"))
     )
 
 
@@ -97,3 +113,8 @@ def sender_counts(summaries: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("senders")).alias("sender_estimate"),
         )
     )
+
+
+def _lane(rows: DataFrame) -> Column:
+    """The same for all rows of a scan task."""
+    return (F.spark_partition_id() % shuffle_width(rows.sparkSession)).alias("lane")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions.binding import unused_name
-from linkmail.workspace import shuffle_width
+from linkmail.workspace import fits_broadcast, shuffle_width
 
 
 def salt(rows: DataFrame, *spread_by: str | Column) -> Column:
@@ -23,11 +23,21 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    The rows of a key are spread over all tasks by a salt from ``spread_by``. A table row is copied
-    only to the salts that its key really has, so rare keys cost nothing extra. ``rows`` is read
-    twice, and ``how`` is an inner or a left join.
+    Unless the table is small enough to broadcast, the rows of a key are spread over all tasks by a
+    salt from ``spread_by``. A table row is copied only to the salts that its key has, so rare
+    keys cost nothing extra. ``rows`` is then read twice. ``how`` is an inner or a left join.
     """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), how)
     name = unused_name(rows, "salt")
     salted = rows.withColumn(name, salt(rows, *spread_by))
     copies = salted.select(*keys, name).distinct().join(table, list(keys))
     return salted.join(copies, [*keys, name], how).drop(name)
+
+
+def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """``rows`` over the whole shuffle width, before a step that makes far more than it reads.
+
+    Adaptive execution sizes tasks by their input, and would put all of it into one.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *by)

@@ -18,6 +18,9 @@ from linkmail.workspace import materialize, materialize_observed, new_folder
 
 log = logging.getLogger(__name__)
 
+# The proposals are for a person to read through, which is what limits their number.
+PROPOSED_TOPICS = 32
+
 
 def _held_out(id_column: str, one_in: int) -> Column:
     return F.col(id_column) % one_in == 0
@@ -33,8 +36,8 @@ def mail_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "mail-categories")
     email = read_table(spark, data_dir, "email").withColumn("category", mail_categories.category())
     unseen = F.isnull("category") | _held_out("id", 5)
-    model = mail_categories.fit(email.where(~unseen), f"{folder}/model")
-    scored = mail_categories.predict(model, email.where(unseen))
+    model = mail_categories.CategoryModel.fit(email.where(~unseen), f"{folder}/model")
+    scored = model.predict(email.where(unseen))
     predicted, quality = materialize_observed(
         scored.select("id", "category", "predicted_category"), accuracy=mail_categories.accuracy()
     )
@@ -79,5 +82,8 @@ def tab_drop_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tab_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A way to tidy up: every loose tab with the named topic cluster that it seems to belong to."""
-    return topics.propose_collections(read_links(spark, data_dir))
+    """A way to tidy up: every loose tab with the named topic cluster that it seems to belong to.
+
+    All links are sorted into at most ``PROPOSED_TOPICS`` topics; ask for more to get finer ones.
+    """
+    return topics.propose_collections(read_links(spark, data_dir), PROPOSED_TOPICS)

@@ -1,11 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +74,13 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, in the caller's scratch scope, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(copy_context().run), s) for s in steps]
+    return [run.result() for run in runs]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from a scratch table.
 
@@ -105,8 +115,13 @@ def measured(rows: DataFrame, partner: DataFrame) -> DataFrame:
     and otherwise take part in a plain shuffle join that adaptive execution can split. Nothing is
     written when the partner is itself small enough to broadcast.
     """
-    limit = partner.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows if _estimated_bytes(partner) <= limit else materialize(rows)
+    return rows if fits_broadcast(partner) else materialize(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of ``rows`` is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return _as_bytes(limit) >= 0 and _estimated_bytes(rows) <= _as_bytes(limit)
 
 
 def broadcast_if_small(parameters: DataFrame) -> DataFrame:
@@ -115,15 +130,12 @@ def broadcast_if_small(parameters: DataFrame) -> DataFrame:
     return F.broadcast(parameters) if is_small else parameters
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more partitions than keep the cluster busy, without a shuffle.
-
-    For aggregates with few keys and a large state, such as sketches: each task sends a whole state
-    to the one task that merges a key, so their number must not grow with the input.
-    """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+def _estimated_bytes(rows: DataFrame) -> float:
+    [(plan,)] = rows.sparkSession.sql("EXPLAIN COST TABLE {rows}", rows=rows).collect()
+    return _as_bytes(re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)[1])
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _as_bytes(size: str) -> float:
+    """A size as Spark writes it in settings and plans, such as ``256k`` or ``1.5 MiB``."""
+    amount, unit = re.match(r"\s*([-+.\de]+)\s*([kmgtpe]?)", size.lower()).groups()
+    return float(amount) * 1024 ** " kmgtpe".index(unit or " ")

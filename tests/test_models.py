@@ -6,10 +6,10 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from linkmail import Links
-from linkmail.models import mail_categories, tab_drops, topics
+from linkmail.models import tab_drops, topics
+from linkmail.models.mail_categories import CategoryModel
 from linkmail.models.recommendations import recommend_tabs
 from linkmail.models.tag_suggestions import TagModel
 from linkmail.queries import learning
@@ -48,18 +48,21 @@ def test_mail_categories(spark, request, archive):
 @pytest.mark.parametrize("second", ["CATEGORY_A", "CATEGORY_B"])
 def test_a_saved_category_model_scores_new_mail(spark, tmp_path, second):
     known = [{"body": "sale", "labels": ["CATEGORY_A"]}] * 9 + [{"body": "hi", "labels": [second]}]
-    mail_categories.fit(table(spark, "email", known), str(tmp_path / "model"))
-    model = PipelineModel.load(str(tmp_path / "model"))
-    new = table(spark, "email", [{"subject": "SALE"}, {"subject": "Hi"}])
-    predicted = mail_categories.predict(model, new).select("predicted_category")
-    assert rows(predicted) == [("CATEGORY_A",), (second,)]
-
-
-def test_a_model_too_large_to_send_to_tasks_is_refused(spark, tmp_path):
-    count = mail_categories.MAX_CATEGORIES + 1
-    known = [{"labels": [f"CATEGORY_{number}"]} for number in range(count)]
-    with pytest.raises(ValueError, match="too many"):
-        mail_categories.fit(table(spark, "email", known), str(tmp_path / "model"))
+    CategoryModel.fit(table(spark, "email", known), str(tmp_path / "model"))
+    model = CategoryModel.load(spark, str(tmp_path / "model"))
+    subjects = enumerate(["SALE", "Hi", "?"])
+    new = table(spark, "email", [{"id": number, "subject": text} for number, text in subjects])
+    predicted = model.predict(new).orderBy("id").select("predicted_category")
+    assert rows(predicted) == [("CATEGORY_A",), (second,), ("CATEGORY_A",)]
+
+
+def test_hundreds_of_categories_train_and_predict(spark, tmp_path, cluster_like):
+    known = [{"id": n, "body": f"about topic{n}", "labels": [f"CATEGORY_{n}"]} for n in range(300)]
+    email = table(spark, "email", known)
+    predicted = CategoryModel.fit(email, str(tmp_path / "model")).predict(email)
+    assert dict(rows(predicted.select("id", "predicted_category"))) == {
+        number: f"CATEGORY_{number}" for number in range(300)
+    }
 
 
 @archives
@@ -179,11 +182,17 @@ def test_every_loose_link_is_in_one_named_cluster(spark, request, archive):
 def test_clustering_links_with_hardly_any_variety(spark, titles, clusters):
     tabs = [(tab, titles[tab % len(titles)], "") for tab in range(30)]
     links = replace(links_of(spark, {}), tab=table(spark, "tab", tabs))
-    placed = rows(topics.propose_collections(links).select("title", "cluster_id"))
+    placed = rows(topics.propose_collections(links, max_topics=32).select("title", "cluster_id"))
     assert len(placed) == 30
     assert len(set(placed)) == len({cluster for _, cluster in placed}) == clusters
 
 
+def test_no_link_is_unsorted_because_the_vocabulary_is_large(spark):
+    tabs = spark.range(66_000).selectExpr("id", "concat('word', id div 3) AS title", "'' AS url")
+    proposed = topics.propose_collections(replace(links_of(spark, {}), tab=tabs), max_topics=4)
+    assert proposed.where(proposed.cluster_id != topics.UNSORTED_ID).count() == 66_000
+
+
 def test_planted_topics_are_recovered(spark):
     random, subjects = Random(5), ["bread", "ferry", "orbit", "tulip"]
 

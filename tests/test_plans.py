@@ -5,10 +5,16 @@ import re
 import pytest
 
 from linkmail import workspace
-from linkmail.queries import captures, lookups, mail_loading, mailbox, snapshots, tagging
+from linkmail.operators import sketches
+from linkmail.queries import captures, estimates, lookups, mail_loading, mailbox, snapshots, tagging
+from linkmail.sources.tables import read_table
 from tests.support import plan_of
 
 
+def monthly_sender_summaries(spark, data_dir):
+    return sketches.monthly_sender_summaries(read_table(spark, data_dir, "email"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -28,7 +34,14 @@ def test_row_by_row_jobs_need_no_shuffle_and_no_python(spark, sample_dir, job):
 
 
 def test_a_document_is_parsed_once_despite_later_filters(spark, sample_dir):
-    assert plan_of(snapshots.group_hash(spark, sample_dir)).count("from_json(") == 1
+    assert plan_of(snapshots.group_hash(spark, sample_dir)).count("columnNameOfCorruptRecord") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [estimates.approx_hot_urls, estimates.approx_mail_sizes, monthly_sender_summaries]
+)
+def test_sketches_scan_at_full_width(spark, sample_dir, job):
+    assert "Coalesce" not in plan_of(job(spark, sample_dir))
 
 
 def test_the_year_of_a_search_reaches_the_parquet_scan(spark, sample_dir):
