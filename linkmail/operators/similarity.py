@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from linkmail.links import Links
 from linkmail.operators.ordering import in_sequence
+from linkmail.operators.pairs import in_tiles, pairs_across
+from linkmail.operators.skew import lookup
 from linkmail.workspace import materialize, measured
 
 
@@ -32,16 +34,16 @@ def similar_groups(links: Links, threshold: float = 0.8) -> DataFrame:
         "set_id", F.col("set_id").alias("other_set_id"), size.alias("shared"), size.alias("either")
     )
     set_pairs = _similar_sets(elements, Fraction(threshold).limit_denominator(10_000))
-    one, other = F.col("group_id"), F.col("other_group_id")
-    holders = groups.select("set_id", "group_id")
+    set_pairs = materialize(set_pairs.union(identical))
+    holders = in_tiles(groups, ["set_id"], "group_id")
+    other_holders = holders.withColumnRenamed("set_id", "other_set_id")
+    sides = set_pairs.join(holders, "set_id"), set_pairs.join(other_holders, "other_set_id")
     return (
-        set_pairs.union(identical)
-        .join(holders, "set_id")
-        .join(holders.toDF("other_set_id", "other_group_id"), "other_set_id")
-        .where((F.col("set_id") != F.col("other_set_id")) | (one < other))
+        pairs_across(*sides, keys=set_pairs.columns)
+        .where("set_id != other_set_id OR one < other")
         .select(
-            F.least(one, other).alias("group_id"),
-            F.greatest(one, other).alias("other_group_id"),
+            F.least("one", "other").alias("group_id"),
+            F.greatest("one", "other").alias("other_group_id"),
             "shared",
             (F.col("shared") / F.col("either")).alias("similarity"),
         )
@@ -62,7 +64,7 @@ def _with_member_sets(members: DataFrame) -> DataFrame:
         F.min("group_id").alias("set_id"), F.count("*").alias("copies")
     )
     return materialize(
-        signed.join(measured(sets, partner=signed), signature).drop("hash_0", "hash_1")
+        lookup(signed, sets, signature, spread_by=["group_id"]).drop("hash_0", "hash_1")
     )
 
 
@@ -88,13 +90,14 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
 
     # If a tab is the first that two sets share, at most ``remaining`` can be shared in all. At best
     # the larger set's partner is a subset of it, and the smaller set's partner is no larger.
-    larger = elements.where(enough(remaining, size))
-    smaller = elements.where(enough(remaining, 2 * size - remaining)).toDF(
-        "other_set_id", "tab_id", "other_size", "other_remaining"
-    )
+    entries = elements.withColumn("entry", F.struct("set_id", "size", "remaining"))
+    larger = in_tiles(entries.where(enough(remaining, size)), ["tab_id"], "entry")
+    smaller = in_tiles(entries.where(enough(remaining, 2 * size - remaining)), ["tab_id"], "entry")
     at_most = F.least("remaining", "other_remaining")
     candidates = (
-        larger.join(smaller, "tab_id")
+        pairs_across(larger, smaller, ["tab_id"])
+        .select("one.*", "other.*")
+        .toDF("set_id", "size", "remaining", "other_set_id", "other_size", "other_remaining")
         .where("size > other_size OR size = other_size AND set_id > other_set_id")
         .where(enough(at_most, size + other_size - at_most))
         .select("set_id", "other_set_id", (size + other_size).alias("sizes"))
