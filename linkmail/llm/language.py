@@ -37,7 +37,8 @@ SWITCH_PENALTY = 8.0
 MAX_WORD_COST = 6.0
 WRONG_SCRIPT_COST = 1000.0
 
-PREDICTION = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
+SPAN = "struct<start: int, end: int, lang: string>"
+PREDICTION = f"lang_pred string, score double, spans array<{SPAN}>"
 
 
 @dataclass(frozen=True)

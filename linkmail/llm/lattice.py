@@ -1,4 +1,4 @@
-"""Find all vocabulary pieces in a batch of words with a suffix array, and choose a path over them."""
+"""Find all vocabulary pieces in a batch of words with a suffix array, and choose a path."""
 
 from __future__ import annotations
 
@@ -84,8 +84,10 @@ class Lattice:
             last_edge[end[wins]] = edges[wins]
         return self._trace(last_edge)
 
-    def agreeing_path(self, may_follow: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The path on which each piece may follow the one before, if only one reaches a position."""
+    def agreeing_path(
+        self, may_follow: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """The path on which each piece may follow the one before. There must be only one."""
         last_edge = np.full(len(self.is_cut), -1)
         for edges, start, end, piece in self._steps():
             wins = self.is_cut[start]

@@ -80,7 +80,7 @@ class MergeOrder:
 
 
 def _history(text: str, priority: Mapping[str, float]) -> list[tuple[str, str, float]]:
-    """``(first part, last part, priority of the next merge)``; empty if BPE never forms ``text``."""
+    """``(first part, last part, next merge's priority)``; empty if BPE never forms ``text``."""
     parts, history = list(text), []
     if not all(part in priority for part in parts):
         return []

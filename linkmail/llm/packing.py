@@ -158,7 +158,7 @@ class _Plan:
                 self._shelve(alone, self._place(length, alone, 1, capacity))
 
     def best_fit(self, length: int) -> None:
-        """The tightest gap stays the tightest until it is full, so it takes all the copies it can."""
+        """The tightest gap stays so until it is full, so it takes all the copies that it can."""
         while waiting := self._left[length]:
             if not self._gaps or self._gaps[-1] < length:
                 needed = -(-waiting // (self._capacity // length))

@@ -7,7 +7,6 @@ the matches are verified on all 64 bits. Only distinct fingerprints take part, a
 filter moves any text.
 """
 
-from itertools import combinations
 from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,7 +101,7 @@ def hamming_links(
     values = values.toDF("a")
     if bucket_limit is None:
         bucket_limit = sum(comb(BITS, flips) for flips in range(max_distance + 1))
-    entries = _probes(values, _segments(segments), radii=[0] * segments)
+    entries = _probes(values, radii=[0] * segments)
     buckets = entries.groupBy("segment", "key").count().where(F.col("count") > bucket_limit)
     members = entries.join(materialize(buckets), ["segment", "key"], "left_semi").select("a")
     crowded = materialize(members.distinct())
@@ -144,8 +143,8 @@ def _search(
     apart. A negative radius needs no probe.
     """
     radii = [(max_distance - number) // segments for number in range(segments)]
-    probes = _probes(queries, _segments(segments), radii)
-    table = _probes(indexed, _segments(segments), [min(radius, 0) for radius in radii])
+    probes = _probes(queries, radii)
+    table = _probes(indexed, [min(radius, 0) for radius in radii])
     if mutual:
         probes = probes.where("key <= own_key")
     matches = probes.join(table.select(F.col("a").alias("b"), "segment", "key"), ["segment", "key"])
@@ -153,32 +152,26 @@ def _search(
     return matches.where(is_new & (F.expr("bit_count(a ^ b)") <= max_distance)).select("a", "b")
 
 
-def _probes(values: DataFrame, segments: list[range], radii: list[int]) -> DataFrame:
-    """Per value and segment, its ``own_key`` and each ``key`` within that segment's radius."""
-    balls = [
-        f"named_struct('segment', {number}, 'mask', {_mask(bits)}L, 'flips', {_ball(bits, radius)})"
-        for number, (bits, radius) in enumerate(zip(segments, radii))
+def _probes(values: DataFrame, radii: list[int]) -> DataFrame:
+    """Per value and segment, its ``own_key`` and each ``key`` within that segment's radius.
+
+    Each step flips one more bit above the last. Choosing the segment's ``stop`` flips none.
+    """
+    cuts = [BITS * number // len(radii) for number in range(len(radii) + 1)]
+    segments = [
+        f"({number} AS segment, {radius} AS radius, {start - 1} AS bit, {stop} AS stop, "
+        f"a & {_signed(2**stop - 2**start)}L AS own_key)"
+        for number, (radius, start, stop) in enumerate(zip(radii, cuts, cuts[1:]))
         if radius >= 0
     ]
-    return (
-        values.selectExpr("a", f"inline(array({', '.join(balls)}))")
-        .selectExpr("a", "segment", "a & mask AS own_key", "explode(flips) AS flip")
-        .selectExpr("a", "segment", "own_key", "own_key ^ flip AS key")
-    )
-
-
-def _segments(count: int) -> list[range]:
-    return [range(BITS * number // count, BITS * (number + 1) // count) for number in range(count)]
-
-
-def _ball(bits: range, radius: int) -> str:
-    """An SQL array of all masks of up to ``radius`` of these bits, as a single literal."""
-    masks = [_mask(chosen) for flips in range(radius + 1) for chosen in combinations(bits, flips)]
-    return f"CAST(split('{','.join(map(str, masks))}', ',') AS array<bigint>)"
-
-
-def _mask(bits) -> int:
-    return _signed(sum(1 << bit for bit in bits))
+    probes = values.selectExpr("a", f"inline(array({', '.join(segments)}))")
+    probes = probes.withColumn("key", F.col("own_key"))
+    for flipped in range(max(radii)):
+        choices = f"sequence(if(radius > {flipped}, least(bit + 1, stop), stop), stop)"
+        probes = probes.withColumn("bit", F.explode(F.expr(choices))).withColumn(
+            "key", F.expr("if(bit < stop, key ^ shiftleft(1L, bit), key)")
+        )
+    return probes.select("a", "segment", "own_key", "key")
 
 
 def _signed(unsigned: int) -> int:

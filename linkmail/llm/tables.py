@@ -18,4 +18,5 @@ def text_or_empty() -> Column:
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash. A null text is empty."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    doc_id = F.col("doc_id").cast("bigint")
+    return docs.select(doc_id.alias("doc_id"), text_or_empty().alias("text"))

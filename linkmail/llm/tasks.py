@@ -53,7 +53,9 @@ def map_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small = (
-            batch[part] for batch in batches for part in slices_by_size(batch[sized_by], BATCH_BYTES)
+            batch[part]
+            for batch in batches
+            for part in slices_by_size(batch[sized_by], BATCH_BYTES)
         )
         for columns in compute(small):
             yield pa.record_batch(columns, schema=arrow_schema)

@@ -62,7 +62,8 @@ class Tokenizer:
         )
 
     def __getstate__(self) -> dict:
-        return {key: value for key, value in vars(self).items() if key not in ("_library", "_cache")}
+        per_worker = ("_library", "_cache")
+        return {name: value for name, value in vars(self).items() if name not in per_worker}
 
     @property
     def version(self) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkmail.llm.arrays import flat_values, joined_ranges, owners
 from linkmail.llm.tasks import supply_executors
+from linkmail.operators.skew import spread
 from linkmail.workspace import materialize_observed, shuffle_width
 
 # Vector components per block, and scores that a task holds at one time.
@@ -29,7 +30,7 @@ HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa
 
 
 def quantize(embedding: Column, scale: int) -> Column:
-    """``floor(scale * x)`` per component; null if the vector or a component is null or not finite."""
+    """``floor(scale * x)`` per component; null unless the vector has only finite components."""
     values = embedding.cast("array<double>")
     is_finite = F.forall(values, lambda x: F.abs(x) < math.inf)
     return F.when(is_finite, F.transform(values, lambda x: F.floor(x * scale)))
@@ -55,17 +56,12 @@ def top_k_inner_products(
     queries, query_blocks = _in_blocks(queries, least_blocks, block_cells, result_cells=3 * k)
     candidates, candidate_blocks = _in_blocks(candidates, least_blocks, block_cells)
 
-    def for_each(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
+    def dealt(rows: DataFrame, facing_blocks: int, cell: str) -> DataFrame:
+        copies = rows.selectExpr("*", f"explode(sequence(0L, {facing_blocks - 1})) AS facing")
+        return spread(copies.selectExpr(f"{cell} AS cell", "vec_id", "vector"), "cell")
 
-    def dealt(rows: DataFrame, cell: Column) -> DataFrame:
-        # The work far exceeds the input, so adaptive execution mustn't merge these partitions.
-        cells = rows.select(cell.alias("cell"), "vec_id", "vector")
-        return cells.repartition(shuffle_width(spark), "cell")
-
-    own, other = F.col("block"), F.col("other")
-    asking = dealt(queries.withColumn("other", for_each(candidate_blocks)), other * query_blocks + own)
-    offered = dealt(candidates.withColumn("other", for_each(query_blocks)), own * query_blocks + other)
+    asking = dealt(queries, candidate_blocks, f"facing * {query_blocks} + block")
+    offered = dealt(candidates, query_blocks, f"block * {query_blocks} + facing")
     hits = (
         asking.groupBy("cell")
         .cogroup(offered.groupBy("cell"))
@@ -75,8 +71,8 @@ def top_k_inner_products(
         )
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(best_first).alias("rank")
+    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def threshold_search(
@@ -138,7 +134,8 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(candidates):
         return HITS.empty_table()
     candidates = candidates.sort_by("vec_id")
-    query_ids, ids, n = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy(), len(candidates)
+    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    n = len(ids)
     both = pa.concat_arrays([*queries["vector"].chunks, *candidates["vector"].chunks])
     asked, vectors = np.split(_exact_matrix(both, n), [len(queries)])
     place = np.minimum(np.searchsorted(ids, query_ids), n - 1)

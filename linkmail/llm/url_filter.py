@@ -35,7 +35,7 @@ class SiteRule(NamedTuple):
 
 
 def apply_site_rules(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule`` with its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and has A-Z in lower case. Host and path are empty if the
     URL is null or has no ``://``. Of equally long rules the first listed wins; if none fits, rule
@@ -60,7 +60,7 @@ def apply_site_rules(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFr
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct words of a URL's host, path and query, such as ``path:news``; no plain numbers."""
+    """The distinct words of a URL's host, path and query, such as ``path:news``; no numbers."""
 
     def words(kind: str, part: int) -> Column:
         found = F.regexp_extract_all(F.lower(_url_part(url, part)), F.lit(_TOKEN), 0)
@@ -115,12 +115,12 @@ def mine_block_rules(
         )
     )
     holders = rules.select(F.col("tokens").alias("held"))
-    redundant = _matches(holders, rules).where("tokens != held").select(F.col("held").alias("tokens"))
+    redundant = _matches(holders, rules).where("tokens != held").selectExpr("held AS tokens")
     return materialize(rules.join(redundant, "tokens", "left_anti"))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFrame) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and ``confidence``.
 
     A site rule decides as in :func:`apply_site_rules`. Otherwise a URL is blocked if it has all the
     tokens of a mined rule, and allowed if not; that includes null and unreadable URLs. The most
