@@ -16,7 +16,7 @@ from linkmail.workspace import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that aren't prose; drop null, short and repetitive texts and those that lose much.
+    """Remove lines that aren't prose, and drop null, short, repetitive and mostly junk texts.
 
     Repeated rows are judged alike and left to the deduplication.
     """
