@@ -10,12 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from linkmail.functions.urls import VIDEO_MARKER
 from linkmail.operators import integrity, profiles, retrieval, search, tags
-from linkmail.plans import adhoc_sql, backup, mail_ingest, snapshot_ingest
-from linkmail.schemas import STORE_TABLES
+from linkmail.plans import adhoc_sql, backup, link_changes, mail_ingest, snapshot_ingest
+from linkmail.plans.database_dump import export_dump, import_dump
+from linkmail.plans.reports import report_if_empty
+from linkmail.schemas import INPUT_TABLES, STORE_TABLES
 from linkmail.session import session_builder
-from linkmail.sources.store import ConflictError, Store
-from linkmail.streaming import ingest
+from linkmail.sources.files import literal_pattern
+from linkmail.sources.store import Store
+from linkmail.streaming import ingest, views
 from linkmail.streaming.sink import drain
 
 Arguments = argparse.Namespace
@@ -60,12 +64,14 @@ def _follow_mail(spark: SparkSession, args: Arguments) -> None:
 def _open(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the links of a collection, or those with all of some tags."""
     links = Store(spark, args.store).links()
-    return retrieval.open_links(links, args.name, args.tags, args.merge).select("url")
+    found = retrieval.open_links(links, args.name, args.tags, args.merge).select("url")
+    return report_if_empty(found, f"tags {args.tags}" if args.tags else f"name {args.name!r}")
 
 
 def _urls(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the links of one snapshot file without storing them."""
-    return snapshot_ingest.file_urls(spark, args.file).select("url")
+    found = snapshot_ingest.file_urls(spark, args.file).select("url")
+    return report_if_empty(found, f"file {args.file}")
 
 
 def _names(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -111,12 +117,48 @@ def _restore(spark: SparkSession, args: Arguments) -> DataFrame:
     return backup.restore(Store(spark, args.store), args.folder)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite changed tables for faster reads, and list the folders no longer in use."""
+def _dump(spark: SparkSession, args: Arguments) -> None:
+    """Write the four tables as text that a relational database can bulk-load."""
     store = Store(spark, args.store)
-    store.compact()
-    for folder in store.unused_folders():
-        print(folder)
+    export_dump(spark, {name: store.table(name) for name in STORE_TABLES}, args.folder)
+
+
+def _import_dump(spark: SparkSession, args: Arguments) -> None:
+    """Replace the four tables with those of a bulk-load dump."""
+    import_dump(Store(spark, args.store), args.folder)
+
+
+def _ingest_captures(spark: SparkSession, args: Arguments) -> None:
+    """Load a Parquet table of captured windows, without the links that a table of rules blocks."""
+    captures = _input(spark, "tab_capture", args.source)
+    rules = _input(spark, "url_rule", args.rules)
+    link_changes.ingest_captures(Store(spark, args.store), captures, rules, args.videos)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a Parquet log of edits in time order, and report on each."""
+    edits = _input(spark, "store_edit", args.source)
+    return link_changes.replay_edits(Store(spark, args.store), edits)
+
+
+def _block(spark: SparkSession, args: Arguments) -> None:
+    """Remove the saved links that a Parquet table of rules blocks."""
+    rules = _input(spark, "url_rule", args.rules)
+    link_changes.remove_blocked_links(Store(spark, args.store), rules)
+
+
+def _merge_videos(spark: SparkSession, args: Arguments) -> None:
+    """Merge the tabs that are one video at different offsets."""
+    link_changes.consolidate_videos(Store(spark, args.store), args.videos)
+
+
+def _log_saves(spark: SparkSession, args: Arguments) -> None:
+    """Log each save that lands in a folder, and whether its content changed."""
+    _run_stream(views.save_log(Store(spark, args.store), args.source), args.once)
+
+
+def _input(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return spark.read.schema(INPUT_TABLES[name]).parquet(literal_pattern(path))
 
 
 def _job(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -163,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     follow_mail = add("follow-mail", _follow_mail, "store", "source")
     for command in (ingest_mail, follow_mail):
         command.add_argument("--since", type=date.fromisoformat, help="the first day, in UTC")
-    for command in (watch, follow_mail):
+    for command in (watch, follow_mail, add("log-saves", _log_saves, "store", "source")):
         command.add_argument("--once", action="store_true", help="stop after the backlog")
     open_links = add("open", _open, "store")
     open_links.add_argument("name", nargs="?")
@@ -181,7 +223,13 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "store")
     add("export", _export, "store", "folder")
     add("restore", _restore, "store", "folder")
-    add("compact", _compact, "store")
+    add("dump", _dump, "store", "folder")
+    add("import-dump", _import_dump, "store", "folder")
+    add("replay", _replay, "store", "source")
+    add("block", _block, "store", "rules")
+    ingest_captures = add("ingest-captures", _ingest_captures, "store", "source", "rules")
+    for command in (ingest_captures, add("merge-videos", _merge_videos, "store")):
+        command.add_argument("--videos", default=VIDEO_MARKER, help="what a video's URL contains")
     job = add("job", _job)
     job.add_argument("job", type=_ready_made_job, metavar="MODULE.JOB")
     job.add_argument("tables")
@@ -195,7 +243,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         result = args.run(spark, args)
-    except (FileNotFoundError, FileExistsError, ConflictError) as error:
+    except (FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"linkmail: {error}") from None
     if result is None:
         return

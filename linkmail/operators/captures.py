@@ -14,8 +14,9 @@ from linkmail.operators.fingerprints import fingerprints
 from linkmail.operators.ids import with_ordered_ids
 from linkmail.operators.keyed import first_per_key, matching
 from linkmail.operators.ordering import Slices, with_rank
+from linkmail.operators.skew import lookup
 from linkmail.operators.tab_writes import latest_tab_values
-from linkmail.workspace import materialize, measured
+from linkmail.workspace import materialize
 
 ROW_KEY = ("capture_id", "position")
 ARRIVAL_ORDER = ("received_at", *ROW_KEY)
@@ -51,48 +52,53 @@ def with_tab_ids(captures: DataFrame, tab: DataFrame, after_id: int) -> DataFram
     ids = ranked.select(
         "url", F.coalesce("id", "new_id").alias("tab_id"), F.isnull("id").alias("is_new")
     )
-    return captured_tabs(captures, "url").join(ids, "url").drop("url")
+    return lookup(captured_tabs(captures, "url"), ids, ["url"], spread_by=ROW_KEY).drop("url")
+
+
+def window_heads(captures: DataFrame, /, **totals: Column) -> DataFrame:
+    """Each capture's ``name`` (null if blank) and times at its lowest position, and aggregates."""
+    head = F.struct("group_name", F.col("captured_at").alias("saved_at"), "received_at")
+    heads = captures.groupBy("capture_id").agg(
+        F.min_by(head, "position").alias("head"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    name = export_name("head.group_name").alias("name")
+    return heads.select("capture_id", name, "head.saved_at", "head.received_at", *totals)
+
+
+def first_of_each_hash(windows: DataFrame, tab_group: DataFrame) -> DataFrame:
+    """For each ``url_hash`` that isn't stored, the capture that brought it ``first``."""
+    return (
+        windows.groupBy("url_hash")
+        .agg(F.min_by("capture_id", F.struct("received_at", "capture_id")).alias("first"))
+        .join(matching(tab_group, windows, ["url_hash"]), "url_hash", "left_anti")
+    )
 
 
 def judge_windows(captures: DataFrame, tab_group: DataFrame) -> DataFrame:
     """Whether each named capture may become a group, which no two with the same URLs may.
 
     ``status`` is ``already_stored``, ``inserted`` for the first of a hash to arrive, or
-    ``repeat_in_batch``. A capture's name and times are those of its lowest position.
+    ``repeat_in_batch``.
     """
-    rows = captures.select(*ROW_KEY, "group_name", "captured_at", "received_at")
-    named = (
-        first_per_key(rows, ["capture_id"], ["position"])
-        .select(
-            "capture_id",
-            export_name("group_name").alias("name"),
-            F.col("captured_at").alias("saved_at"),
-            "received_at",
-        )
-        .where("name IS NOT NULL")
-    )
+    named = window_heads(captures).where("name IS NOT NULL")
     hashes = fingerprints(captured_tabs(captures, "url"), "capture_id", source=captures)
     windows = materialize(named.join(hashes, "capture_id"))
 
-    free = (
-        windows.groupBy("url_hash")
-        .agg(F.min_by("capture_id", F.struct("received_at", "capture_id")).alias("first"))
-        .join(matching(tab_group, windows, ["url_hash"]), "url_hash", "left_anti")
-    )
+    free = first_of_each_hash(windows, tab_group)
     status = (
         F.when(F.col("first").isNull(), "already_stored")
         .when(F.col("first") == F.col("capture_id"), "inserted")
         .otherwise("repeat_in_batch")
     )
-    return windows.join(measured(free, partner=windows), "url_hash", "left").select(
+    return lookup(windows, free, ["url_hash"], spread_by=["capture_id"], how="left").select(
         "capture_id", "name", "url_hash", "saved_at", "received_at", status.alias("status")
     )
 
 
-def new_groups(verdicts: DataFrame, after_id: int) -> DataFrame:
-    """``tab_group`` rows for the inserted windows, with ids in order of arrival."""
-    inserted = verdicts.where("status = 'inserted'")
-    return with_ordered_ids(inserted, ["received_at", "capture_id"], after_id).withColumns(
+def new_groups(windows: DataFrame, after_id: int) -> DataFrame:
+    """``tab_group`` rows for the given windows, with ids in order of arrival."""
+    return with_ordered_ids(windows, ["received_at", "capture_id"], after_id).withColumns(
         {"tags": F.array(), "created_at": F.col("received_at"), "updated_at": F.col("received_at")}
     )
 

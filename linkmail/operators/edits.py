@@ -7,6 +7,7 @@ from linkmail.functions.groups import url_hash
 from linkmail.links import Links
 from linkmail.operators.ids import fill_ids
 from linkmail.operators.keyed import first_per_key, matching, not_in
+from linkmail.operators.skew import lookup
 from linkmail.workspace import materialize, measured
 
 EDIT_ORDER = ("edited_at", "edit_id")
@@ -21,12 +22,9 @@ def judge_additions(edits: DataFrame, links: Links) -> DataFrame:
     refusal = F.when(F.col("has_tab").isNull(), "unknown_tab").when(
         F.col("has_group").isNull(), "unknown_group"
     )
-    return (
-        additions.distinct()
-        .join(measured(tabs, partner=additions), "tab_id", "left")
-        .join(measured(groups, partner=additions), "group_id", "left")
-        .select(*additions.columns, refusal.alias("refusal"))
-    )
+    screened = lookup(additions.distinct(), tabs, ["tab_id"], spread_by=["edit_id"], how="left")
+    screened = lookup(screened, groups, ["group_id"], spread_by=["edit_id"], how="left")
+    return screened.select(*additions.columns, refusal.alias("refusal"))
 
 
 def new_memberships(judged: DataFrame, tab_group_tab: DataFrame, after_id: int) -> DataFrame:
@@ -77,9 +75,9 @@ def judge_updates(edits: DataFrame, tab_group: DataFrame) -> DataFrame:
     )
 
 
-def updated_groups(judged: DataFrame, tab_group: DataFrame) -> DataFrame:
-    """The ``tab_group`` rows that the accepted updates replace."""
-    accepted = judged.where("status = 'updated'").select(
+def updated_groups(updates: DataFrame, tab_group: DataFrame) -> DataFrame:
+    """The ``tab_group`` rows that accepted updates, one per group, leave."""
+    accepted = updates.select(
         F.col("group_id").alias("id"),
         "name",
         "tags",
@@ -95,7 +93,7 @@ def after_deletions(links: Links, edits: DataFrame) -> Links:
 
     def survivors(table: DataFrame, kind: str, target: str) -> DataFrame:
         doomed = edits.where(F.col("kind") == kind).select(F.col(target).alias("id")).distinct()
-        return table.join(measured(doomed, partner=table), "id", "left_anti")
+        return table.join(doomed, "id", "left_anti")
 
     tab = survivors(links.tab, "delete_tab", "tab_id")
     tab_group = survivors(links.tab_group, "delete_group", "group_id")

@@ -24,8 +24,6 @@ def fingerprints(
     """
     members = members.select(key, "url")
     oversized = source.groupBy(key).count().where(F.col("count") > max_collected).select(key)
-    if oversized.isEmpty():
-        return _collected(members, key)
     oversized = materialize(oversized)
     return _collected(members.join(oversized, key, "left_anti"), key).union(
         _streamed(members.join(oversized, key, "left_semi"), key, max_collected)

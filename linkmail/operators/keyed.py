@@ -1,11 +1,12 @@
-"""One row per key, and lookups of a batch's keys in a much larger table."""
+"""One row per key, upserts, and lookups of a batch's keys in a much larger table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmail.workspace import measured
+# Makes a column's new value from the stored and the arriving one.
+Combine = Callable[[Column, Column], Column]
 
 
 def last_per_key(
@@ -42,14 +43,36 @@ def _one_per_key(
     return picked.select(*columns, *totals)
 
 
+def upserted(
+    stored: DataFrame, rows: DataFrame, key: str, combine: Mapping[str, Combine] | None = None
+) -> DataFrame:
+    """``stored`` with each of ``rows``, one per key, in place of any stored row with that key.
+
+    An arriving value, even a null, replaces the stored one unless ``combine`` names its column.
+    """
+    values = [name for name in stored.columns if name != key]
+    old, new = F.col("_old"), F.col("_new")
+
+    def merged(name: str) -> Column:
+        value = F.when(new.isNull(), old[name])
+        if name in (combine or {}):
+            value = value.when(old.isNotNull(), combine[name](old[name], new[name]))
+        return value.otherwise(new[name]).alias(name)
+
+    return (
+        stored.select(key, F.struct(*values).alias("_old"))
+        .join(rows.select(key, F.struct(*values).alias("_new")), key, "full")
+        .select(*(name if name == key else merged(name) for name in stored.columns))
+    )
+
+
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``.
 
     An outer or anti join from a batch to a table can't broadcast the batch, so it shuffles the
     whole table however small the batch is. Cutting the table down first leaves a mere scan.
     """
-    wanted = measured(batch.select(*keys).distinct(), partner=table)
-    return table.join(wanted, list(keys), "left_semi")
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def not_in(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from linkmail.functions import mail
 from linkmail.functions.binding import with_computed
 from linkmail.functions.times import utc_date, utc_midnight
-from linkmail.operators.ids import fill_ids
-from linkmail.operators.keyed import last_per_key, matching
+from linkmail.operators.keyed import matching
 from linkmail.operators.ordering import in_sequence
 
 MESSAGE_VALUES = ("sender", "recipient", "subject", "body", "date", "labels")
@@ -88,27 +87,31 @@ def rejected(flat: DataFrame) -> DataFrame:
     )
 
 
-def plan_writes(
-    messages: DataFrame, email: DataFrame, after_id: int, applied: DataFrame | None = None
-) -> DataFrame:
-    """``(message_id, seq, id, is_new)`` for each accepted message; a stored one keeps its id.
+def last_fetches(messages: DataFrame) -> DataFrame:
+    """``(message_id, seq)`` of each accepted message's last fetch."""
+    return messages.groupBy("message_id").agg(F.max("seq").alias("seq"))
+
+
+def plan_writes(last: DataFrame, email: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Add to :func:`last_fetches` the stored ``id``, which is null for a new message.
 
     A message is left out unless its last fetch comes after the ``seq`` already ``applied`` for
-    it. All this is settled on the keys alone, so that bodies don't pass through these shuffles.
+    it. All this is settled on the keys alone, so that bodies don't pass through these joins.
     """
-    key = ["message_id"]
-    writes = messages.groupBy(*key).agg(F.max("seq").alias("seq"))
+    key = "message_id"
+    writes = last.join(email.select(key, "id"), key, "left")
     if applied is not None:
         seen = applied.withColumnRenamed("seq", "applied_seq")
         writes = writes.join(seen, key, "left").where("applied_seq IS NULL OR seq > applied_seq")
-    known = writes.join(email.select(*key, "id"), key, "left")
-    return fill_ids(known.select(*key, "seq", "id", F.isnull("id").alias("is_new")), key, after_id)
+    return writes.select(key, "seq", "id")
 
 
 def changed_messages(messages: DataFrame, writes: DataFrame) -> DataFrame:
-    """The ``email`` rows for the planned writes: all values come from the last accepted fetch."""
-    latest = last_per_key(messages, ["message_id"], ["seq"])
-    return latest.join(writes, "message_id").select("id", "message_id", *MESSAGE_VALUES)
+    """The ``email`` rows for the planned writes: all values come from the fetch that each names."""
+    # A fetch that was delivered twice matches twice.
+    copy = F.row_number().over(Window.partitionBy("message_id").orderBy("id"))
+    fetched = messages.join(writes, ["message_id", "seq"]).withColumn("copy", copy)
+    return fetched.where("copy = 1").select("id", "message_id", *MESSAGE_VALUES)
 
 
 def daily_outcomes(fetches: DataFrame, email: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ SLICE = "_slice"
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+# How many consecutive values of a whole-number order share a window partition.
+ORDER_VALUES_PER_SLICE = 100_000
 
 
 def with_rank(
@@ -53,6 +55,23 @@ def in_sequence(
     return Slices.cut(rows, key, order).numbered(previous, following).drop(SLICE)
 
 
+def max_before(rows: DataFrame, key: str, order: Column, value: Column, name: str) -> DataFrame:
+    """Add the highest ``value`` among the rows of the same key that come earlier by ``order``.
+
+    The order is a dense whole number, such as a rank, so equal steps of it cut a hot key evenly.
+    """
+    sliced = rows.withColumn(SLICE, F.floor(order / ORDER_VALUES_PER_SLICE))
+    earlier = (Window.unboundedPreceding, -1)
+    across = F.max("_top").over(Window.partitionBy(key).orderBy(SLICE).rowsBetween(*earlier))
+    within = F.max(value).over(Window.partitionBy(key, SLICE).orderBy(order).rowsBetween(*earlier))
+    tops = sliced.groupBy(key, SLICE).agg(F.max(value).alias("_top"))
+    return (
+        sliced.join(tops.select(key, SLICE, across.alias("_carried")), [key, SLICE])
+        .withColumn(name, F.greatest("_carried", within))
+        .drop(SLICE, "_carried")
+    )
+
+
 @dataclass(frozen=True)
 class Slices:
     """The two halves of :func:`in_sequence`. The same cuts also serve any subset of the rows."""

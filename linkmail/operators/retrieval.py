@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions.groups import name_key
 from linkmail.links import Links
-from linkmail.operators.keyed import last_per_key
+from linkmail.operators.keyed import last_per_key, matching
 from linkmail.operators.tags import tagged_groups, urls_with_all_tags
 from linkmail.operators.versions import VERSION_ORDER, versions
 from linkmail.workspace import broadcast_if_small, measured
@@ -59,9 +59,15 @@ def _with_urls(links: Links, members: DataFrame) -> DataFrame:
     return links.tabs("url").join(measured(members, partner=links.tab), "tab_id")
 
 
+def request_mode() -> Column:
+    """How a request finds its links: by ``tags`` if it has any, else ``merged`` or ``latest``."""
+    by_name = F.when(F.col("merge_versions"), "merged").otherwise("latest")
+    return F.when(F.size("tags") > 0, "tags").otherwise(by_name)
+
+
 def answer_requests(links: Links, requests: DataFrame) -> DataFrame:
     """:func:`open_links` for a whole table of requests, sharing the scans between them."""
-    by_tags = F.coalesce(F.size("tags") > 0, F.lit(False))
+    by_tags = request_mode() == "tags"
     found = _found_by_name(links, requests.where(~by_tags)).unionByName(
         _found_by_tags(links, requests.where(by_tags)), allowMissingColumns=True
     )
@@ -73,8 +79,7 @@ def answer_requests(links: Links, requests: DataFrame) -> DataFrame:
 
 
 def _found_by_name(links: Links, requests: DataFrame) -> DataFrame:
-    mode = F.when(F.col("merge_versions"), "merged").otherwise("latest").alias("mode")
-    asked = requests.select("request_id", name_key("group_name"), mode)
+    asked = requests.select("request_id", name_key("group_name"), request_mode().alias("mode"))
     matched = versions(links.tab_group).join(broadcast_if_small(asked), "name_key")
     chosen = matched.where("mode = 'merged'").union(
         last_per_key(matched.where("mode = 'latest'"), ["request_id"], VERSION_ORDER)
@@ -109,6 +114,33 @@ def unanswered_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return requests.join(answers.select("request_id").distinct(), "request_id", "left_anti")
 
 
+def request_outcomes(requests: DataFrame, screened: DataFrame, tab_group: DataFrame) -> DataFrame:
+    """Each request's ``mode``, ``outcome`` and numbers of ``opened`` and ``blocked`` links.
+
+    ``screened`` holds the answers with ``blocked_by``. The outcome is ``opened``, or why nothing
+    opens: ``all_blocked``, ``no_tag_match``, ``unknown_name`` or ``empty_group``.
+    """
+    asked = requests.select("request_id", name_key("group_name"), request_mode().alias("mode"))
+    stored = tab_group.select(name_key(), F.lit(True).alias("is_known"))
+    names = matching(stored, asked, ["name_key"])
+    counts = screened.groupBy("request_id").agg(
+        F.count_if(F.isnull("blocked_by")).alias("opened"), F.count("blocked_by").alias("blocked")
+    )
+    outcome = (
+        F.when(F.col("opened") > 0, "opened")
+        .when(F.col("blocked") > 0, "all_blocked")
+        .when(F.col("mode") == "tags", "no_tag_match")
+        .when(F.isnull("is_known"), "unknown_name")
+        .otherwise("empty_group")
+    )
+    return (
+        asked.join(names.distinct(), "name_key", "left")
+        .join(counts, "request_id", "left")
+        .fillna(0, ["opened", "blocked"])
+        .select("request_id", "mode", outcome.alias("outcome"), "opened", "blocked")
+    )
+
+
 def tabs_with_groups(links: Links) -> DataFrame:
     """The link tables as one: a row per membership, and one with nulls per tab in no group."""
     groups = links.groups(F.col("name").alias("group_name"), "tags", "url_hash", "saved_at")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from linkmail.functions.groups import combined_tags
 from linkmail.links import Links
 from linkmail.operators.keyed import matching
-from linkmail.workspace import measured
+from linkmail.operators.pairs import pairs_within
+from linkmail.operators.skew import lookup
+from linkmail.workspace import materialize, measured
 
 
 def group_tags(tab_group: DataFrame) -> DataFrame:
@@ -71,25 +73,13 @@ def urls_with_all_tags(links: Links, tags: Sequence[str]) -> DataFrame:
     return tabs.select("url")
 
 
-def tag_index(links: Links, earlier: DataFrame | None = None) -> DataFrame:
-    """Per tag and tab its URL, the number of groups that give it the tag, and since when.
-
-    Given entries for ``earlier`` memberships, those that the new ones touch are counted on.
-    """
+def tag_index(links: Links) -> DataFrame:
+    """Per tag and tab its URL, the number of groups that give it the tag, and since when."""
     key = ["tag", "tab_id"]
-    entries = tagged_members(links, "added_at").selectExpr(
-        *key, "1 AS group_count", "added_at AS first_added_at", "true AS is_touched"
-    )
-    if earlier is not None:
-        entries = entries.unionByName(earlier, allowMissingColumns=True)
     totals = (
-        entries.groupBy(*key)
-        .agg(
-            F.sum("group_count").alias("group_count"),
-            F.min("first_added_at").alias("first_added_at"),
-            F.bool_or("is_touched").alias("is_touched"),
-        )
-        .where("is_touched")
+        tagged_members(links, "added_at")
+        .groupBy(*key)
+        .agg(F.count("*").alias("group_count"), F.min("added_at").alias("first_added_at"))
     )
     urls = matching(links.tabs("url"), links.tab_group_tab, ["tab_id"])
     return totals.join(urls, "tab_id").select(*key, "url", "group_count", "first_added_at")
@@ -133,23 +123,16 @@ def tag_cooccurrence(tab_group: DataFrame, min_together: int = 2) -> DataFrame:
         .agg(F.min("id").alias("set_id"), F.count("*").alias("weight"))
         .select("set_id", "weight", F.explode("tags").alias("tag"))
     )
-    tag_sets = measured(tag_sets, partner=tab_group)
+    tag_sets = materialize(tag_sets)
     frequent = (
         tag_sets.groupBy("tag")
         .agg(F.sum("weight").alias("groups"))
         .where(F.col("groups") >= min_together)
     )
-    baskets = (
-        tag_sets.join(measured(frequent, partner=tab_group), "tag")
-        .groupBy("set_id", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("tag", "groups"))).alias("tags"))
-        .groupBy("tags")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    later_tags = F.slice("tags", F.col("index") + 2, F.size("tags"))
+    baskets = _folded_baskets(lookup(tag_sets, frequent, ["tag"], spread_by=["set_id"]))
     pairs = (
-        baskets.select("*", F.posexplode("tags").alias("index", "low"))
-        .select("weight", "low", F.explode(later_tags).alias("high"))
+        pairs_within(baskets, ["set_id", "weight"], "tag")
+        .toDF("set_id", "weight", "low", "high")
         .groupBy("low", "high")
         .agg(F.sum("weight").alias("together"))
         .where(F.col("together") >= min_together)
@@ -167,3 +150,18 @@ def tag_cooccurrence(tab_group: DataFrame, min_together: int = 2) -> DataFrame:
         confidence.alias("confidence"),
         (confidence / (F.col("other.groups") / all_groups)).alias("lift"),
     )
+
+
+def _folded_baskets(held: DataFrame) -> DataFrame:
+    """``(set_id, weight, tag)`` for one of all sets with the same tags, by a 128-bit signature."""
+    held = materialize(held)
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "tag")).alias(f"hash_{seed}") for seed in (0, 1)]
+    folded = (
+        held.groupBy("set_id", "weight")
+        .agg(F.count("*").alias("size"), *halves)
+        .groupBy("size", "hash_0", "hash_1")
+        .agg(F.min("set_id").alias("set_id"), F.sum("weight").alias("weight"))
+        .where("size > 1")
+    )
+    tags = held.select("set_id", F.struct("tag", "groups").alias("tag"))
+    return tags.join(folded.select("set_id", "weight"), "set_id")

@@ -1,7 +1,6 @@
 """Loading fetched mail into a store. Unreadable input goes to its ``rejected_message`` table."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -9,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmail.operators import mail_load
+from linkmail.operators.ids import fill_ids
 from linkmail.sources.files import literal_pattern
 from linkmail.sources.mail_feeds import fetches_from
-from linkmail.sources.store import Store, Upsert
+from linkmail.sources.store import Append, Store, Upsert
 from linkmail.workspace import materialize_observed, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -46,10 +46,7 @@ def ingest_mail(
 
 @scratch_scope()
 def load_fetches(
-    store: Store,
-    fetches: DataFrame,
-    sequence_table: str | None = None,
-    progress: Mapping[str, int] | None = None,
+    store: Store, fetches: DataFrame, sequence_table: str | None = None, label: str = "mail"
 ) -> LoadCounts:
     """Make each message's last readable fetch its row of ``email``, in one commit.
 
@@ -60,20 +57,19 @@ def load_fetches(
         mail_load.flatten(fetches), fetches=F.count("*"), rejected=F.count("reject_reason")
     )
     messages = mail_load.accepted(flat)
-    stored, applied = store.lookup("email", messages, "message_id", "id"), None
-    if sequence_table and store.has(sequence_table):
-        applied = store.lookup(sequence_table, messages, "message_id", "seq")
+    last = store.aligned("email", mail_load.last_fetches(messages))
+    applied = store.table(sequence_table) if sequence_table and store.has(sequence_table) else None
     writes, found = materialize_observed(
-        mail_load.plan_writes(messages, stored, store.last_id("email"), applied),
-        inserted=F.count_if("is_new"),
+        mail_load.plan_writes(last, store.table("email"), applied),
+        inserted=F.count_if(F.isnull("id")),
     )
-    changes = {
-        "email": Upsert(mail_load.changed_messages(messages, writes)),
-        QUARANTINE: Upsert(mail_load.rejected(flat), key=["fingerprint"]),
-    }
+    numbered = fill_ids(writes, ["message_id"], store.last_id("email"))
+    changes = {"email": Upsert(mail_load.changed_messages(messages, numbered), ["message_id"])}
+    if seen["rejected"] or not store.has(QUARANTINE):
+        changes[QUARANTINE] = Append(mail_load.rejected(flat), key=["fingerprint"])
     if sequence_table:
-        changes[sequence_table] = Upsert(writes.select("message_id", "seq"), key=["message_id"])
-    store.commit(changes, progress)
+        changes[sequence_table] = Upsert(writes.select("message_id", "seq"), ["message_id"])
+    store.commit(changes, label)
 
     updated = seen["fetches"] - seen["rejected"] - found["inserted"]
     counts = LoadCounts(found["inserted"], updated, seen["rejected"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from linkmail.links import Links
 from linkmail.operators import retrieval, sites, sketches
 from linkmail.sources.tables import write_table
+from linkmail.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +20,23 @@ def serve_open_requests(links: Links, requests: DataFrame, output: str) -> DataF
     return answers
 
 
+def serve_allowed_links(
+    links: Links, requests: DataFrame, rules: DataFrame, output: str
+) -> DataFrame:
+    """Write the ``links_to_open`` that no rule blocks, and return what became of each request."""
+    answers = materialize(retrieval.answer_requests(links, requests))
+    screened = sites.screen_urls(answers, rules)
+    write_table(screened.where("blocked_by IS NULL").drop("blocked_by"), output, "links_to_open")
+    return retrieval.request_outcomes(requests, screened, links.tab_group)
+
+
+def report_if_empty(found: DataFrame, sought: str) -> DataFrame:
+    """``found``, after a warning if a single open has no links to show."""
+    if found.isEmpty():
+        log.warning("No links found for %s.", sought)
+    return found
+
+
 def apply_blocklist(captures: DataFrame, rules: DataFrame, output: str) -> DataFrame:
     """Write the allowed tabs as ``tab_capture``, and return every tab with its ``blocked_by``.
 

@@ -7,7 +7,8 @@ from linkmail.operators import captures, exports
 from linkmail.operators.ids import highest_id
 from linkmail.operators.tab_writes import changed_tabs
 from linkmail.plans import backup, link_changes, reports
-from linkmail.queries.common import VIDEO_SITE, working_store
+from linkmail.queries.common import VIDEO_SITE, link_listing, working_store
+from linkmail.schemas import LINK_TABLES
 from linkmail.sources.documents import read_documents
 from linkmail.sources.tables import read_table
 from linkmail.workspace import new_folder
@@ -58,9 +59,8 @@ def tab_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``created_at`` and ``updated_at`` that an upsert would give each tab that it touches."""
     tab = read_table(spark, data_dir, "tab")
-    last_id = highest_id(tab)
-    changed = changed_tabs(tab, captures.tab_values(_captures(spark, data_dir)), last_id)
-    operation = F.when(F.col("id") > last_id, "inserted").otherwise("updated")
+    changed = changed_tabs(tab, captures.tab_values(_captures(spark, data_dir)))
+    operation = F.when(F.isnull("id"), "inserted").otherwise("updated")
     return changed.select("url", operation.alias("operation"), "created_at", "updated_at")
 
 
@@ -83,6 +83,18 @@ def group_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_changes.insert_groups(store, _captures(spark, data_dir)).drop("received_at")
 
 
+def ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the captured windows into the link tables, each whole or not at all, and list those.
+
+    Blocked links are left out and playing videos are saved at their current second. A row is a
+    membership, or a tab that is in no group.
+    """
+    store = working_store(spark, data_dir, *LINK_TABLES)
+    rules = read_table(spark, data_dir, "url_rule")
+    link_changes.ingest_captures(store, _captures(spark, data_dir), rules, VIDEO_SITE)
+    return link_listing(store)
+
+
 def blocklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the captured tabs that no rule forbids.
 

@@ -1,6 +1,6 @@
 """DuckDB statements for :mod:`linkmail.queries.captures`."""
 
-from linkmail.queries.common_sql import CAPTURED, HOST, WINDOWS
+from linkmail.queries.common_sql import CAPTURED, WINDOWS, blocking_rule
 
 _RESUMED = """split_urls AS (
     SELECT *, regexp_extract(url, '^[^?#]*') AS page, regexp_extract(url, '(?s)#.*') AS fragment,
@@ -71,13 +71,41 @@ SELECT capture_id, name, url_hash, captured_at AS saved_at,
             THEN 'inserted' ELSE 'repeat_in_batch' END AS status
 FROM windows WHERE name IS NOT NULL"""
 
-BLOCKLIST_FILTER = f"""WITH {CAPTURED}, hosted AS (SELECT *, {HOST} AS host FROM captured)
-SELECT capture_id, position, url,
-       (SELECT min(rule_id) FROM url_rule
-        WHERE kind = 'block_url' AND applies_to = url
-           OR kind = 'block_host' AND ends_with('.' || host, '.' || lower(applies_to)))
-           AS blocked_by
-FROM hosted"""
+INGEST_CAPTURES = f"""WITH {WINDOWS}, {_RESUMED}, allowed AS (
+    SELECT capture_id, position, resume_url AS url, title, favicon_url
+    FROM resumed r WHERE {blocking_rule("r")} IS NULL
+), accepted AS (
+    SELECT capture_id, name, captured_at, received_at, a.url_hash
+    FROM windows JOIN (
+        SELECT capture_id, sha256(string_agg(url, '' ORDER BY url)) AS url_hash
+        FROM allowed GROUP BY capture_id HAVING count(title) = count(*)
+    ) a USING (capture_id)
+    WHERE name IS NULL OR a.url_hash NOT IN (SELECT url_hash FROM tab_group)
+    QUALIFY name IS NULL OR row_number() OVER (
+        PARTITION BY a.url_hash, name IS NULL ORDER BY received_at, capture_id) = 1
+), written AS (
+    SELECT *, min(received_at) OVER (PARTITION BY url) AS first_at
+    FROM allowed JOIN accepted USING (capture_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY url ORDER BY received_at DESC, capture_id DESC, position DESC) = 1
+), tabs AS (
+    SELECT url, w.title, w.favicon_url, if(t.id IS NULL, first_at, t.created_at) AS created_at,
+           received_at AS updated_at
+    FROM written w LEFT JOIN tab t USING (url)
+    UNION ALL
+    SELECT url, title, favicon_url, created_at, updated_at FROM tab ANTI JOIN written USING (url)
+), placed AS (
+    SELECT url, url_hash, name AS group_name, saved_at, position
+    FROM tab_group_tab m JOIN tab t ON t.id = m.tab_id JOIN tab_group g ON g.id = m.group_id
+    UNION ALL
+    SELECT url, url_hash, name, captured_at, min(position)
+    FROM allowed JOIN accepted USING (capture_id) WHERE name IS NOT NULL GROUP BY ALL
+)
+SELECT url, url_hash, title, favicon_url, created_at, updated_at, group_name, saved_at, position
+FROM tabs LEFT JOIN placed USING (url)"""
+
+BLOCKLIST_FILTER = f"""WITH {CAPTURED}
+SELECT capture_id, position, url, {blocking_rule("c")} AS blocked_by FROM captured c"""
 
 TAB_TITLE_HISTORY = f"""WITH {CAPTURED}, marked AS (
     SELECT *, title IS DISTINCT FROM lag(title) OVER (

@@ -17,6 +17,14 @@ def joined(values: str, separator: str = "|") -> str:
     return f"CASE WHEN {values} IS NOT NULL THEN {text} END"
 
 
+def blocking_rule(row: str) -> str:
+    """The lowest block rule against the ``url`` of the row with that alias."""
+    host = HOST.replace("(url,", f"({row}.url,")
+    return f"""(SELECT min(rule_id) FROM url_rule
+        WHERE kind = 'block_url' AND applies_to = {row}.url
+           OR kind = 'block_host' AND ends_with('.' || {host}, '.' || lower(applies_to)))"""
+
+
 def in_year(year: str) -> str:
     known = f"CASE WHEN {year} BETWEEN 1 AND 9999 THEN {year} END"
     return f"{UTC_DATE} BETWEEN make_date({known}, 1, 1) AND make_date({known}, 12, 31)"
@@ -45,3 +53,11 @@ WINDOWS = f"""{CAPTURED}, windows AS (
            count(*) AS tab_count, sha256(string_agg(url, '' ORDER BY url)) AS url_hash
     FROM captured GROUP BY capture_id
 )"""
+
+VIDEOS = """videos AS (
+    SELECT *, string_split(regexp_extract(url, '^[^?#]*[?]([^#]*)', 1), '&') AS parameters,
+           array_to_string([p FOR p IN parameters IF split_part(p, '=', 1) <> 't'], '&') AS rest,
+           concat(regexp_extract(url, '^[^?#]*'), '?' || nullif(rest, ''),
+                  regexp_extract(url, '(?s)#.*')) AS canonical_url
+    FROM tab WHERE contains(url, 'tube.example/watch')
+)"""

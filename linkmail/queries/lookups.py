@@ -58,6 +58,17 @@ def open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.serve_open_requests(read_links(spark, data_dir), requests, output)
 
 
+def open_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request how many links open, how many a rule holds back, or why there are none.
+
+    The links that may be opened are written to a side folder.
+    """
+    requests = read_table(spark, data_dir, "open_request")
+    rules = read_table(spark, data_dir, "url_rule")
+    links = read_links(spark, data_dir)
+    return reports.serve_allowed_links(links, requests, rules, new_folder(spark, "requests"))
+
+
 def group_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a picker offers to open: each distinct spelling of a group name."""
     return retrieval.group_names(read_table(spark, data_dir, "tab_group"))

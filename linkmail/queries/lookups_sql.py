@@ -1,6 +1,13 @@
 """DuckDB statements for :mod:`linkmail.queries.lookups`."""
 
-from linkmail.queries.common_sql import MAIL_TEXT, MEMBERS, NEWEST_FIRST, TAGGED_GROUPS, joined
+from linkmail.queries.common_sql import (
+    MAIL_TEXT,
+    MEMBERS,
+    NEWEST_FIRST,
+    TAGGED_GROUPS,
+    blocking_rule,
+    joined,
+)
 
 LATEST_GROUP_URLS = f"""WITH {MEMBERS}
 SELECT url, group_id, position FROM members
@@ -30,6 +37,23 @@ SELECT request_id, NULL, url, 'tags', NULL
 FROM open_request JOIN pooled ON list_has_all(pool, tags)
 WHERE len(tags) > 0 AND list_count(tags) = len(tags)"""
 
+OPEN_REQUEST_OUTCOMES = f"""WITH screened AS (
+    SELECT request_id, {blocking_rule("a")} AS blocked_by FROM ({OPEN_REQUESTS}) a
+), counted AS (
+    SELECT request_id, group_name,
+           CASE WHEN len(tags) > 0 THEN 'tags' WHEN merge_versions THEN 'merged' ELSE 'latest' END
+               AS mode,
+           count(s.request_id) - count(blocked_by) AS opened, count(blocked_by) AS blocked
+    FROM open_request LEFT JOIN screened s USING (request_id) GROUP BY ALL
+)
+SELECT request_id, mode,
+       CASE WHEN opened > 0 THEN 'opened' WHEN blocked > 0 THEN 'all_blocked'
+            WHEN mode = 'tags' THEN 'no_tag_match'
+            WHEN lower(group_name) IN (SELECT lower(name) FROM tab_group) THEN 'empty_group'
+            ELSE 'unknown_name' END AS outcome,
+       opened, blocked
+FROM counted"""
+
 GROUP_NAMES = "SELECT DISTINCT name FROM tab_group"
 
 GROUPS_BY_NAME = "SELECT id, name, saved_at FROM tab_group WHERE lower(name) = 'work'"

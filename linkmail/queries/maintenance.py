@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkmail.operators import integrity, profiles
 from linkmail.plans import backup, link_changes
-from linkmail.queries.common import working_store
+from linkmail.plans.database_dump import confirm_same_rows, dump_lines, export_dump, import_dump
+from linkmail.queries.common import VIDEO_SITE, working_store
 from linkmail.schemas import LINK_TABLES, STORE_TABLES
 from linkmail.sources.store import Store
 from linkmail.sources.tables import read_links, read_table
@@ -50,6 +51,52 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked({name: store.table(name).select("id") for name in LINK_TABLES})
 
 
+def replay_store_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the link tables up to date from the whole edit log, as if one edit at a time.
+
+    A row is an edit with its status and, for a deletion, the memberships that went with it.
+    """
+    store = working_store(spark, data_dir, *LINK_TABLES)
+    return link_changes.replay_edits(store, read_table(spark, data_dir, "store_edit"))
+
+
+def blocklist_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the saved links that a block rule covers, and account for every row there was.
+
+    ``blocked_by`` is the lowest rule against a removed tab or membership, and null if it stays.
+    """
+    store = working_store(spark, data_dir, *LINK_TABLES)
+    link_changes.remove_blocked_links(store, read_table(spark, data_dir, "url_rule"))
+    remaining = _stacked({name: store.table(name).select("id") for name in LINK_TABLES})
+    return remaining.unionByName(store.table("blocked_link"), allowMissingColumns=True)
+
+
+def video_tab_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all playback variants of each video into one tab, and list the link tables then.
+
+    A row is a membership with its tab, or a tab that is in no group.
+    """
+    store = working_store(spark, data_dir, *LINK_TABLES)
+    link_changes.consolidate_videos(store, VIDEO_SITE)
+    links = store.links()
+    tabs = links.tabs("url", "title", "favicon_url", "created_at", "updated_at")
+    members = links.bridge(F.col("id").alias("membership_id"), "position", "added_at")
+    ungrouped = tabs.join(members.select("tab_id").distinct(), "tab_id", "left_anti")
+    return members.join(tabs, "tab_id").unionByName(ungrouped, allowMissingColumns=True)
+
+
+def database_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the four tables as bulk-load text, prove that it imports unchanged, and list it."""
+    tables = {name: read_table(spark, data_dir, name) for name in STORE_TABLES}
+    folder = new_folder(spark, "dump")
+    export_dump(spark, tables, folder)
+    store = Store.create(spark, new_folder(spark, "store"))
+    import_dump(store, folder)
+    confirm_same_rows(store, tables)
+    row_id = F.substring_index("line", "\t", 1).cast("bigint").alias("id")
+    return _stacked({n: dump_lines(spark, folder, n).select(row_id, "line") for n in STORE_TABLES})
+
+
 def group_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check stored hashes against today's members, as an imported store calls for.
 

@@ -1,6 +1,6 @@
 """DuckDB statements for :mod:`linkmail.queries.maintenance`."""
 
-from linkmail.queries.common_sql import MEMBERS, joined
+from linkmail.queries.common_sql import MEMBERS, VIDEOS, blocking_rule, joined
 from linkmail.schemas import STORE_TABLES
 
 MEMBERSHIP_INSERT = """
@@ -79,3 +79,45 @@ TABLE_SIZE = f"""WITH sizes(column_name, value_count, bytes) AS (
 SELECT *, (SELECT arg_min(floor(logical_bytes / 1024 ** step + 0.5)::BIGINT || ' ' || unit, step)
            FROM units WHERE floor(logical_bytes / 1024 ** step + 0.5) < 10240) AS pretty_size
 FROM lines"""
+
+BLOCKLIST_CLEANUP = f"""WITH {MEMBERS}
+SELECT 'tab' AS table_name, id, {blocking_rule("t")} AS blocked_by FROM tab t
+UNION ALL SELECT 'tab_group', id, NULL FROM tab_group
+UNION ALL SELECT 'tab_group_tab', id, {blocking_rule("m")} FROM members m"""
+
+VIDEO_TAB_CONSOLIDATION = f"""WITH {MEMBERS}, {VIDEOS}, moves AS (
+    SELECT t.*, if(v.id IS NULL, t.id, min(v.id) OVER (PARTITION BY canonical_url)) AS kept_id
+    FROM tab t LEFT JOIN videos v ON v.id = t.id
+), tabs AS (
+    SELECT kept_id AS tab_id, url, title, favicon_url,
+           min(moves.created_at) OVER (PARTITION BY kept_id) AS created_at, updated_at
+    FROM moves
+    QUALIFY row_number() OVER (
+        PARTITION BY kept_id ORDER BY updated_at DESC NULLS LAST, id DESC) = 1
+), moved AS (
+    SELECT kept_id AS tab_id, group_id, m.id AS membership_id, position, added_at
+    FROM members m JOIN moves ON moves.id = m.tab_id
+    QUALIFY row_number() OVER (PARTITION BY kept_id, group_id ORDER BY m.id) = 1
+)
+SELECT * FROM moved RIGHT JOIN tabs USING (tab_id)"""
+
+
+def _dumped_value(column: str, kind: str) -> str:
+    clock = "'%Y-%m-%d %H:%M:%S.%f'"
+    quoted = r"""coalesce('"' || replace(replace(e, '\', '\\'), '"', '\"') || '"', 'NULL')"""
+    text = {
+        "timestamp_ntz": f"strftime({column}, {clock})",
+        "timestamp": f"strftime({column} AT TIME ZONE 'UTC', {clock}) || '+00'",
+        "array<string>": f"'{{' || {joined(f'[{quoted} FOR e IN {column}]', ',')} || '}}'",
+    }.get(kind, f"{column}::VARCHAR")
+    for code, letter in ((92, "\\"), (9, "t"), (10, "n"), (13, "r")):
+        text = rf"replace({text}, chr({code}), '\{letter}')"
+    return rf"coalesce({text}, '\N')"
+
+
+DATABASE_DUMP = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, id, concat_ws(chr(9),
+        {", ".join(_dumped_value(*column.split()) for column in schema.split(", "))}) AS line
+    FROM {name}"""
+    for name, schema in STORE_TABLES.items()
+)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linkmail.links import Links
+from linkmail.plans.backup import import_tables
 from linkmail.queries.common import link_listing, mail_listing, working_store
 from linkmail.schemas import LINK_TABLES
 from linkmail.sources.store import Store
@@ -26,6 +27,14 @@ def watch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_listing(store)
 
 
+def watch_reused_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A log of every save that landed: its number under its file name, and whether it changed."""
+    store = _result_store(spark)
+    files = read_table(spark, data_dir, "snapshot_file")
+    backfill(files, "modified_at", partial(views.save_log, store))
+    return store.table("save_log").drop("content_hash")
+
+
 def mail_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetches into the mail table, a commit per batch, and return that table."""
     store = working_store(spark, data_dir, "email")
@@ -53,8 +62,9 @@ def stream_latest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed of discoveries: the first sighting of each URL that ``tab`` doesn't hold."""
     store = _result_store(spark)
-    captures, tab = read_table(spark, data_dir, "tab_capture"), read_table(spark, data_dir, "tab")
-    backfill(captures, "received_at", partial(views.new_urls, store, tab=tab))
+    import_tables(store, {"tab": read_table(spark, data_dir, "tab")})
+    captures = read_table(spark, data_dir, "tab_capture")
+    backfill(captures, "received_at", partial(views.new_urls, store))
     return store.table("new_url")
 
 

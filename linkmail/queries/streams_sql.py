@@ -44,3 +44,11 @@ SELECT message_id, target_year, sender_domain, subject, date,
 FROM matches WHERE {in_year("target_year")}
 QUALIFY row_number() OVER (
     PARTITION BY target_year, sender_domain ORDER BY date DESC, message_id DESC) = 1"""
+
+WATCH_REUSED_NAMES = """
+SELECT file_id, path, modified_at, row_number() OVER saves AS save_number,
+       lag(file_id) OVER saves AS previous_file_id,
+       CASE WHEN lag(file_id) OVER saves IS NULL THEN 'first'
+            WHEN lag(content) OVER saves = content THEN 'same' ELSE 'changed' END AS change
+FROM snapshot_file WHERE regexp_full_match(path, '(?s)tabs[^/]*[.]json')
+WINDOW saves AS (PARTITION BY path ORDER BY modified_at, file_id)"""

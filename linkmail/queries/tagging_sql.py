@@ -1,6 +1,6 @@
 """DuckDB statements for :mod:`linkmail.queries.tagging`."""
 
-from linkmail.queries.common_sql import HOST, MEMBERS, TAGGED_GROUPS
+from linkmail.queries.common_sql import HOST, MEMBERS, TAGGED_GROUPS, VIDEOS
 
 GROUP_TAGS = f"""WITH {TAGGED_GROUPS}
 SELECT group_id AS id, string_agg(tag, '|' ORDER BY tag) AS tags, count(*) AS tag_count
@@ -46,13 +46,7 @@ SELECT host, count(DISTINCT t.id) AS tab_count, count(*) FILTER (m.id IS NULL) A
        max(updated_at) AS last_updated_at
 FROM hosted t LEFT JOIN members m ON m.tab_id = t.id GROUP BY host"""
 
-VIDEO_URL_MERGE = f"""WITH {MEMBERS}, videos AS (
-    SELECT *, string_split(regexp_extract(url, '^[^?#]*[?]([^#]*)', 1), '&') AS parameters,
-           array_to_string([p FOR p IN parameters IF split_part(p, '=', 1) <> 't'], '&') AS rest,
-           concat(regexp_extract(url, '^[^?#]*'), '?' || nullif(rest, ''),
-                  regexp_extract(url, '(?s)#.*')) AS canonical_url
-    FROM tab WHERE contains(url, 'tube.example/watch')
-)
+VIDEO_URL_MERGE = f"""WITH {MEMBERS}, {VIDEOS}
 SELECT canonical_url, count(DISTINCT v.id) AS variant_count,
        first(v.url ORDER BY updated_at DESC NULLS LAST, v.id DESC) AS latest_url,
        first(v.title ORDER BY updated_at DESC NULLS LAST, v.id DESC) AS title,

@@ -2,9 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Jobs are independent of the session zone; this is for ad-hoc SQL and printed times.
-    "spark.sql.session.timeZone": "UTC",
+# Those that a running session can still take.
+RUNTIME_SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no min/max statistics, so date filters would skip nothing.
@@ -14,6 +13,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = RUNTIME_SETTINGS | {
+    # Jobs are independent of the session zone; this is for ad-hoc SQL and printed times.
+    "spark.sql.session.timeZone": "UTC",
     # One micro-batch needs more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for each expression makes plans several times slower to build.
@@ -25,3 +29,10 @@ SETTINGS = {
 def session_builder(app_name: str = "linkmail") -> SparkSession.Builder:
     """A builder with the recommended settings, which the caller can still override."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def apply_runtime_settings(spark: SparkSession) -> None:
+    """Give a caller's own session the ``RUNTIME_SETTINGS`` that it hasn't set. A store does so."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import re
-from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 # A file stream would otherwise ignore a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-_renaming = Lock()
+# Makes a reader or writer take its paths as they are, as Spark's own file streams do.
+LITERAL_PATHS = {"__globPaths__": "false"}
+
+
+class ListedFile(NamedTuple):
+    modified_ms: int
+    name: str
+    size: int
 
 
 def literal_pattern(path: str) -> str:
@@ -45,10 +52,15 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def holds(self, glob: str) -> bool:
-        """Whether a direct child of this folder matches ``glob``."""
+    def files(self, glob: str) -> list[ListedFile]:
+        """The files directly in this folder, or this file itself, whose names match ``glob``."""
         matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
-        return self.is_folder() and len(self._fs.listStatus(self._path, matches)) > 0
+        found = self._fs.listStatus(self._path, matches) if self.exists() else ()
+        return [
+            ListedFile(status.getModificationTime(), status.getPath().getName(), status.getLen())
+            for status in found
+            if status.isFile()
+        ]
 
     def child_names(self) -> list[str]:
         if not self.exists():
@@ -80,13 +92,6 @@ class Location:
             stream.close()
 
     def rename(self, target: Location) -> None:
-        """Give this file or folder a name that is still free.
-
-        HDFS refuses a taken name by itself. Elsewhere it is checked first, which can't rule out
-        another process taking it in the same instant.
-        """
-        with _renaming:
-            if not target.exists() and self._fs.rename(self._path, target._path):
-                return
-        failure = FileExistsError if target.exists() else OSError
-        raise failure(f"Cannot rename {self.uri} to {target.uri}.")
+        """Give this file or folder a name that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot rename {self.uri} to {target.uri}.")

@@ -1,57 +1,65 @@
-"""A folder of Parquet tables that change together.
+"""The sink of all loads: Parquet tables in batch-numbered folders.
 
-Plain Parquet can neither update a row nor change two tables at once. So a job writes only its new
-and changed rows, each table's to a fresh folder, and then publishes one small file that lists the
-folders of every table. Until then readers see the previous state, and a job that dies leaves
-nothing visible. No data file is ever overwritten or removed.
+::
 
-Operators never see this class, so a table format with ``MERGE`` can take its place.
+    <root>/<table>/<batch>/         the whole table after that batch
+    <root>/<table>/<batch>.added/   rows that the batch appended
+    <root>/_complete/<batch>        an empty file, made when all its tables are written
+
+Readers ignore a batch without its marker, so the tables change together and a job that dies leaves
+nothing visible. A table that is written by key is bucketed by it: an upsert shuffles only the batch
+and rewrites each bucket where it lies, and a read is a plain scan. A table takes one writer at a
+time. Operators never see this class, so a table format with ``MERGE`` can take its place.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkmail.links import Links
-from linkmail.operators.keyed import last_per_key, matching
+from linkmail.operators.keyed import Combine, upserted
 from linkmail.schemas import LINK_TABLES, STORE_TABLES
+from linkmail.session import apply_runtime_settings
+from linkmail.sources.buckets import read_bucketed, write_bucketed
 from linkmail.sources.files import Location, literal_pattern
-from linkmail.sources.listings import ListedTable, Listing, latest_listing, publish
 from linkmail.sources.tables import empty_table, read_table, table_path
+from linkmail.workspace import side_by_side
 
-MAX_CHANGE_FOLDERS = 16
+NATURAL_KEYS = {"tab": ["url"], "email": ["message_id"]}
+# Searches filter on this column, so sorting each bucket by it lets Parquet statistics skip rows.
+SORTED_BY = {"email": "date"}
+# An upsert doubles a table's buckets when they have grown beyond this.
+MAX_BUCKET_BYTES = 2 * 2**30
 
-# Compacted tables are sorted by what lookups filter on, so that Parquet statistics skip files.
-SORT_ORDER = {
-    "tab": ["id"],
-    "tab_group": ["id"],
-    "tab_group_tab": ["group_id", "id"],
-    "email": ["date", "id"],
-}
+_RESET, _ADDED, _LAYOUT_FILE = "reset", ".added", "_layout.json"
+# A key of several columns is stored as one struct, in which nulls compare equal.
+_COMPOUND_KEY = "_key"
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows that the table doesn't hold yet."""
+    """Add rows. With a ``key``, there must be one per key, and those already stored are skipped."""
 
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add rows, one per key, each in place of any stored row with that key."""
+    """Merge in one row per key as :func:`upserted` does. Only a compound key may hold nulls."""
 
     rows: DataFrame
-    key: Sequence[str] = ("id",)
+    key: Sequence[str]
+    combine: Mapping[str, Combine] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -64,219 +72,214 @@ class Replace:
 Change = Append | Upsert | Replace
 
 
-class ConflictError(RuntimeError):
-    """Another job changed the same tables first. Refresh the store and run the job again."""
+@dataclass(frozen=True)
+class _Layout:
+    """What a folder's Parquet files don't say about their table."""
+
+    schema: str
+    key: Sequence[str] = ()
+    buckets: int = 0
+    last_id: int = 0
+    # Where the rows lie instead, for a table that the store started from.
+    source: str | None = None
+
+    @property
+    def bucket_column(self) -> str:
+        return self.key[0] if len(self.key) == 1 else _COMPOUND_KEY
+
+    def stored_form(self, rows: DataFrame) -> DataFrame:
+        columns = StructType.fromDDL(self.schema)
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+        return typed.withColumn(_COMPOUND_KEY, F.struct(*self.key)) if len(self.key) > 1 else typed
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, self.bucket_column) if self.key else rows
 
 
 class Store:
-    """The store at ``root``, as it was when this object last opened, refreshed or changed it."""
+    """The store at ``root``, as it was when this object last opened, refreshed or changed it.
+
+    Tables that are bucketed for the first time get ``buckets``: by default the session's shuffle
+    partitions or, if it sets none, its cores.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        apply_runtime_settings(spark)
         self.spark = spark
         self.root = Location(spark, root)
-        self._listing = latest_listing(self.root, Listing())
+        chosen = buckets or spark.conf.get("spark.sql.shuffle.partitions", None)
+        self._buckets = int(chosen or spark.sparkContext.defaultParallelism)
+        self.refresh()
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> Store:
+    def create(cls, spark: SparkSession, root: str, buckets: int | None = None) -> Store:
         """A new store with four empty tables. To empty an existing one, :meth:`reset` it."""
-        return cls._new(spark, root, {})
+        store = cls._unused(spark, root, buckets)
+        store.reset()
+        return store
 
     @classmethod
     def from_tables(
         cls, spark: SparkSession, root: str, folder: str, names: Collection[str] = STORE_TABLES
     ) -> Store:
         """A new store that starts as the named tables of ``folder``, which it reads in place."""
+        store = cls._unused(spark, root, None)
         ids = [read_table(spark, folder, n).select(F.lit(n).alias("name"), "id") for n in names]
         last_ids = dict(reduce(DataFrame.union, ids).groupBy("name").max("id").collect())
-        adopted = {
-            name: ListedTable(
-                STORE_TABLES[name],
-                base=Location(spark, table_path(folder, name)).uri,
-                last_id=last_ids.get(name, 0),
-            )
-            for name in names
-        }
-        return cls._new(spark, root, adopted)
+        batch = store._new_batch(_RESET)
+        for name in names:
+            source = Location(spark, table_path(folder, name)).uri
+            layout = _Layout(STORE_TABLES[name], last_id=last_ids.get(name, 0), source=source)
+            _describe(store.root / name / batch, layout)
+        store._complete(batch)
+        return store
 
     @classmethod
-    def _new(cls, spark: SparkSession, root: str, tables: dict[str, ListedTable]) -> Store:
-        store = cls(spark, root)
+    def _unused(cls, spark: SparkSession, root: str, buckets: int | None) -> Store:
+        store = cls(spark, root, buckets)
         if store.exists():
             raise FileExistsError(f"There is a store at {store.root.uri} already.")
-        store._start_over(tables)
         return store
 
     def exists(self) -> bool:
-        return self._listing.version > 0
+        return bool(self._batches)
 
     def reset(self) -> None:
         """Empty the four tables, and forget all other tables and how far streams have come."""
-        self._start_over({})
+        self._complete(self._new_batch(_RESET))
 
     def refresh(self) -> None:
-        """Catch up with what other jobs have committed."""
-        self._listing = latest_listing(self.root, self._listing)
+        """Catch up with the batches that other jobs have completed."""
+        batches = (self.root / "_complete").child_names()
+        resets = [index for index, batch in enumerate(batches) if _label(batch) == _RESET]
+        self._batches = batches[resets[-1] :] if resets else []
+
+    def times_committed(self, label: str) -> int:
+        """How many batches since the last reset were committed under ``label``."""
+        return sum(_label(batch) == label for batch in self._batches)
 
     def has(self, name: str) -> bool:
-        return name in self._listing.tables
+        return name in STORE_TABLES or bool(self._folders(name))
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table as of now; later commits don't affect the returned DataFrame."""
-        table = self._listed(name)
-        return self._merged(table, table.folders)
+        return self._stored(name).drop(_COMPOUND_KEY)
 
     def links(self) -> Links:
         return Links(*(self.table(name) for name in LINK_TABLES))
 
-    def lookup(self, name: str, batch: DataFrame, by: str, *columns: str) -> DataFrame:
-        """Column ``by`` and the given ones, for the rows whose ``by`` occurs in ``batch``.
-
-        Rows are picked before pending changes are applied, so a small batch shuffles little
-        however many are pending. That needs a ``by`` that upserts never alter.
-        """
-        table = self._listed(name)
-        if not table.key or len(table.folders) < 2:
-            return matching(self.table(name).select(by, *columns), batch, [by])
-        needed = dict.fromkeys([by, *columns, *table.key, "_layer"])
-        versions = reduce(DataFrame.union, self._layers(table, table.folders)).select(*needed)
-        latest = last_per_key(matching(versions, batch, [by]), table.key, ["_layer"])
-        return latest.select(by, *columns)
+    def aligned(self, name: str, batch: DataFrame) -> DataFrame:
+        """``batch`` partitioned like a table, so that a join on its key won't shuffle the table."""
+        return self._layout(name).in_buckets(batch)
 
     def last_id(self, name: str) -> int:
         """The highest id that a table has ever held, so that a deleted row's id isn't reused."""
-        return self._listed(name).last_id
-
-    def progress(self, job: str) -> int | None:
-        """The number that ``job`` last committed along with its changes."""
-        return self._listing.progress.get(job)
+        return self._layout(name).last_id
 
     def stream_folder(self, name: str) -> str:
         """Where a stream into this store keeps its checkpoint. A reset starts a new one."""
-        return f"{self.root.uri}/streams/{self._listing.reset_at}/{name}"
-
-    def commit(
-        self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None
-    ) -> None:
-        """Write the changes side by side, then publish all of them and ``progress`` at once.
-
-        Jobs may run at the same time if they change different tables, where the three link tables
-        count as one. Otherwise the later commit raises :class:`ConflictError`.
-        """
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._apply), name, change)
-                for name, change in changes.items()
-            }
-        written = {name: write.result() for name, write in writes.items()}
-        while not self._try_publish(written, dict(progress or {})):
-            continue
-
-    def compact(self) -> None:
-        """Rewrite every changed table as one sorted folder, which makes reading it cheaper."""
-        changed = [name for name, table in self._listing.tables.items() if table.changes]
-        self.commit({name: Replace(_sorted(name, self.table(name))) for name in changed})
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current state doesn't need. Clear them while no job is running."""
-        used = {folder for table in self._listing.tables.values() for folder in table.folders}
-        present = (f"data/{name}" for name in (self.root / "data").child_names())
-        return [self._uri(folder) for folder in present if folder not in used]
-
-    def _listed(self, name: str) -> ListedTable:
+        return f"{self.root.uri}/_streams/{self._existing_batches()[0]}/{name}"
+
+    def commit(self, changes: Mapping[str, Change], label: str = "load") -> None:
+        """Write the changed tables side by side, and then mark the batch complete."""
+        batch = self._new_batch(label)
+        writes = (partial(self._apply, name, change, batch) for name, change in changes.items())
+        side_by_side(self.spark, *writes)
+        self._complete(batch)
+
+    def _apply(self, name: str, change: Change, batch: str) -> None:
+        schema = change.rows.schema.toNullable().toDDL()
+        layout = before = self._layout(name) if self.has(name) else _Layout(schema)
+        folders = self._folders(name)
+        if isinstance(change, Replace) or not folders:
+            key = NATURAL_KEYS.get(name) or getattr(change, "key", before.key)
+            layout = replace(before, key=list(key), buckets=max(before.buckets, self._buckets))
+            rows = layout.in_buckets(layout.stored_form(change.rows))
+        elif isinstance(change, Append):
+            batch += _ADDED
+            rows = layout.in_buckets(layout.stored_form(change.rows))
+            if change.key:
+                rows = rows.join(self._stored(name), layout.bucket_column, "left_anti")
+        else:
+            layout = replace(before, key=list(change.key), buckets=self._buckets_needed(name))
+            stored = self._stored(name)
+            if layout != before:
+                stored = layout.in_buckets(layout.stored_form(stored))
+            rows = layout.in_buckets(layout.stored_form(change.rows))
+            rows = upserted(stored, rows, layout.bucket_column, change.combine)
+        self._write(name, rows, self.root / name / batch, replace(layout, source=None))
+
+    def _write(self, name: str, rows: DataFrame, folder: Location, layout: _Layout) -> None:
+        ids = Observation()
+        if name in STORE_TABLES:
+            last_id = F.greatest(F.max("id"), F.lit(layout.last_id))
+            rows = rows.observe(ids, last_id.alias("last_id"))
+        if layout.key:
+            column = layout.bucket_column
+            write_bucketed(rows, folder.uri, column, layout.buckets, SORTED_BY.get(name, column))
+        else:
+            rows.write.parquet(folder.uri)
+        _describe(folder, replace(layout, **ids.get) if name in STORE_TABLES else layout)
+
+    def _stored(self, name: str) -> DataFrame:
+        layout, folders = self._layout(name), self._folders(name)
+        if not folders:
+            return empty_table(self.spark, layout.schema)
+        if not layout.key:
+            patterns = (literal_pattern(uri) for uri in self._data_uris(name))
+            return self.spark.read.schema(layout.schema).parquet(*patterns)
+        schema = layout.stored_form(empty_table(self.spark, layout.schema)).schema.toNullable()
+        pattern = f"{(self.root / name).pattern}/{{{','.join(folders)}}}"
+        column = layout.bucket_column
+        return read_bucketed(self.spark, pattern, schema.toDDL(), column, layout.buckets)
+
+    def _folders(self, name: str) -> list[str]:
+        """The table's newest whole folder, if any, and those added since."""
+        complete = set(self._existing_batches())
+        present = (self.root / name).child_names()
+        written = [folder for folder in present if folder.removesuffix(_ADDED) in complete]
+        wholes = [index for index, folder in enumerate(written) if not folder.endswith(_ADDED)]
+        return written[max(wholes, default=0) :]
+
+    def _data_uris(self, name: str) -> list[str]:
+        first, *added = (f"{self.root.uri}/{name}/{folder}" for folder in self._folders(name))
+        return [self._layout(name, index=0).source or first, *added]
+
+    def _layout(self, name: str, index: int = -1) -> _Layout:
+        if folders := self._folders(name):
+            described = self.root / f"{name}/{folders[index]}/{_LAYOUT_FILE}"
+            return _Layout(**json.loads(described.read_text()))
+        if name not in STORE_TABLES:
+            raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
+        return _Layout(STORE_TABLES[name])
+
+    def _buckets_needed(self, name: str) -> int:
+        size = sum(Location(self.spark, uri).size_bytes() for uri in self._data_uris(name))
+        buckets = self._layout(name).buckets or self._buckets
+        while size > buckets * MAX_BUCKET_BYTES:
+            buckets *= 2
+        return buckets
+
+    def _existing_batches(self) -> list[str]:
         if not self.exists():
             raise FileNotFoundError(f"There is no store at {self.root.uri}.")
-        if not self.has(name):
-            raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
-        return self._listing.tables[name]
+        return self._batches
 
-    def _uri(self, folder: str) -> str:
-        """The store's own folders are listed relative to its root, so that it can be moved."""
-        return f"{self.root.uri}/{folder}" if folder.startswith("data/") else folder
+    def _new_batch(self, label: str) -> str:
+        """``<number>-<attempt>-<label>``. The attempt keeps it apart from one that died."""
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"{label!r} must consist of letters, digits, '_' and '-'.")
+        number = int(self._batches[-1].split("-")[0]) + 1 if self._batches else 0
+        return f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
 
-    def _bytes(self, folder: str) -> int:
-        return Location(self.spark, self._uri(folder)).size_bytes()
+    def _complete(self, batch: str) -> None:
+        (self.root / f"_complete/{batch}").write_bytes(b"")
+        self.refresh()
 
-    def _read(self, table: ListedTable, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table.schema)
-        paths = (literal_pattern(self._uri(folder)) for folder in folders)
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def _layers(self, table: ListedTable, folders: list[str]) -> list[DataFrame]:
-        return [
-            self._read(table, [folder]).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(folders)
-        ]
-
-    def _merged(self, table: ListedTable, folders: list[str]) -> DataFrame:
-        """The rows of the folders, oldest first, without those that a later folder replaces.
-
-        An anti join does it, so that filters and the choice of columns still reach the files.
-        """
-        if not table.key or len(folders) < 2:
-            return self._read(table, folders)
-        layers = self._layers(table, folders)
-        old = reduce(DataFrame.union, layers[:-1]).alias("old")
-        new = reduce(DataFrame.union, layers[1:]).alias("new")
-        replaced = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in table.key]
-        kept = old.join(new, [*replaced, F.col("old._layer") < F.col("new._layer")], "left_anti")
-        return kept.union(layers[-1]).drop("_layer")
-
-    def _apply(self, name: str, change: Change) -> ListedTable:
-        schema = change.rows.schema.toNullable()
-        table = self._listed(name) if self.has(name) else ListedTable(schema.toDDL())
-        folder, last_id = self._write(name, table, change.rows)
-        if isinstance(change, Replace):
-            return ListedTable(table.schema, base=folder, last_id=last_id)
-        if len(table.changes) >= MAX_CHANGE_FOLDERS:
-            table = self._folded(name, table)
-        key = list(change.key) if isinstance(change, Upsert) else table.key
-        return replace(table, changes=[*table.changes, folder], key=key, last_id=last_id)
-
-    def _folded(self, name: str, table: ListedTable) -> ListedTable:
-        """Merge the change folders into one, or into the base once they are a quarter of it."""
-        if table.base and self._bytes(table.base) > 4 * sum(map(self._bytes, table.changes)):
-            folder, _ = self._write(name, table, _sorted(name, self._merged(table, table.changes)))
-            return replace(table, changes=[folder])
-        folder, _ = self._write(name, table, _sorted(name, self.table(name)))
-        return replace(table, base=folder, changes=[], key=[])
-
-    def _write(self, name: str, table: ListedTable, rows: DataFrame) -> tuple[str, int]:
-        """Write rows to a new folder; return it and the table's highest id afterwards."""
-        folder = f"data/{name}-{uuid.uuid4().hex}"
-        columns = StructType.fromDDL(table.schema)
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
-        if name not in STORE_TABLES:
-            typed.write.parquet(self._uri(folder))
-            return folder, table.last_id
-        ids = Observation()
-        last_id = F.greatest(F.max("id"), F.lit(table.last_id))
-        typed.observe(ids, last_id.alias("last")).write.parquet(self._uri(folder))
-        return folder, ids.get["last"]
-
-    def _try_publish(self, written: dict[str, ListedTable], progress: dict[str, int]) -> bool:
-        seen, latest = self._listing, latest_listing(self.root, self._listing)
-        related = {*written, *(LINK_TABLES if written.keys() & LINK_TABLES else ())}
-        overtaken = any(latest.tables.get(name) != seen.tables.get(name) for name in related)
-        if overtaken or latest.reset_at != seen.reset_at:
-            raise ConflictError(f"Another job has changed {sorted(related)} in {self.root.uri}.")
-        listing = Listing(
-            latest.version + 1, latest.reset_at, latest.tables | written, latest.progress | progress
-        )
-        try:
-            publish(self.root, listing)
-        except FileExistsError:
-            return False
-        self._listing = listing
-        return True
-
-    def _start_over(self, tables: dict[str, ListedTable]) -> None:
-        empty = {name: ListedTable(schema) for name, schema in STORE_TABLES.items()}
-        version = latest_listing(self.root, self._listing).version + 1
-        listing = Listing(version, reset_at=version, tables=empty | tables)
-        publish(self.root, listing)
-        self._listing = listing
-
-
-def _sorted(name: str, rows: DataFrame) -> DataFrame:
-    return rows.orderBy(*SORT_ORDER[name]) if name in SORT_ORDER else rows
+
+def _label(batch: str) -> str:
+    return batch.split("-", 2)[-1]
+
+
+def _describe(folder: Location, layout: _Layout) -> None:
+    (folder / _LAYOUT_FILE).write_text(json.dumps(asdict(layout)))

@@ -1,17 +1,14 @@
 """Running a streaming job over an archived table, to build its state and result from history."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkmail.streaming.sink import drain
 from linkmail.workspace import ScratchFolder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def backfill(
     table: DataFrame,
@@ -39,25 +36,11 @@ def backfill(
     landed.make_folder()
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     writer = job(reader.parquet(landed.pattern))
-    with _partitions_unless_set(spark, spark.sparkContext.defaultParallelism):
-        for index in range(batches):
-            batch, target = waiting / f"batch={index}", landed / str(index)
-            if batch.exists():
-                batch.rename(target)
-            else:
-                # Even without input the job must run, to create its tables.
-                table.limit(0).write.parquet(target.uri)
-            drain(writer)
-
-
-@contextmanager
-def _partitions_unless_set(spark: SparkSession, count: int) -> Iterator[None]:
-    """Adaptive execution can't resize a stream's state, so Spark's default of 200 rarely fits."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+    for index in range(batches):
+        batch, target = waiting / f"batch={index}", landed / str(index)
+        if batch.exists():
+            batch.rename(target)
+        else:
+            # Even without input the job must run, to create its tables.
+            table.limit(0).write.parquet(target.uri)
+        drain(writer)

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linkmail.operators.mail_load import received_since
 from linkmail.plans.mail_ingest import LoadCounts, load_fetches
-from linkmail.plans.snapshot_ingest import load_files
+from linkmail.plans.snapshot_ingest import LOG, load_files
 from linkmail.sources.mail_feeds import fetches_from, stream_export_lines
-from linkmail.sources.snapshot_files import only_snapshots, stream_snapshots
 from linkmail.sources.store import Store
-from linkmail.streaming.sink import Progress, into_store
+from linkmail.streaming.sink import into_store, snapshots_into_store
 
 
 def watch_snapshots(
@@ -20,14 +19,11 @@ def watch_snapshots(
 ) -> DataStreamWriter:
     """Load the backlog of a folder and then each new snapshot, or a stream of landed files.
 
-    Every batch is an ordinary load, so the store ends up as if all files had come at once. Each
-    source that feeds the same store needs a ``name`` of its own.
+    Every batch is an ordinary load, so the store ends up as if all files had come at once. A file
+    that is saved again under the same name is a new file. Each stream of landed files that feeds
+    the same store needs a ``name`` of its own.
     """
-    if isinstance(source, DataFrame):
-        files = only_snapshots(source)
-    else:
-        files = stream_snapshots(store.spark, source, files_per_batch)
-    return into_store(files, store, name, load_files)
+    return snapshots_into_store(source, store, name, load_files, LOG, files_per_batch)
 
 
 def follow_mail(
@@ -46,11 +42,11 @@ def follow_mail(
     if not isinstance(source, DataFrame):
         source = stream_export_lines(store.spark, source, files_per_batch)
 
-    def load(current: Store, batch: DataFrame, progress: Progress) -> None:
+    def load(current: Store, batch: DataFrame, label: str) -> None:
         fetches = fetches_from(store.spark, batch)
         if since:
             fetches = received_since(fetches, since)
-        counts = load_fetches(current, fetches, f"{name}_sequence", progress)
+        counts = load_fetches(current, fetches, f"{name}_sequence", label)
         if report:
             report(counts)
 

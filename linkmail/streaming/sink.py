@@ -1,39 +1,38 @@
 """Committing the batches of a stream to a store exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from linkmail.sources.files import Location
+from linkmail.sources.snapshot_files import only_snapshots, unseen_snapshots
 from linkmail.sources.store import Store, Upsert
-from linkmail.workspace import scratch_scope
+from linkmail.workspace import ScratchFolder, scratch_scope
 
-Progress = Mapping[str, int]
-BatchJob = Callable[[Store, DataFrame, Progress], object]
+# Takes the store, a batch, and the label under which it must commit its changes.
+BatchJob = Callable[[Store, DataFrame, str], object]
 
 
 def into_store(stream: DataFrame, store: Store, name: str, job: BatchJob) -> DataStreamWriter:
-    """A writer that calls ``job(store, batch, progress)``. The caller sets a trigger and starts it.
+    """A writer that runs ``job`` on each batch. The caller sets a trigger and starts it.
 
-    Spark repeats the batch that was under way when a stream stopped. The job must commit
-    ``progress`` together with its changes, so that a repeat of a committed batch can be skipped.
+    Spark repeats the batch that was under way when a stream stopped. If the store has its label
+    already, the repeat is skipped.
     """
 
     def run_once(batch: DataFrame, batch_id: int) -> None:
-        # A view of its own, as other streams may be using the same object.
-        current = copy(store)
-        current.refresh()
+        current = _own_view(store)
         # A new checkpoint has a new query id and counts its batches from 0 again.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        stream_id = f"{name}/{query_id}"
-        committed = current.progress(stream_id)
-        if committed is None or batch_id > committed:
-            with scratch_scope():
-                job(current, batch, {stream_id: batch_id})
-        else:
+        label = f"{name}-{query_id}-{batch_id}"
+        if current.times_committed(label):
             # Stateful operators save their state only when the batch is run.
             batch.write.format("noop").mode("append").save()
+        else:
+            with scratch_scope():
+                job(current, batch, label)
         store.refresh()
 
     return (
@@ -44,14 +43,48 @@ def into_store(stream: DataFrame, store: Store, name: str, job: BatchJob) -> Dat
 
 
 def into_table(updates: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataStreamWriter:
-    """A writer that keeps a table equal to a streaming aggregate, writing only changed rows."""
+    """A writer that keeps a table equal to a streaming aggregate."""
 
-    def upsert(current: Store, batch: DataFrame, progress: Progress) -> None:
-        current.commit({name: Upsert(batch, key)}, progress)
+    def upsert(current: Store, batch: DataFrame, label: str) -> None:
+        current.commit({name: Upsert(batch, key)}, label)
 
     return into_store(updates, store, name, upsert)
 
 
+def snapshots_into_store(
+    source: str | DataFrame, store: Store, name: str, job: BatchJob, log: str, files_per_batch: int
+) -> DataStreamWriter:
+    """:func:`into_store` for the snapshots in a stream of landed files or directly in a folder.
+
+    A folder is listed on every trigger. ``job`` must record each ``file_id`` in the table ``log``,
+    which is then all the progress there is: a name that comes back is simply a file not yet logged.
+    """
+    if isinstance(source, DataFrame):
+        return into_store(only_snapshots(source), store, name, job)
+    spark, folder = store.spark, Location(store.spark, source)
+    if not folder.is_folder():
+        raise FileNotFoundError(f"There is no folder at {folder.uri}.")
+
+    def catch_up(tick: DataFrame, tick_id: int) -> None:
+        current = _own_view(store)
+        seen = current.table(log) if current.has(log) else None
+        for files in unseen_snapshots(spark, folder, seen, files_per_batch):
+            with scratch_scope():
+                job(current, files, name)
+        store.refresh()
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    checkpoint = ScratchFolder(spark, lasting=True).uri
+    return ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(catch_up)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process all input that is there, from where the last run stopped, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _own_view(store: Store) -> Store:
+    """Other streams may be using the same object."""
+    current = copy(store)
+    current.refresh()
+    return current

@@ -1,10 +1,11 @@
 """Result tables that follow a stream. Each job writes to the store's table called ``name``.
 
 Aggregates are combined in every task before the shuffle, so a hot host, tag or sender is no
-burden. A batch writes only the rows that it changes.
+burden. Every table is bucketed by the key that the next batch looks up, and so is never shuffled.
 """
 
 from dataclasses import replace
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from linkmail.functions.groups import name_key
 from linkmail.functions.snapshots import export_name
 from linkmail.functions.urls import host
 from linkmail.links import Links
-from linkmail.operators.captures import ROW_KEY, first_sightings
-from linkmail.operators.keyed import first_per_key, last_per_key, matching, not_in
+from linkmail.operators import saves
+from linkmail.operators.captures import captured_tabs, first_sightings
+from linkmail.operators.keyed import first_per_key, last_per_key, upserted
 from linkmail.operators.search import PRESET_TERM, search_mail_by_year
 from linkmail.operators.tags import tag_index
 from linkmail.sources.store import Append, Change, Replace, Store, Upsert
-from linkmail.streaming.sink import Progress, into_store, into_table
+from linkmail.streaming.sink import into_store, into_table, snapshots_into_store
 from linkmail.workspace import materialize
 
 
@@ -27,16 +29,23 @@ def host_activity(
     store: Store, captures: DataFrame, name: str = "host_activity"
 ) -> DataStreamWriter:
     """Count captured tabs, and those playing a video, per day and host. Resent rows count once."""
-    tabs = _once_each(
-        captures,
-        F.col("captured_at").cast("date").alias("day"),
-        host("url").alias("host"),
-        F.isnotnull("playback_seconds").alias("is_playing"),
-    )
-    counts = tabs.groupBy("day", "host").agg(
-        F.count("*").alias("tab_count"), F.count_if("is_playing").alias("playing_count")
-    )
-    return into_table(counts, store, name, key=["day", "host"])
+
+    def count(current: Store, batch: DataFrame, label: str) -> None:
+        tabs, remembered = _first_deliveries(
+            current,
+            name,
+            batch,
+            F.col("captured_at").cast("date").alias("day"),
+            host("url").alias("host"),
+            F.isnotnull("playback_seconds").alias("is_playing"),
+        )
+        counts = tabs.groupBy("day", "host").agg(
+            F.count("*").alias("tab_count"), F.count_if("is_playing").alias("playing_count")
+        )
+        totals = Upsert(counts, ["day", "host"], combine={"tab_count": add, "playing_count": add})
+        current.commit({name: totals, **remembered}, label)
+
+    return into_store(captures, store, name, count)
 
 
 def url_tag_index(store: Store, links: Links, name: str = "url_tag_index") -> DataStreamWriter:
@@ -46,12 +55,10 @@ def url_tag_index(store: Store, links: Links, name: str = "url_tag_index") -> Da
     stateful stream would run without adaptive execution, and so could not split a pinned tab.
     """
 
-    def extend(current: Store, batch: DataFrame, progress: Progress) -> None:
-        earlier = None
-        if current.has(name):
-            earlier = current.lookup(name, batch, "tab_id", "tag", "group_count", "first_added_at")
-        entries = tag_index(replace(links, tab_group_tab=batch), earlier)
-        current.commit({name: Upsert(entries, key=["tag", "tab_id"])}, progress)
+    def extend(current: Store, batch: DataFrame, label: str) -> None:
+        entries = tag_index(replace(links, tab_group_tab=batch))
+        combine = {"group_count": add, "first_added_at": F.least}
+        current.commit({name: Upsert(entries, ["tag", "tab_id"], combine)}, label)
 
     return into_store(links.tab_group_tab, store, name, extend)
 
@@ -64,21 +71,17 @@ def standing_search(
     return into_table(matches, store, name, key=["target_year", "sender_domain"])
 
 
-def new_urls(
-    store: Store, captures: DataFrame, tab: DataFrame, name: str = "new_url"
-) -> DataStreamWriter:
-    """Announce each URL that ``tab`` lacks once, at its first sighting.
+def new_urls(store: Store, captures: DataFrame, name: str = "new_url") -> DataStreamWriter:
+    """Announce each URL that the store's ``tab`` lacks once, at its first sighting.
 
     The announcements are themselves the memory of what was announced, so there is no other state.
     """
 
-    def announce(current: Store, batch: DataFrame, progress: Progress) -> None:
-        known = tab.select("url")
-        if current.has(name):
-            known = known.union(current.table(name).select("url"))
-        sightings = materialize(first_sightings(batch, "title"))
-        news = not_in(sightings, known, ["url"]).select("url", "capture_id", "received_at", "title")
-        current.commit({name: Append(news)}, progress)
+    def announce(current: Store, batch: DataFrame, label: str) -> None:
+        sightings = current.aligned("tab", first_sightings(batch, "title"))
+        unsaved = sightings.join(current.table("tab"), "url", "left_anti")
+        news = unsaved.select("url", "capture_id", "received_at", "title")
+        current.commit({name: Append(news, key=["url"])}, label)
 
     return into_store(captures, store, name, announce)
 
@@ -92,52 +95,64 @@ def latest_captures(
     position so far, so a late row can change them. The table ``<name>_candidates`` keeps every
     capture in order to find a successor then.
     """
-    candidates = f"{name}_candidates"
-    rows = _once_each(captures, name_key(export_name("group_name")), "captured_at")
-    windows = first_per_key(rows, ["capture_id"], ["position"], tab_count=F.count("*"))
-
-    def update(current: Store, batch: DataFrame, progress: Progress) -> None:
-        changed = materialize(batch)
-        if current.has(name):
-            leaders = _leaders_after(changed, current.table(name), current.table(candidates))
-        else:
-            leaders = Replace(_newest_per_name(changed))
-        current.commit({name: leaders, candidates: Upsert(changed, key=["capture_id"])}, progress)
-
-    return into_store(
-        windows.select("name_key", "capture_id", "captured_at", "tab_count"), store, name, update
-    )
-
-
-def _once_each(captures: DataFrame, *columns: str | Column) -> DataFrame:
-    """``ROW_KEY`` and the given columns of each captured tab, the first time it is delivered.
+    candidates, combine = f"{name}_candidates", {"head": F.least, "tab_count": add}
+
+    def update(current: Store, batch: DataFrame, label: str) -> None:
+        head = F.struct("position", name_key(export_name("group_name")), "captured_at")
+        tabs, remembered = _first_deliveries(current, name, batch, head.alias("head"))
+        known = arrived = first_per_key(
+            tabs.select("capture_id", "head"), ["capture_id"], ["head"], tab_count=F.count("*")
+        )
+        if current.has(candidates):
+            aligned = current.aligned(candidates, arrived)
+            known = upserted(current.table(candidates), aligned, "capture_id", combine)
+        named = known.select("head.name_key", "capture_id", "head.captured_at", "tab_count")
+        newest = last_per_key(
+            named.where("name_key IS NOT NULL"), ["name_key"], ["captured_at", "capture_id"]
+        )
+        changes = {name: Replace(newest), candidates: Upsert(arrived, ["capture_id"], combine)}
+        current.commit(changes | remembered, label)
+
+    return into_store(captures, store, name, update)
+
+
+def save_log(
+    store: Store, source: str | DataFrame, name: str = "save_log", files_per_batch: int = 100_000
+) -> DataStreamWriter:
+    """Log each save that lands in a folder or a stream of files, and whether its content changed.
 
-    ``dropDuplicates`` shuffles every row of a stream, so a tab that is resent without end would
-    swamp one task. Copies are therefore first thinned out in each Arrow batch where they lie.
+    A name may come back any number of times. The table ``<name>_latest`` keeps its last save.
     """
+    latest = f"{name}_latest"
 
-    def thin_out(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+    def append(current: Store, files: DataFrame, label: str) -> None:
+        arrived, earlier = materialize(saves.digests(files)), None
+        if current.has(latest):
+            paths = current.aligned(latest, arrived.select("path").distinct())
+            earlier = current.table(latest).join(paths, "path", "left_semi")
+        logged = materialize(saves.numbered(arrived, earlier))
+        last = Upsert(saves.last_of_each_path(logged), ["path"])
+        current.commit({name: Append(logged), latest: last}, label)
 
-    rows = captures.select(*ROW_KEY, *columns)
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(ROW_KEY))
+    return snapshots_into_store(source, store, name, append, name, files_per_batch)
 
 
-def _leaders_after(changed: DataFrame, leaders: DataFrame, candidates: DataFrame) -> Change:
-    """Changed captures challenge the leaders. Only if a leader itself moved are all compared."""
-    recounted = matching(leaders, changed, ["capture_id"])
-    if recounted.join(changed, ["capture_id", "name_key", "captured_at"], "left_anti").isEmpty():
-        rivals = matching(leaders, changed, ["name_key"]).unionByName(changed)
-        return Upsert(_newest_per_name(rivals), key=["name_key"])
-    unchanged = candidates.join(changed, "capture_id", "left_anti")
-    return Replace(_newest_per_name(unchanged.unionByName(changed)))
+def _first_deliveries(
+    store: Store, name: str, captures: DataFrame, *columns: Column
+) -> tuple[DataFrame, dict[str, Change]]:
+    """The batch's distinct tabs that no earlier batch had, and the change that remembers them.
 
-
-def _newest_per_name(windows: DataFrame) -> DataFrame:
-    """Of two states of one capture, the one with more tabs is the later."""
-    named = windows.where("name_key IS NOT NULL")
-    return last_per_key(named, ["name_key"], ["captured_at", "capture_id", "tab_count"])
+    The table ``<name>_seen`` has one bit per tab: a row for each capture and block of 64 positions.
+    """
+    table = f"{name}_seen"
+    block = F.struct("capture_id", F.shiftright("position", 6).alias("number"))
+    tabs = captured_tabs(captures, *columns).withColumns(
+        {"block": block, "bit": F.expr("shiftleft(1L, position & 63)")}
+    )
+    if store.has(table):
+        tabs = store.aligned(table, tabs).join(store.table(table), "block", "left")
+        tabs = tabs.where("coalesce(bits, 0) & bit = 0").drop("bits")
+    tabs = materialize(tabs)
+    marks = tabs.groupBy("block").agg(F.bit_or("bit").alias("bits"))
+    either = {"bits": lambda stored, new: stored.bitwiseOR(new)}
+    return tabs, {table: Upsert(marks, ["block"], either)}

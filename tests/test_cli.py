@@ -8,7 +8,7 @@ from linkmail.cli import main
 from tests.support import payload, snapshot
 
 
-def test_from_landed_files_to_answers(spark, tmp_path, capsys):
+def test_from_landed_files_to_answers(spark, tmp_path, capsys, caplog):
     def run(*arguments) -> list[str]:
         main([str(argument) for argument in arguments])
         return capsys.readouterr().out.splitlines()
@@ -31,7 +31,10 @@ def test_from_landed_files_to_answers(spark, tmp_path, capsys):
     assert hit.startswith("shop.example\t") and hit.endswith("#inbox/m1")
     assert run("search", store, "black friday", 2023) == []
     assert len(run("size", store)) == 9
-    assert run("compact", store) != []
+    assert run("open", store, "unheard of") == []
+    assert "No links found for name 'unheard of'" in caplog.text
+    run("dump", store, tmp_path / "dump")
+    run("import-dump", store, tmp_path / "dump")
     assert run("check", store) == []
 
     run("export", store, tmp_path / "backup")

@@ -13,8 +13,11 @@ from linkmail.operators.components import connected_components
 from linkmail.operators.fingerprints import fingerprints
 from linkmail.operators.ids import fill_ids
 from linkmail.operators.ordering import SLICE, Slices, in_sequence, with_rank
+from linkmail.operators.pairs import pairs_within
 from linkmail.operators.similarity import similar_groups
-from tests.support import day, fingerprint, links_of, rows, table
+from linkmail.operators.skew import lookup
+from linkmail.operators.tags import tag_cooccurrence
+from tests.support import bag, day, fingerprint, links_of, rows, table
 
 
 def skewed_rows() -> list[tuple]:
@@ -89,13 +92,13 @@ def test_components_of_a_chain_a_star_a_cycle_and_pairs(spark):
     assert sorted(found.values()) == sorted(sorted(set(sum(shape, ()))) for shape in shapes)
 
 
-@pytest.mark.parametrize("turns_per_task", [25, 10_000])
-def test_claims_are_settled_as_if_one_by_one(spark, turns_per_task):
+def test_claims_are_settled_as_if_one_by_one(spark, cluster_like):
     random = Random(3)
     wishes = [{"copy"}] * 60 + [{f"chain{step}", f"chain{step + 1}"} for step in range(70)]
     wishes += [{f"k{random.randrange(40)}" for _ in range(3)} for _ in range(40)] + [{"alone"}]
     claimants = random.sample(range(1000), len(wishes))
-    taken, losers = set(), []
+    taken, losers = {"k0", "chain20"}, []
+    stored = table(spark, "key string", [(key,) for key in taken])
     for claimant, keys in zip(claimants, wishes):
         if keys & taken:
             losers.append((claimant,))
@@ -104,7 +107,7 @@ def test_claims_are_settled_as_if_one_by_one(spark, turns_per_task):
 
     listed = [(claimants[turn], turn, key) for turn, keys in enumerate(wishes) for key in keys]
     claims = table(spark, "claimant bigint, turn int, key string", listed)
-    assert sorted(rows(losing_claimants(claims, turns_per_task))) == sorted(losers)
+    assert sorted(rows(losing_claimants(claims, stored))) == sorted(losers)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
@@ -122,6 +125,33 @@ def test_similar_groups_misses_no_pair(spark, threshold):
     assert sorted(rows(similar_groups(links_of(spark, members), threshold))) == expected
 
 
+def partition_sizes(result) -> list[int]:
+    return [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
+
+
+def test_the_pairs_of_identical_groups_are_spread_over_all_partitions(spark, cluster_like):
+    sizes = partition_sizes(similar_groups(links_of(spark, dict.fromkeys(range(4000), [1, 2]))))
+    assert sum(sizes) == 4000 * 3999 // 2
+    assert len(sizes) == 4 and max(sizes) < 0.35 * sum(sizes)
+
+
+def test_the_pairs_of_a_huge_basket_are_spread_over_all_partitions(spark, cluster_like):
+    basket = spark.range(3000).selectExpr("0 AS key", "id")
+    sizes = partition_sizes(pairs_within(basket, ["key"], "id"))
+    assert sum(sizes) == 3000 * 2999 // 2
+    assert len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes)
+    groups = table(spark, "tab_group", [(n, f"g{n}", list(map(str, range(600)))) for n in (1, 2)])
+    assert tag_cooccurrence(groups).count() == 600 * 599
+
+
+def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark, cluster_like):
+    facts = spark.range(4000).selectExpr("id", "if(id < 3900, 0, nullif(id, 3999)) AS key")
+    names = spark.range(3950).selectExpr("id AS key", "-id AS name")
+    joined = lookup(facts, names, ["key"], spread_by=["id"], how="left")
+    assert bag(joined) == bag(facts.join(names, "key", "left"))
+    assert max(partition_sizes(joined)) < 3000
+
+
 def test_scores_do_not_depend_on_how_hot_nodes_are_split(spark):
     members = {0: range(30), **{group: [0, group, group + 30] for group in range(1, 20)}, 20: [99]}
     groups_of = defaultdict(list)

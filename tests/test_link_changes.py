@@ -4,6 +4,7 @@ import pytest
 
 from linkmail.operators.integrity import constraint_violations
 from linkmail.plans import backup, link_changes, reports
+from linkmail.schemas import LINK_TABLES, STORE_TABLES
 from tests.support import day, fingerprint, links_of, rows, table
 
 
@@ -123,3 +124,41 @@ def test_every_kind_of_violation_is_reported(spark):
         ("tab_group_tab", "pair_unique", "1:1", 2),
         ("tab_group_tab", "tab_missing", "8:9", 1),
     ]
+
+
+def test_a_capture_load_is_all_or_nothing_and_says_why(spark, filled):
+    rules = table(spark, "url_rule", [(9, "block_url", "ad")])
+    batch = captured(
+        spark,
+        (1, 0, "first", None, "ad"), (1, 1, "ignored", "t", "n"), (1, 2, "ignored", "last", "n"),
+        (2, 0, "repeat", "refused", "n"), (2, 1, "repeat", "refused", "n"),
+        (3, 0, "blocked", "t", "ad"),
+        (4, 0, "untitled", None, "m"), (4, 1, "untitled", "refused", "u1"),
+        (5, 0, "second", "t", "m"), (5, 1, "second", "kept", "u1"),
+    )
+    link_changes.ingest_captures(filled, batch, rules)
+
+    assert sorted(rows(filled.table("rejected_capture").select("capture_id", "reason"))) == [
+        (2, "duplicate_group"), (3, "all_blocked"), (4, "missing_title"),
+    ]
+    blocked = filled.table("blocked_capture").select("capture_id", "blocked_by")
+    assert sorted(rows(blocked)) == [(1, 9), (3, 9)]
+    new_groups = filled.table("tab_group").where("id > 2").select("id", "name", "url_hash")
+    assert sorted(rows(new_groups)) == [
+        (3, "first", fingerprint("nn")), (4, "second", fingerprint(["m", "u1"])),
+    ]
+    titles = dict(rows(filled.table("tab").select("url", "title")))
+    assert titles == {"u1": "kept", "u2": "t2", "u3": "t3", "n": "last", "m": "t"}
+    assert constraint_violations({name: filled.table(name) for name in STORE_TABLES}).isEmpty()
+
+
+def test_a_second_cleanup_changes_nothing(spark, filled):
+    def clean() -> list[list[tuple]]:
+        rules = table(spark, "url_rule", [(1, "block_url", "u2")])
+        link_changes.remove_blocked_links(filled, rules)
+        link_changes.consolidate_videos(filled, marker="u")
+        return [sorted(rows(filled.table(name))) for name in (*LINK_TABLES, "blocked_link")]
+
+    once = clean()
+    assert list(map(len, once)) == [2, 2, 2, 3]
+    assert clean() == once

@@ -1,3 +1,4 @@
+import re
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkmail import Store, workspace
+from linkmail.plans import link_changes, mail_ingest
 from linkmail.schemas import STORE_TABLES
+from linkmail.session import RUNTIME_SETTINGS
 from linkmail.sources import store as store_module
-from linkmail.sources.store import Append, ConflictError, Replace, Upsert
-from tests.support import rows, table
+from linkmail.sources.mail_feeds import fetches_from
+from linkmail.sources.store import Append, Replace, Upsert
+from tests.support import payload, plan_of, rows, settings, table
 
 
 def tabs(spark, **titles):
@@ -48,12 +52,12 @@ def test_creating_a_store_never_empties_an_existing_one(spark, store):
 
 
 def test_changes_apply_in_order_and_earlier_reads_stand_still(spark, tmp_path):
-    store = Store.create(spark, str(tmp_path / "odd [name] 100%"))
+    store = Store.create(spark, str(tmp_path / "odd [name's] 100%"))
     store.commit({"tab": Replace(tabs(spark, t1="a", t2="a"))})
     before = store.table("tab")
     store.commit({"tab": Append(tabs(spark, t3="b"))})
-    store.commit({"tab": Upsert(tabs(spark, t2="c", t3="c"))})
-    store.commit({"tab": Upsert(tabs(spark, t3="d", t4="d"))})
+    store.commit({"tab": Upsert(tabs(spark, t2="c", t3="c"), ["url"])})
+    store.commit({"tab": Upsert(tabs(spark, t3="d", t4="d"), ["url"])})
     assert titles(store) == [(1, "a"), (2, "c"), (3, "d"), (4, "d")]
     assert before.count() == 2
 
@@ -65,46 +69,75 @@ def test_a_copy_of_a_store_stands_on_its_own(spark, store, tmp_path):
     assert all("/copy/" in path for path in copy.table("tab").inputFiles())
 
 
-def test_null_is_a_key_like_any_other(spark, store):
-    store.commit({"counts": Replace(table(spark, "k string, n int", [(None, 1), ("a", 1)]))})
-    store.commit({"counts": Upsert(table(spark, "k string, n int", [(None, 2)]), key=["k"])})
-    assert dict(rows(store.table("counts"))) == {None: 2, "a": 1}
-    assert store.table("counts").count() == 2
+def test_a_compound_key_may_hold_nulls_and_values_can_be_combined(spark, store):
+    def counts(*listed):
+        return Upsert(table(spark, "a int, b int, n int", listed), ["a", "b"], {"n": F.greatest})
+
+    store.commit({"counts": counts((None, 1, 5), (1, None, 5), (1, 1, 5))})
+    store.commit({"counts": counts((None, 1, 9), (1, None, 2), (None, None, 2))})
+    merged = rows(store.table("counts").orderBy("a", "b"))
+    assert merged == [(None, None, 2), (None, 1, 9), (1, None, 5), (1, 1, 5)]
+
+
+def test_an_append_by_key_skips_what_is_stored(spark, store):
+    for listed in ([(1, "a")], [(1, "b"), (2, "b")], [], [(2, "c"), (3, "c")]):
+        store.commit({"firsts": Append(table(spark, "k int, v string", listed), key=["k"])})
+    assert sorted(rows(store.table("firsts"))) == [(1, "a"), (2, "b"), (3, "c")]
 
 
 def test_a_failed_commit_publishes_nothing(spark, store):
     failing = spark.range(1).select(F.raise_error("no").cast("int").alias("n"))
     with pytest.raises(PySparkException):
-        store.commit({"tab": Append(tabs(spark, t1="a")), "other": Append(failing)}, {"job": 1})
-    assert titles(store) == []
-    assert store.progress("job") is None
-
-
-def test_a_job_that_was_overtaken_on_related_tables_is_refused(spark, store):
-    rival = Store(spark, store.root.uri)
-    store.commit({"tab": Append(tabs(spark, t1="first"))})
-    memberships = {"tab_group_tab": Append(table(spark, "tab_group_tab", [(1, 1, 1)]))}
-    with pytest.raises(ConflictError):
-        rival.commit(memberships)
-    rival.refresh()
-    assert rival.table("tab_group_tab").isEmpty()
-    rival.commit(memberships)
+        store.commit({"tab": Append(tabs(spark, t1="a")), "other": Append(failing)}, "job")
+    assert (titles(store), store.times_committed("job")) == ([], 0)
+    store.commit({"tab": Append(tabs(spark, t2="b"))}, "job")
+    assert (titles(store), store.times_committed("job")) == ([(2, "b")], 1)
 
 
 def test_jobs_on_unrelated_tables_may_overlap(spark, store):
     jobs = {f"t{number}": Store(spark, store.root.uri) for number in range(6)}
     with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda n: jobs[n].commit({n: Append(spark.range(1))}, {n: 1}), jobs))
+        list(pool.map(lambda n: jobs[n].commit({n: Append(spark.range(1))}, n), jobs))
     store.refresh()
-    assert all(store.table(name).count() == store.progress(name) == 1 for name in jobs)
+    assert all(store.table(name).count() == store.times_committed(name) == 1 for name in jobs)
+
+
+def shuffled_scans(plan: str) -> list[str]:
+    """The bucketed scans of a plan that have an exchange above them."""
+    found, above = [], []
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+|-]*", line).end()
+        above = [(level, node) for level, node in above if level < depth]
+        if "Bucketed:" in line and any("Exchange" in node for _, node in above):
+            found.append(line)
+        above.append((depth, line))
+    return found
+
 
+@pytest.mark.parametrize("buckets", [3, 4, 9])
+def test_loads_and_reads_never_shuffle_stored_tabs_or_mail(
+    spark, tmp_path, cluster_like, monkeypatch, buckets
+):
+    store, plans = Store.create(spark, str(tmp_path / "store"), buckets), []
+    captures = table(spark, "tab_capture", [{"capture_id": 1, "title": "t", "url": "u"}])
+    messages = table(spark, "mail_message", [{"fetch_seq": 1, "id": "m", "payload": payload("b")}])
 
-def test_a_lookup_gives_the_current_rows_of_the_wanted_keys(spark, store):
-    wanted = table(spark, "url string", [("t1",), ("t2",), ("t2",), ("t9",)])
-    assert store.lookup("tab", wanted, "url", "title").isEmpty()
-    store.commit({"tab": Replace(tabs(spark, t1="a", t2="a", t3="a"))})
-    store.commit({"tab": Upsert(tabs(spark, t2="b", t3="b"))})
-    assert sorted(rows(store.lookup("tab", wanted, "url", "title"))) == [("t1", "a"), ("t2", "b")]
+    def load():
+        link_changes.upsert_tabs(store, captures)
+        mail_ingest.load_fetches(store, fetches_from(spark, messages), "mail_sequence")
+
+    def recording_writer(written, writer=type(captures).write):
+        plans.append(plan_of(written))
+        return writer.fget(written)
+
+    load()
+    monkeypatch.setattr(type(captures), "write", property(recording_writer))
+    load()
+
+    assert sum(plan.count("Bucketed: true") for plan in plans) == 6
+    assert [scan for plan in plans for scan in shuffled_scans(plan)] == []
+    for name in ("tab", "email"):
+        assert not re.search("Exchange|Join", plan_of(store.table(name)))
 
 
 def test_the_id_of_a_deleted_row_is_not_handed_out_again(spark, store):
@@ -113,35 +146,33 @@ def test_the_id_of_a_deleted_row_is_not_handed_out_again(spark, store):
     assert Store(spark, store.root.uri).last_id("tab") == 9
 
 
-@pytest.mark.parametrize("base_rows", [0, 20_000])
-def test_change_folders_are_folded_before_they_pile_up(spark, store, monkeypatch, base_rows):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
-    base = {f"t{number}": f"base{number}" for number in range(100, 100 + base_rows)}
-    store.commit({"tab": Replace(tabs(spark, **base).coalesce(1))})
-    base_files = set(store.table("tab").inputFiles())
-    for step in range(1, 6):
-        store.commit({"tab": Upsert(tabs(spark, t0=f"v{step}", **{f"t{step}": "new"}))})
-
-    files = set(store.table("tab").inputFiles())
-    assert len({Path(path).parent for path in files}) <= 3
-    assert (base_files <= files) == bool(base_rows)
-    assert titles(store)[:6] == [(0, "v5"), *((step, "new") for step in range(1, 6))]
-    assert len(titles(store)) == 6 + base_rows
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
+    store = Store.create(spark, str(tmp_path / "store"), buckets=2)
+    store.commit({"tab": Replace(tabs(spark, **{f"t{number}": "a" for number in range(500)}))})
+    assert len(store.table("tab").inputFiles()) == 2
+    monkeypatch.setattr(store_module, "MAX_BUCKET_BYTES", 2000)
+    store.commit({"tab": Upsert(tabs(spark, t0="b"), ["url"])})
+    assert len(store.table("tab").inputFiles()) > 2
+    assert titles(store) == [(0, "b"), *((number, "a") for number in range(1, 500))]
 
 
-def test_compacting_and_resetting_remove_no_file(spark, store, tmp_path):
-    store.commit({"tab": Append(tabs(spark, t1="a"))}, {"job": 3})
-    store.commit({"tab": Upsert(tabs(spark, t1="b"))})
+def test_a_reset_removes_no_file_and_the_catalog_stays_empty(spark, store, tmp_path):
+    store.commit({"tab": Append(tabs(spark, t1="a"))}, "job")
     files, checkpoint = set(tmp_path.rglob("*.parquet")), store.stream_folder("s")
 
-    store.compact()
-    assert titles(store) == [(1, "b")]
-    assert len(store.unused_folders()) == 2
-
     store.reset()
-    assert (titles(store), store.last_id("tab"), store.progress("job")) == ([], 0, None)
+    assert (titles(store), store.last_id("tab"), store.times_committed("job")) == ([], 0, 0)
     assert store.stream_folder("s") != checkpoint
-    assert files < set(tmp_path.rglob("*.parquet"))
+    assert files == set(tmp_path.rglob("*.parquet"))
+    assert all(listed.isTemporary for listed in spark.catalog.listTables())
+
+
+def test_a_store_tunes_a_callers_session_but_respects_its_choices(spark, tmp_path):
+    unset, chosen, *_ = RUNTIME_SETTINGS
+    with settings(spark, {unset: "false", chosen: "INT96"}):
+        spark.conf.unset(unset)
+        Store(spark, str(tmp_path))
+        assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("true", "INT96")
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -14,7 +14,7 @@ from linkmail.schemas import TABLES
 from linkmail.streaming import ingest, views
 from linkmail.streaming.backfill import backfill
 from linkmail.streaming.sink import drain, into_store
-from tests.support import arrow_table, day, payload, rows, snapshot, table
+from tests.support import arrow_table, day, payload, rows, snapshot, table, utc
 
 
 class Feed:
@@ -37,9 +37,9 @@ class DyingStore(Store):
         super().__init__(store.spark, store.root.uri)
         self._commits = commits
 
-    def commit(self, changes, progress=None):
+    def commit(self, changes, label):
         if self._commits:
-            super().commit(changes, progress)
+            super().commit(changes, label)
         raise OSError("power cut")
 
 
@@ -82,6 +82,25 @@ def test_a_watched_folder_gives_its_backlog_and_then_new_files_however_old(store
     ]
 
 
+def test_a_name_that_comes_back_is_loaded_and_logged_again_across_restarts(store, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    first, second = snapshot({"work": "ab"}), snapshot({"work": "ac"})
+    logging = views.save_log(store, str(folder), files_per_batch=1)
+    for time, content in enumerate([first, second, second, ""], start=1):
+        (folder / "tabs_work.json").write_text(content)
+        os.utime(folder / "tabs_work.json", (0, time))
+        drain(logging)
+        if time < 3:
+            drain(ingest.watch_snapshots(reopened(store), str(folder)))
+    drain(views.save_log(store, str(folder)))
+
+    assert rows(store.table("tab_group").select("name")) == [("work",), ("work",)]
+    assert sorted(rows(store.table("save_log").select("save_number", "change"))) == list(
+        enumerate(["first", "changed", "same", "changed"], start=1)
+    )
+
+
 def test_an_older_fetch_in_a_later_batch_does_not_win(spark, store, tmp_path):
     feed, reports = Feed(spark, tmp_path, "mail_message"), []
 
@@ -120,7 +139,7 @@ def test_links_and_mail_can_stream_into_one_store_at_once(spark, store, tmp_path
 
 
 @pytest.mark.parametrize("commits", [False, True])
-def test_a_stateful_batch_cut_short_counts_once(spark, store, tmp_path, commits):
+def test_a_batch_cut_short_counts_once(spark, store, tmp_path, commits):
     feed = Feed(spark, tmp_path, "tab_capture")
     feed.land(tab(1, 0), tab(1, 1))
     with pytest.raises(StreamingQueryException, match="power cut"):
@@ -132,6 +151,27 @@ def test_a_stateful_batch_cut_short_counts_once(spark, store, tmp_path, commits)
     assert rows(store.table("host_activity")) == [(date(2025, 1, 1), "a.example", 3, 0)]
 
 
+@pytest.mark.parametrize("commits", [False, True])
+def test_a_stateful_batch_cut_short_counts_once(spark, store, tmp_path, commits):
+    feed = Feed(spark, tmp_path, "email")
+    feed.land({"message_id": "a", "subject": "black friday", "date": utc(2024, 5, 1)})
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        drain(views.standing_search(DyingStore(store, commits), feed.stream))
+
+    feed.land({"message_id": "b", "subject": "black friday", "date": utc(2024, 1, 1)})
+    store = reopened(store)
+    drain(views.standing_search(store, feed.stream))
+    assert rows(store.table("standing_search").select("message_id", "match_count")) == [("a", 2)]
+
+
+def test_positions_that_share_a_bit_or_a_block_are_told_apart(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path, "tab_capture")
+    for positions in ([0, 63, -1], [64, 63, 127, 1], [0, -1, -64, 127, 1]):
+        feed.land(*(tab(1, position) for position in positions))
+        drain(views.host_activity(store, feed.stream))
+    assert rows(store.table("host_activity").select("tab_count")) == [(7,)]
+
+
 def test_a_repeated_batch_is_not_added_to_the_tag_index_twice(spark, store, tmp_path):
     feed = Feed(spark, tmp_path, "tab_group_tab")
     groups = table(spark, "tab_group", [(1, "work"), (2, "work")])
@@ -162,7 +202,7 @@ def test_a_late_first_position_can_take_a_capture_away_from_its_name(spark, stor
 def test_a_backfill_delivers_every_row_once_in_ordered_batches(spark, store):
     batches = []
 
-    def record(current, batch, progress):
+    def record(current, batch, label):
         batches.append(sorted(rows(batch)))
 
     history = spark.range(90, numPartitions=2).selectExpr("id * 7 % 90 AS arrival")
