@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        unqualified = _hadoop_class(spark, "Path")(str(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
         self.uri: str = self._path.toString()
@@ -54,7 +55,7 @@ class Location:
 
     def files(self, glob: str) -> list[ListedFile]:
         """The files directly in this folder, or this file itself, whose names match ``glob``."""
-        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
+        matches = _hadoop_class(self._spark, "GlobFilter")(glob)
         found = self._fs.listStatus(self._path, matches) if self.exists() else ()
         return [
             ListedFile(status.getModificationTime(), status.getPath().getName(), status.getLen())
@@ -95,3 +96,9 @@ class Location:
         """Give this file or folder a name that is still free."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self.uri} to {target.uri}.")
+
+
+@lru_cache(maxsize=8)
+def _hadoop_class(spark: SparkSession, name: str):
+    """Kept, because looking a class up in the JVM takes longer than most file operations."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

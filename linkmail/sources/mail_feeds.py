@@ -5,7 +5,9 @@ that orders the fetches of one message, and the ``file_name`` it came from, if a
 no message has a null ``id`` and keeps its text in ``corrupt_line``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmail.functions.binding import with_computed
@@ -52,9 +54,7 @@ def _from_lines(lines: DataFrame) -> DataFrame:
         # One task reads a split from top to bottom, so its row counter follows the lines.
         seq = F.struct("file_split", F.monotonically_increasing_id().alias("line"))
     text, message = F.col("json_line"), F.col("message")
-    parsed = with_computed(
-        lines.where(text.rlike(r"(?U)\S")), message=parse_json(text, EXPORTED_MESSAGE)
-    )
+    parsed = with_computed(lines.where(text.rlike(r"(?U)\S")), message=_parsed_line())
     has_id = F.schema_of_variant(message["id"]) == "STRING"
     message_id = F.when(has_id, message["id"].cast("string"))
     return parsed.select(
@@ -66,3 +66,9 @@ def _from_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         F.when(message_id.isNull(), text).alias("corrupt_line"),
     )
+
+
+@cache
+def _parsed_line() -> Column:
+    """Kept, because it is large and a stream would otherwise build it for every batch."""
+    return parse_json(F.col("json_line"), EXPORTED_MESSAGE)

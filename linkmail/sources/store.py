@@ -19,7 +19,7 @@ import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,22 +80,67 @@ class _Layout:
     key: Sequence[str] = ()
     buckets: int = 0
     last_id: int = 0
-    # Where the rows lie instead, for a table that the store started from.
+    # Stands in for the whole folder, in a table that the store started from.
     source: str | None = None
 
     @property
     def bucket_column(self) -> str:
         return self.key[0] if len(self.key) == 1 else _COMPOUND_KEY
 
-    def stored_form(self, rows: DataFrame) -> DataFrame:
+    @property
+    def stored_schema(self) -> str:
+        if len(self.key) < 2:
+            return self.schema
+        columns = StructType.fromDDL(self.schema)
+        return columns.add(_COMPOUND_KEY, StructType([columns[name] for name in self.key])).toDDL()
+
+    def rewritten(self, key: Sequence[str], buckets: int) -> _Layout:
+        return replace(self, key=list(key), buckets=buckets, source=None)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the stored columns and types, in the table's buckets."""
         columns = StructType.fromDDL(self.schema)
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
-        return typed.withColumn(_COMPOUND_KEY, F.struct(*self.key)) if len(self.key) > 1 else typed
+        if len(self.key) > 1:
+            typed = typed.withColumn(_COMPOUND_KEY, F.struct(*self.key))
+        return self.in_buckets(typed)
 
     def in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.buckets, self.bucket_column) if self.key else rows
 
 
+@dataclass
+class _Table:
+    """A table as of one batch: its newest whole folder, if any, and those added since."""
+
+    spark: SparkSession
+    home: Location
+    folders: list[str]
+    layout: _Layout
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        spark, layout = self.spark, self.layout
+        if not self.folders:
+            return empty_table(spark, layout.schema)
+        if not layout.key:
+            patterns = map(literal_pattern, self._data_uris())
+            return spark.read.schema(layout.schema).parquet(*patterns)
+        pattern, schema = f"{self.home.pattern}/{{{','.join(self.folders)}}}", layout.stored_schema
+        return read_bucketed(spark, pattern, schema, layout.bucket_column, layout.buckets)
+
+    def buckets_needed(self, at_first: int) -> int:
+        size = sum(Location(self.spark, uri).size_bytes() for uri in self._data_uris())
+        buckets = self.layout.buckets or at_first
+        while size > buckets * MAX_BUCKET_BYTES:
+            buckets *= 2
+        return buckets
+
+    def _data_uris(self) -> list[str]:
+        first, *added = (f"{self.home.uri}/{folder}" for folder in self.folders)
+        return [self.layout.source or first, *added]
+
+
 class Store:
     """The store at ``root``, as it was when this object last opened, refreshed or changed it.
 
@@ -153,28 +198,29 @@ class Store:
         batches = (self.root / "_complete").child_names()
         resets = [index for index, batch in enumerate(batches) if _label(batch) == _RESET]
         self._batches = batches[resets[-1] :] if resets else []
+        self._tables: dict[str, _Table | None] = {}
 
     def times_committed(self, label: str) -> int:
         """How many batches since the last reset were committed under ``label``."""
         return sum(_label(batch) == label for batch in self._batches)
 
     def has(self, name: str) -> bool:
-        return name in STORE_TABLES or bool(self._folders(name))
+        return self._find(name) is not None
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table as of now; later commits don't affect the returned DataFrame."""
-        return self._stored(name).drop(_COMPOUND_KEY)
+        return self._get(name).rows.drop(_COMPOUND_KEY)
 
     def links(self) -> Links:
         return Links(*(self.table(name) for name in LINK_TABLES))
 
     def aligned(self, name: str, batch: DataFrame) -> DataFrame:
         """``batch`` partitioned like a table, so that a join on its key won't shuffle the table."""
-        return self._layout(name).in_buckets(batch)
+        return self._get(name).layout.in_buckets(batch)
 
     def last_id(self, name: str) -> int:
         """The highest id that a table has ever held, so that a deleted row's id isn't reused."""
-        return self._layout(name).last_id
+        return self._get(name).layout.last_id
 
     def stream_folder(self, name: str) -> str:
         """Where a stream into this store keeps its checkpoint. A reset starts a new one."""
@@ -188,26 +234,22 @@ class Store:
         self._complete(batch)
 
     def _apply(self, name: str, change: Change, batch: str) -> None:
-        schema = change.rows.schema.toNullable().toDDL()
-        layout = before = self._layout(name) if self.has(name) else _Layout(schema)
-        folders = self._folders(name)
-        if isinstance(change, Replace) or not folders:
+        stored = self._find(name)
+        before = stored.layout if stored else _Layout(change.rows.schema.toNullable().toDDL())
+        if isinstance(change, Replace) or not (stored and stored.folders):
             key = NATURAL_KEYS.get(name) or getattr(change, "key", before.key)
-            layout = replace(before, key=list(key), buckets=max(before.buckets, self._buckets))
-            rows = layout.in_buckets(layout.stored_form(change.rows))
+            layout = before.rewritten(key, max(before.buckets, self._buckets))
+            rows = layout.arranged(change.rows)
         elif isinstance(change, Append):
-            batch += _ADDED
-            rows = layout.in_buckets(layout.stored_form(change.rows))
+            layout, batch = before, batch + _ADDED
+            rows = layout.arranged(change.rows)
             if change.key:
-                rows = rows.join(self._stored(name), layout.bucket_column, "left_anti")
+                rows = rows.join(stored.rows, layout.bucket_column, "left_anti")
         else:
-            layout = replace(before, key=list(change.key), buckets=self._buckets_needed(name))
-            stored = self._stored(name)
-            if layout != before:
-                stored = layout.in_buckets(layout.stored_form(stored))
-            rows = layout.in_buckets(layout.stored_form(change.rows))
-            rows = upserted(stored, rows, layout.bucket_column, change.combine)
-        self._write(name, rows, self.root / name / batch, replace(layout, source=None))
+            layout = before.rewritten(change.key, stored.buckets_needed(self._buckets))
+            old = stored.rows if layout == before else layout.arranged(stored.rows)
+            rows = upserted(old, layout.arranged(change.rows), layout.bucket_column, change.combine)
+        self._write(name, rows, self.root / f"{name}/{batch}", layout)
 
     def _write(self, name: str, rows: DataFrame, folder: Location, layout: _Layout) -> None:
         ids = Observation()
@@ -221,44 +263,23 @@ class Store:
             rows.write.parquet(folder.uri)
         _describe(folder, replace(layout, **ids.get) if name in STORE_TABLES else layout)
 
-    def _stored(self, name: str) -> DataFrame:
-        layout, folders = self._layout(name), self._folders(name)
-        if not folders:
-            return empty_table(self.spark, layout.schema)
-        if not layout.key:
-            patterns = (literal_pattern(uri) for uri in self._data_uris(name))
-            return self.spark.read.schema(layout.schema).parquet(*patterns)
-        schema = layout.stored_form(empty_table(self.spark, layout.schema)).schema.toNullable()
-        pattern = f"{(self.root / name).pattern}/{{{','.join(folders)}}}"
-        column = layout.bucket_column
-        return read_bucketed(self.spark, pattern, schema.toDDL(), column, layout.buckets)
-
-    def _folders(self, name: str) -> list[str]:
-        """The table's newest whole folder, if any, and those added since."""
-        complete = set(self._existing_batches())
-        present = (self.root / name).child_names()
-        written = [folder for folder in present if folder.removesuffix(_ADDED) in complete]
-        wholes = [index for index, folder in enumerate(written) if not folder.endswith(_ADDED)]
-        return written[max(wholes, default=0) :]
-
-    def _data_uris(self, name: str) -> list[str]:
-        first, *added = (f"{self.root.uri}/{name}/{folder}" for folder in self._folders(name))
-        return [self._layout(name, index=0).source or first, *added]
-
-    def _layout(self, name: str, index: int = -1) -> _Layout:
-        if folders := self._folders(name):
-            described = self.root / f"{name}/{folders[index]}/{_LAYOUT_FILE}"
-            return _Layout(**json.loads(described.read_text()))
-        if name not in STORE_TABLES:
-            raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
-        return _Layout(STORE_TABLES[name])
-
-    def _buckets_needed(self, name: str) -> int:
-        size = sum(Location(self.spark, uri).size_bytes() for uri in self._data_uris(name))
-        buckets = self._layout(name).buckets or self._buckets
-        while size > buckets * MAX_BUCKET_BYTES:
-            buckets *= 2
-        return buckets
+    def _find(self, name: str) -> _Table | None:
+        if name not in self._tables:
+            complete, home = set(self._existing_batches()), self.root / name
+            written = [f for f in home.child_names() if f.removesuffix(_ADDED) in complete]
+            wholes = [index for index, folder in enumerate(written) if not folder.endswith(_ADDED)]
+            folders, layout = written[max(wholes, default=0) :], None
+            if folders:
+                layout = _Layout(**json.loads((home / folders[-1] / _LAYOUT_FILE).read_text()))
+            elif name in STORE_TABLES:
+                layout = _Layout(STORE_TABLES[name])
+            self._tables[name] = layout and _Table(self.spark, home, folders, layout)
+        return self._tables[name]
+
+    def _get(self, name: str) -> _Table:
+        if found := self._find(name):
+            return found
+        raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
 
     def _existing_batches(self) -> list[str]:
         if not self.exists():
