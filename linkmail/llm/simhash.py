@@ -76,12 +76,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         .withColumn("text_hash", F.xxhash64("text"))
         .select("doc_id", "text_hash", F.explode_outer(hashes).alias("hash"))
     )
-    # Each sum counts two bits, one in either half of a bigint.
-    halves = [f"sum(shiftright(hash, {bit}) & {2**32 + 1}L)" for bit in range(BITS // 2)]
-    votes = [f"({both} & {2**32 - 1}L)" for both in halves]
-    votes += [f"shiftright({both}, 32)" for both in halves]
     bits = [
-        f"if(2 * {vote} > count(hash), {_signed(1 << bit)}L, 0L)" for bit, vote in enumerate(votes)
+        f"if(2 * sum(getbit(hash, {bit})) > count(hash), {_signed(1 << bit)}L, 0L)"
+        for bit in range(BITS)
     ]
     majority = F.expr(" | ".join(bits)).alias("fingerprint")
     return shingles.groupBy("doc_id", "text_hash").agg(majority)
