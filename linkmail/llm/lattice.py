@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,8 @@ import pyarrow as pa
 from linkmail.llm.arrays import flat_bytes, joined_ranges, starts_character
 
 NO_PIECE = -1
+# So few stretches are longer than this that array operations on them cost more than they save.
+ARRAY_STEPS = 512
 
 
 class PieceIndex:
@@ -89,11 +93,17 @@ class Lattice:
     ) -> np.ndarray:
         """The path on which each piece may follow the one before. There must be only one."""
         last_edge = np.full(len(self.is_cut), -1)
-        for edges, start, end, piece in self._steps():
+        for edges, start, end, piece in islice(self._steps(), ARRAY_STEPS):
             wins = self.is_cut[start]
             inner = np.flatnonzero(~wins)
             wins[inner] = may_follow(self.piece[last_edge[start[inner]]], piece[inner])
             last_edge[end[wins]] = edges[wins]
+
+        follows = cache(lambda left, right: may_follow(np.array([left]), np.array([right]))[0])
+        start, end, piece, last = map(memoryview, (self.start, self.end, self.piece, last_edge))
+        for edge in range(self.step_offsets[: ARRAY_STEPS + 1].max(initial=0), len(piece)):
+            if follows(piece[last[start[edge]]], piece[edge]):
+                last[end[edge]] = edge
         return self._trace(last_edge)
 
     def uncovered(self) -> np.ndarray:

@@ -59,6 +59,11 @@ def test_random_pieces_are_encoded_and_decoded_as_by_the_library(model, library)
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_very_long_texts_without_spaces(model, library):
+    texts = ["a" * 300_000, " " * 50_001, "".join(random.Random(2).choices("aeinrst", k=20_000))]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_best_scoring_path(tmp_path):
     rng = random.Random(1)
     words = ["".join(letters) for size in (1, 2, 3, 4) for letters in product("abé", repeat=size)]
