@@ -4,7 +4,8 @@ It uses prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins fo
 detection", WWW 2008). With every set's tabs ordered from rarest to commonest, two similar sets must
 share one of their first few tabs, so only those are joined. A pinned tab is last in every set and
 brings no candidates. Groups with identical members are first folded into one set, so that a flood
-of copies is compared once. No pair is missed.
+of copies is compared once. A bitmap per set rules out most candidates before they are verified
+(Sandes, Teodoro and Melo, "Bitmap filter", Information Systems 88, 2020). No pair is missed.
 """
 
 from fractions import Fraction
@@ -25,8 +26,8 @@ def similar_groups(links: Links, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1.")
     members = measured(links.memberships(), partner=links.tab)
     groups = _with_member_sets(members)
-    sets = groups.where("group_id = set_id").select("group_id", "set_id")
-    elements = _rarest_first(members.join(sets, "group_id").select("set_id", "tab_id"))
+    sets = groups.where("group_id = set_id").select("group_id", "set_id", "bitmap")
+    elements = _rarest_first(members.join(sets, "group_id").drop("group_id"))
 
     # Each set is also similar to itself, which pairs up the groups that hold it.
     size = F.col("size")
@@ -58,6 +59,7 @@ def _with_member_sets(members: DataFrame) -> DataFrame:
             F.count("*").alias("size"),
             F.bit_xor(F.xxhash64(F.lit(0), "tab_id")).alias("hash_0"),
             F.bit_xor(F.xxhash64(F.lit(1), "tab_id")).alias("hash_1"),
+            F.expr("bit_xor(shiftleft(1L, hash(tab_id) & 63))").alias("bitmap"),
         )
     )
     sets = signed.groupBy(*signature).agg(
@@ -69,14 +71,12 @@ def _with_member_sets(members: DataFrame) -> DataFrame:
 
 
 def _rarest_first(elements: DataFrame) -> DataFrame:
-    """``(set_id, tab_id, size, remaining)``, where ``remaining`` counts this tab and later ones."""
+    """Add each set's ``size`` and what is ``remaining`` of it: this tab and the later ones."""
     elements = materialize(elements)
-    frequency = measured(elements.groupBy("tab_id").count(), partner=elements)
-    ordered = in_sequence(elements.join(frequency, "tab_id"), "set_id", ["count", "tab_id"])
-    remaining = F.col("total") - F.col("number") + 1
+    counted = lookup(elements, elements.groupBy("tab_id").count(), ["tab_id"], spread_by=["set_id"])
     return materialize(
-        ordered.select(
-            "set_id", "tab_id", F.col("total").alias("size"), remaining.alias("remaining")
+        in_sequence(counted, "set_id", ["count", "tab_id"]).selectExpr(
+            *elements.columns, "total AS size", "total - number + 1 AS remaining"
         )
     )
 
@@ -90,14 +90,17 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
 
     # If a tab is the first that two sets share, at most ``remaining`` can be shared in all. At best
     # the larger set's partner is a subset of it, and the smaller set's partner is no larger.
-    entries = elements.withColumn("entry", F.struct("set_id", "size", "remaining"))
+    fields = ["set_id", "size", "remaining", "bitmap"]
+    entries = elements.withColumn("entry", F.struct(*fields))
     larger = in_tiles(entries.where(enough(remaining, size)), ["tab_id"], "entry")
     smaller = in_tiles(entries.where(enough(remaining, 2 * size - remaining)), ["tab_id"], "entry")
-    at_most = F.least("remaining", "other_remaining")
+    # Each bit in which two bitmaps differ stands for a tab that only one of the sets has.
+    by_bitmap = F.expr("(size + other_size - bit_count(bitmap ^ other_bitmap)) div 2")
+    at_most = F.least("remaining", "other_remaining", by_bitmap)
     candidates = (
         pairs_across(larger, smaller, ["tab_id"])
         .select("one.*", "other.*")
-        .toDF("set_id", "size", "remaining", "other_set_id", "other_size", "other_remaining")
+        .toDF(*fields, *(f"other_{name}" for name in fields))
         .where("size > other_size OR size = other_size AND set_id > other_set_id")
         .where(enough(at_most, size + other_size - at_most))
         .select("set_id", "other_set_id", (size + other_size).alias("sizes"))

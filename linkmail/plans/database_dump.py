@@ -18,6 +18,11 @@ from linkmail.sources.files import Location
 from linkmail.sources.store import Store
 from linkmail.workspace import side_by_side
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def export_dump(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each of the store's tables to the new folder ``folder/<name>``."""
@@ -48,12 +53,14 @@ def import_dump(store: Store, folder: str) -> None:
 
 
 def confirm_same_rows(store: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``ValueError`` unless the store holds exactly these rows, repeats included."""
+    """Raise ``ValueError`` unless the store holds exactly these rows. Only digests move."""
 
     def compare(name: str) -> None:
-        given, stored = tables[name], store.table(name)
-        signed = given.selectExpr("*", "1 AS sign").union(stored.selectExpr(*given.columns, "-1"))
-        surplus = signed.groupBy(*given.columns).agg(F.sum("sign").alias("surplus"))
+        row = F.to_json(F.struct(*tables[name].columns), _EXACT_TIMES)
+        digest = F.unhex(F.sha2(row, 256)).alias("digest")
+        given = tables[name].select(digest, F.lit(1).alias("sign"))
+        signed = given.union(store.table(name).select(digest, F.lit(-1)))
+        surplus = signed.groupBy("digest").agg(F.sum("sign").alias("surplus"))
         if differing := surplus.where("surplus != 0").count():
             raise ValueError(f"{differing} rows of {name} differ.")
 
