@@ -142,7 +142,7 @@ class _Table:
 
 
 class Store:
-    """The store at ``root``, as it was when this object last opened, refreshed or changed it.
+    """The store at ``root``. Every call sees all batches that are complete by then.
 
     Tables that are bucketed for the first time get ``buckets``: by default the session's shuffle
     partitions or, if it sets none, its cores.
@@ -154,7 +154,7 @@ class Store:
         self.root = Location(spark, root)
         chosen = buckets or spark.conf.get("spark.sql.shuffle.partitions", None)
         self._buckets = int(chosen or spark.sparkContext.defaultParallelism)
-        self.refresh()
+        self._opened: dict[str, _Table] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, buckets: int | None = None) -> Store:
@@ -187,32 +187,27 @@ class Store:
         return store
 
     def exists(self) -> bool:
-        return bool(self._batches)
+        return bool(self._batches())
 
     def reset(self) -> None:
         """Empty the four tables, and forget all other tables and how far streams have come."""
         self._complete(self._new_batch(_RESET))
 
-    def refresh(self) -> None:
-        """Catch up with the batches that other jobs have completed."""
-        batches = (self.root / "_complete").child_names()
-        resets = [index for index, batch in enumerate(batches) if _label(batch) == _RESET]
-        self._batches = batches[resets[-1] :] if resets else []
-        self._tables: dict[str, _Table | None] = {}
-
     def times_committed(self, label: str) -> int:
         """How many batches since the last reset were committed under ``label``."""
-        return sum(_label(batch) == label for batch in self._batches)
+        return sum(_label(batch) == label for batch in self._batches())
 
     def has(self, name: str) -> bool:
-        return self._find(name) is not None
+        return self._find(name, self._existing_batches()) is not None
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table as of now; later commits don't affect the returned DataFrame."""
         return self._get(name).rows.drop(_COMPOUND_KEY)
 
     def links(self) -> Links:
-        return Links(*(self.table(name) for name in LINK_TABLES))
+        """The three link tables as of one and the same batch."""
+        batches = self._existing_batches()
+        return Links(*(self._find(name, batches).rows for name in LINK_TABLES))
 
     def aligned(self, name: str, batch: DataFrame) -> DataFrame:
         """``batch`` partitioned like a table, so that a join on its key won't shuffle the table."""
@@ -234,7 +229,7 @@ class Store:
         self._complete(batch)
 
     def _apply(self, name: str, change: Change, batch: str) -> None:
-        stored = self._find(name)
+        stored = self._find(name, self._existing_batches())
         before = stored.layout if stored else _Layout(change.rows.schema.toNullable().toDDL())
         if isinstance(change, Replace) or not (stored and stored.folders):
             key = NATURAL_KEYS.get(name) or getattr(change, "key", before.key)
@@ -263,39 +258,45 @@ class Store:
             rows.write.parquet(folder.uri)
         _describe(folder, replace(layout, **ids.get) if name in STORE_TABLES else layout)
 
-    def _find(self, name: str) -> _Table | None:
-        if name not in self._tables:
-            complete, home = set(self._existing_batches()), self.root / name
-            written = [f for f in home.child_names() if f.removesuffix(_ADDED) in complete]
-            wholes = [index for index, folder in enumerate(written) if not folder.endswith(_ADDED)]
-            folders, layout = written[max(wholes, default=0) :], None
-            if folders:
-                layout = _Layout(**json.loads((home / folders[-1] / _LAYOUT_FILE).read_text()))
-            elif name in STORE_TABLES:
-                layout = _Layout(STORE_TABLES[name])
-            self._tables[name] = layout and _Table(self.spark, home, folders, layout)
-        return self._tables[name]
+    def _find(self, name: str, batches: list[str]) -> _Table | None:
+        complete, home = set(batches), self.root / name
+        written = [f for f in home.child_names() if f.removesuffix(_ADDED) in complete]
+        wholes = [index for index, folder in enumerate(written) if not folder.endswith(_ADDED)]
+        folders = written[max(wholes, default=0) :]
+        if not folders:
+            schema = STORE_TABLES.get(name)
+            return _Table(self.spark, home, folders, _Layout(schema)) if schema else None
+        table = self._opened.get(name)
+        if not table or table.folders != folders:
+            layout = _Layout(**json.loads((home / folders[-1] / _LAYOUT_FILE).read_text()))
+            table = self._opened[name] = _Table(self.spark, home, folders, layout)
+        return table
 
     def _get(self, name: str) -> _Table:
-        if found := self._find(name):
+        if found := self._find(name, self._existing_batches()):
             return found
         raise KeyError(f"There is no table {name!r} in the store at {self.root.uri}.")
 
+    def _batches(self) -> list[str]:
+        """The complete batches in order, from the last reset on."""
+        batches = (self.root / "_complete").child_names()
+        resets = [index for index, batch in enumerate(batches) if _label(batch) == _RESET]
+        return batches[resets[-1] :] if resets else []
+
     def _existing_batches(self) -> list[str]:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no store at {self.root.uri}.")
-        return self._batches
+        if batches := self._batches():
+            return batches
+        raise FileNotFoundError(f"There is no store at {self.root.uri}.")
 
     def _new_batch(self, label: str) -> str:
         """``<number>-<attempt>-<label>``. The attempt keeps it apart from one that died."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"{label!r} must consist of letters, digits, '_' and '-'.")
-        number = int(self._batches[-1].split("-")[0]) + 1 if self._batches else 0
+        number = max((int(batch.split("-")[0]) + 1 for batch in self._batches()), default=0)
         return f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
 
     def _complete(self, batch: str) -> None:
         (self.root / f"_complete/{batch}").write_bytes(b"")
-        self.refresh()
 
 
 def _label(batch: str) -> str:

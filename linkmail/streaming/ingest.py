@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,7 +24,8 @@ def watch_snapshots(
     that is saved again under the same name is a new file. Each stream of landed files that feeds
     the same store needs a ``name`` of its own.
     """
-    return snapshots_into_store(source, store, name, load_files, LOG, files_per_batch)
+    load = partial(load_files, store)
+    return snapshots_into_store(source, store, name, load, LOG, files_per_batch)
 
 
 def follow_mail(
@@ -42,11 +44,11 @@ def follow_mail(
     if not isinstance(source, DataFrame):
         source = stream_export_lines(store.spark, source, files_per_batch)
 
-    def load(current: Store, batch: DataFrame, label: str) -> None:
+    def load(batch: DataFrame, label: str) -> None:
         fetches = fetches_from(store.spark, batch)
         if since:
             fetches = received_since(fetches, since)
-        counts = load_fetches(current, fetches, f"{name}_sequence", label)
+        counts = load_fetches(store, fetches, f"{name}_sequence", label)
         if report:
             report(counts)
 

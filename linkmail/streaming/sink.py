@@ -1,7 +1,6 @@
 """Committing the batches of a stream to a store exactly once."""
 
 from collections.abc import Callable, Sequence
-from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,8 +10,8 @@ from linkmail.sources.snapshot_files import only_snapshots, unseen_snapshots
 from linkmail.sources.store import Store, Upsert
 from linkmail.workspace import ScratchFolder, scratch_scope
 
-# Takes the store, a batch, and the label under which it must commit its changes.
-BatchJob = Callable[[Store, DataFrame, str], object]
+# Takes a batch, and the label under which it must commit its changes.
+BatchJob = Callable[[DataFrame, str], object]
 
 
 def into_store(stream: DataFrame, store: Store, name: str, job: BatchJob) -> DataStreamWriter:
@@ -23,17 +22,15 @@ def into_store(stream: DataFrame, store: Store, name: str, job: BatchJob) -> Dat
     """
 
     def run_once(batch: DataFrame, batch_id: int) -> None:
-        current = _own_view(store)
         # A new checkpoint has a new query id and counts its batches from 0 again.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{name}-{query_id}-{batch_id}"
-        if current.times_committed(label):
+        if store.times_committed(label):
             # Stateful operators save their state only when the batch is run.
             batch.write.format("noop").mode("append").save()
         else:
             with scratch_scope():
-                job(current, batch, label)
-        store.refresh()
+                job(batch, label)
 
     return (
         stream.writeStream.outputMode("update")
@@ -45,8 +42,8 @@ def into_store(stream: DataFrame, store: Store, name: str, job: BatchJob) -> Dat
 def into_table(updates: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataStreamWriter:
     """A writer that keeps a table equal to a streaming aggregate."""
 
-    def upsert(current: Store, batch: DataFrame, label: str) -> None:
-        current.commit({name: Upsert(batch, key)}, label)
+    def upsert(batch: DataFrame, label: str) -> None:
+        store.commit({name: Upsert(batch, key)}, label)
 
     return into_store(updates, store, name, upsert)
 
@@ -66,12 +63,10 @@ def snapshots_into_store(
         raise FileNotFoundError(f"There is no folder at {folder.uri}.")
 
     def catch_up(tick: DataFrame, tick_id: int) -> None:
-        current = _own_view(store)
-        seen = current.table(log) if current.has(log) else None
+        seen = store.table(log) if store.has(log) else None
         for files in unseen_snapshots(spark, folder, seen, files_per_batch):
             with scratch_scope():
-                job(current, files, name)
-        store.refresh()
+                job(files, name)
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     checkpoint = ScratchFolder(spark, lasting=True).uri
@@ -81,10 +76,3 @@ def snapshots_into_store(
 def drain(writer: DataStreamWriter) -> None:
     """Process all input that is there, from where the last run stopped, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def _own_view(store: Store) -> Store:
-    """Other streams may be using the same object."""
-    current = copy(store)
-    current.refresh()
-    return current

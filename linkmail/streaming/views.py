@@ -30,9 +30,9 @@ def host_activity(
 ) -> DataStreamWriter:
     """Count captured tabs, and those playing a video, per day and host. Resent rows count once."""
 
-    def count(current: Store, batch: DataFrame, label: str) -> None:
+    def count(batch: DataFrame, label: str) -> None:
         tabs, remembered = _first_deliveries(
-            current,
+            store,
             name,
             batch,
             F.col("captured_at").cast("date").alias("day"),
@@ -43,7 +43,7 @@ def host_activity(
             F.count("*").alias("tab_count"), F.count_if("is_playing").alias("playing_count")
         )
         totals = Upsert(counts, ["day", "host"], combine={"tab_count": add, "playing_count": add})
-        current.commit({name: totals, **remembered}, label)
+        store.commit({name: totals, **remembered}, label)
 
     return into_store(captures, store, name, count)
 
@@ -55,10 +55,10 @@ def url_tag_index(store: Store, links: Links, name: str = "url_tag_index") -> Da
     stateful stream would run without adaptive execution, and so could not split a pinned tab.
     """
 
-    def extend(current: Store, batch: DataFrame, label: str) -> None:
+    def extend(batch: DataFrame, label: str) -> None:
         entries = tag_index(replace(links, tab_group_tab=batch))
         combine = {"group_count": add, "first_added_at": F.least}
-        current.commit({name: Upsert(entries, ["tag", "tab_id"], combine)}, label)
+        store.commit({name: Upsert(entries, ["tag", "tab_id"], combine)}, label)
 
     return into_store(links.tab_group_tab, store, name, extend)
 
@@ -77,11 +77,11 @@ def new_urls(store: Store, captures: DataFrame, name: str = "new_url") -> DataSt
     The announcements are themselves the memory of what was announced, so there is no other state.
     """
 
-    def announce(current: Store, batch: DataFrame, label: str) -> None:
-        sightings = current.aligned("tab", first_sightings(batch, "title"))
-        unsaved = sightings.join(current.table("tab"), "url", "left_anti")
+    def announce(batch: DataFrame, label: str) -> None:
+        sightings = store.aligned("tab", first_sightings(batch, "title"))
+        unsaved = sightings.join(store.table("tab"), "url", "left_anti")
         news = unsaved.select("url", "capture_id", "received_at", "title")
-        current.commit({name: Append(news, key=["url"])}, label)
+        store.commit({name: Append(news, key=["url"])}, label)
 
     return into_store(captures, store, name, announce)
 
@@ -97,21 +97,21 @@ def latest_captures(
     """
     candidates, combine = f"{name}_candidates", {"head": F.least, "tab_count": add}
 
-    def update(current: Store, batch: DataFrame, label: str) -> None:
+    def update(batch: DataFrame, label: str) -> None:
         head = F.struct("position", name_key(export_name("group_name")), "captured_at")
-        tabs, remembered = _first_deliveries(current, name, batch, head.alias("head"))
+        tabs, remembered = _first_deliveries(store, name, batch, head.alias("head"))
         known = arrived = first_per_key(
             tabs.select("capture_id", "head"), ["capture_id"], ["head"], tab_count=F.count("*")
         )
-        if current.has(candidates):
-            aligned = current.aligned(candidates, arrived)
-            known = upserted(current.table(candidates), aligned, "capture_id", combine)
+        if store.has(candidates):
+            aligned = store.aligned(candidates, arrived)
+            known = upserted(store.table(candidates), aligned, "capture_id", combine)
         named = known.select("head.name_key", "capture_id", "head.captured_at", "tab_count")
         newest = last_per_key(
             named.where("name_key IS NOT NULL"), ["name_key"], ["captured_at", "capture_id"]
         )
         changes = {name: Replace(newest), candidates: Upsert(arrived, ["capture_id"], combine)}
-        current.commit(changes | remembered, label)
+        store.commit(changes | remembered, label)
 
     return into_store(captures, store, name, update)
 
@@ -125,14 +125,14 @@ def save_log(
     """
     latest = f"{name}_latest"
 
-    def append(current: Store, files: DataFrame, label: str) -> None:
+    def append(files: DataFrame, label: str) -> None:
         arrived, earlier = materialize(saves.digests(files)), None
-        if current.has(latest):
-            paths = current.aligned(latest, arrived.select("path").distinct())
-            earlier = current.table(latest).join(paths, "path", "left_semi")
+        if store.has(latest):
+            paths = store.aligned(latest, arrived.select("path").distinct())
+            earlier = store.table(latest).join(paths, "path", "left_semi")
         logged = materialize(saves.numbered(arrived, earlier))
         last = Upsert(saves.last_of_each_path(logged), ["path"])
-        current.commit({name: Append(logged), latest: last}, label)
+        store.commit({name: Append(logged), latest: last}, label)
 
     return snapshots_into_store(source, store, name, append, name, files_per_batch)
 

@@ -94,11 +94,18 @@ def test_a_failed_commit_publishes_nothing(spark, store):
     assert (titles(store), store.times_committed("job")) == ([(2, "b")], 1)
 
 
+def test_a_store_that_was_opened_earlier_builds_on_what_others_committed_since(spark, store):
+    assert store.table("tab").isEmpty()
+    Store(spark, store.root.uri).commit({"tab": Append(tabs(spark, t5="other"))})
+    assert store.last_id("tab") == 5
+    store.commit({"tab": Upsert(tabs(spark, t6="own"), ["url"])})
+    assert titles(store) == [(5, "other"), (6, "own")]
+
+
 def test_jobs_on_unrelated_tables_may_overlap(spark, store):
     jobs = {f"t{number}": Store(spark, store.root.uri) for number in range(6)}
     with ThreadPoolExecutor() as pool:
         list(pool.map(lambda n: jobs[n].commit({n: Append(spark.range(1))}, n), jobs))
-    store.refresh()
     assert all(store.table(name).count() == store.times_committed(name) == 1 for name in jobs)
 
 

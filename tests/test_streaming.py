@@ -202,7 +202,7 @@ def test_a_late_first_position_can_take_a_capture_away_from_its_name(spark, stor
 def test_a_backfill_delivers_every_row_once_in_ordered_batches(spark, store):
     batches = []
 
-    def record(current, batch, label):
+    def record(batch, label):
         batches.append(sorted(rows(batch)))
 
     history = spark.range(90, numPartitions=2).selectExpr("id * 7 % 90 AS arrival")
