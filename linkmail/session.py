@@ -1,5 +1,7 @@
 """Recommended Spark settings. Results don't depend on them; speed at scale does."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Those that a running session can still take.
@@ -31,8 +33,10 @@ def session_builder(app_name: str = "linkmail") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def apply_runtime_settings(spark: SparkSession) -> None:
-    """Give a caller's own session the ``RUNTIME_SETTINGS`` that it hasn't set. A store does so."""
-    for name, value in RUNTIME_SETTINGS.items():
+def apply_runtime_settings(
+    spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS
+) -> None:
+    """Give a caller's own session those of the settings that it hasn't chosen. A store does so."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
