@@ -96,9 +96,10 @@ def _container_for_text(declared: DataType) -> str:
     texts = "|".join(sorted({f.name for f in fields if f.dataType == StringType()}))
     lists = "|".join(sorted({f.name for f in fields if f.dataType == ArrayType(StringType())}))
     scalars = rf'(?:[^"\[\]{{]++|"{_STRING_CONTENT}")*+'
-    in_field = rf'(?:{texts})"\s*+:\s*+[{{\[]'
-    in_list = rf'(?:{lists})"\s*+:\s*+\[{scalars}[{{\[]'
-    return rf'"(?:{in_field}|{in_list}|\w*+\\u00[4-7])'
+    # Names are looked at only before a container, which is rare, so the scan stays cheap.
+    in_field = rf'(?<="(?:{texts})")|(?<=\\u00[4-7]\w{{1,40}}")'
+    in_list = rf'(?<="(?:{lists})")\s*+:\s*+\[{scalars}[{{\[]'
+    return rf'"(?=\s*+:\s*+[{{\[])(?:{in_field}|{in_list})'
 
 
 def _all_fields(declared: DataType) -> Iterator[StructField]:

@@ -44,11 +44,6 @@ def parse_snapshot(content: Column) -> Column:
     return let(_stripped(content), by_format)
 
 
-def parse_envelope(content: Column) -> Column:
-    """Like :func:`parse_snapshot`, but null for every other format."""
-    return let(_stripped(content), _envelope)
-
-
 def _stripped(content: Column) -> Column:
     """Trimming walks the whole text, which most files can be spared."""
     is_bare = content.startswith("{") & content.endswith("}")

@@ -34,7 +34,8 @@ def test_row_by_row_jobs_need_no_shuffle_and_no_python(spark, sample_dir, job):
 
 
 def test_a_document_is_parsed_once_despite_later_filters(spark, sample_dir):
-    assert plan_of(snapshots.group_hash(spark, sample_dir)).count("columnNameOfCorruptRecord") == 1
+    envelope_end_mark = '{"timestamp": "end'
+    assert plan_of(snapshots.group_hash(spark, sample_dir)).count(envelope_end_mark) == 1
 
 
 @pytest.mark.parametrize(
