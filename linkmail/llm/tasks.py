@@ -15,17 +15,24 @@ from pyspark.sql.types import StructType
 
 import linkmail
 from linkmail.llm.arrays import slices_by_size
+from linkmail.session import apply_runtime_settings
 from linkmail.workspace import ScratchFolder
 
 # Working arrays take some tens of times the text, so this bounds a worker's memory.
-BATCH_BYTES = 3 * 2**20
+BATCH_BYTES = 2 * 2**20
+# By default Spark hands over up to 64 MB at once, which the JVM and the worker then both hold.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BATCH_BYTES - 2**18)}
 
 _supplied_contexts = WeakSet()
 _supplying = Lock()
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that it needn't be installed on them."""
+    """Send this library to the executors once, so that it needn't be installed on them.
+
+    The session also gets the ``ARROW_SETTINGS`` that it hasn't chosen itself.
+    """
+    apply_runtime_settings(spark, ARROW_SETTINGS)
     package, context = Path(linkmail.__file__).parent, spark.sparkContext
     with _supplying:
         if context in _supplied_contexts or not package.is_dir():
@@ -59,6 +66,7 @@ def map_partitions(
         )
         for columns in compute(small):
             yield pa.record_batch(columns, schema=arrow_schema)
+        _release_freed_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -86,7 +94,15 @@ def per_text(
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
         parts = slices_by_size(texts, batch_bytes)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+        values = pa.concat_arrays([compute(texts[part]) for part in parts])
+        _release_freed_memory()
+        return values
 
     # Otherwise a filter on the result would be pushed down and compute it a second time.
     return apply.asNondeterministic()(text)
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to all that it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
