@@ -65,8 +65,8 @@ def summarize_components(items: DataFrame, labels: DataFrame, name: str) -> Data
         .groupBy("component")
         .agg(F.min(name).alias("lowest"), F.count("*").alias("size"))
     )
-    described = lookup(labels, summary, ["component"], spread_by=["item"]).drop("component")
-    return items.join(described, "item", "left").withColumns(
+    described = lookup(labels, summary, ["component"], spread_by=["item"], how="left")
+    return items.join(described.drop("component"), "item", "left").withColumns(
         {"lowest": F.coalesce("lowest", name), "size": F.coalesce("size", F.lit(1))}
     )
 
