@@ -63,6 +63,9 @@ class Location:
             if status.isFile()
         ]
 
+    def has_subfolders(self) -> bool:
+        return any(status.isDirectory() for status in self._fs.listStatus(self._path))
+
     def child_names(self) -> list[str]:
         if not self.exists():
             return []
