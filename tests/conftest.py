@@ -9,8 +9,6 @@ from linkmail import Store, session_builder
 from tests import awkward_archive
 from tests.support import CLUSTER_LIKE, settings, write_tables
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,8 +16,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         session_builder("linkmail-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs gain nothing from the optimising compiler and only wait for it.
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
