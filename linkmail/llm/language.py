@@ -163,11 +163,14 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that :func:`identify_languages` gives a wanted language and score.
 
-    By default every learned language is wanted. Undetermined texts always go.
+    By default every learned language is wanted. Texts without letters always go. If the model has
+    learned nothing and no language is named, nothing speaks against the others, and they stay.
     """
     wanted = [lang for lang in languages or model.languages if lang != UNDETERMINED]
     name = unused_name(docs, "prediction")
     is_wanted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
+    if not languages and not wanted:
+        is_wanted = F.size(F.col(name)["spans"]) > 0
     return docs.withColumn(name, model.prediction(docs.sparkSession)).where(is_wanted).drop(name)
 
 

@@ -100,3 +100,11 @@ def test_a_model_without_examples_determines_nothing(spark):
     untrained = LanguageModel.fit(nothing)
     assert predictions(spark, untrained, "some text")[0][:2] == ("und", 0.0)
     assert rows(identify_languages(nothing, untrained)) == []
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    given = [(1, written_in("ka", 20), None), (2, "12 34", None), (3, None, None)]
+    docs = docs_of(spark, given, LABELLED)
+    untrained = LanguageModel.fit(docs)
+    assert rows(keep_languages(docs, untrained)) == given[:1]
+    assert rows(keep_languages(docs, untrained, ["ka"])) == []
