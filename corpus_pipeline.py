@@ -27,7 +27,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and keep the texts written in one.
 
     A document without a label is judged like any other. Texts without letters, in an unknown
-    script or too mixed to have a main language go. If no document has a label, all go.
+    script or too mixed to have a main language go. If no document has a label, there is nothing
+    to judge by, and only the texts without letters go.
     """
     return keep_languages(docs, LanguageModel.fit(docs))
 
