@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkmail.functions.binding import unused_name
 from linkmail.llm.arrays import binary_array, joined_ranges, offsets_of, owners
-from linkmail.llm.prefix_sums import PrefixSums
+from linkmail.llm.prefix_sums import TIE_BITS, PrefixSums
 from linkmail.llm.tables import ids_and_texts
 from linkmail.llm.tasks import map_batches
 from linkmail.llm.tokenizer import Tokenizer
@@ -68,10 +68,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
 
-    # The fraction lets the key ranges split a common length, such as that of the full pieces.
-    key = length + F.pmod(F.xxhash64("doc_id", "piece"), F.lit(2**24)) / 2**24
+    # The hash lets the key ranges split a common length, such as that of the full pieces.
+    tie = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(2**TIE_BITS))
     rank, run = unused_name(pieces, "rank"), unused_name(pieces, "run")
-    ranked = PrefixSums.of(pieces, key, {rank: F.lit(1)}).added_to(pieces, ["doc_id", "piece"])
+    ranks = PrefixSums.of(pieces, length, tie, {rank: F.lit(1)})
+    ranked = ranks.added_to(pieces, then=["doc_id", "piece"])
 
     planned = np.array(plan_runs(histogram, capacity), np.int64).reshape(-1, len(Run._fields))
     runs = pieces.sparkSession.createDataFrame(pa.table(list(planned.T), names=Run._fields))

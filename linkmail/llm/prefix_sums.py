@@ -8,6 +8,8 @@ inside it. The cuts are fixed values, so a task that runs again gets the same ro
 from __future__ import annotations
 
 import math
+import sys
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -19,31 +21,52 @@ from pyspark.sql import functions as F
 from linkmail.functions.binding import unused_name
 from linkmail.workspace import shuffle_width
 
+# Keys are compared as doubles, which tell whole numbers apart only below this.
+EXACT_KEYS = 2**53
+NULL_KEY = -sys.float_info.max
+TIE_BITS = 32
+
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Ranges of a numeric key that hold similar numbers of rows. Null is in the first."""
+    """Ranges that hold similar numbers of rows, by a numeric ``key`` (null first) and then ``tie``.
+
+    The tie is an unsigned 32-bit hash. A key with the rows of several ranges gets that many, each
+    for an equal part of the hashes, so a hot key needs no larger task than any other.
+    """
 
     key: Column
+    tie: Column
     cuts: list[float]
+    # The number of ranges before the first cut, and from each cut to the next.
+    widths: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column) -> KeyRanges:
+    def of(cls, rows: DataFrame, key: Column, tie: Column) -> KeyRanges:
         count = shuffle_width(rows.sparkSession)
         shares = [number / count for number in range(1, count)] or [0.0]
-        keys = rows.select(key.cast("double").alias("key"))
-        return cls(key, sorted(set(keys.approxQuantile("key", shares, 0.1 / count))) or [0.0])
+        keys = rows.select(_as_double(key).alias("key"))
+        quantiles = Counter(keys.approxQuantile("key", shares, 0.1 / count) or [0.0])
+        hot = {
+            value: times
+            for value, times in quantiles.items()
+            if times > 1 and (abs(value) < EXACT_KEYS or value == NULL_KEY)
+        }
+        cuts = sorted({*quantiles, *(math.nextafter(value, math.inf) for value in hot)})
+        return cls(key, tie, cuts, [1, *(hot.get(cut, 1) for cut in cuts)])
 
     @property
     def count(self) -> int:
-        return len(self.cuts) + 1
+        return sum(self.widths)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's range."""
-        key = unused_name(rows, "key")
-        keyed = rows.withColumn(key, F.coalesce(self.key.cast("double"), F.lit(-math.inf)))
+        key, interval = unused_name(rows, "key"), F.col(name).cast("int")
         search = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=key, outputCol=name)
-        return search.transform(keyed).withColumn(name, F.col(name).cast("int")).drop(key)
+        first = value_at([0, *accumulate(self.widths)], interval)
+        within = F.shiftright(self.tie * value_at(self.widths, interval), TIE_BITS)
+        found = search.transform(rows.withColumn(key, _as_double(self.key)))
+        return found.withColumn(name, (first + within).cast("int")).drop(key)
 
     def partitioned(self, rows: DataFrame, name: str) -> DataFrame:
         """:meth:`numbered`, with each range in the partition of that number."""
@@ -59,9 +82,11 @@ class PrefixSums:
     bases: Mapping[str, list[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column, weights: Mapping[str, Column]) -> PrefixSums:
+    def of(
+        cls, rows: DataFrame, key: Column, tie: Column, weights: Mapping[str, Column]
+    ) -> PrefixSums:
         """Measure ``rows``. Only one row per partition leaves the executors."""
-        ranges, part = KeyRanges.of(rows, key), unused_name(rows, "part")
+        ranges, part = KeyRanges.of(rows, key, tie), unused_name(rows, "part")
         sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
         per_part = ranges.numbered(rows, part).groupBy(part).agg(*sums)
         totals = {row[part]: row for row in per_part.collect()}
@@ -73,12 +98,12 @@ class PrefixSums:
     def total(self, name: str) -> int:
         return self.bases[name][-1]
 
-    def added_to(self, rows: DataFrame, ties: Sequence[str | Column] = ()) -> DataFrame:
-        """Add, under each weight's name, its sum over all earlier rows by key and then ``ties``."""
+    def added_to(self, rows: DataFrame, then: Sequence[str | Column] = ()) -> DataFrame:
+        """Add, under each weight's name, its sum over all earlier rows by key, tie and ``then``."""
         part = unused_name(rows, "part")
         so_far = (
             Window.partitionBy(part)
-            .orderBy(self.ranges.key, *ties)
+            .orderBy(self.ranges.key, self.ranges.tie, *then)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         before = {
@@ -91,3 +116,7 @@ class PrefixSums:
 def value_at(values: Sequence[int], index: Column) -> Column:
     """``values[index]`` as a bigint."""
     return F.get(F.expr(f"array({', '.join(f'{value}L' for value in values)})"), index)
+
+
+def _as_double(key: Column) -> Column:
+    return F.coalesce(key.cast("double"), F.lit(NULL_KEY))

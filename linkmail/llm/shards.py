@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkmail.functions.binding import unused_name
 from linkmail.llm.prefix_sums import PrefixSums, value_at
-from linkmail.llm.tables import text_or_empty
+from linkmail.llm.tables import text_checksum, text_or_empty
 from linkmail.sources.files import literal_pattern
 from linkmail.workspace import materialize
 
@@ -21,26 +21,27 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     the largest document, and stays empty only if a single document covers it.
 
     A null id sorts first. Rows with equal ids, repeated rows included, each get a slot, in the
-    order of size and text. Other columns are kept unless they have one of the three new names.
-    An empty table gives no rows. The texts are shuffled once.
+    order of their texts' CRC-32, size and bytes. Other columns are kept unless they have one of the
+    three new names. An empty table gives no rows. The texts are shuffled once.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    sized = docs.withColumn("size", F.octet_length(text_or_empty()).cast("bigint") + 1)
-    bytes_before, rows_before = unused_name(docs, "bytes"), unused_name(docs, "rows")
-    sizes = materialize(sized.select("doc_id", "size"))
+    tie, bytes_before, rows_before = (unused_name(docs, stem) for stem in ("tie", "bytes", "rows"))
+    size = F.octet_length(text_or_empty()).cast("bigint") + 1
+    sized = docs.withColumns({"size": size, tie: text_checksum()})
+    sizes = materialize(sized.select("doc_id", tie, "size"))
     sums = PrefixSums.of(
-        sizes, F.col("doc_id"), {bytes_before: F.col("size"), rows_before: F.lit(1)}
+        sizes, F.col("doc_id"), F.col(tie), {bytes_before: F.col("size"), rows_before: F.lit(1)}
     )
     shard = _shard_of(F.col(bytes_before), F.col("size"), sums.total(bytes_before), shards)
 
-    counts = dict(sums.added_to(sizes, ties=["size"]).groupBy(shard).count().collect())
+    counts = dict(sums.added_to(sizes, then=["size"]).groupBy(shard).count().collect())
     first_rows = [0, *accumulate(counts.get(number, 0) for number in range(shards))]
     return (
-        sums.added_to(sized, ties=["size", "text"])
+        sums.added_to(sized, then=["size", "text"])
         .withColumn("shard", shard)
         .withColumn("slot", F.col(rows_before) - value_at(first_rows, F.col("shard")))
-        .drop(bytes_before, rows_before)
+        .drop(tie, bytes_before, rows_before)
     )
 
 

@@ -16,6 +16,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_checksum() -> Column:
+    """The CRC-32 of the text, which orders the rows that share an id."""
+    return F.crc32(text_or_empty().cast("binary"))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash. A null text is empty."""
     doc_id = F.col("doc_id").cast("bigint")

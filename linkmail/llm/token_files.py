@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkmail.llm import simple8b
 from linkmail.llm.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
 from linkmail.llm.prefix_sums import KeyRanges
-from linkmail.llm.tables import ids_and_texts
+from linkmail.llm.tables import ids_and_texts, text_checksum
 from linkmail.llm.tasks import map_batches, map_partitions
 from linkmail.llm.tokenizer import Tokenizer
 from linkmail.sources.files import literal_pattern
@@ -34,8 +34,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Tokenizer, end_id:
     """Encode every whole text, append ``end_id`` and write the ids to the new folder ``path``.
 
     A null or empty text is just the end id. A null id sorts first; rows with equal ids, repeated
-    rows included, are all written, in text order. Other columns are ignored, and an empty table
-    gives a corpus without documents. The texts are shuffled once, before they are encoded.
+    rows included, are all written, in the order of their texts' CRC-32 and bytes. Other columns are
+    ignored, and an empty table gives a corpus without documents. The texts are shuffled once,
+    before they are encoded.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
@@ -51,9 +52,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Tokenizer, end_id:
             yield [batch["doc_id"], batch["part"], written + offsets[:-1], lengths, *coded]
             written += len(ids)
 
-    texts = ids_and_texts(docs)
-    ranged = KeyRanges.of(texts, F.col("doc_id")).partitioned(texts, "part")
-    records = map_partitions(ranged.sortWithinPartitions("doc_id", "text"), code, DOCUMENTS)
+    texts = ids_and_texts(docs).withColumn("tie", text_checksum())
+    ranged = KeyRanges.of(texts, F.col("doc_id"), F.col("tie")).partitioned(texts, "part")
+    records = map_partitions(ranged.sortWithinPartitions("doc_id", "tie", "text"), code, DOCUMENTS)
     records.write.option("parquet.enable.dictionary", False).parquet(
         f"{path}/documents", compression="none"
     )

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All text here is made up."""
 
 import random
+import zlib
 from collections.abc import Iterable
 
 import numpy as np
@@ -34,7 +35,7 @@ CLASHING_NAMES = (
     "size", "shard", "slot", "part", "_part", "_key", "_bytes", "_rows", "digest", "holder",
     "fingerprint", "component_id", "_text_hash", "_copy", "_salt", "n_words", "kept", "_counted",
     "_assessment", "prediction", "_prediction", "score", "ids", "n_tokens", "start", "count",
-    "rank", "_rank", "_run", "block", "cell", "host", "rule", "held", "dotted.name",
+    "rank", "_rank", "_run", "block", "cell", "host", "rule", "held", "tie", "_tie", "dotted.name",
 )
 
 
@@ -57,6 +58,11 @@ def odd_rows() -> list[tuple]:
     return [*reversed(numbered), numbered[20], (numbered[21][0], "same id"), *extreme]
 
 
+def rows_with_hot_ids() -> list[tuple]:
+    """Two fifths of the rows have no id, and two fifths share one."""
+    return [((None, None, 502, 502, n)[n % 5], prose(n, 3 + n % 7)) for n in range(1000)]
+
+
 def docs_of(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCS) -> DataFrame:
     return table(spark, schema, rows)
 
@@ -66,7 +72,11 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def in_id_order(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    def place(row: tuple) -> tuple:
+        text = (row[1] or "").encode()
+        return row[0] is not None, row[0], zlib.crc32(text), text
+
+    return sorted(rows, key=place)
 
 
 def library_ids(name: str, texts: Iterable[str | None]) -> list[list[int]]:

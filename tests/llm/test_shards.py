@@ -2,16 +2,25 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linkmail.llm.shards import assign_shards, write_shards
-from tests.llm.corpus import CLASHING_NAMES, docs_of, odd_rows, prose, with_clashes
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    docs_of,
+    in_id_order,
+    odd_rows,
+    prose,
+    rows_with_hot_ids,
+    with_clashes,
+)
 from tests.support import plan_of, rows
 
 
 def one_pass(docs: list[tuple], shards: int) -> list[tuple]:
-    sized = [(doc_id, len((text or "").encode()) + 1) for doc_id, text in docs]
+    sized = [(doc_id, len((text or "").encode()) + 1) for doc_id, text in in_id_order(docs)]
     total, start, slots, result = sum(size for _, size in sized), 0, Counter(), []
-    for doc_id, size in sorted(sized, key=lambda row: (row[0] is not None, *row)):
+    for doc_id, size in sized:
         shard = (2 * start + size) * shards // (2 * total)
         result.append((doc_id, size, shard, slots[shard]))
         start, slots[shard] = start + size, slots[shard] + 1
@@ -43,5 +52,18 @@ def test_written_shards_are_balanced_and_hold_their_texts_in_order(spark, tmp_pa
     assert all(abs(size - sum(sizes) / 3) <= max(len(text) for _, text in docs) for size in sizes)
 
 
+def test_hot_ids_are_spread_over_the_tasks(spark):
+    docs = rows_with_hot_ids()
+    assigned = assign_shards(docs_of(spark, docs), 16)
+    assert layout(assigned) == one_pass(docs, 16)
+    tasks = Counter(task for task, _ in rows(assigned.select(F.spark_partition_id(), "slot")))
+    assert max(tasks.values()) < len(docs) / 5
+
+
+def test_ids_too_close_for_a_double_keep_their_order(spark):
+    docs = [(2**62 + number, prose(number, 5)) for number in range(200)]
+    assert layout(assign_shards(docs_of(spark, docs), 4)) == one_pass(docs, 4)
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert layout(write_shards(docs_of(spark, []), str(tmp_path / "shards"), 16)) == []

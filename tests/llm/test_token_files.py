@@ -10,7 +10,15 @@ from linkmail.llm import simple8b
 from linkmail.llm.queries import WORD_TOKENIZER
 from linkmail.llm.token_files import read_token_files, write_token_files
 from linkmail.llm.tokenizer import Tokenizer, tokenizer_file
-from tests.llm.corpus import docs_of, in_id_order, library_ids, odd_rows, unpacked, with_clashes
+from tests.llm.corpus import (
+    docs_of,
+    in_id_order,
+    library_ids,
+    odd_rows,
+    rows_with_hot_ids,
+    unpacked,
+    with_clashes,
+)
 from tests.support import rows
 
 EDGE_VALUES = [0, 1, simple8b.ESCAPE - 1, simple8b.ESCAPE, simple8b.ESCAPE + 1, 2**32 - 1]
@@ -73,6 +81,18 @@ def test_files_hold_every_document_in_id_order(spark, tmp_path):
     assert [i for file in files for i in pq.read_table(file)["doc_id"].to_pylist()] == list(doc_ids)
 
 
+def test_hot_ids_are_spread_over_the_files(spark, tmp_path):
+    path, docs = str(tmp_path / "tokens"), rows_with_hot_ids()
+    write_token_files(docs_of(spark, docs), path, Tokenizer(tokenizer_file(WORD_TOKENIZER)), 2)
+
+    doc_ids, texts = zip(*in_id_order(docs))
+    read = rows(read_token_files(spark, path).orderBy("start").select("doc_id", "ids"))
+    expected = zip(doc_ids, library_ids(WORD_TOKENIZER, texts))
+    assert [(doc_id, unpacked(ids)[:-1]) for doc_id, ids in read] == list(expected)
+    files = (tmp_path / "tokens" / "documents").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < len(docs) / 5
+
+
 def test_an_empty_corpus_reads_back_empty(spark, tmp_path):
     path = str(tmp_path / "tokens")
     write_token_files(docs_of(spark, []), path, Tokenizer(tokenizer_file(WORD_TOKENIZER)), end_id=2)
