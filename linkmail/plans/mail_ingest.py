@@ -12,7 +12,7 @@ from linkmail.operators.ids import fill_ids
 from linkmail.sources.files import literal_pattern
 from linkmail.sources.mail_feeds import fetches_from
 from linkmail.sources.store import Append, Store, Upsert
-from linkmail.workspace import materialize_observed, scratch_scope
+from linkmail.workspace import materialize_observed, scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -53,15 +53,18 @@ def load_fetches(
     By default a load overrides all earlier ones. A feed that can deliver out of order names a
     ``sequence_table``, in which the store remembers the last fetch applied for each message.
     """
-    flat, seen = materialize_observed(
-        mail_load.flatten(fetches), fetches=F.count("*"), rejected=F.count("reject_reason")
+    (flat, seen), email, applied = side_by_side(
+        store.spark,
+        lambda: materialize_observed(
+            mail_load.flatten(fetches), fetches=F.count("*"), rejected=F.count("reject_reason")
+        ),
+        lambda: store.table("email"),
+        lambda: _applied_fetches(store, sequence_table),
     )
     messages = mail_load.accepted(flat)
     last = store.aligned("email", mail_load.last_fetches(messages))
-    applied = store.table(sequence_table) if sequence_table and store.has(sequence_table) else None
     writes, found = materialize_observed(
-        mail_load.plan_writes(last, store.table("email"), applied),
-        inserted=F.count_if(F.isnull("id")),
+        mail_load.plan_writes(last, email, applied), inserted=F.count_if(F.isnull("id"))
     )
     numbered = fill_ids(writes, ["message_id"], store.last_id("email"))
     changes = {"email": Upsert(mail_load.changed_messages(messages, numbered), ["message_id"])}
@@ -77,6 +80,10 @@ def load_fetches(
     return counts
 
 
+def _applied_fetches(store: Store, sequence_table: str | None) -> DataFrame | None:
+    return store.table(sequence_table) if sequence_table and store.has(sequence_table) else None
+
+
 def scan_exports(
     spark: SparkSession, source: str | DataFrame, since: date, output: str
 ) -> DataFrame:

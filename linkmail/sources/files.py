@@ -67,9 +67,13 @@ class Location:
         return any(status.isDirectory() for status in self._fs.listStatus(self._path))
 
     def child_names(self) -> list[str]:
+        """In order. They leave the JVM as one text, as a call for each would add up."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = _hadoop_class(self._spark, "FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        sequence = _java_class(self._spark, "scala.collection.immutable.ArraySeq")
+        listing = sequence.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
@@ -101,7 +105,11 @@ class Location:
             raise OSError(f"Cannot rename {self.uri} to {target.uri}.")
 
 
-@lru_cache(maxsize=8)
 def _hadoop_class(spark: SparkSession, name: str):
+    return _java_class(spark, f"org.apache.hadoop.fs.{name}")
+
+
+@lru_cache(maxsize=8)
+def _java_class(spark: SparkSession, name: str):
     """Kept, because looking a class up in the JVM takes longer than most file operations."""
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+    return getattr(spark._jvm, name)

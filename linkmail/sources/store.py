@@ -19,9 +19,9 @@ import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,8 +99,7 @@ class _Layout:
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the stored columns and types, in the table's buckets."""
-        columns = StructType.fromDDL(self.schema)
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+        typed = rows.select(*_typed_columns(self.schema))
         if len(self.key) > 1:
             typed = typed.withColumn(_COMPOUND_KEY, F.struct(*self.key))
         return self.in_buckets(typed)
@@ -299,6 +298,11 @@ class Store:
         (self.root / f"_complete/{batch}").write_bytes(b"")
 
 
+@cache
+def _typed_columns(schema: str) -> tuple[Column, ...]:
+    return tuple(F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(schema))
+
+
 def _label(batch: str) -> str:
     return batch.split("-", 2)[-1]
 

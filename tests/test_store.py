@@ -15,6 +15,7 @@ from linkmail.schemas import STORE_TABLES
 from linkmail.session import RUNTIME_SETTINGS
 from linkmail.sources import store as store_module
 from linkmail.sources.mail_feeds import fetches_from
+from linkmail.sources.files import Location
 from linkmail.sources.store import Append, Replace, Upsert
 from tests.support import payload, plan_of, rows, settings, table
 
@@ -196,3 +197,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_folder_lists_odd_names_in_order(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    assert folder.child_names() == (folder / "missing").child_names() == []
+    names = ["b, c", "a%20b", "[x]", "two\nlines", "_hidden"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert folder.child_names() == sorted(names)
