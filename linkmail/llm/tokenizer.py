@@ -11,21 +11,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from linkmail.llm.arrays import (
     ID_TYPE,
-    character_positions,
     flat_bytes,
     flat_values,
     list_array,
     offsets_of,
     string_array,
 )
-from linkmail.llm.words import ASCII_SPACES, WordCache, word_ends
+from linkmail.llm.words import ASCII_SPACES, WordCache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORDS_PER_CALL = 32
+# No word holds this, as a word ends before a space that follows a visible character.
+_DIVIDER = "~ "
+# Both splits below part these from a letter, so a word needn't be encoded again with each of them.
+_MARKS = ".,"
 
 # Steps of a tokenizer that treat a word alike whatever stands beyond the white space around it.
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -85,7 +89,7 @@ class Tokenizer:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(ASCII_SPACES)
+        return WordCache(ASCII_SPACES, _MARKS.encode())
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
@@ -95,24 +99,21 @@ class Tokenizer:
         config = json.loads(self._definition) | dict.fromkeys(
             ("post_processor", "truncation", "padding")
         )
-        return tokenizers.Tokenizer.from_str(json.dumps(config))
+        library = tokenizers.Tokenizer.from_str(json.dumps(config))
+        if self._by_word:
+            library.add_special_tokens([_DIVIDER])
+        return library
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        """A call costs more than a word, so words go in as phrases and are parted by offset."""
-        data, offsets = flat_bytes(words)
-        opens_phrase = ~word_ends(data)[offsets]
-        opens_phrase[::WORDS_PER_CALL] = True
-        phrases = string_array(data, offsets[opens_phrase]).to_pylist()
-        encodings = self._library.encode_batch(phrases, add_special_tokens=False)
+        """A call costs more than a word, so words go in as phrases, each closed by a divider."""
+        data, offsets = flat_bytes(pc.binary_join_element_wise(words, _DIVIDER, ""))
+        phrases = string_array(data, np.append(offsets[:-1:WORDS_PER_CALL], len(data))).to_pylist()
+        encodings = self._library.encode_batch_fast(phrases, add_special_tokens=False)
 
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        in_phrase = np.fromiter(
-            (start for encoding in encodings for start, _ in encoding.offsets), np.int64, len(ids)
-        )
-        word_starts = character_positions(data, offsets)
-        phrase_starts = np.repeat(word_starts[opens_phrase][:-1], list(map(len, encodings)))
-        word_of_token = np.searchsorted(word_starts, phrase_starts + in_phrase, "right") - 1
-        return list_array(ids, offsets_of(np.bincount(word_of_token, minlength=len(words))))
+        divides = ids == self._library.token_to_id(_DIVIDER)
+        counts = np.diff(np.flatnonzero(divides), prepend=-1) - 1
+        return list_array(ids[~divides], offsets_of(counts))
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
@@ -120,12 +121,13 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 
 
 def _has_only_local_steps(config: dict) -> bool:
-    normalizers = _steps(config["normalizer"], "normalizers")
+    normalizers, added_tokens = _steps(config["normalizer"], "normalizers"), config["added_tokens"]
     return (
         not config["model"].get("dropout")
         and all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in config["added_tokens"]
+            for token in added_tokens
         )
+        and all(set(token["content"]).isdisjoint(_DIVIDER + _MARKS) for token in added_tokens)
     )

@@ -35,6 +35,13 @@ def word_ends(data: np.ndarray, spaces: bytes = ASCII_SPACES) -> np.ndarray:
     return ends
 
 
+def marks_after_letters(data: np.ndarray, marks: bytes) -> np.ndarray:
+    """The positions at which one of ``marks`` follows an ASCII letter."""
+    found = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in marks]))
+    lowered = data[found] | 0x20
+    return found[(lowered >= ord("a")) & (lowered <= ord("z"))] + 1
+
+
 @dataclass(frozen=True)
 class Words:
     """Texts as sequences of words. A word includes the white space before it, so none is lost."""
@@ -45,9 +52,11 @@ class Words:
     text_offsets: np.ndarray  # of the texts in the occurrences
 
     @classmethod
-    def of(cls, texts: pa.Array, spaces: bytes = ASCII_SPACES) -> Words:
+    def of(cls, texts: pa.Array, spaces: bytes = ASCII_SPACES, marks: bytes = b"") -> Words:
+        """A word also ends between a letter and one of the punctuation ``marks``."""
         data, offsets = flat_bytes(texts)
         cuts = word_ends(data, spaces)
+        cuts[marks_after_letters(data, marks)] = True
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         coded = string_array(data, cuts).dictionary_encode()
@@ -60,8 +69,8 @@ class WordCache:
     It starts again empty when it outgrows ``CACHE_BYTES``.
     """
 
-    def __init__(self, spaces: bytes):
-        self._spaces = spaces
+    def __init__(self, spaces: bytes, marks: bytes = b""):
+        self._spaces, self._marks = spaces, marks
         self._clear()
 
     def encode(
@@ -70,7 +79,7 @@ class WordCache:
         """The ids of each text. ``encode_words`` gets only words that aren't cached."""
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._clear()
-        words = Words.of(texts, self._spaces)
+        words = Words.of(texts, self._spaces, self._marks)
         matches = pc.index_in(self._words, words.distinct)
         places = np.full(len(words.distinct), -1)
         places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()

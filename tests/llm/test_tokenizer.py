@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, library_ids, prose
 
 # Fragments at whose borders a cut between words could go wrong.
 SPACES = " \n\t\r\v\f\x1c\x85\xa0    　"
-FRAGMENTS = [*SPACES, *"'.,1àéΣİ́😀", "s", "ll", "The"]
+FRAGMENTS = [*SPACES, *"'.,1àéΣİ́😀", "s", "ll", "The", "~", "~ "]
 TEXTS = st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join), max_size=6)
 
 
@@ -50,3 +50,12 @@ def test_a_tokenizer_that_sees_beyond_a_word_gets_whole_texts(tmp_path):
     text = "first\nsecond third"
     expected = tokenizers.Tokenizer.from_file(str(path)).encode(text).ids
     assert Tokenizer(path).encode(pa.array([text])).to_pylist() == [expected]
+
+
+@pytest.mark.parametrize("added", ["node.js", "js~"])
+def test_an_added_token_is_neither_cut_nor_made_up(tmp_path, added):
+    library = tokenizers.Tokenizer.from_file(str(tokenizer_file(BYTE_TOKENIZER)))
+    library.add_tokens([added])
+    library.save(str(path := tmp_path / "extended.json"))
+    text = "run node.js now, or js~ later"
+    assert Tokenizer(path).encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
