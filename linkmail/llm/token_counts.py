@@ -24,23 +24,21 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_path: str) -> Data
 
     Whole texts are counted, without added special tokens. A null text counts as empty. Null and
     repeated ids and repeated rows each keep their row, other columns are ignored, and an empty
-    table gives no rows. Only one text per missing digest is encoded, however many copies it has.
+    table gives no rows. Only one document per missing digest is fetched and encoded, however many
+    copies it has.
     """
     spark, version = docs.sparkSession, tokenizer.version
-    texts = ids_and_texts(docs)
+    # Texts are fetched by this hash, which is even however many rows share an id or a text.
+    texts = ids_and_texts(docs).withColumn("holder", F.xxhash64("doc_id", "text"))
     digest = content_digest(F.col("text"), tokenizer)
-    n_bytes = F.octet_length("text").cast("bigint")
-    keyed = materialize(texts.select("doc_id", n_bytes.alias("n_bytes"), digest.alias("digest")))
+    n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
+    keyed = materialize(texts.select("doc_id", n_bytes, "holder", digest.alias("digest")))
 
-    # A hash of the id is never null, and spreads the texts evenly when they are fetched.
-    holder = F.xxhash64("doc_id")
-    contents = keyed.groupBy("digest").agg(F.min(holder).alias("holder"))
+    contents = keyed.groupBy("digest").agg(F.min("holder").alias("holder"))
     contents = materialize(contents.join(read_cache(spark, cache_path, version), "digest", "left"))
     misses = materialize(contents.where(F.col("n_tokens").isNull()).select("digest", "holder"))
-    missed_texts = (
-        texts.withColumn("holder", holder)
-        .join(misses, "holder")
-        .select("digest", F.when(digest == F.col("digest"), F.col("text")).alias("text"))
+    missed_texts = texts.join(misses, "holder").select(
+        "digest", F.when(digest == F.col("digest"), F.col("text")).alias("text")
     )
     fresh = materialize(_encode(missed_texts, tokenizer))
     entries = fresh.withColumn("tokenizer", F.lit(version))
@@ -50,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_path: str) -> Data
     counts = hits.withColumn("was_cached", F.lit(True)).unionByName(
         fresh.withColumn("was_cached", F.lit(False))
     )
-    return lookup(keyed, counts, ["digest"], spread_by=["doc_id"]).drop("digest")
+    return lookup(keyed, counts, ["digest"], spread_by=["holder"]).drop("digest", "holder")
 
 
 def content_digest(text: Column, tokenizer: Tokenizer) -> Column:
@@ -73,11 +71,14 @@ def read_cache(spark: SparkSession, cache_path: str, version: str) -> DataFrame:
 
 
 def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Distinct ``(digest, n_tokens)``. A null text is another row with the wanted one's id."""
+    """Distinct ``(digest, n_tokens)``. A null text only shares its hash with the wanted one."""
     shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batch):
         wanted = batch.drop_null()
-        return [wanted["digest"], pc.list_value_length(shared.value.encode(wanted["text"]))]
+        # The repeats of a row all answer to its hash.
+        digests = wanted["digest"].unique()
+        distinct_texts = wanted["text"].take(pc.index_in(digests, wanted["digest"]))
+        return [digests, pc.list_value_length(shared.value.encode(distinct_texts))]
 
     return map_batches(texts, count, "digest binary, n_tokens bigint").distinct()

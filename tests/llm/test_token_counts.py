@@ -3,9 +3,11 @@ from collections import Counter
 import pytest
 
 from linkmail.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from linkmail.llm import token_counts
+from linkmail.llm.tasks import map_batches
 from linkmail.llm.token_counts import count_tokens
 from linkmail.llm.tokenizer import Tokenizer, tokenizer_file
-from tests.llm.corpus import docs_of, library_ids, odd_rows, with_clashes
+from tests.llm.corpus import docs_of, library_ids, odd_rows, rows_with_hot_ids, with_clashes
 from tests.support import bag, rows
 
 
@@ -38,3 +40,20 @@ def test_an_empty_table_leaves_a_usable_cache(spark, tmp_path):
     tokenizer, cache = Tokenizer(tokenizer_file(WORD_TOKENIZER)), str(tmp_path / "cache")
     assert rows(count_tokens(docs_of(spark, []), tokenizer, cache)) == []
     assert rows(count_tokens(docs_of(spark, [(1, "a b")]), tokenizer, cache)) == [(1, 3, 2, False)]
+
+
+def test_rows_that_share_an_id_reach_the_tokenizer_once(spark, tmp_path, cluster_like, monkeypatch):
+    handed_over = []
+
+    def counting(texts, *arguments):
+        handed_over.append(texts.count())
+        return map_batches(texts, *arguments)
+
+    monkeypatch.setattr(token_counts, "map_batches", counting)
+    given, name = rows_with_hot_ids(), WORD_TOKENIZER
+    tokenizer = Tokenizer(tokenizer_file(name))
+    counted = count_tokens(docs_of(spark, given), tokenizer, str(tmp_path / "cache"))
+    ids, texts = zip(*given)
+    expected = Counter(zip(ids, map(len, library_ids(name, texts))))
+    assert bag(counted.select("doc_id", "n_tokens")) == expected
+    assert handed_over == [len(set(texts))]
