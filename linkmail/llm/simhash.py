@@ -33,30 +33,34 @@ def near_duplicate_groups(
     A null id never names a component that has another. Other columns are ignored, and an empty
     table gives no rows.
     """
-    return _groups(docs, shingle_words, max_distance).drop("text_hash")
+    prints = materialize(fingerprints(docs, shingle_words))
+    components = _leaders(prints, max_distance).select(
+        "fingerprint", F.col("leader.doc_id").alias("component_id")
+    )
+    labelled = lookup(prints, components, ["fingerprint"], spread_by=["doc_id", "text_hash"])
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one row of each :func:`near_duplicate_groups` component: that with its smallest id.
+    """Exactly one row of each group of linked documents: that with its smallest id.
 
-    All columns are kept, whatever their names. Rows without an id are never the one that stays.
+    A row without an id stays only if its whole group has none, and groups that share their smallest
+    id each keep a row. Within a group, equal ids are told apart by the hash of the text and then by
+    the other columns as JSON. All columns are kept, whatever their names.
     """
-    keepers = (
-        _groups(docs, shingle_words, max_distance)
-        .where("doc_id = component_id")
-        .groupBy("doc_id")
-        .agg(F.min("text_hash"))
-    )
-    text_hash, copy = unused_name(docs, "text_hash"), unused_name(docs, "copy")
-    keys = ["doc_id", text_hash]
+    leaders = _leaders(fingerprints(docs, shingle_words), max_distance).where("first = leader")
+    key, others, copy = (unused_name(docs, stem) for stem in ("key", "others", "copy"))
+    # Null fields of a struct compare equal, and the join and the window share one shuffle on it.
+    keepers = leaders.select(F.struct("leader.doc_id", "leader.text_hash").alias(key))
+    own_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash())
     return (
-        docs.withColumn(text_hash, F.xxhash64(text_or_empty()))
-        .join(materialize(keepers.toDF(*keys)), keys, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id")))
+        docs.withColumns({key: own_key, others: F.to_json(F.struct("*").dropFields("text"))})
+        .join(materialize(keepers), key, "left_semi")
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others, "text")))
         .where(F.col(copy) == 1)
-        .drop(text_hash, copy)
+        .drop(key, others, copy)
     )
 
 
@@ -71,11 +75,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         split_words(ascii_lower(F.col("text"))),
         lambda words: _shingle_hashes(words, shingle_words),
     )
-    shingles = (
-        ids_and_texts(docs)
-        .withColumn("text_hash", F.xxhash64("text"))
-        .select("doc_id", "text_hash", F.explode_outer(hashes).alias("hash"))
-    )
+    texts = ids_and_texts(docs).select("*", _text_hash())
+    shingles = texts.select("doc_id", "text_hash", F.explode_outer(hashes).alias("hash"))
     bits = [
         f"if(2 * sum(getbit(hash, {bit})) > count(hash), {_signed(1 << bit)}L, 0L)"
         for bit in range(BITS)
@@ -108,21 +109,23 @@ def hamming_links(
     )
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = materialize(fingerprints(docs, shingle_words))
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its own ``first`` document and its group's ``leader``."""
+    document = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
     distinct = materialize(
-        prints.groupBy(F.col("fingerprint").alias("item")).agg(F.min("doc_id").alias("doc_id"))
+        prints.groupBy(F.col("fingerprint").alias("item")).agg(F.min(document).alias("first"))
     )
     links = hamming_links(distinct.select("item"), max_distance)
     labels = connected_components(links).toDF("item", "component")
-    components = summarize_components(distinct, labels, "doc_id").select(
-        F.col("item").alias("fingerprint"), F.col("lowest").alias("component_id")
-    )
-    return lookup(prints, components, ["fingerprint"], spread_by=["doc_id"]).select(
-        "doc_id", "text_hash", "fingerprint", "component_id"
+    return summarize_components(distinct, labels, "first").select(
+        F.col("item").alias("fingerprint"), "first", F.col("lowest").alias("leader")
     )
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def _shingle_hashes(words: Column, length: int) -> Column:
     def shingle_hash(start: Column) -> Column:
         return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + i) for i in range(length))))

@@ -71,5 +71,23 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row[:2] for row in rows(kept)) == [(3, first), (4, second), (8, " ")]
 
 
+def test_a_group_without_any_id_keeps_one_row(spark, cluster_like):
+    lone, copied = prose(1, 300), prose(2, 300)
+    docs = [(None, lone), (None, copied), (None, copied.upper()), (None, copied)]
+    kept = rows(drop_near_duplicates(docs_of(spark, docs)))
+    assert sorted(text.lower() for _, text in kept) == sorted([lone, copied])
+
+
+def test_groups_that_share_their_smallest_id_each_keep_a_row(spark):
+    docs = [(7, prose(seed, 300)) for seed in range(3)]
+    assert sorted(rows(drop_near_duplicates(docs_of(spark, docs)))) == sorted(docs)
+
+
+def test_the_other_columns_decide_between_rows_equal_in_id_and_text(spark):
+    docs = [(1, prose(1, 60), source) for source in ("web", "books", "news")]
+    kept = drop_near_duplicates(docs_of(spark, docs, "doc_id bigint, text string, source string"))
+    assert rows(kept.select("source")) == [("books",)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(docs_of(spark, []))) == []
