@@ -29,6 +29,8 @@ from linkmail.llm.tokenizer import Tokenizer
 from linkmail.workspace import materialize
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# What tells pieces apart, as far as a table has these columns. Many may share an id, or have none.
+IDENTIFYING_COLUMNS = ("doc_id", "piece", "ids", "ids_crc32")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int) -> DataFrame:
@@ -58,20 +60,20 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each row its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
-    raises ``ValueError``. Pieces of equal length are taken in the order of a hash of their ids,
-    which is repeatable and mixes the corpus. Repeated rows each get a place. Other columns are
-    kept unless they have one of the two new names.
+    raises ``ValueError``. Pieces of equal length are taken in the order of a hash of their
+    ``IDENTIFYING_COLUMNS``, which is repeatable and mixes the corpus. Repeated rows each get a
+    place. Other columns are kept unless they have one of the two new names.
     """
-    pieces = materialize(pieces)
+    tie, rank, run = (unused_name(pieces, stem) for stem in ("tie", "rank", "run"))
+    # The hash lets the key ranges split a common length, such as that of the full pieces.
+    identity = F.xxhash64(*(name for name in IDENTIFYING_COLUMNS if name in pieces.columns))
+    pieces = materialize(pieces.withColumn(tie, F.pmod(identity, F.lit(2**TIE_BITS))))
     length = F.col("length")
     histogram = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
 
-    # The hash lets the key ranges split a common length, such as that of the full pieces.
-    tie = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(2**TIE_BITS))
-    rank, run = unused_name(pieces, "rank"), unused_name(pieces, "run")
-    ranks = PrefixSums.of(pieces, length, tie, {rank: F.lit(1)})
+    ranks = PrefixSums.of(pieces, length, F.col(tie), {rank: F.lit(1)})
     ranked = ranks.added_to(pieces, then=["doc_id", "piece"])
 
     planned = np.array(plan_runs(histogram, capacity), np.int64).reshape(-1, len(Run._fields))
@@ -87,7 +89,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             "sequence_id": mine["first_sequence"] + F.call_function("div", in_run, mine["copies"]),
             "offset": mine["offset"] + in_run % mine["copies"] * length,
         }
-    ).drop(rank, run)
+    ).drop(tie, rank, run)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from linkmail.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_runs
 from linkmail.llm.queries import BYTE_TOKENIZER
@@ -101,3 +102,12 @@ def test_nothing_to_pack_and_impossible_lengths(spark):
     assert rows(pack_pieces(table(spark, PIECES, []), 10)) == []
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(table(spark, PIECES, [(1, 0, 11), (2, 0, 0), (3, 0, None), (4, 0, 5)]), 10)
+
+
+def test_full_pieces_without_an_id_are_spread_over_the_tasks(spark):
+    full = [(None, 1, 8, number.to_bytes(32, "little")) for number in range(2000)]
+    pieces = table(spark, f"{PIECES}, ids binary", full)
+    placed = rows(pack_pieces(pieces, 8).select("sequence_id", F.spark_partition_id()))
+    sequences, tasks = zip(*placed)
+    assert sorted(sequences) == list(range(2000))
+    assert max(map(tasks.count, set(tasks))) < 500
