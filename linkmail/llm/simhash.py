@@ -52,16 +52,19 @@ def drop_near_duplicates(
     """
     leaders = _leaders(fingerprints(docs, shingle_words), max_distance).where("first = leader")
     key, others, copy = (unused_name(docs, stem) for stem in ("key", "others", "copy"))
-    # Null fields of a struct compare equal, and the join and the window share one shuffle on it.
-    keepers = leaders.select(F.struct("leader.doc_id", "leader.text_hash").alias(key))
+    # The key is a struct, so that null ids compare equal.
+    leader_key = F.struct("leader.doc_id", "leader.text_hash")
     own_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash())
-    return (
-        docs.withColumns({key: own_key, others: F.to_json(F.struct("*").dropFields("text"))})
-        .join(materialize(keepers), key, "left_semi")
+    keepers = materialize(leaders.select(leader_key.alias(key), "leader.n_rows"))
+    keyed = docs.withColumn(key, own_key)
+    unique = keyed.join(keepers.where("n_rows = 1"), key, "left_semi")
+    # Only these texts are sorted. If there are none, adaptive execution skips their scan.
+    repeated = (
+        keyed.join(materialize(keepers.where("n_rows > 1")), key, "left_semi")
+        .withColumn(others, F.to_json(F.struct("*").dropFields("text", key)))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others, "text")))
-        .where(F.col(copy) == 1)
-        .drop(key, others, copy)
     )
+    return unique.union(repeated.where(F.col(copy) == 1).drop(others, copy)).drop(key)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -69,20 +72,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     A bit is set if it is in over half of the XXH64 hashes (seed 42) of the text's word shingles,
     repeats included. A-Z are lower-cased; a text with too few words is one shingle. The votes are
-    summed in the task that reads the text, so one row per document is shuffled.
+    summed in the task that reads the text, so one row per document is shuffled. ``n_rows`` counts
+    the rows with that id and text.
     """
     hashes = let(
         split_words(ascii_lower(F.col("text"))),
         lambda words: _shingle_hashes(words, shingle_words),
     )
     texts = ids_and_texts(docs).select("*", _text_hash())
-    shingles = texts.select("doc_id", "text_hash", F.explode_outer(hashes).alias("hash"))
+    shingles = texts.select("doc_id", "text_hash", F.posexplode_outer(hashes).alias("at", "hash"))
     bits = [
         f"if(2 * sum(getbit(hash, {bit})) > count(hash), {_signed(1 << bit)}L, 0L)"
         for bit in range(BITS)
     ]
     majority = F.expr(" | ".join(bits)).alias("fingerprint")
-    return shingles.groupBy("doc_id", "text_hash").agg(majority)
+    n_rows = F.expr("count_if(coalesce(at, 0) = 0)").alias("n_rows")
+    return shingles.groupBy("doc_id", "text_hash").agg(majority, n_rows)
 
 
 def hamming_links(
@@ -111,7 +116,7 @@ def hamming_links(
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its own ``first`` document and its group's ``leader``."""
-    document = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
+    document = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "n_rows")
     distinct = materialize(
         prints.groupBy(F.col("fingerprint").alias("item")).agg(F.min(document).alias("first"))
     )
