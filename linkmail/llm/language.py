@@ -83,7 +83,7 @@ class LanguageModel:
             lambda texts: shared.value.predict(texts, switch_penalty),
             PREDICTION,
             text_or_empty(),
-            batch_bytes=4 * BATCH_BYTES // max(4, len(self.languages)),
+            batch_bytes=2 * BATCH_BYTES // max(4, len(self.languages)),
         )
 
     def predict(self, texts: pa.Array, switch_penalty: float = SWITCH_PENALTY) -> pa.StructArray:
