@@ -5,7 +5,7 @@ nothing is left of it, if a tab has no title, or if it is named and the same URL
 then. The outcome is that of applying the windows one by one in order of arrival.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmail.functions.urls import resume_url
@@ -14,14 +14,29 @@ from linkmail.operators.fingerprints import fingerprints
 from linkmail.operators.ids import fill_ids
 from linkmail.operators.sites import screen_urls
 from linkmail.operators.skew import lookup
-from linkmail.workspace import materialize
+from linkmail.workspace import materialize, materialize_distinct, measured
+
+# A run of positions in one window. Most windows are one part; a huge one spreads over the tasks.
+PART = "_part"
+POSITIONS_PER_PART = 256
 
 
 def screen_tabs(captures: DataFrame, rules: DataFrame, marker: str) -> DataFrame:
-    """Each distinct tab with ``blocked_by``. An allowed one has the URL that resumes it."""
+    """Each distinct tab with ``blocked_by``. An allowed one has the URL that resumes it.
+
+    The tabs are written out in buckets of ``PART``, so that what is decided about a window can
+    be brought to them.
+    """
     url = F.col("url")
     resumed = F.when(F.isnull("blocked_by"), resume_url(url, F.col("playback_seconds"), marker))
-    return screen_urls(captures, rules).distinct().withColumn("url", resumed.otherwise(url))
+    part = F.struct("capture_id", F.floor(F.col("position") / POSITIONS_PER_PART).alias("run"))
+    screened = screen_urls(captures, rules).withColumns({"url": resumed.otherwise(url), PART: part})
+    return materialize_distinct(screened, bucket_by=PART)
+
+
+def blocked_tabs(screened: DataFrame) -> DataFrame:
+    """The tabs that a rule forbids, as they were captured and with ``blocked_by``."""
+    return screened.where("blocked_by IS NOT NULL").drop(PART)
 
 
 def judge_captures(screened: DataFrame, tab_group: DataFrame) -> DataFrame:
@@ -37,31 +52,39 @@ def judge_captures(screened: DataFrame, tab_group: DataFrame) -> DataFrame:
         .join(fingerprints(allowed, "capture_id", source=allowed), "capture_id", "left")
         .select("capture_id", "name", "url_hash", "saved_at", "received_at", defect.alias("defect"))
     )
-    is_claim = F.isnull("defect") & F.isnotnull("name")
-    winners = first_of_each_hash(windows.where(is_claim), tab_group)
-    is_repeat = is_claim & ~F.col("first").eqNullSafe(F.col("capture_id"))
-    return (
-        lookup(windows, winners, ["url_hash"], spread_by=["capture_id"], how="left")
-        .withColumn("reason", F.when(is_repeat, "duplicate_group").otherwise(F.col("defect")))
-        .drop("defect", "first")
+    claims = windows.where("defect IS NULL AND name IS NOT NULL")
+    winners = first_of_each_hash(claims, tab_group).select(F.col("first").alias("capture_id"))
+    repeats = claims.select("capture_id", F.lit("duplicate_group").alias("repeat")).join(
+        winners, "capture_id", "left_anti"
+    )
+    reason = F.coalesce("defect", "repeat").alias("reason")
+    return windows.join(measured(repeats, partner=windows), "capture_id", "left").select(
+        "url_hash", "capture_id", "name", "saved_at", "received_at", reason
     )
 
 
-def accepted_tabs(screened: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The allowed tabs of the accepted windows, each with its window's ``received_at``."""
-    tabs = screened.where("blocked_by IS NULL").select(*ROW_KEY, "url", "title", "favicon_url")
-    return lookup(tabs, accepted.select("capture_id", "received_at"), ["capture_id"], ["position"])
+def accepted_tabs(screened: DataFrame, accepted: DataFrame, *columns: str | Column) -> DataFrame:
+    """The allowed tabs of the accepted windows, with their window's ``received_at`` and columns.
+
+    Only one row per part is shuffled, and none of the tabs.
+    """
+    windows = accepted.select("capture_id", "received_at", *columns)
+    parts = screened.select(PART, "capture_id").distinct().join(windows, "capture_id")
+    tabs = screened.where("blocked_by IS NULL").select(
+        PART, *ROW_KEY, "url", "title", "favicon_url"
+    )
+    return tabs.join(parts.drop("capture_id"), PART).drop(PART)
 
 
 def new_memberships(
-    writes: DataFrame, groups: DataFrame, tabs: DataFrame, after_id: int
+    screened: DataFrame, groups: DataFrame, tabs: DataFrame, after_id: int
 ) -> DataFrame:
     """``tab_group_tab`` rows of the new groups. A URL open twice keeps its first position."""
-    placed = (
-        writes.groupBy("capture_id", "url", F.col("received_at").alias("added_at"))
+    placed = accepted_tabs(screened, groups, F.col("id").alias("group_id"))
+    tab_ids = tabs.select("url", F.col("id").alias("tab_id"))
+    members = (
+        lookup(placed, tab_ids, ["url"], spread_by=["group_id", "position"])
+        .groupBy("tab_id", "group_id", F.col("received_at").alias("added_at"))
         .agg(F.min("position").alias("position"))
-        .join(groups.select("capture_id", F.col("id").alias("group_id")), "capture_id")
     )
-    tab_ids = tabs.select("url", F.col("id").alias("tab_id"))
-    members = lookup(placed, tab_ids, ["url"], spread_by=["group_id"])
     return fill_ids(members, ["tab_id", "group_id"], after_id)

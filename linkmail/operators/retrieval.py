@@ -144,11 +144,20 @@ def request_outcomes(requests: DataFrame, screened: DataFrame, tab_group: DataFr
 def tabs_with_groups(links: Links) -> DataFrame:
     """The link tables as one: a row per membership, and one with nulls per tab in no group."""
     groups = links.groups(F.col("name").alias("group_name"), "tags", "url_hash", "saved_at")
-    tabs = links.tabs("title", "url", "favicon_url", "created_at", "updated_at")
-    memberships = links.bridge("position").join(groups, "group_id")
-    # A left join from the tabs could not split the memberships of a much-used tab across tasks.
-    ungrouped = tabs.join(memberships.select("tab_id").distinct(), "tab_id", "left_anti")
-    return memberships.join(tabs, "tab_id").unionByName(ungrouped, allowMissingColumns=True)
+    tabs = links.tab.select("id", "title", "url", "favicon_url", "created_at", "updated_at")
+    bridge = links.bridge("position").dropna(subset=["tab_id", "group_id"])
+    missing = bridge.select("group_id").distinct().join(links.groups(), "group_id", "left_anti")
+    placed = bridge.join(measured(missing, partner=bridge), "group_id", "left_anti")
+    ungrouped = links.tabs().join(placed.select("tab_id").distinct(), "tab_id", "left_anti")
+    # A left join from the tabs could not split the memberships of a much-used tab across tasks,
+    # so a tab in no group gets a bridge row without one, and one inner join serves all tabs.
+    # Groups come last, so that their hashes, which don't compress, aren't shuffled per member.
+    return (
+        placed.unionByName(ungrouped.distinct(), allowMissingColumns=True)
+        .join(tabs, F.col("tab_id").eqNullSafe(F.col("id")))
+        .join(groups, "group_id", "left")
+        .select(*bridge.columns, *groups.columns[1:], *tabs.columns[1:])
+    )
 
 
 def urls_like(tab: DataFrame, pattern: str) -> DataFrame:

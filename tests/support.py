@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -131,3 +132,11 @@ def duck(data_dir: str, statement: str) -> pa.Table:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the columns that it moves."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#\d+", listed)) for listed in inputs]

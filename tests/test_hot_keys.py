@@ -17,7 +17,7 @@ from linkmail.operators.pairs import pairs_within
 from linkmail.operators.similarity import similar_groups
 from linkmail.operators.skew import lookup
 from linkmail.operators.tags import tag_cooccurrence
-from tests.support import bag, day, fingerprint, links_of, rows, table
+from tests.support import bag, day, fingerprint, links_of, rows, shuffled_columns, table
 
 
 def skewed_rows() -> list[tuple]:
@@ -152,6 +152,15 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark, cluster_like):
     assert max(partition_sizes(joined)) < 3000
 
 
+@pytest.mark.parametrize("hot_rows", [0, 2000])
+def test_a_lookup_shuffles_either_side_once(spark, cluster_like, hot_rows):
+    facts = spark.range(4000).selectExpr("id", f"int(if(id < {hot_rows}, 7, id)) AS key")
+    names = spark.range(3950).selectExpr("id AS key", "explode(array(id, -id)) AS name")
+    joined = lookup(facts, names, ["key"], spread_by=["id"])
+    assert len(shuffled_columns(joined)) == 2
+    assert bag(joined) == bag(facts.join(names, "key"))
+
+
 def test_scores_do_not_depend_on_how_hot_nodes_are_split(spark):
     members = {0: range(30), **{group: [0, group, group + 30] for group in range(1, 20)}, 20: [99]}
     groups_of = defaultdict(list)

@@ -3,6 +3,7 @@
 import pytest
 
 from linkmail.operators.integrity import constraint_violations
+from linkmail.operators.retrieval import tabs_with_groups
 from linkmail.plans import backup, link_changes, reports
 from linkmail.schemas import LINK_TABLES, STORE_TABLES
 from tests.support import day, fingerprint, links_of, rows, table
@@ -152,6 +153,26 @@ def test_a_capture_load_is_all_or_nothing_and_says_why(spark, filled):
     assert constraint_violations({name: filled.table(name) for name in STORE_TABLES}).isEmpty()
 
 
+def test_a_window_of_many_parts_is_loaded_as_one(spark, filled, cluster_like):
+    rules = table(spark, "url_rule", [(9, "block_url", "ad")])
+    tabs = [
+        (1, 0, "wide", "t", "ad"), (1, 5000, "wide", "t", "n"), (1, 9000, "wide", "last", "n"),
+        (1, 20_000, "wide", "t", "m"),
+        (2, 0, "untitled", "refused", "o"), (2, 5000, "untitled", None, "p"),
+    ]
+    link_changes.ingest_captures(filled, captured(spark, *tabs, *tabs), rules)
+
+    added = tabs_with_groups(filled.links()).where("url NOT LIKE 'u%'")
+    assert sorted(rows(added.select("url", "title", "position", "url_hash"))) == [
+        ("m", "t", 20_000, fingerprint("mnn")), ("n", "last", 5000, fingerprint("mnn")),
+    ]
+    rejected = filled.table("rejected_capture").select("capture_id", "reason")
+    assert rows(rejected) == [(2, "missing_title")]
+    blocked = filled.table("blocked_capture")
+    assert blocked.columns == [*captured(spark).columns, "blocked_by"]
+    assert blocked.count() == 1
+
+
 def test_a_second_cleanup_changes_nothing(spark, filled):
     def clean() -> list[list[tuple]]:
         rules = table(spark, "url_rule", [(1, "block_url", "u2")])

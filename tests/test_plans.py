@@ -5,10 +5,10 @@ import re
 import pytest
 
 from linkmail import workspace
-from linkmail.operators import sketches
+from linkmail.operators import capture_load, retrieval, sketches
 from linkmail.queries import captures, estimates, lookups, mail_loading, mailbox, snapshots, tagging
-from linkmail.sources.tables import read_table
-from tests.support import plan_of
+from linkmail.sources.tables import read_links, read_table
+from tests.support import plan_of, shuffled_columns
 
 
 def monthly_sender_summaries(spark, data_dir):
@@ -73,3 +73,16 @@ def test_a_large_parameter_table_is_not_broadcast(spark):
 
     assert "BroadcastHashJoin" in plan(100)
     assert "Broadcast" not in plan(10**9)
+
+
+def test_captured_tabs_meet_their_windows_without_being_shuffled(spark, awkward_dir, cluster_like):
+    captured, rules = (read_table(spark, awkward_dir, name) for name in ("tab_capture", "url_rule"))
+    screened = capture_load.screen_tabs(captured, rules, "watch")
+    moved = shuffled_columns(capture_load.accepted_tabs(screened, captured.where("position = 0")))
+    assert moved and not any(columns & {"url", "title"} for columns in moved)
+
+
+def test_a_listing_reads_titles_once_and_shuffles_hashes_once(spark, awkward_dir, cluster_like):
+    listing = retrieval.tabs_with_groups(read_links(spark, awkward_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*title#", plan_of(listing))) == 1
+    assert sum("url_hash" in columns for columns in shuffled_columns(listing)) == 1
